@@ -1,32 +1,29 @@
-"""Reading JSON without coercion.
+"""Reading JSON values without coercion.
 
 `from_json` turns numbers into text and cannot tell an absent key from an explicit null. These
 readers work on variants, which keep the JSON type: a value of another type than the one asked for
 is null and spoils nothing else.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siltworks.functions.text import mapped
 
-def parse_object(text: Column) -> Column:
-    """Return `text` as a variant if it is exactly one well-formed JSON object, else null.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an array, followed by its own hash: only if nothing came after the object is that
-    hash the second element.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    # The one-element array gives the parsed pair a name, so that the text is parsed once.
-    pairs = F.array(F.when(opens_object, sealed.cast("array<variant>")))
-    return F.transform(pairs, lambda pair: F.when(F.get(pair, 1).try_cast("bigint") == seal, F.get(pair, 0)))[0]
+# The types at the leaves of a shape. Any value casts to string, but only a JSON string casts to binary.
+TEXT = "binary"
+ANY = "variant"
 
 
-def at(value: Column, path: str) -> Column:
-    """Return the value at a dotted path: SQL null if absent, a JSON null if it is written as null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def shape_of(leaves: Mapping[str, str]) -> str:
+    """Return the struct type with the given type at each dotted path. One cast to it finds them all."""
+    below: dict[str, dict[str, str]] = {}
+    for path, leaf in leaves.items():
+        key, _, rest = path.partition(".")
+        below.setdefault(key, {})[rest] = leaf
+    return "struct<" + ", ".join(f"`{key}`: {inner.get('') or shape_of(inner)}" for key, inner in below.items()) + ">"
 
 
 def first_present(*values: Column) -> Column:
@@ -36,24 +33,33 @@ def first_present(*values: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """Name the kind of a value: object, array, string, number, boolean or null."""
-    kind = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return (
-        F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), "number").when(kind == "VOID", "null").otherwise(F.lower(kind))
-    )
+    # The first letters of what `schema_of_variant` calls each kind.
+    kinds = {
+        "OB": "object",
+        "AR": "array",
+        "ST": "string",
+        "BI": "number",
+        "DE": "number",
+        "DO": "number",
+        "BO": "boolean",
+        "VO": "null",
+    }
+    return mapped(F.schema_of_variant(value).substr(1, 2), kinds)
 
 
-# What `schema_of_variant` calls the JSON values that each SQL type accepts.
-_ACCEPTED = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+def as_text(value: Column) -> Column:
+    """Return a `TEXT` leaf as a string, or an `ANY` leaf if it is a JSON string."""
+    return value.try_cast(TEXT).cast("string")
 
 
-def as_type(value: Column, data_type: str) -> Column:
-    """Return a string, int, bigint or boolean if the value is of that JSON type and in range."""
-    return F.when(F.schema_of_variant(value) == _ACCEPTED[data_type], value.try_cast(data_type))
+def as_integer(value: Column, data_type: str = "int") -> Column:
+    """Return a JSON number written without point or exponent, if it is in the range of `data_type`."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
 
-def as_text(value: Column) -> Column:
-    """Return the value if it is a JSON string, else null."""
-    return as_type(value, "string")
+def as_boolean(value: Column) -> Column:
+    """Return a JSON true or false."""
+    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
 def as_number(value: Column, data_type: str) -> Column:

@@ -1,4 +1,4 @@
-"""Nested JSON documents read and validated against one declaration, entirely inside the JVM."""
+"""JSON payloads parsed strictly, and nested documents validated against a declaration, inside the JVM."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,15 +9,55 @@ from operator import and_, getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import as_type, parse_object
+from siltworks.functions.json_values import ANY, TEXT, as_boolean, as_integer, as_text, shape_of
 from siltworks.operators.frames import with_columns_once
 
 
-def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the variant column `name`: `text` parsed once, null unless it is a well-formed JSON object."""
+def with_json(df: DataFrame, text: Column, leaves: Mapping[str, str] | None) -> DataFrame:
+    """Add the column `json`, which is null unless `text` is exactly one well-formed JSON object.
+
+    It is a struct with the given `leaves` (see `shape_of`) or, for None, a map of all members.
+    """
+    return _parsed(df, text, leaves).drop("_sealed")
+
+
+def _parsed(df: DataFrame, text: Column, leaves: Mapping[str, str] | None) -> DataFrame:
+    """Add `json`, and the variant `_sealed`, whose first element is the whole document.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
+    inside an array, followed by its own hash, which is the second element only if nothing came between.
+    """
     # A repeated key is legal JSON and its last value counts. Spark offers only this session-wide switch.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_columns_once(df, parse_object(text).alias(name))
+    seal = F.xxhash64("_text")
+    sealed = F.concat(F.lit("["), "_text", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    element = f"map<string, {ANY}>" if leaves is None else shape_of({**leaves, "_seal": "bigint"})
+    pairs = (
+        df.withColumn("_text", text)
+        .withColumn("_sealed", F.try_parse_json(sealed))
+        .withColumn("_pair", F.col("_sealed").try_cast(f"array<{element}>"))
+    )
+    intact = F.get("_pair", 1)["_seal"].try_cast("bigint") == seal
+    return with_columns_once(pairs, F.when(intact, F.get("_pair", 0)).alias("json")).drop("_text", "_pair")
+
+
+@dataclass(frozen=True)
+class _Node:
+    """A value inside a parsed document, and the pieces of the JSON path that leads to it."""
+
+    value: Column
+    path: tuple[Column | str, ...]
+
+    def member(self, path: str) -> "_Node":
+        return _Node(reduce(getitem, path.split("."), self.value), (*self.path, f".{path}"))
+
+    def element(self, value: Column, index: Column) -> "_Node":
+        return _Node(value, (*self.path, "[", index.cast("string"), "]"))
+
+    @cached_property
+    def written(self) -> Column:
+        """What the document itself says here. This is slow, so it is asked only about missing values."""
+        return F.try_variant_get("_sealed", F.concat(*map(F.lit, self.path)), ANY)
 
 
 class Presence(Enum):
@@ -30,7 +70,7 @@ class Presence(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A scalar at a dotted `path`, read into the column `name`."""
+    """A string, boolean, int or bigint at a dotted `path`, read into the column `name`."""
 
     name: str
     path: str
@@ -38,19 +78,21 @@ class Field:
     presence: Presence = Presence.REQUIRED
     max_length: int | None = None
 
-    def unpack(self, value: Column) -> Column:
-        return value
+    def _leaf(self) -> str:
+        return TEXT if self.data_type == "string" else ANY
 
-    def read(self, value: Column) -> Column:
-        return as_type(value, self.data_type)
+    def _read(self, node: _Node) -> Column:
+        if self.data_type == "string":
+            return as_text(node.value)
+        return as_boolean(node.value) if self.data_type == "boolean" else as_integer(node.value, self.data_type)
 
-    def is_valid(self, value: Column) -> Column:
-        typed = self.read(value)
+    def _is_valid(self, node: _Node) -> Column:
+        typed = self._read(node)
         valid = typed.isNotNull() if self.max_length is None else F.length(typed) <= self.max_length
         if self.presence is not Presence.REQUIRED:
-            valid |= F.is_variant_null(value)
+            valid |= F.is_variant_null(node.written)
         if self.presence is Presence.MAY_BE_ABSENT_OR_NULL:
-            valid |= value.isNull()
+            valid |= node.written.isNull()
         return valid
 
 
@@ -62,16 +104,15 @@ class Items:
     path: str
     members: Sequence["Field | Items"]
 
-    def unpack(self, value: Column) -> Column:
-        elements = value.try_cast(f"array<{_shape([member.path for member in self.members])}>")
-        unpacked = F.transform(elements, lambda element: _unpack(element, self.members))
-        return F.struct(value.isNull().alias("absent"), unpacked.alias("elements"))
+    def _leaf(self) -> str:
+        return f"array<{shape_of(_leaves(self.members))}>"
 
-    def read(self, value: Column) -> Column:
-        return F.transform(value["elements"], lambda element: F.struct(*_read(element, self.members)))
+    def _read(self, node: _Node) -> Column:
+        return F.transform(node.value, lambda item, index: F.struct(*_values(node.element(item, index), self.members)))
 
-    def is_valid(self, value: Column) -> Column:
-        return value["absent"] | F.forall(value["elements"], lambda element: _all_valid(element, self.members))
+    def _is_valid(self, node: _Node) -> Column:
+        verdicts = F.transform(node.value, lambda item, index: _all_valid(node.element(item, index), self.members))
+        return ~F.array_contains(verdicts, False) | node.written.isNull()
 
 
 Members = Sequence[Field | Items]
@@ -90,49 +131,26 @@ class DocumentLayout:
         A value that is absent, null, of another JSON type or out of range is read as null. `reason`
         is `json` for a body that is no JSON object, else the name of the first invalid part.
         """
-        documents = with_json_object(df, F.col(body), "_json").withColumn("_root", self._root)
-        documents = with_columns_once(documents, self._unpacked)
-        documents = with_columns_once(documents, self._reason)
-        return documents.select(*df.columns, F.col("_document").isNull().alias("corrupt"), *self._values, "reason")
-
-    @cached_property
-    def _root(self) -> Column:
-        return F.col("_json").try_cast(_shape([member.path for member in self.members]))
-
-    @cached_property
-    def _unpacked(self) -> Column:
-        return F.when(F.col("_root").isNotNull(), _unpack(F.col("_root"), self.members)).alias("_document")
-
-    @cached_property
-    def _values(self) -> list[Column]:
-        return _read(F.col("_document"), self.members)
+        values, reason = self._columns
+        documents = with_columns_once(_parsed(df, F.col(body), _leaves(self.members)), reason)
+        return documents.select(*df.columns, F.isnull("json").alias("corrupt"), *values, "reason")
 
     @cached_property
-    def _reason(self) -> Column:
-        reason = F.when(F.col("_document").isNull(), "json")
+    def _columns(self) -> tuple[list[Column], Column]:
+        root = _Node(F.col("json"), ("$[0]",))
+        reason = F.when(root.value.isNull(), "json")
         for name, members in self.parts.items():
-            reason = reason.when(~_all_valid(F.col("_document"), members), name)
-        return reason.alias("reason")
-
-
-def _shape(paths: Sequence[str]) -> str:
-    """Return the struct type with a variant at the end of every path. One cast to it finds them all."""
-    below: dict[str, list[str]] = {}
-    for path in paths:
-        key, _, rest = path.partition(".")
-        below.setdefault(key, []).append(rest)
-    fields = (f"`{key}`: {'variant' if rests == [''] else _shape(rests)}" for key, rests in below.items())
-    return f"struct<{', '.join(fields)}>"
+            reason = reason.when(~_all_valid(root, members), name)
+        return _values(root, self.members), reason.alias("reason")
 
 
-def _unpack(parent: Column, members: Members) -> Column:
-    found = (reduce(getitem, member.path.split("."), parent) for member in members)
-    return F.struct(*(member.unpack(value).alias(member.name) for member, value in zip(members, found)))
+def _leaves(members: Members) -> dict[str, str]:
+    return {member.path: member._leaf() for member in members}
 
 
-def _read(parent: Column, members: Members) -> list[Column]:
-    return [member.read(parent[member.name]).alias(member.name) for member in members]
+def _values(parent: _Node, members: Members) -> list[Column]:
+    return [member._read(parent.member(member.path)).alias(member.name) for member in members]
 
 
-def _all_valid(parent: Column, members: Members) -> Column:
-    return reduce(and_, (member.is_valid(parent[member.name]) for member in members)).eqNullSafe(True)
+def _all_valid(parent: _Node, members: Members) -> Column:
+    return reduce(and_, (member._is_valid(parent.member(member.path)) for member in members)).eqNullSafe(True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.frames import union_all
 from siltworks.operators.joins import lookup_join
-from siltworks.scratch import pin_as_table
+from siltworks.scratch import pin, pin_as_table
 
 
 def resolve_paths(tree: DataFrame, node: str, parent: str, separator: str = " > ") -> DataFrame:
@@ -90,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        move, _ = pin_as_table(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
+        move = pin(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
         moves.append(move)
         for end in "ab":
             edges = _relabelled(edges, end, move)

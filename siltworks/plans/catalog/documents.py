@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import as_text, at
-from siltworks.operators.documents import DocumentLayout, Field, Items, Presence, with_json_object
+from siltworks.functions.json_values import ANY, as_text
+from siltworks.operators.documents import DocumentLayout, Field, Items, Presence, with_json
 from siltworks.operators.frames import union_all
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import first_per_key
@@ -128,9 +128,9 @@ def species_generations(urls: DataFrame, species: Service) -> DataFrame:
     The generation is null only where the answer says so. Any failure or gap gives `unknown`.
     """
     replies = species.fetch(urls.select(F.col("species_url").alias("url")).dropna().distinct())
-    name = at(F.col("json"), "generation.name")
+    name = F.col("json.generation.name")
     generation = F.when(~F.is_variant_null(name), F.coalesce(as_text(name), F.lit(UNKNOWN_GENERATION)))
-    return with_json_object(replies, F.col("body"), "json").select(
+    return with_json(replies, F.col("body"), {"generation.name": ANY}).select(
         F.col("url").alias("species_url"), F.isnotnull("body").alias("answered"), generation.alias("generation")
     )
 

@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import utc_day
+from siltworks.operators.joins import lookup_join
 from siltworks.operators.sessions import activity_spans, merge_spans, session_id
 from siltworks.plans.warehouse.marts import PURCHASE
 from siltworks.scratch import pin

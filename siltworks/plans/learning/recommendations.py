@@ -17,7 +17,7 @@ from siltworks.plans.sales.report import valid_sales
 from siltworks.scratch import pin
 
 
-def recommend_products(transactions: DataFrame, before: date, k: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(transactions: DataFrame, before: date, k: int = 10, neighbours: int = 10) -> DataFrame:
     """Return `k` products, at `place` 1 to k, for everyone who bought `before` that day.
 
     This is a nearest-neighbour model: each product a user owns votes for its `neighbours` most

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import json_type
-from siltworks.operators.documents import with_json_object
-from siltworks.operators.frames import union_all, with_columns_once
+from siltworks.functions.json_values import ANY, json_type
+from siltworks.operators.documents import with_json
+from siltworks.operators.frames import union_all
 from siltworks.plans.warehouse.raw import with_ingest_date
 from siltworks.plans.warehouse.staging import IGNORED, REJECTED, SOURCES, USABLE
 from siltworks.scratch import pin
@@ -48,20 +48,19 @@ def schema_drift(feeds: DataFrame) -> DataFrame:
     Each pass opens one more level of nested objects, until there is none.
     """
     record = ["record_id", "partner", "ingest_date"]
-    objects = with_json_object(feeds, F.col("body"), "value").select(*record, F.lit("").alias("prefix"), "value")
+    objects = with_json(feeds, F.col("body"), leaves=None).select(*record, F.lit("").alias("prefix"), "json")
     levels = []
     while True:
-        members = objects.select(*record, "prefix", F.explode(F.col("value").try_cast("map<string,variant>")))
         fields = pin(
-            with_columns_once(members, json_type(F.col("value")).alias("json_type")).select(
+            objects.select(*record, "prefix", F.explode("json")).select(
                 *record,
                 F.concat("prefix", "key").alias("path"),
-                "json_type",
-                F.when(F.col("json_type") == "object", F.col("value")).alias("value"),
+                json_type(F.col("value")).alias("json_type"),
+                F.col("value").try_cast(f"map<string, {ANY}>").alias("json"),
             )
         )
-        levels.append(fields.drop("value"))
-        objects = fields.where(F.isnotnull("value")).select(*record, F.concat("path", F.lit(".")).alias("prefix"), "value")
+        levels.append(fields.drop("json"))
+        objects = fields.where(F.isnotnull("json")).select(*record, F.concat("path", F.lit(".")).alias("prefix"), "json")
         if objects.isEmpty():
             break
     fields = union_all(levels)

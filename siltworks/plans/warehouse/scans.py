@@ -3,28 +3,37 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import as_number, as_text, as_written, at, first_present, quote_long_decimals
+from siltworks.functions.json_values import ANY, TEXT, as_number, as_text, as_written, first_present, quote_long_decimals
 from siltworks.functions.numbers import MONEY, parse_integer, parse_money
 from siltworks.functions.text import empty_as_null
 from siltworks.functions.times import from_epoch_millis, parse_instant
-from siltworks.operators.documents import with_json_object
+from siltworks.operators.documents import with_json
 from siltworks.operators.frames import with_columns_once
 
 PRODUCT_FIELDS = ("sku", "product_name", "category", "subcategory", "list_price")
 PRODUCT_HEADER = ",".join(PRODUCT_FIELDS)
 
+# Where the partners' layouts keep each value, in order of precedence. Cents count only without a price.
+OFFER_PATHS = {
+    "sku": ("sku", "item.code", "productCode"),
+    "price": ("price", "item.price"),
+    "cents": ("priceCents",),
+    "stock": ("stock", "available", "qty"),
+    "lead_days": ("lead_days", "leadDays"),
+}
+
 
 def _value(path: str) -> Column:
-    return at(F.col("_json"), path)
+    return F.col(f"json.{path}")
 
 
 def _text(path: str) -> Column:
     return empty_as_null(as_text(_value(path)))
 
 
-def _scan_json(raw: DataFrame, payload: Column, columns: dict[str, Column]) -> DataFrame:
-    parsed = with_json_object(raw, payload, "_json")
-    return with_columns_once(parsed, *(column.alias(name) for name, column in columns.items())).drop("_json")
+def _scan_json(raw: DataFrame, payload: Column, leaves: dict[str, str], columns: dict[str, Column]) -> DataFrame:
+    parsed = with_json(raw, payload, leaves)
+    return with_columns_once(parsed, *(column.alias(name) for name, column in columns.items())).drop("json")
 
 
 def scan_transactions(exports: DataFrame) -> DataFrame:
@@ -33,24 +42,26 @@ def scan_transactions(exports: DataFrame) -> DataFrame:
     `corrupt` marks a line that is no JSON object. Any other unreadable value is null by itself.
     """
 
-    def number(name: str, wrapper: str) -> Column:
-        return F.coalesce(as_text(_value(f"{name}.{wrapper}")), as_written(_value(name)))
+    def wrapped(path: str, wrapper: str) -> Column:
+        return as_text(F.try_variant_get(_value(path), f"$.{wrapper}", TEXT))
+
+    def number(path: str, wrapper: str) -> Column:
+        return F.coalesce(wrapped(path, wrapper), as_written(_value(path)))
 
-    sold_at = F.coalesce(
-        parse_instant(as_text(_value("transaction_date.$date"))),
-        from_epoch_millis(parse_integer(as_text(_value("transaction_date.$date.$numberLong")), "bigint")),
-    )
+    time = "transaction_date.$date"
+    leaves = dict.fromkeys(["_id.$oid", "user_id", "sku", "channel"], TEXT) | dict.fromkeys([time, "quantity", "price"], ANY)
+    millis = parse_integer(wrapped(time, "$numberLong"), "bigint")
     columns = {
-        "corrupt": F.isnull("_json"),
+        "corrupt": F.isnull("json"),
         "transaction_id": _text("_id.$oid"),
         "user_id": _text("user_id"),
         "sku": _text("sku"),
-        "sold_at": sold_at,
+        "sold_at": F.coalesce(parse_instant(as_text(_value(time))), from_epoch_millis(millis)),
         "quantity": parse_integer(number("quantity", "$numberInt")),
         "price": parse_money(number("price", "$numberDecimal")),
         "channel": _text("channel"),
     }
-    return _scan_json(exports, quote_long_decimals(F.col("line"), "price"), columns)
+    return _scan_json(exports, quote_long_decimals(F.col("line"), "price"), leaves, columns)
 
 
 def is_product_record() -> Column:
@@ -71,28 +82,22 @@ def scan_products(lines: DataFrame) -> DataFrame:
 
 def scan_logs(lines: DataFrame) -> DataFrame:
     """Read JSON lines of site navigation as events."""
-    columns = {name: _text(name) for name in ("event_id", "user_id", "device_id", "event", "page")}
-    columns |= {
-        "ts": parse_instant(as_text(_value("ts"))),
-        "sku": _text("props.sku"),
-        "source": _text("props.source"),
-        "value": as_number(_value("props.value"), MONEY),
-    }
-    return _scan_json(lines, F.col("line"), columns)
+    texts = {name: name for name in ("event_id", "user_id", "device_id", "event", "page")}
+    texts |= {"sku": "props.sku", "source": "props.source"}
+    columns = {name: _text(path) for name, path in texts.items()}
+    columns |= {"ts": parse_instant(as_text(_value("ts"))), "value": as_number(_value("props.value"), MONEY)}
+    return _scan_json(lines, F.col("line"), dict.fromkeys([*texts.values(), "ts"], TEXT) | {"props.value": ANY}, columns)
 
 
 def scan_offers(feeds: DataFrame) -> DataFrame:
     """Read partner offers in any of their layouts. A column takes the first of its paths that has a value."""
-
-    def first(*paths: str) -> Column:
-        return first_present(*map(_value, paths))
-
-    price, stock = first("price", "item.price"), first("stock", "available", "qty")
-    cents = parse_integer(as_written(_value("priceCents")), "decimal(18,0)")
+    found = {name: first_present(*map(_value, paths)) for name, paths in OFFER_PATHS.items()}
+    from_cents = (parse_integer(as_written(found["cents"]), "decimal(18,0)") / 100).cast(MONEY)
     columns = {
-        "sku": empty_as_null(as_text(first("sku", "item.code", "productCode"))),
-        "price": F.when(price.isNull(), (cents / 100).cast(MONEY)).otherwise(parse_money(as_written(price))),
-        "stock": F.when(stock.isNull(), 0).otherwise(parse_integer(as_written(stock))),
-        "lead_days": parse_integer(as_written(first("lead_days", "leadDays"))),
+        "sku": empty_as_null(as_text(found["sku"])),
+        "price": F.when(found["price"].isNull(), from_cents).otherwise(parse_money(as_written(found["price"]))),
+        "stock": F.when(found["stock"].isNull(), 0).otherwise(parse_integer(as_written(found["stock"]))),
+        "lead_days": parse_integer(as_written(found["lead_days"])),
     }
-    return _scan_json(feeds, quote_long_decimals(F.col("body"), "price"), columns)
+    leaves = {path: ANY for paths in OFFER_PATHS.values() for path in paths}
+    return _scan_json(feeds, quote_long_decimals(F.col("body"), "price"), leaves, columns)

@@ -23,40 +23,45 @@ class Batch(NamedTuple):
 
 
 class DayTable:
-    """Rows stored in one folder per day, with a marker file that says which folders are current.
+    """Rows that belong to days, with a marker file that says which folders hold each day now.
 
     A write puts the days it changes into new folders and then publishes a new marker. A stop before
     that leaves the table as it was, other days are never rewritten, and the marker remembers the
-    batch so that it counts once. There must be one writer at a time. Only lists of days, which the
-    calendar bounds, leave the executors.
+    batch so that it counts once. Folders are cut by size: quiet days share one, a busy day has many.
+    There must be one writer at a time. Only days and folder numbers ever leave the executors.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str, day: Column):
         self.spark = spark
         self.schema = schema
         self.day = day
+        self._empty = empty_frame(spark, schema)
         self._data = Location(spark, location) / "data"
         self._markers = Markers(Location(spark, location) / "markers")
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """Return the current rows, of all days or only of `days`."""
-        folders = self.folders()
-        wanted = folders if days is None else [label for label in map(_label, days) if label in folders]
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(folders[label] for label in wanted))
-
-    def folders(self) -> dict[str, str]:
-        """Return the current folder of each stored day."""
-        writes = self._state(self._markers.last())["days"]
-        return {label: f"{self._data.path}/{write}/_day={label}" for label, write in writes.items()}
-
-    def replaced_folders(self) -> list[str]:
-        """Return the folders that are no longer current, for the owner of the table to clear away."""
-        current = set(self.folders().values())
-        written = [self._data / name for name in self._data.names()]
-        found = [(write / name).path for write in written for name in write.names() if name.startswith("_day=")]
-        return [folder for folder in found if folder not in current]
+        places = self._state(self._markers.last())["days"]
+        if days is not None:
+            places = {label: places[label] for label in map(_label, days) if label in places}
+        if not places:
+            return self._empty
+        # A shared folder may also hold days that were not asked for or have been replaced since.
+        stamps = ", ".join(f"'{place['write']}/{label}'" for label, place in places.items())
+        stored = self.spark.read.schema(f"{self.schema}, _stamp string").parquet(*self._folders(places))
+        return stored.where(f"_stamp IN ({stamps})").drop("_stamp")
+
+    def versions(self) -> dict[date | None, str]:
+        """Return every stored day with the name of the write that last replaced it."""
+        places = self._state(self._markers.last())["days"]
+        return {_day(label): place["write"] for label, place in places.items()}
+
+    def unused_folders(self) -> list[str]:
+        """Return the folders that hold no current day, for the owner of the table to clear away."""
+        current = self._folders(self._state(self._markers.last())["days"])
+        writes = [self._data / name for name in self._data.names()]
+        found = {(write / name).path for write in writes for name in write.names() if name.startswith("_part=")}
+        return sorted(found - set(current))
 
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """Return the days that `rows` belong to."""
@@ -70,19 +75,9 @@ class DayTable:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not."""
         number = self._markers.last()
         state = self._state(number)
-        write = uuid.uuid4().hex
-        (
-            rows.to(empty_frame(self.spark, self.schema).schema)
-            .withColumn("_day", F.coalesce(self.day.cast("string"), F.lit(_NO_DAY)))
-            .hint("rebalance", "_day")
-            .write.partitionBy("_day")
-            .parquet((self._data / write).path)
-        )
         for day in days:
             state["days"].pop(_label(day), None)
-        for name in (self._data / write).names():
-            if name.startswith("_day="):
-                state["days"][name.removeprefix("_day=")] = write
+        state["days"] |= self._write(rows)
         if batch:
             state["batches"][batch.name] = batch.number
         self._markers[number + 1].publish_json(state)
@@ -102,9 +97,33 @@ class DayTable:
             kept = lookup_join(self.read(days), changed.select(*keys), keys, "left_anti")
             self.replace_days(kept.unionByName(rows), days, batch)
 
+    def _write(self, rows: DataFrame) -> dict[str, dict]:
+        """Write rows into new folders, and return where each of their days went."""
+        write = uuid.uuid4().hex[:16]
+        folder = (self._data / write).path
+        (
+            rows.to(self._empty.schema)
+            .withColumn("_stamp", F.concat(F.lit(f"{write}/"), F.coalesce(self.day.cast("string"), F.lit(_NO_DAY))))
+            .hint("rebalance", "_stamp")
+            .withColumn("_part", F.spark_partition_id())
+            .write.partitionBy("_part")
+            .parquet(folder)
+        )
+        written = self.spark.read.schema("_stamp string, _part int").parquet(folder)
+        found = written.groupBy("_stamp").agg(F.collect_set("_part")).collect()
+        return {stamp.removeprefix(f"{write}/"): {"write": write, "parts": parts} for stamp, parts in found}
+
+    def _folders(self, places: dict[str, dict]) -> list[str]:
+        parts = {(place["write"], part) for place in places.values() for part in place["parts"]}
+        return [f"{self._data.path}/{write}/_part={part}" for write, part in sorted(parts)]
+
     def _state(self, number: int) -> dict:
         return self._markers[number].read_json() if number else {"days": {}, "batches": {}}
 
 
 def _label(day: date | None) -> str:
     return _NO_DAY if day is None else day.isoformat()
+
+
+def _day(label: str) -> date | None:
+    return None if label == _NO_DAY else date.fromisoformat(label)

@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import as_text, at
-from siltworks.operators.documents import with_json_object
-from siltworks.operators.frames import empty_frame, union_all, with_columns_once, with_numbers
+from siltworks.functions.json_values import TEXT
+from siltworks.operators.documents import with_json
+from siltworks.operators.frames import empty_frame, union_all, with_numbers
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import first_per_key, top_per_key
 from siltworks.scratch import pin
 from siltworks.sources.files import Location
+from siltworks.sources.tables import spread_for_parsing
 
 REPLY_SCHEMA = "url string, attempts int, status int, response_id bigint, body string"
 _REPLY_ARROW_SCHEMA = pa.schema(
@@ -128,7 +129,7 @@ class RecordedService:
     def fetch(self, urls: DataFrame) -> DataFrame:
         limit = self.settings.max_attempts
         recorded = self.recordings.select("url", "response_id", "status", "body")
-        judged = with_json_object(recorded, F.when(F.col("status") == 200, F.col("body")), "json").select(
+        judged = with_json(recorded, F.when(F.col("status") == 200, F.col("body")), leaves={}).select(
             "url", "response_id", "status", F.when(F.col("json").isNotNull(), F.col("body")).alias("body")
         )
         answered = F.col("body").isNotNull()
@@ -160,7 +161,7 @@ class LandedService:
         answered = landed.where(F.col("body").isNotNull())
         fresh = folder / f"fetch-{uuid.uuid4().hex}"
         self.service.fetch(urls.join(answered, "url", "left_anti")).write.parquet(fresh.path)
-        return answered.join(urls, "url", "left_semi").unionByName(reader.parquet(fresh.path))
+        return answered.join(urls, "url", "left_semi").unionByName(spread_for_parsing(reader.parquet(fresh.path), fresh.path))
 
 
 def page_url(listing: Column, offset: Column, page_size: int) -> Column:
@@ -215,14 +216,12 @@ def _page_requests(listings: DataFrame, first_page: int, page_count: int, page_s
 
 
 def _read_pages(requests: DataFrame, service: Service) -> DataFrame:
-    replies = with_json_object(service.fetch(requests), F.col("body"), "json")
-    results = at(F.col("json"), "results").try_cast("array<struct<name: variant, url: variant>>")
-    entries = F.transform(results, lambda entry: F.struct(*(as_text(entry[key]).alias(key) for key in ("name", "url"))))
-    has_next = at(F.col("json"), "next").try_cast("string") != ""
-    pages = with_columns_once(replies, entries.alias("entries")).select(
+    leaves = {"next": "string", "results": f"array<struct<name: {TEXT}, url: {TEXT}>>"}
+    goes_on = (F.col("json.next") != "") & (F.array_size("json.results") > 0)
+    pages = with_json(service.fetch(requests), F.col("body"), leaves).select(
         "url",
-        "entries",
-        F.col("json").isNotNull().alias("answered"),
-        (~(has_next & (F.array_size("entries") > 0)).eqNullSafe(True)).alias("is_last"),
+        F.col("json.results").cast("array<struct<name: string, url: string>>").alias("entries"),
+        F.isnotnull("json").alias("answered"),
+        (~goes_on.eqNullSafe(True)).alias("is_last"),
     )
     return requests.join(pages, "url").drop("url")

@@ -53,15 +53,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON payloads that are about to be parsed.
+    """Read a table of JSON payloads that are about to be parsed; see `spread_for_parsing`."""
+    return spread_for_parsing(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_for_parsing(table: DataFrame, location: str) -> DataFrame:
+    """Spread the table read from `location` by its first column, if it is too small to occupy the cores.
 
     Payloads compress so well that Spark would leave seconds of parsing to a single task. A table
-    too small to be split among the cores is therefore spread by its id; a larger one is not moved.
+    that Spark splits well enough by itself is not moved.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(Location(spark, f"{data_dir}/{name}.parquet").size() / _PAYLOAD_BYTES_PER_TASK))
-    if tasks > 1 and table.rdd.getNumPartitions() < tasks:
+    spark = table.sparkSession
+    tasks = math.ceil(Location(spark, location).size() / _PAYLOAD_BYTES_PER_TASK)
+    tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    if tasks > 1 and 2 * table.rdd.getNumPartitions() <= tasks:
         return table.repartition(tasks, table.columns[0])
     return table
 

@@ -13,6 +13,7 @@ from siltworks.plans.warehouse.marts import PURCHASE
 from siltworks.plans.warehouse.staging import LOGS
 from siltworks.scratch import pin
 from siltworks.sources.day_table import Batch, DayTable
+from siltworks.streaming.running import detach
 
 
 class HourlyTraffic:
@@ -28,7 +29,7 @@ class HourlyTraffic:
 
     def apply(self, counts: DataFrame, number: int) -> None:
         """Store the new totals of the hours that a micro-batch changed. Repeating that is harmless."""
-        self.table.upsert(pin(counts), ["hour_start", "event"], Batch("stream", number))
+        self.table.upsert(detach(counts, self.table.spark), ["hour_start", "event"], Batch("stream", number))
 
 
 class SessionStream:
@@ -47,7 +48,7 @@ class SessionStream:
         """Merge events not seen before into the stored sessions near them. A repeated batch counts once."""
         counts = [F.count("*").alias("events"), F.count_if(F.col("event") == PURCHASE).alias("purchases")]
         # Computed even for a repeated batch, since that is what advances the stream's own state.
-        spans = pin(activity_spans(events, "user_id", "ts", counts, self.gap).drop("slot"))
+        spans = detach(activity_spans(events, "user_id", "ts", counts, self.gap).drop("slot"), self.table.spark)
         batch = Batch("stream", number)
         if self.table.has_applied(batch):
             return

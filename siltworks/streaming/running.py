@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from siltworks.scratch import scratch_folder
+from siltworks.operators.frames import empty_frame
+from siltworks.scratch import pin, scratch_folder
 from siltworks.sources.files import Location
 
 # A job turns a stream into a writer; where it keeps its progress and how often it runs is left open.
@@ -40,6 +41,15 @@ def start(job: Job, stream: DataFrame, checkpoint: str, interval: str | None = N
         settings.unset(_STATE_STORE)
 
 
+def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute the micro-batch of a stateful stream once, and return it as a frame of the session `spark`.
+
+    The stream's own session has adaptive execution turned off, and with it the splitting of hot keys.
+    A union belongs to the session of its left side.
+    """
+    return empty_frame(spark, batch.schema.toDDL()).union(pin(batch))
+
+
 def replay(job: Job, table: DataFrame, order: str, batches: int = 3) -> None:
     """Backfill a job from a stored table, in about equal batches that follow the numeric column `order`.
 
