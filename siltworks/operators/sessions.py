@@ -39,7 +39,9 @@ def number_sessions(spans: DataFrame, user: str, gap: timedelta = DEFAULT_GAP) -
     return spans.withColumn("session_no", opens).withColumn("session_no", F.sum("session_no").over(in_order))
 
 
-def merge_spans(spans: DataFrame, user: str, measures: Sequence[Column] = (), gap: timedelta = DEFAULT_GAP) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, user: str, measures: Sequence[Column] = (), gap: timedelta = DEFAULT_GAP
+) -> DataFrame:
     """Merge spans into one row per session, with `session_no`, its start and end and `measures`."""
     return (
         number_sessions(spans, user, gap)

@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.frames import union_all
@@ -24,7 +24,7 @@ from siltworks.sources.rest import (
     page_url,
     scan_listings,
 )
-from siltworks.sources.tables import store_table
+from siltworks.sources.tables import read_payloads, read_table, store_table
 
 DEFAULT_PAGE_SIZE = 100
 ENTRY_KEYS = ["listing", "page_offset", "position"]
@@ -42,10 +42,12 @@ class Pager:
     pages_ahead: int = 1
 
     @classmethod
-    def recorded(cls, pages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> "Pager":
+    def recorded(
+        cls, pages: DataFrame, settings: RequestSettings = RequestSettings(), page_size: int = DEFAULT_PAGE_SIZE
+    ) -> "Pager":
         """Answer from recorded tries that carry a `listing` and a `page_offset`."""
         recordings = pages.withColumn("url", page_url(F.col("listing"), F.col("page_offset"), page_size))
-        return cls(RecordedService(recordings), page_size, _RECORDED_PAGES_AHEAD)
+        return cls(RecordedService(recordings, settings), page_size, _RECORDED_PAGES_AHEAD)
 
     def scan(self, listings: DataFrame) -> ListingScan:
         """Page through every collection in the column `listing`."""
@@ -66,6 +68,21 @@ class CatalogApi:
         service = HttpService(settings)
         return cls(Pager(service, page_size), service, service)
 
+    @classmethod
+    def recorded(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        settings: RequestSettings = RequestSettings(),
+        page_size: int = DEFAULT_PAGE_SIZE,
+    ) -> "CatalogApi":
+        """Answer from the tables `api_pages`, `api_entities` and `api_species` in a folder."""
+        return cls(
+            Pager.recorded(read_table(spark, folder, "api_pages"), settings, page_size),
+            RecordedService(read_payloads(spark, folder, "api_entities"), settings),
+            RecordedService(read_payloads(spark, folder, "api_species"), settings),
+        )
+
 
 @dataclass(frozen=True)
 class CrawlResult:
@@ -105,7 +122,9 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
     species = LandedService(api.species, f"{work_folder}/raw/species")
     outcomes = load_documents(documents, store, species, rejects=f"{run}/rejected")
 
-    generations = store.read("entity").select(F.col("id").alias("entity_id"), F.lit("loaded").alias("outcome"), "generation")
+    generations = store.read("entity").select(
+        F.col("id").alias("entity_id"), F.lit("loaded").alias("outcome"), "generation"
+    )
     failed = entries.join(answers, "url", "left_anti").withColumn("outcome", F.lit("failed"))
     judged = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
     recorded = store_table(judged.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")

@@ -51,7 +51,9 @@ _SECTIONS = {
     ],
 }
 
-ENTITY_LAYOUT = DocumentLayout({"root": _ROOT} | {name: [Items(name, name, fields)] for name, fields in _SECTIONS.items()})
+ENTITY_LAYOUT = DocumentLayout(
+    {"root": _ROOT} | {name: [Items(name, name, fields)] for name, fields in _SECTIONS.items()}
+)
 ROOT_COLUMNS = [field.name for field in _ROOT]
 SECTIONS = tuple(_SECTIONS)
 
@@ -95,7 +97,9 @@ def first_per_name(elements: Column) -> Column:
     """Keep the first element of each name in an array of structs, which needs no shuffle."""
     names = F.array(elements["name"])
     return F.transform(
-        names, lambda all_names: F.filter(elements, lambda item, index: F.array_position(all_names, item["name"]) == index + 1)
+        names, lambda all_names: F.filter(
+            elements, lambda item, index: F.array_position(all_names, item["name"]) == index + 1
+        )
     )[0]
 
 

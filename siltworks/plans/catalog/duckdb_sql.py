@@ -41,7 +41,9 @@ _VALID_PARTS = {
                 AND {_is_measure("base_experience")} AND {_is_measure("height")} AND {_is_measure("weight")}""",
     "types": _every("doc", "types", "e", _is_text("e", "type.name", 50), _VALID_SLOT),
     "abilities": _every(
-        "doc", "abilities", "e", _is_text("e", "ability.name", 100), "json_type(e, '$.is_hidden') = 'BOOLEAN'", _VALID_SLOT
+        "doc", "abilities", "e", _is_text(
+            "e", "ability.name", 100
+        ), "json_type(e, '$.is_hidden') = 'BOOLEAN'", _VALID_SLOT
     ),
     "moves": _every("doc", "moves", "e", _is_text("e", "move.name", 100), _VALID_DETAILS),
     "stats": _every(
@@ -143,18 +145,23 @@ INVALID_DOCUMENTS = f"SELECT response_id, url, reason FROM ({JUDGED_DOCUMENTS})
 
 DOCUMENT_OUTCOMES = f"{_MODEL} SELECT response_id, id AS entity_id, outcome FROM outcomes"
 
-LISTED_ENTRIES = f"""
-WITH RECURSIVE answers AS (
-         SELECT listing, page_offset, {array_at("doc", "results")} AS results, json_extract_string(doc, '$.next') AS next
-         FROM ({_answers("api_pages", "listing, page_offset")}) WHERE len(results) > 0),
-     pages_read AS (
-         SELECT * FROM answers WHERE page_offset = 0
+PAGES_REQUESTED = f"""
+WITH RECURSIVE answers AS (SELECT *, {array_at("doc", "results")} AS results
+                           FROM ({_answers("api_pages", "listing, page_offset")})),
+     requested AS (
+         SELECT DISTINCT listing, 0::BIGINT AS page_offset FROM api_pages
          UNION ALL
-         SELECT a.* FROM pages_read AS p JOIN answers AS a ON a.listing = p.listing AND a.page_offset = p.page_offset + 100
-         WHERE p.next <> '')
+         SELECT listing, page_offset + 100 FROM requested JOIN answers USING (listing, page_offset)
+         WHERE len(results) > 0 AND json_extract_string(doc, '$.next') <> '')
+FROM requested LEFT JOIN answers USING (listing, page_offset)
+"""
+
+UNANSWERED_PAGES = f"SELECT listing, page_offset FROM ({PAGES_REQUESTED}) WHERE doc IS NULL"
+
+LISTED_ENTRIES = f"""
 SELECT listing, page_offset, position, {text_at("entry", "name")} AS name, {text_at("entry", "url")} AS url
 FROM (SELECT listing, page_offset, (generate_subscripts(results, 1) - 1)::INT AS position, unnest(results) AS entry
-      FROM pages_read)
+      FROM ({PAGES_REQUESTED}))
 """
 
 FETCH_ATTEMPTS = f"""
@@ -167,14 +174,16 @@ LEFT JOIN (FROM api_entities QUALIFY row_number() OVER (PARTITION BY url ORDER B
 
 CRAWL_OUTCOMES = f"""
 SELECT listing, page_offset, position, entries.url, id AS entity_id,
-       CASE WHEN response_id IS NULL THEN 'failed' WHEN count(id) FILTER (reason IS NULL) OVER earlier > 0 THEN 'skipped'
+       CASE WHEN response_id IS NULL THEN 'failed'
+           WHEN count(id) FILTER (reason IS NULL) OVER earlier > 0 THEN 'skipped'
             WHEN reason IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS outcome,
        if(outcome = 'loaded', if(answered, answer, 'unknown'), NULL) AS generation
 FROM ({LISTED_ENTRIES}) AS entries
 LEFT JOIN (SELECT url, response_id FROM ({_answers("api_entities", "url")})) USING (url)
 LEFT JOIN ({JUDGED_DOCUMENTS}) USING (response_id)
 LEFT JOIN ({SPECIES_GENERATIONS}) USING (species_url)
-WINDOW earlier AS (PARTITION BY id ORDER BY listing, page_offset, position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (PARTITION BY id ORDER BY listing, page_offset, position
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
 SPECIES_LOOKUPS = f"""{_MODEL}
@@ -196,7 +205,9 @@ SELECT dimension, name, row_number() OVER (PARTITION BY dimension ORDER BY inges
 FROM members
 """
 
-MOVE_ROWS = f"{_MODEL} SELECT entity_id, name AS move_name, learn_method, level_learned_at, version_group FROM entity_moves"
+MOVE_ROWS = f"""{_MODEL}
+SELECT entity_id, name AS move_name, learn_method, level_learned_at, version_group FROM entity_moves
+"""
 
 LOAD_METRICS = f"""{_MODEL}
 SELECT api_entities.ingest_date, count(*) AS responses, count(*) FILTER (outcome IS NULL) AS error_responses,
@@ -235,7 +246,8 @@ UNVALIDATED_VIOLATIONS = f"""{_MODEL},
      flat AS (
          SELECT 'entity' AS table_name, id AS entity_id, '' AS name, name IS NULL AS lacking, length(name) > 100 AS long
          FROM readable
-         UNION ALL SELECT 'entity_types', entity_id, name, false, length(name) > 50 FROM ({_elements("readable", "types")})
+         UNION ALL SELECT 'entity_types', entity_id, name, false, length(name) > 50
+         FROM ({_elements("readable", "types")})
          UNION ALL SELECT 'entity_abilities', entity_id, name, is_hidden IS NULL, length(name) > 100
                    FROM ({_elements("readable", "abilities")})
          UNION ALL SELECT 'stats', entity_id, name, base_stat IS NULL OR effort IS NULL, length(name) > 50
@@ -258,9 +270,11 @@ ROWS_AFTER_DELETES = f"""{_MODEL},
      marked AS (
          SELECT table_name,
                 EXISTS (FROM delete_requests AS r WHERE r.target = m.dimension AND r.name = m.name)
-                OR EXISTS (FROM delete_requests JOIN loaded USING (name) WHERE target = 'entity' AND id = m.entity_id) AS gone
+                OR EXISTS (FROM delete_requests JOIN loaded USING (name)
+                    WHERE target = 'entity' AND id = m.entity_id) AS gone
          FROM model_rows AS m)
-SELECT table_name, count(gone) AS rows_before, count(*) FILTER (gone) AS rows_deleted, count(*) FILTER (NOT gone) AS rows_after
+SELECT table_name, count(gone) AS rows_before, count(*) FILTER (gone) AS rows_deleted,
+       count(*) FILTER (NOT gone) AS rows_after
 FROM table_names LEFT JOIN marked USING (table_name) GROUP BY ALL
 """
 
@@ -268,19 +282,22 @@ ACCESS_PATH_COUNTS = f"""{_MODEL}
 SELECT access_path, value, count(*) AS row_count
 FROM (SELECT 'generation' AS access_path, generation AS value FROM entity
       UNION ALL SELECT 'type', name FROM entity_types UNION ALL SELECT 'move', name FROM entity_moves
-      UNION ALL SELECT 'learn_method', learn_method FROM entity_moves UNION ALL SELECT 'stat_name', name FROM entity_stats)
+      UNION ALL SELECT 'learn_method', learn_method FROM entity_moves UNION ALL SELECT 'stat_name', name
+      FROM entity_stats)
 GROUP BY ALL
 """
 
 TABLE_ROW_COUNTS = f"""{_MODEL}
-SELECT table_name, (SELECT count(*) FROM model_rows AS m WHERE m.table_name = t.table_name) AS total FROM table_names AS t
+SELECT table_name, (SELECT count(*) FROM model_rows AS m WHERE m.table_name = t.table_name) AS total
+FROM table_names AS t
 """
 
 TABLE_GROWTH = f"""{_MODEL},
      added AS (
          SELECT table_name, if(coalesce(loaded.ingest_date, members.ingest_date) < '2024-02-01', 1, 2) AS added_in
          FROM model_rows LEFT JOIN members USING (dimension, name) LEFT JOIN loaded ON id = model_rows.entity_id)
-SELECT run_no, table_name, count(*) FILTER (added_in = run_no) AS rows_added, count(*) FILTER (added_in <= run_no) AS rows_total
+SELECT run_no, table_name, count(*) FILTER (added_in = run_no) AS rows_added,
+       count(*) FILTER (added_in <= run_no) AS rows_total
 FROM (SELECT table_name, unnest([1, 2, 3]) AS run_no FROM table_names) LEFT JOIN added USING (table_name) GROUP BY ALL
 """
 
@@ -288,7 +305,9 @@ ENTITY_OVERVIEW = f"""{_MODEL}
 SELECT id, name, generation, height AS height_dm, weight AS weight_hg, base_experience FROM entity
 """
 
-ENTITY_TYPES = f"{_MODEL} SELECT id, loaded.name, t.name AS type_name, slot FROM loaded JOIN entity_types AS t ON id = entity_id"
+ENTITY_TYPES = f"""{_MODEL}
+SELECT id, loaded.name, t.name AS type_name, slot FROM loaded JOIN entity_types AS t ON id = entity_id
+"""
 
 ENTITY_ABILITIES = f"""{_MODEL}
 SELECT id, loaded.name, a.name AS ability_name, is_hidden, slot FROM loaded JOIN entity_abilities AS a ON id = entity_id
@@ -299,7 +318,8 @@ SELECT id, loaded.name, s.name AS stat_name, base_stat, effort FROM loaded JOIN
 """
 
 TOP_ENTITIES_BY_HP = f"""{_MODEL}
-SELECT id, entity.name, generation, base_stat AS hp FROM entity JOIN entity_stats AS s ON id = entity_id AND s.name = 'hp'
+SELECT id, entity.name, generation, base_stat AS hp FROM entity JOIN entity_stats AS s
+       ON id = entity_id AND s.name = 'hp'
 ORDER BY hp DESC, id LIMIT 10
 """
 

@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.frames import summary_frame, union_all
+from siltworks.operators.relational import check_constraints
 from siltworks.plans.calendar import FIRST_BUILD_END
 from siltworks.plans.catalog import reports, upkeep
 from siltworks.plans.catalog.crawl import CatalogApi, Pager, crawl, fetch_listed
-from siltworks.plans.catalog.documents import ROOT_COLUMNS, SECTIONS, drop_valid_bodies, first_valid, parse_responses, species_generations
+from siltworks.plans.catalog.documents import (
+    ROOT_COLUMNS,
+    SECTIONS,
+    drop_valid_bodies,
+    first_valid,
+    parse_responses,
+    species_generations,
+)
 from siltworks.plans.catalog.load import load_documents, normalize, quarantine_documents
-from siltworks.plans.catalog.model import DIMENSIONS, SPECS
+from siltworks.plans.catalog.model import DIMENSIONS, SPECS, TABLES
 from siltworks.plans.catalog.reports import DocumentCatalog
-from siltworks.plans.catalog.stores import DatabaseStore, ParquetStore
+from siltworks.plans.catalog.stores import DatabaseStore, ParquetStore, read_all
 from siltworks.scratch import pin, scratch_folder
-from siltworks.sources.jdbc import configured_database
+from siltworks.sources.jdbc import configured_or_embedded
 from siltworks.sources.rest import ListingScan, RecordedService
 from siltworks.sources.tables import read_payloads, read_table, store_table
 
@@ -37,7 +45,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _species(spark: SparkSession, data_dir: str) -> RecordedService:
-    return RecordedService(read_table(spark, data_dir, "api_species"))
+    return RecordedService(read_payloads(spark, data_dir, "api_species"))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> ListingScan:
@@ -76,6 +84,11 @@ def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.entries
 
 
+def aborted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the collections that could not be read to their end, each with the offset that failed."""
+    return _listings(spark, data_dir).aborted
+
+
 def rest_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and land the document behind every listed url, and show how many attempts each took."""
     service = RecordedService(_responses(spark, data_dir))
@@ -88,16 +101,17 @@ def rest_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extraction into a new model, and return what became of every listed entry."""
-    pages = read_table(spark, data_dir, "api_pages")
-    api = CatalogApi(Pager.recorded(pages), RecordedService(_responses(spark, data_dir)), _species(spark, data_dir))
-    result = crawl(pages, api, _new_store(spark), scratch_folder(spark, "crawl"))
+    listings = read_table(spark, data_dir, "api_pages")
+    result = crawl(listings, CatalogApi.recorded(spark, data_dir), _new_store(spark), scratch_folder(spark, "crawl"))
     logger.info("Processed %d entries", result.processed)
     return result.entries
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every answered document into a typed nested row, without judging it."""
-    return _documents(spark, data_dir).select("response_id", "corrupt", *ROOT_COLUMNS, "types", "abilities", "stats", "moves")
+    return _documents(spark, data_dir).select(
+        "response_id", "corrupt", *ROOT_COLUMNS, "types", "abilities", "stats", "moves"
+    )
 
 
 def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +142,21 @@ def document_load_resume(spark: SparkSession, data_dir: str, first_end: date = F
     store.write_uncommitted({name: stopped[name] for name in ("entity", "types", "entity_types")})
     store.append(normalize(everything, store, species))
 
-    counted = {"type_rows": "entity_types", "ability_rows": "entity_abilities", "move_rows": "entity_moves", "stat_rows": "stats"}
-    children = union_all(store.read(table).select("entity_id", F.lit(True).alias(name)) for name, table in counted.items())
+    counted = {
+        "type_rows": "entity_types",
+        "ability_rows": "entity_abilities",
+        "move_rows": "entity_moves",
+        "stat_rows": "stats",
+    }
+    children = union_all(
+        store.read(table).select("entity_id", F.lit(True).alias(name)) for name, table in counted.items()
+    )
     counts = children.groupBy("entity_id").agg(*(F.count(name).alias(name) for name in counted))
     entities = store.read_with_load_no("entity").withColumnRenamed("id", "entity_id")
     return entities.join(counts, "entity_id", "left").select(
-        "entity_id", "name", *(F.zeroifnull(name).alias(name) for name in counted), (F.col("load_no") == 1).alias("first_run")
+        "entity_id", "name", *(
+            F.zeroifnull(name).alias(name) for name in counted
+        ), (F.col("load_no") == 1).alias("first_run")
     )
 
 
@@ -174,6 +197,11 @@ def model_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unvalidated_violations(_documents(spark, data_dir))
 
 
+def stored_model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the model and check every constraint on it, since Parquet enforces none by itself."""
+    return check_constraints(read_all(_stored_model(spark, data_dir)), TABLES)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply `delete_requests` to the stored model, and count what each table loses."""
     requests = read_table(spark, data_dir, "delete_requests")
@@ -205,7 +233,7 @@ def database_model_append(spark: SparkSession, data_dir: str, first_end: date =
     """Append the model to the configured database in three runs, the last a repeat; count each table."""
     early, everything = _two_runs(spark, data_dir, first_end)
     growth = []
-    with configured_database(spark) as database:
+    with configured_or_embedded(spark) as database:
         store = DatabaseStore(database)
         store.create()
         totals = {name: database.count(name) for name in SPECS}

@@ -74,14 +74,18 @@ class DocumentCatalog:
 
 
 def _with_entity_name(catalog: Catalog, section: str, name_column: str, columns: Sequence[str]) -> DataFrame:
-    children = catalog.children(section).select(F.col("entity_id").alias("id"), F.col("name").alias(name_column), *columns)
+    children = catalog.children(section).select(
+        F.col("entity_id").alias("id"), F.col("name").alias(name_column), *columns
+    )
     return catalog.entities().select("id", "name").join(children, "id")
 
 
 def entity_overview(catalog: Catalog) -> DataFrame:
     """Return every entity with its generation, height in decimetres and weight in hectograms."""
     return catalog.entities().select(
-        "id", "name", "generation", F.col("height").alias("height_dm"), F.col("weight").alias("weight_hg"), "base_experience"
+        "id", "name", "generation", F.col("height").alias(
+            "height_dm"
+        ), F.col("weight").alias("weight_hg"), "base_experience"
     )
 
 

@@ -59,7 +59,9 @@ def _section_digests() -> Column:
 def changed_documents(responses: DataFrame) -> DataFrame:
     """Return the sections in which a valid but skipped document differs from the one that was loaded."""
     valid = parse_responses(responses).where(F.isnull("reason"))
-    digests = pin(valid.select(F.col("id").alias("entity_id"), "arrival", "response_id", _section_digests().alias("now")))
+    digests = pin(
+        valid.select(F.col("id").alias("entity_id"), "arrival", "response_id", _section_digests().alias("now"))
+    )
     loaded = first_per_key(digests, ["entity_id"], ["arrival"]).select(
         "entity_id", F.col("response_id").alias("loaded_response_id"), F.col("now").alias("then")
     )
@@ -110,7 +112,9 @@ def delete_requested(source: ModelStore, requests: DataFrame, target: ModelStore
         raise ValueError("The target of a deletion must be an empty store.")
     tables = read_all(source)
     doomed = {
-        name: lookup_join(tables[name], requests.where(F.col("target") == name).select("name").distinct(), ["name"], "left_semi")
+        name: lookup_join(
+            tables[name], requests.where(F.col("target") == name).select("name").distinct(), ["name"], "left_semi"
+        )
         for name in ("entity", *DIMENSIONS)
     }
     target.append(cascade_delete(tables, TABLES, doomed))

@@ -25,12 +25,16 @@ _PRIOR_SESSIONS = 20
 
 def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster users by k-means on their standardized, log-scaled profile; add each segment's size."""
-    logs = pin(profiles.select("user_id", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in PROFILE_FEATURES)))
+    logs = pin(
+        profiles.select("user_id", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in PROFILE_FEATURES))
+    )
     users, means, deviations = logs.agg(
-        F.count("*"), *(F.array(*(F.round(moment(name), 9) for name in PROFILE_FEATURES)) for moment in (F.avg, F.stddev_pop))
+        F.count("*"), *(
+            F.array(*(F.round(moment(name), 9) for name in PROFILE_FEATURES)) for moment in (F.avg, F.stddev_pop)
+        )
     ).first()
-    if not users:
-        return logs.select("user_id", F.lit(0).alias("segment"), F.lit(0).cast("bigint").alias("segment_size"))
+    if not any(deviations):
+        return logs.select("user_id", F.lit(0).alias("segment"), F.lit(users).cast("bigint").alias("segment_size"))
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, mean, deviation in zip(PROFILE_FEATURES, means, deviations)
@@ -55,7 +59,9 @@ def session_features(events: DataFrame) -> DataFrame:
     That is its first event's `source` and kind, and how often the user came and bought before.
     """
     first_event = F.min(F.struct("ts", "event_id", "event", "source"))
-    spans = activity_spans(events, "user_id", "ts", [first_event.alias("first"), F.bool_or(F.col("event") == PURCHASE).alias("purchased")])
+    spans = activity_spans(
+        events, "user_id", "ts", [first_event.alias("first"), F.bool_or(F.col("event") == PURCHASE).alias("purchased")]
+    )
     sessions = merge_spans(spans, "user_id", [F.min("first").alias("first"), F.bool_or("purchased").alias("purchased")])
     earlier = Window.partitionBy("user_id").orderBy("session_no").rowsBetween(Window.unboundedPreceding, -1)
     bought = F.count_if("purchased").over(earlier)
@@ -80,14 +86,18 @@ def score_sessions(events: DataFrame, start: date) -> DataFrame:
     is_past = utc_day(F.col("session_start")) < start
     examples, purchases = sessions.where(is_past).agg(F.count("*"), F.count_if("purchased")).first()
     if purchases in (0, examples):
-        return sessions.where(~is_past).select("session_id", "purchased", F.lit((purchases + 1) / (examples + 2)).alias("score"))
+        return sessions.where(~is_past).select(
+            "session_id", "purchased", F.lit((purchases + 1) / (examples + 2)).alias("score")
+        )
     described = _with_entry_odds(sessions, sessions.where(is_past), purchases / examples)
     features = ["entry_odds", "bought_before", "left_before"]
     training = described.where(is_past).select(
         array_to_vector(F.array(*features)).alias("features"), F.col("purchased").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(pin(training))
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    log_odds = sum(
+        (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
+    )
     return described.where(~is_past).select("session_id", "purchased", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 

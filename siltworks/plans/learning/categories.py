@@ -38,7 +38,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     weights = _word_weights(training.select("known_category", F.explode(words).alias("word")))
     evidence = F.array(*(F.zeroifnull(F.sum(F.col("weights")[index])) for index in range(len(CATEGORIES))))
     scored = (
-        lookup_join(named.select("product_id", "known_category", F.explode_outer(words).alias("word")), weights, ["word"])
+        lookup_join(
+            named.select("product_id", "known_category", F.explode_outer(words).alias("word")), weights, ["word"]
+        )
         .groupBy("product_id", "known_category")
         .agg(evidence.alias("evidence"))
         .withColumn("examples", training.agg(_count_per_category()).scalar())
@@ -47,7 +49,9 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     best = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
     predicted = F.element_at(F.lit(list(CATEGORIES)), F.array_position("scores", best).cast("int"))
-    return scored.select("product_id", "known_category", predicted.alias("predicted_category"), (1 / odds).alias("confidence"))
+    return scored.select(
+        "product_id", "known_category", predicted.alias("predicted_category"), (1 / odds).alias("confidence")
+    )
 
 
 def _count_per_category() -> Column:

@@ -10,8 +10,7 @@ from siltworks.plans.learning.categories import suggest_categories
 from siltworks.plans.learning.demand import forecast_demand
 from siltworks.plans.learning.recommendations import recommend_products
 from siltworks.plans.warehouse.marts import user_dimension
-from siltworks.plans.warehouse.queries import staged
-from siltworks.plans.warehouse.staging import LOGS
+from siltworks.plans.warehouse.staging import LOGS, staged
 from siltworks.sources.tables import read_table
 
 

@@ -24,13 +24,17 @@ def recommend_products(transactions: DataFrame, before: date, k: int = 10, neigh
     strongly linked products. Places that votes leave open go to the most widely bought products that
     the user lacks, so a list is short only if the user owns nearly everything.
     """
-    purchases = valid_sales(transactions.dropna(subset=["user_id", "product_id"])).where(F.col("transaction_day") < before)
+    purchases = valid_sales(transactions.dropna(subset=["user_id", "product_id"])).where(
+        F.col("transaction_day") < before
+    )
     owned = pin(
         purchases.groupBy("user_id", "product_id").agg(
             F.min("transaction_day").alias("first_day"), F.min("transaction_id").alias("first_id")
         )
     )
-    votes = lookup_join(owned, _neighbours(owned, neighbours), ["product_id"], "inner").select("user_id", F.inline("votes"))
+    votes = lookup_join(owned, _neighbours(owned, neighbours), ["product_id"], "inner").select(
+        "user_id", F.inline("votes")
+    )
     candidates = (
         union_all([votes, _most_bought(owned, k), owned.select("user_id", "product_id", F.lit(True).alias("owned"))])
         .groupBy("user_id", "product_id")
@@ -54,7 +58,9 @@ def _neighbours(owned: DataFrame, count: int) -> DataFrame:
     )
     votes = F.transform(
         "links",
-        lambda link: F.struct(link["other"].alias("product_id"), F.ceil(link["count"] * 1e6 / F.col("total")).alias("weight")),
+        lambda link: F.struct(
+            link["other"].alias("product_id"), F.ceil(link["count"] * 1e6 / F.col("total")).alias("weight")
+        ),
     )
     return lists.select("product_id", votes.alias("votes"))
 

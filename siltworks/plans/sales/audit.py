@@ -22,7 +22,9 @@ def audit_products(products: DataFrame, categories: Sequence[str] = CATEGORIES)
     """Return `row_key`, `issue` and `suggestion` for every product whose category is not a valid one."""
     trimmed = empty_as_null(F.trim("category"))
     invalid = products.where(F.isnull("category") | ~F.col("category").isin(*categories))
-    suggested = with_columns_once(invalid, nearest_spelling(trimmed, categories, MAX_SPELLING_EDITS).alias("suggestion"))
+    suggested = with_columns_once(
+        invalid, nearest_spelling(trimmed, categories, MAX_SPELLING_EDITS).alias("suggestion")
+    )
     issue = (
         F.when(trimmed.isNull(), "missing_category")
         .when(trimmed.isin(*categories), "padded")
@@ -37,7 +39,11 @@ def audit_transactions(transactions: DataFrame) -> DataFrame:
     """Return `row_key` and `issue` for every price and quantity that is zero, negative or missing."""
     rules: dict[str, Column] = {}
     for name in ("price", "quantity"):
-        rules |= {f"zero_{name}": F.col(name) == 0, f"negative_{name}": F.col(name) < 0, f"missing_{name}": F.isnull(name)}
+        rules |= {
+            f"zero_{name}": F.col(name) == 0,
+            f"negative_{name}": F.col(name) < 0,
+            f"missing_{name}": F.isnull(name),
+        }
     return flag_issues(transactions.withColumnRenamed("transaction_id", "row_key"), rules, ["row_key"])
 
 
@@ -68,7 +74,9 @@ def repair_impact(
     sums = pin(product_day_sums(transactions))
     lists = {"before": products, "after": repair_products(products, corrections)}
     groups = union_all(
-        group_sums(sums, listed).select("transaction_day", category_importance(F.col("category")), F.col("value").alias(side))
+        group_sums(sums, listed).select(
+            "transaction_day", category_importance(F.col("category")), F.col("value").alias(side)
+        )
         for side, listed in lists.items()
     )
     return groups.groupBy("transaction_day", "category_importance").agg(
@@ -116,7 +124,9 @@ def date_health(transactions: DataFrame) -> DataFrame:
     )
     sales = counts.select(F.col("transaction_day").alias("day"), F.col("count").alias("sold"))
     span = counts.agg(F.sequence(F.unix_date(F.min("ingest_date")), F.unix_date(F.max("ingest_date"))).alias("days"))
-    calendar = span.select(F.explode("days")).select(F.date_from_unix_date("col").alias("day"), F.lit(True).alias("listed"))
+    calendar = span.select(F.explode("days")).select(
+        F.date_from_unix_date("col").alias("day"), F.lit(True).alias("listed")
+    )
 
     def total(name: str) -> Column:
         return F.zeroifnull(F.sum(name)).alias(name)

@@ -54,6 +54,19 @@ SALES_GROUPS = f"SELECT * EXCLUDE (change) FROM ({MERGED_SALES_GROUPS})"
 
 DAILY_SALES = f"SELECT * EXCLUDE (category) FROM ({SALES_GROUPS})"
 
+SALE_LINES = f"""
+SELECT transaction_id, product_name, category, transaction_day, {IMPORTANCE_OF_CATEGORY} AS category_importance,
+       quantity, price, {PRICED_VALUE}::DOUBLE AS line_value
+FROM ({VALID_SALES})
+LEFT JOIN (SELECT product_id, product_name, trim(category, ' ') AS category FROM shop_products) USING (product_id)
+"""
+
+PRODUCT_TICKETS = f"""
+SELECT product_id, sum(quantity)::BIGINT AS total_quantity, sum({PRICED_VALUE})::DOUBLE AS total_value,
+       coalesce(total_value / sum(quantity) FILTER (price > 0), 0) AS avg_ticket
+FROM shop_transactions WHERE quantity > 0 GROUP BY product_id
+"""
+
 LEGACY_SALES = f"""
 SELECT product_name, transaction_day,
        CASE WHEN category = 'Electonics' THEN 'High' WHEN category = 'Books' THEN 'Medium'

@@ -45,7 +45,9 @@ def active_buyers(transactions: DataFrame, windows: Sequence[int] = (1, 7, 28))
     )
 
 
-def price_quantiles(transactions: DataFrame, products: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def price_quantiles(
+    transactions: DataFrame, products: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Estimate percentiles of the unit prices paid, per month and category importance."""
     priced = valid_sales(transactions.where(F.col("price") > 0)).dropna(subset=["transaction_day"])
     classes = products.select("product_id", category_importance(F.trim("category")))
@@ -84,7 +86,9 @@ def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """
     sales = valid_sales(transactions).dropna(subset=["user_id", "product_id", "transaction_day"])
     contents = pin(
-        sales.select(F.struct("user_id", "transaction_day").alias("basket"), F.col("product_id").alias("item")).distinct()
+        sales.select(
+            F.struct("user_id", "transaction_day").alias("basket"), F.col("product_id").alias("item")
+        ).distinct()
     )
     pairs = frequent_pairs(contents, min_baskets)
     own_baskets = contents.groupBy("item").count()
@@ -92,4 +96,6 @@ def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
         pairs = lookup_join(pairs, own_baskets.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"], "inner")
     all_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
     lift = F.col("baskets") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "baskets", lift.alias("lift"))
+    return pairs.select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "baskets", lift.alias("lift")
+    )

@@ -17,7 +17,7 @@ from siltworks.plans.sales.incremental import DailySalesTable
 from siltworks.scratch import pin, scratch_folder
 from siltworks.sources.csv_files import csv_record, export_csv
 from siltworks.sources.day_table import Batch
-from siltworks.sources.jdbc import configured_database
+from siltworks.sources.jdbc import configured_or_embedded
 from siltworks.sources.tables import read_table
 
 
@@ -43,6 +43,17 @@ def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.export_daily_sales(*_shop(spark, data_dir), f"{scratch_folder(spark, 'sales')}/report")
 
 
+def daily_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the single sales behind the daily report, to trace a figure back to its transactions."""
+    return report.sale_lines(*_shop(spark, data_dir))
+
+
+def product_average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute quantity, value and average ticket per product id over all time."""
+    sums = report.sales_sums(report.valid_sales(_transactions(spark, data_dir)), ["product_id"])
+    return sums.select("product_id", *report.measures())
+
+
 def sales_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the faulty legacy report, against which the corrected one is checked."""
     return report.legacy_sales(*_shop(spark, data_dir))
@@ -56,7 +67,9 @@ def sales_query_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_result_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the rows of either report that lack an importance, a value or a quantity."""
     reports = _both_reports(spark, data_dir)
-    return union_all(report.suspect_rows(rows).select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
+    return union_all(
+        report.suspect_rows(rows).select(F.lit(name).alias("report"), "*") for name, rows in reports.items()
+    )
 
 
 def sales_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +144,14 @@ def products_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_sales_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy both tables into the configured database, read them back in parallel and join them."""
     tables = dict(zip(["transactions", "products"], _shop(spark, data_dir)))
-    with configured_database(spark) as database, database.copies_of(tables) as copies:
+    with configured_or_embedded(spark) as database, database.copies_of(tables) as copies:
         transactions = database.read_table(copies["transactions"], split_by="transaction_id")
         products = database.read_table(copies["products"], split_by="product_id")
         sales = report.sales_with_products(transactions, products)
         return pin(
-            sales.select("transaction_id", "product_id", "transaction_date", "quantity", "price", "product_name", "category")
+            sales.select(
+                "transaction_id", "product_id", "transaction_date", "quantity", "price", "product_name", "category"
+            )
         )
 
 

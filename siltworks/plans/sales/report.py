@@ -16,7 +16,14 @@ from siltworks.session import map_concurrently
 from siltworks.sources.csv_files import export_csv, export_reports
 
 GROUP_KEYS = ["product_name", "category", "transaction_day"]
-REPORT_COLUMNS = ["product_name", "transaction_day", "category_importance", "total_quantity", "total_value", "avg_ticket"]
+REPORT_COLUMNS = [
+    "product_name",
+    "transaction_day",
+    "category_importance",
+    "total_quantity",
+    "total_value",
+    "avg_ticket",
+]
 
 # The categories as the legacy report spells them, its two mistakes included, with their importance.
 LEGACY_IMPORTANCE = {
@@ -76,9 +83,9 @@ def product_day_sums(transactions: DataFrame, also_by: Sequence[str] = ()) -> Da
     return sales_sums(valid_sales(transactions), ["product_id", "transaction_day", *also_by])
 
 
-def with_group_keys(sums: DataFrame, products: DataFrame) -> DataFrame:
+def with_group_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's name and its category trimmed of spaces."""
-    return sales_with_products(sums, products).withColumn("category", F.trim("category"))
+    return sales_with_products(sales, products).withColumn("category", F.trim("category"))
 
 
 def group_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,6 +107,18 @@ def daily_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
     return group_sums(product_day_sums(transactions), products).select(*group_columns()).select(*REPORT_COLUMNS)
 
 
+def sale_lines(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Return the single sales behind the report's rows, each with the value that it adds to its row."""
+    return with_group_keys(valid_sales(transactions), products).select(
+        "transaction_id",
+        *GROUP_KEYS,
+        category_importance(F.col("category")),
+        "quantity",
+        "price",
+        priced_value().cast("double").alias("line_value"),
+    )
+
+
 def legacy_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Return the legacy report, faults included: one row per transaction and distinct product listing.
 
@@ -155,7 +174,9 @@ def compare_reports(transactions: DataFrame, products: DataFrame, folder: str) -
     `compare_results` over all columns but the ticket, plus the number of flags.
     """
     spark = transactions.sparkSession
-    before, after = map_concurrently(spark, pin, [legacy_sales(transactions, products), daily_sales(transactions, products)])
+    before, after = map_concurrently(
+        spark, pin, [legacy_sales(transactions, products), daily_sales(transactions, products)]
+    )
     flags = suspect_rows(before)
     written = export_reports(spark, {"before": before, "flags_before": flags, "after": in_report_order(after)}, folder)
     summary = compare_results(before, after, [name for name in REPORT_COLUMNS if name != "avg_ticket"])

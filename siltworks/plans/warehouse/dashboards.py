@@ -29,12 +29,16 @@ def sales_by_period_category(fact: DataFrame) -> DataFrame:
         "month": F.trunc("sale_day", "month"),
         "all": F.lit(None).cast("date"),
     }
-    periods = F.array(*(F.struct(F.lit(name).alias("period_type"), start.alias("period_start")) for name, start in starts.items()))
+    periods = F.array(
+        *(F.struct(F.lit(name).alias("period_type"), start.alias("period_start")) for name, start in starts.items())
+    )
     return (
         sales_totals(fact, ["sale_day", "category"])
         .select("*", F.inline(periods))
         .withColumn("is_total", F.explode(F.lit([False, True])))
-        .groupBy("period_type", "period_start", "is_total", F.when(~F.col("is_total"), F.col("category")).alias("category"))
+        .groupBy(
+            "period_type", "period_start", "is_total", F.when(~F.col("is_total"), F.col("category")).alias("category")
+        )
         .agg(
             F.sum("transactions").alias("transactions"),
             F.sum("quantity").alias("quantity"),
@@ -47,7 +51,9 @@ def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Return units and revenue of every known or sold sku, with its share and rank within its category."""
     figures = pin(
         products.join(sales_totals(sales, ["sku"]), "sku", "full").select(
-            "sku", "product_name", "category", F.zeroifnull("quantity").alias("units"), F.zeroifnull("value").alias("value")
+            "sku", "product_name", "category", F.zeroifnull(
+                "quantity"
+            ).alias("units"), F.zeroifnull("value").alias("value")
         )
     )
     peers = figures.groupBy("category").agg(F.sum("value").cast("double").alias("peer_revenue"))

@@ -2,6 +2,7 @@
 
 from siltworks.functions.duckdb_sql import json_object, text_at
 from siltworks.plans.sales.duckdb_sql import CATEGORY_NAMES, IMPORTANCE_OF_CATEGORY, PRICED_VALUE
+from siltworks.plans.warehouse.scans import PRODUCT_HEADER
 
 
 def _text(path: str) -> str:
@@ -36,7 +37,8 @@ FROM (SELECT *, {json_object("line")} AS doc FROM transaction_exports)
 """
 
 USABLE_TRANSACTIONS = f"""
-SELECT transaction_id, user_id, sku, sold_at, quantity, price, channel, ingest_date, line_id FROM ({SCANNED_TRANSACTIONS})
+SELECT transaction_id, user_id, sku, sold_at, quantity, price, channel, ingest_date, line_id
+FROM ({SCANNED_TRANSACTIONS})
 WHERE transaction_id IS NOT NULL AND sku IS NOT NULL AND sold_at IS NOT NULL AND quantity IS NOT NULL
 """
 
@@ -55,7 +57,7 @@ WITH split AS (
          SELECT line_id, ingest_date, list_transform(
              regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
              lambda field: nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')) AS found
-         FROM product_files WHERE line NOT IN ('', 'sku,product_name,category,subcategory,list_price'))
+         FROM product_files WHERE line NOT IN ('', '{PRODUCT_HEADER}'))
 SELECT line_id, ingest_date, fields IS NULL AS corrupt, fields[1] AS sku, fields[2] AS product_name,
        fields[3] AS category, fields[4] AS subcategory, {_money("fields[5]")} AS list_price
 FROM (SELECT *, if(len(found) = 5, found, NULL) AS fields FROM split)
@@ -66,7 +68,8 @@ SELECT sku, product_name,
        coalesce(list_filter([{CATEGORY_NAMES}], lambda name: lower(name) = lower(category))[1],
                 if(category = 'Clothng', 'Clothing', category)) AS category,
        subcategory, list_price, ingest_date, line_id
-FROM (SELECT nullif(trim(COLUMNS('^(sku|product_name|category|subcategory)$'), ' '), ''), list_price, ingest_date, line_id
+FROM (SELECT nullif(trim(COLUMNS('^(sku|product_name|category|subcategory)$'), ' '), ''), list_price, ingest_date,
+       line_id
       FROM ({SCANNED_PRODUCTS}))
 WHERE sku IS NOT NULL
 """
@@ -76,7 +79,7 @@ FROM ({USABLE_PRODUCTS}) QUALIFY row_number() OVER (PARTITION BY sku ORDER BY in
 """
 
 
-def _valid_lines(lines: str) -> str:
+def _scanned_lines(lines: str) -> str:
     return f"""
 FROM (SELECT {_text("event_id")} AS event_id, {_instant(_text("ts"))} AS ts, {_text("user_id")} AS user_id,
              {_text("device_id")} AS device_id, {_text("event")} AS event, {_text("page")} AS page,
@@ -85,10 +88,13 @@ FROM (SELECT {_text("event_id")} AS event_id, {_instant(_text("ts"))} AS ts, {_t
                 TRY_CAST({_first("props.value")} AS DECIMAL(18, 2)), NULL) AS value,
              line_id
       FROM (SELECT *, {json_object("line")} AS doc FROM {lines}))
-WHERE event_id IS NOT NULL AND event IS NOT NULL AND ts IS NOT NULL
 """
 
 
+def _valid_lines(lines: str) -> str:
+    return f"{_scanned_lines(lines)} WHERE event_id IS NOT NULL AND event IS NOT NULL AND ts IS NOT NULL"
+
+
 def _first_deliveries(lines: str) -> str:
     return f"FROM ({_valid_lines(lines)}) QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY line_id) = 1"
 
@@ -97,10 +103,12 @@ VALID_LOG_LINES = _valid_lines("nav_logs")
 
 STAGED_LOGS = _first_deliveries("nav_logs")
 
+_EARLY_LINES = "(FROM nav_logs WHERE received_at < '2024-02-01 00:00:00Z')"
+
 REPROCESSED_EVENT_COUNTS = f"""
 SELECT ts::DATE AS day, event, count(*) AS events, reprocessed
 FROM (SELECT *, true AS reprocessed FROM ({STAGED_LOGS})
-      UNION ALL SELECT *, false FROM ({_first_deliveries("(FROM nav_logs WHERE received_at < '2024-02-01 00:00:00Z')")}))
+      UNION ALL SELECT *, false FROM ({_first_deliveries(_EARLY_LINES)}))
 WHERE reprocessed = (day BETWEEN '2024-01-25' AND '2024-02-07') GROUP BY ALL
 """
 
@@ -138,19 +146,38 @@ WITH usable_ids AS (
          SELECT 'transactions' AS source, line_id AS id FROM ({STAGED_TRANSACTIONS})
          UNION SELECT 'products', line_id FROM ({STAGED_PRODUCTS})
          UNION SELECT 'logs', line_id FROM ({STAGED_LOGS}) UNION SELECT 'api', record_id FROM ({STAGED_OFFERS}))
-SELECT source, ingest_date, raw_rows, staged, usable - staged AS superseded, raw_rows - usable - ignored AS rejected, ignored
+SELECT source, ingest_date, raw_rows, staged, usable - staged AS superseded, raw_rows - usable - ignored AS rejected,
+       ignored
 FROM (SELECT source, ingest_date, count(*) AS raw_rows, count(DISTINCT staged_ids.id) AS staged,
              count(usable_ids.id) AS usable,
              count(*) FILTER (source = 'products'
-                              AND coalesce(payload, '') IN ('', 'sku,product_name,category,subcategory,list_price')) AS ignored
+                              AND coalesce(payload, '') IN ('', '{PRODUCT_HEADER}')) AS ignored
       FROM ({RAW_ROWS}) LEFT JOIN usable_ids USING (source, id) LEFT JOIN staged_ids USING (source, id) GROUP BY ALL)
 """
 
+
+def _missing(*columns: str) -> str:
+    return "concat_ws(',', " + ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in columns) + ")"
+
+
+REJECT_CAUSES = f"""
+WITH judged AS (
+         SELECT 'transactions' AS source, line_id AS id,
+                {_missing("transaction_id", "sku", "sold_at", "quantity")} AS missing FROM ({SCANNED_TRANSACTIONS})
+         UNION SELECT 'products', line_id, 'sku' FROM ({SCANNED_PRODUCTS}) ANTI JOIN ({USABLE_PRODUCTS}) USING (line_id)
+         UNION SELECT 'logs', line_id, {_missing("event_id", "event", "ts")} FROM ({_scanned_lines("nav_logs")})
+         UNION SELECT 'api', record_id, 'sku' FROM partner_feeds ANTI JOIN ({STAGED_OFFERS}) USING (record_id))
+SELECT source, missing, count(*) AS records, min(ingest_date) AS first_seen, max(ingest_date) AS last_seen
+FROM ({RAW_ROWS}) JOIN judged USING (source, id) WHERE missing <> '' GROUP BY ALL
+"""
+
 SESSION_EVENTS = f"""
 SELECT *, user_id || '#' || session_no AS session_id,
        if(user_id IS NULL, NULL, min(ts) OVER (PARTITION BY user_id, session_no)) AS session_start
-FROM (SELECT *, if(user_id IS NULL, NULL, sum(opens) OVER (PARTITION BY user_id ORDER BY ts, event_id))::BIGINT AS session_no
-      FROM (SELECT *, if(ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, 0, 1) AS opens
+FROM (SELECT *, if(user_id IS NULL, NULL,
+       sum(opens) OVER (PARTITION BY user_id ORDER BY ts, event_id))::BIGINT AS session_no
+      FROM (SELECT *, if(ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, 0,
+          1) AS opens
             FROM ({STAGED_LOGS})))
 """
 
@@ -158,7 +185,8 @@ EVENT_SESSION_IDS = f"SELECT event_id, user_id, ts, session_no, session_id, sess
 
 PARTNER_FIELDS = f"""
 WITH RECURSIVE fields AS (
-         SELECT record_id, partner, ingest_date, NULL::VARCHAR AS path, {json_object("body")} AS value FROM partner_feeds
+         SELECT record_id, partner, ingest_date, NULL::VARCHAR AS path, {json_object("body")} AS value
+         FROM partner_feeds
          UNION ALL
          SELECT record_id, partner, ingest_date, concat_ws('.', path, unnest(json_keys(value))),
                 unnest(json_extract(value, '$.*'))
@@ -199,7 +227,8 @@ FROM ({SESSION_EVENTS}) WHERE user_id IS NOT NULL GROUP BY ALL
 """
 
 DAILY_FUNNEL = f"""
-WITH RECURSIVE visits AS MATERIALIZED (SELECT user_id, ts::DATE AS day, ts, event FROM ({STAGED_LOGS}) WHERE user_id IS NOT NULL),
+WITH RECURSIVE visits AS MATERIALIZED (SELECT user_id, ts::DATE AS day, ts, event FROM ({STAGED_LOGS})
+       WHERE user_id IS NOT NULL),
      steps AS (FROM (VALUES (1, 'view'), (2, 'cart'), (3, 'checkout'), (4, 'purchase')) AS listed (step_no, step)),
      reached AS (
          SELECT user_id, day, 1 AS step_no, min(ts) AS ts FROM visits WHERE event = 'view' GROUP BY user_id, day
@@ -207,7 +236,8 @@ WITH RECURSIVE visits AS MATERIALIZED (SELECT user_id, ts::DATE AS day, ts, even
          SELECT user_id, day, steps.step_no, min(visits.ts)
          FROM reached JOIN visits USING (user_id, day) JOIN steps ON steps.step_no = reached.step_no + 1
          WHERE event = step AND visits.ts > reached.ts GROUP BY ALL)
-SELECT day, steps.step_no, step, count(*) FILTER (reached.step_no = steps.step_no) AS users FROM reached, steps GROUP BY ALL
+SELECT day, steps.step_no, step, count(*) FILTER (reached.step_no = steps.step_no) AS users FROM reached, steps
+GROUP BY ALL
 """
 
 CONVERSION_FUNNEL = f"""
@@ -229,7 +259,8 @@ PRODUCT_PERFORMANCE = f"""
 SELECT sku, product_name, category, units, exact::DOUBLE AS revenue,
        revenue / nullif(sum(exact) OVER (PARTITION BY category), 0) AS revenue_share,
        rank() OVER (PARTITION BY category ORDER BY exact DESC) AS revenue_rank
-FROM (SELECT sku, product_name, products.category, coalesce(sum(quantity), 0)::BIGINT AS units, sum({PRICED_VALUE}) AS exact
+FROM (SELECT sku, product_name, products.category, coalesce(sum(quantity), 0)::BIGINT AS units,
+       sum({PRICED_VALUE}) AS exact
       FROM ({STAGED_PRODUCTS}) AS products FULL JOIN ({SALES_FACT}) USING (sku) GROUP BY ALL)
 """
 
@@ -254,7 +285,8 @@ WITH current_offers AS (
          SELECT *, price > 0 AND stock > 0 AS available FROM ({STAGED_OFFERS})
          QUALIFY row_number() OVER (PARTITION BY partner, sku ORDER BY ingest_date DESC, record_id DESC) = 1)
 SELECT sku, products.sku IS NOT NULL AS in_catalog, list_price, count(*) FILTER (available) AS available_offers,
-       min(price) FILTER (available) AS best_price, first(partner ORDER BY price, partner) FILTER (available) AS best_partner,
+       min(price) FILTER (available) AS best_price,
+           first(partner ORDER BY price, partner) FILTER (available) AS best_partner,
        if(list_price > 0, best_price::DOUBLE / list_price::DOUBLE, NULL) AS price_ratio
 FROM ({STAGED_PRODUCTS}) AS products FULL JOIN current_offers USING (sku) GROUP BY 1, 2, 3
 """
@@ -264,12 +296,14 @@ WITH RECURSIVE walks AS (
          SELECT category, category AS reached, parent, [category] AS names FROM category_tree
          UNION ALL
          SELECT walks.category, above.category, above.parent, list_prepend(above.category, names)
-         FROM walks JOIN category_tree AS above ON above.category = walks.parent WHERE NOT list_contains(names, above.category))
+         FROM walks JOIN category_tree AS above ON above.category = walks.parent
+         WHERE NOT list_contains(names, above.category))
 FROM walks
 """
 
 CATEGORY_PATHS = f"""
-SELECT category, CASE WHEN parent IS NULL THEN 'rooted' WHEN list_contains(names, parent) THEN 'cycle' ELSE 'orphan' END AS status,
+SELECT category, CASE WHEN parent IS NULL THEN 'rooted' WHEN list_contains(names, parent) THEN 'cycle'
+       ELSE 'orphan' END AS status,
        if(parent IS NULL, reached, NULL) AS root, if(parent IS NULL, len(names) - 1, NULL)::INT AS depth,
        if(parent IS NULL, array_to_string(names, ' > '), NULL) AS path
 FROM ({CATEGORY_WALKS}) QUALIFY len(names) = max(len(names)) OVER (PARTITION BY category)
@@ -283,7 +317,8 @@ LEFT JOIN ({SALES_FACT}) USING (sku) GROUP BY reached
 """
 
 RETENTION_COHORTS = f"""
-WITH visits AS (SELECT user_id, date_trunc('week', ts)::DATE AS week, min(week) OVER (PARTITION BY user_id) AS cohort_week
+WITH visits AS (SELECT user_id, date_trunc('week', ts)::DATE AS week,
+       min(week) OVER (PARTITION BY user_id) AS cohort_week
                 FROM ({STAGED_LOGS}) WHERE user_id IS NOT NULL),
      cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM visits GROUP BY ALL)
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no, count(DISTINCT user_id) AS active_users, cohort_size,
@@ -292,7 +327,8 @@ FROM visits JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week_no, coho
 """
 
 VISITOR_IDENTITIES = f"""
-WITH RECURSIVE pairs AS MATERIALIZED (SELECT DISTINCT 'user:' || user_id AS a, 'device:' || device_id AS b FROM ({STAGED_LOGS})),
+WITH RECURSIVE pairs AS MATERIALIZED (SELECT DISTINCT 'user:' || user_id AS a, 'device:' || device_id AS b
+       FROM ({STAGED_LOGS})),
      links AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
      reachable AS (
          SELECT a AS member, a AS other FROM links WHERE a IS NOT NULL
@@ -332,6 +368,7 @@ _DERIVED_TABLES = [
 
 WAREHOUSE_ROW_COUNTS = f"""
 SELECT 'raw' AS layer, table_name, count(source) AS row_count
-FROM (SELECT unnest(['transactions', 'products', 'logs', 'api']) AS table_name) LEFT JOIN ({RAW_ROWS}) ON source = table_name
+FROM (SELECT unnest(['transactions', 'products', 'logs', 'api']) AS table_name) LEFT JOIN ({RAW_ROWS})
+       ON source = table_name
 GROUP BY table_name
 """ + " ".join(f"UNION ALL SELECT '{layer}', '{name}', count(*) FROM ({sql})" for layer, name, sql in _DERIVED_TABLES)

@@ -61,14 +61,23 @@ def product_history(usable_products: DataFrame) -> DataFrame:
     return (
         days.withColumn("unchanged", unchanged)
         .where(~F.col("unchanged"))
-        .select("sku", F.col("ingest_date").alias("valid_from"), F.lead("ingest_date").over(in_order).alias("valid_to"), *tracked)
+        .select(
+            "sku",
+            F.col("ingest_date").alias("valid_from"),
+            F.lead("ingest_date").over(in_order).alias("valid_to"),
+            *tracked,
+        )
     )
 
 
 def user_dimension(events: DataFrame) -> DataFrame:
     """Return every user's behavioural profile: when seen, how active, and what they bought."""
     is_purchase = F.col("event") == PURCHASE
-    sums = {"events": F.count("*"), "purchases": F.count_if(is_purchase), "spend": F.sum(F.when(is_purchase, F.col("value")))}
+    sums = {
+        "events": F.count("*"),
+        "purchases": F.count_if(is_purchase),
+        "spend": F.sum(F.when(is_purchase, F.col("value"))),
+    }
     spans = activity_spans(events, "user_id", "ts", [total.alias(name) for name, total in sums.items()])
     return (
         number_sessions(spans, "user_id")
@@ -91,7 +100,11 @@ def daily_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> Data
     relevant = events.where(F.isnotnull("user_id") & F.col("event").isin(*steps))
     visits = pin(relevant.select("user_id", utc_day(F.col("ts")).alias("day"), "event", "ts"))
     counts = [
-        F.struct(F.lit(number).alias("step_no"), F.lit(step).alias("step"), F.count_if(F.col("step_no") == number).alias("users"))
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step).alias("step"),
+            F.count_if(F.col("step_no") == number).alias("users"),
+        )
         for number, step in enumerate(steps, start=1)
     ]
     reached = steps_reached(visits, ["user_id", "day"], "event", "ts", steps)

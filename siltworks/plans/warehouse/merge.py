@@ -53,7 +53,10 @@ class TransactionTable:
         winners = (
             incoming.unionByName(replaced)
             .groupBy(*key)
-            .agg(F.max_by(version, F.struct(*TRANSACTIONS.order)).alias("version"), F.min("first_arrival").alias("first_arrival"))
+            .agg(
+                F.max_by(version, F.struct(*TRANSACTIONS.order)).alias("version"),
+                F.min("first_arrival").alias("first_arrival"),
+            )
             .select(*key, "version.*", "first_arrival")
         )
         return Changes(pin(winners), replaced)

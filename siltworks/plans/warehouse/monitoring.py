@@ -1,6 +1,6 @@
 """Watching the sources: where every raw row went, and how partners' layouts drift."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
         needed = dict.fromkeys(["ingest_date", "verdict", *source.key, *source.order])
         judged = pin(source.judge(with_ingest_date(raw[name])).select(*needed))
         kept = source.keep_one_per_key(judged.where(F.col("verdict") == USABLE))
-        both = union_all([judged.select("ingest_date", "verdict"), kept.select("ingest_date", F.lit(True).alias("kept"))])
+        both = union_all(
+            [judged.select("ingest_date", "verdict"), kept.select("ingest_date", F.lit(True).alias("kept"))]
+        )
         return both.withColumn("source", F.lit(name))
 
     spark = next(iter(raw.values())).sparkSession
@@ -42,6 +44,27 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reject_causes(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each source's rejected rows by `missing`, the required fields that could not be read.
+
+    The first and last day of a cause tell a passing glitch from a change at the source.
+    """
+
+    def rejected(name: str) -> DataFrame:
+        source = SOURCES[name]
+        missing = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in source.required))
+        rows = source.judge(with_ingest_date(raw[name])).where(F.col("verdict") == REJECTED)
+        return rows.select(F.lit(name).alias("source"), missing.alias("missing"), "ingest_date")
+
+    return _sightings(union_all(map(rejected, raw)), ["source", "missing"])
+
+
+def _sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("records"), F.min("ingest_date").alias("first_seen"), F.max("ingest_date").alias("last_seen")
+    )
+
+
 def schema_drift(feeds: DataFrame) -> DataFrame:
     """Return every path and JSON type that each partner sends, how often, and between which days.
 
@@ -60,14 +83,13 @@ def schema_drift(feeds: DataFrame) -> DataFrame:
             )
         )
         levels.append(fields.drop("json"))
-        objects = fields.where(F.isnotnull("json")).select(*record, F.concat("path", F.lit(".")).alias("prefix"), "json")
+        objects = fields.where(F.isnotnull("json")).select(
+            *record, F.concat("path", F.lit(".")).alias("prefix"), "json"
+        )
         if objects.isEmpty():
             break
     fields = union_all(levels)
     # Only a path with a point can occur twice in a record, as in {"a.b": 1, "a": {"b": 2}}.
     has_point = F.col("path").contains(".")
-    return (
-        union_all([fields.where(~has_point), fields.where(has_point).distinct()])
-        .groupBy("partner", "path", "json_type")
-        .agg(F.count("*").alias("records"), F.min("ingest_date").alias("first_seen"), F.max("ingest_date").alias("last_seen"))
-    )
+    once_each = union_all([fields.where(~has_point), fields.where(has_point).distinct()])
+    return _sightings(once_each, ["partner", "path", "json_type"])

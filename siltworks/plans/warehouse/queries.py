@@ -18,17 +18,21 @@ from siltworks.plans.warehouse.merge import TransactionTable
 from siltworks.plans.warehouse.raw import RawLayer
 from siltworks.plans.warehouse.refresh import Warehouse
 from siltworks.plans.warehouse.reprocess import DailyEventCounts
-from siltworks.plans.warehouse.staging import LOGS, OFFERS, PRODUCTS, SOURCES, TRANSACTIONS, Source, with_session_ids
+from siltworks.plans.warehouse.staging import (
+    LOGS,
+    OFFERS,
+    PRODUCTS,
+    SOURCES,
+    TRANSACTIONS,
+    Source,
+    staged,
+    with_session_ids,
+)
 from siltworks.scratch import pin, scratch_folder
 from siltworks.session import map_concurrently
 from siltworks.sources.tables import read_payloads, read_table, store_table
 
 
-def staged(spark: SparkSession, data_dir: str, source: Source, *columns: str) -> DataFrame:
-    """Return the staging rows of a source without storing them; all columns unless some are named."""
-    return source.stage(_raw(spark, data_dir, source), columns)
-
-
 def _raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     return read_payloads(spark, data_dir, source.input_table)
 
@@ -138,6 +142,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.reconcile_layers({name: _raw(spark, data_dir, source) for name, source in SOURCES.items()})
 
 
+def staging_reject_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that staging rejects by the required fields that they lack, per source."""
+    return monitoring.reject_causes({name: _raw(spark, data_dir, source) for name, source in SOURCES.items()})
+
+
 def partner_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that each partner sends, and since when."""
     return monitoring.schema_drift(_raw(spark, data_dir, OFFERS))
@@ -186,7 +195,9 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every sale with the list price of its day."""
-    return commerce.sales_at_list_price(_sales(spark, data_dir, "transaction_id", "sku"), product_history(spark, data_dir))
+    return commerce.sales_at_list_price(
+        _sales(spark, data_dir, "transaction_id", "sku"), product_history(spark, data_dir)
+    )
 
 
 def sales_traffic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +219,9 @@ def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll products, units and revenue up the category hierarchy."""
-    tree, products = read_table(spark, data_dir, "category_tree"), staged(spark, data_dir, PRODUCTS, "sku", "subcategory")
+    tree, products = read_table(spark, data_dir, "category_tree"), staged(
+        spark, data_dir, PRODUCTS, "sku", "subcategory"
+    )
     return commerce.category_tree_revenue(tree, products, _sales(spark, data_dir, "sku"))
 
 

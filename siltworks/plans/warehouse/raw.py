@@ -52,7 +52,9 @@ class RawLayer:
     def inventory(self) -> DataFrame:
         """Return the rows, null payloads and payload bytes that each source holds for each day."""
         payloads = union_all(
-            self.read(source).select(F.lit(name).alias("source"), "ingest_date", F.octet_length(source.payload).alias("size"))
+            self.read(source).select(
+                F.lit(name).alias("source"), "ingest_date", F.octet_length(source.payload).alias("size")
+            )
             for name, source in SOURCES.items()
         )
         return payloads.groupBy("source", "ingest_date").agg(

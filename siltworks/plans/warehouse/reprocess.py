@@ -16,7 +16,9 @@ class DailyEventCounts:
 
     def __init__(self, raw: RawLayer, location: str):
         self.raw = raw
-        self.table = DayTable(raw.spark, location, "day date, event string, events bigint, reprocessed boolean", F.col("day"))
+        self.table = DayTable(
+            raw.spark, location, "day date, event string, events bigint, reprocessed boolean", F.col("day")
+        )
 
     def build(self, last_arrival: date | None = None) -> None:
         """Store the counts of the lines that had arrived by the end of `last_arrival`, or of all lines."""

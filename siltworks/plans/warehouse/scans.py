@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.json_values import ANY, TEXT, as_number, as_text, as_written, first_present, quote_long_decimals
+from siltworks.functions.json_values import (
+    ANY,
+    TEXT,
+    as_number,
+    as_text,
+    as_written,
+    first_present,
+    quote_long_decimals,
+)
 from siltworks.functions.numbers import MONEY, parse_integer, parse_money
 from siltworks.functions.text import empty_as_null
 from siltworks.functions.times import from_epoch_millis, parse_instant
@@ -49,7 +57,9 @@ def scan_transactions(exports: DataFrame) -> DataFrame:
         return F.coalesce(wrapped(path, wrapper), as_written(_value(path)))
 
     time = "transaction_date.$date"
-    leaves = dict.fromkeys(["_id.$oid", "user_id", "sku", "channel"], TEXT) | dict.fromkeys([time, "quantity", "price"], ANY)
+    leaves = dict.fromkeys(["_id.$oid", "user_id", "sku", "channel"], TEXT) | dict.fromkeys(
+        [time, "quantity", "price"], ANY
+    )
     millis = parse_integer(wrapped(time, "$numberLong"), "bigint")
     columns = {
         "corrupt": F.isnull("json"),
@@ -86,7 +96,9 @@ def scan_logs(lines: DataFrame) -> DataFrame:
     texts |= {"sku": "props.sku", "source": "props.source"}
     columns = {name: _text(path) for name, path in texts.items()}
     columns |= {"ts": parse_instant(as_text(_value("ts"))), "value": as_number(_value("props.value"), MONEY)}
-    return _scan_json(lines, F.col("line"), dict.fromkeys([*texts.values(), "ts"], TEXT) | {"props.value": ANY}, columns)
+    return _scan_json(
+        lines, F.col("line"), dict.fromkeys([*texts.values(), "ts"], TEXT) | {"props.value": ANY}, columns
+    )
 
 
 def scan_offers(feeds: DataFrame) -> DataFrame:

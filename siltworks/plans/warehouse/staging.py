@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.categories import CATEGORIES, KNOWN_MISSPELLINGS
@@ -14,7 +14,7 @@ from siltworks.operators.keyed import first_per_key, latest_per_key
 from siltworks.operators.sessions import sessionize
 from siltworks.plans.warehouse import scans
 from siltworks.scratch import pin
-from siltworks.sources.tables import store_table
+from siltworks.sources.tables import SCHEMAS, read_payloads, store_table
 
 USABLE, REJECTED, IGNORED = "usable", "rejected", "ignored"
 
@@ -39,6 +39,11 @@ class Source:
     choose: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest_per_key
     is_record: Callable[[], Column] = lambda: F.lit(True)
 
+    @property
+    def schema(self) -> str:
+        """The columns of a raw row."""
+        return SCHEMAS[self.input_table]
+
     def judge(self, raw: DataFrame) -> DataFrame:
         """Scan the raw rows and add their `verdict`: usable, rejected, or ignored as no record at all."""
         complete = reduce(and_, map(F.isnotnull, self.required))
@@ -67,10 +72,17 @@ class Source:
         return self.keep_one_per_key(judged.where(F.col("verdict") == USABLE).select(*self.columns))
 
 
+def staged(spark: SparkSession, data_dir: str, source: Source, *columns: str) -> DataFrame:
+    """Stage a source from a folder of tables without storing it; all columns unless some are named."""
+    return source.stage(read_payloads(spark, data_dir, source.input_table), columns)
+
+
 def scan_normalized_products(lines: DataFrame) -> DataFrame:
     """Scan product lines, trim their texts and give known categories their proper spelling."""
     texts = {name: empty_as_null(F.trim(name)) for name in ("sku", "product_name", "category", "subcategory")}
-    category = F.coalesce(proper_spelling(F.col("category"), CATEGORIES), corrected(F.col("category"), KNOWN_MISSPELLINGS))
+    category = F.coalesce(
+        proper_spelling(F.col("category"), CATEGORIES), corrected(F.col("category"), KNOWN_MISSPELLINGS)
+    )
     return scans.scan_products(lines).withColumns(texts).withColumn("category", category)
 
 

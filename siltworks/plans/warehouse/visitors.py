@@ -16,7 +16,9 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
 
     Events are reduced to distinct user-weeks first, so both windows see one row per week at most.
     """
-    weeks = events.dropna(subset=["user_id"]).select("user_id", F.trunc(utc_day(F.col("ts")), "week").alias("week")).distinct()
+    weeks = events.dropna(subset=["user_id"]).select(
+        "user_id", F.trunc(utc_day(F.col("ts")), "week").alias("week")
+    ).distinct()
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))

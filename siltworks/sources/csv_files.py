@@ -1,12 +1,15 @@
 """Headed UTF-8 CSV files that keep padding, quotes and line breaks exactly as they are."""
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from siltworks.session import map_concurrently
+from siltworks.sources.files import Location
 
 LINE_END = "\r\n"
 
@@ -40,18 +43,13 @@ def _quoted_if_needed(text: Column) -> Column:
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
-def _joined(fields: Sequence[Column]) -> Column:
-    return F.array_join(F.array(*fields), ",", null_replacement="")
-
-
 def csv_record(df: DataFrame) -> Column:
     """Return the CSV text of each row of `df`: minimal quoting, null as empty, no line end."""
-    return _joined(
-        [
-            _quoted_if_needed(df[index]) if field.dataType == StringType() else df[index].cast("string")
-            for index, field in enumerate(df.schema.fields)
-        ]
-    )
+    fields = [
+        _quoted_if_needed(df[index]) if field.dataType == StringType() else df[index].cast("string")
+        for index, field in enumerate(df.schema.fields)
+    ]
+    return F.array_join(F.array(*fields), ",", null_replacement="")
 
 
 def export_csv(df: DataFrame, location: str) -> int:
@@ -60,19 +58,18 @@ def export_csv(df: DataFrame, location: str) -> int:
     Every file has the header and CRLF line ends. Records are rendered by `csv_record` and written
     as text, because Spark's CSV writer turns line feeds inside a field into CRLF as well.
     """
-    header = _joined([_quoted_if_needed(F.lit(name)) for name in df.columns])
+    header = io.StringIO()
+    csv.writer(header, lineterminator=LINE_END).writerow(df.columns)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    lines = df.select(F.concat_ws(LINE_END, F.when(opens_file, header), csv_record(df)))
+    lines = df.select(F.concat(F.when(opens_file, header.getvalue()).otherwise(""), csv_record(df)).alias("line"))
     written = Observation()
-    _write_lines(lines.observe(written, F.count("*").alias("records")), location)
-    records = written.get["records"]
-    if records == 0:
-        _write_lines(df.sparkSession.range(0, 1, numPartitions=1).select(header), location)
-    return records
-
-
-def _write_lines(lines: DataFrame, location: str) -> None:
-    lines.toDF("line").write.mode("overwrite").option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
+    writer = lines.observe(written, F.count("*").alias("records")).write.mode("overwrite")
+    writer.option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
+    # The first task makes its file even if it has no row to carry the header.
+    for first_file in Location(df.sparkSession, location).matching("part-00000-*"):
+        if first_file.size() == 0:
+            first_file.write_text(header.getvalue())
+    return written.get["records"]
 
 
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, int]:

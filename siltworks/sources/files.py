@@ -37,6 +37,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
 
+    def matching(self, pattern: str) -> list["Location"]:
+        """Return what lies directly inside this folder and has a name that fits the glob `pattern`."""
+        wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return [self / status.getPath().getName() for status in self._file_system.listStatus(self._handle, wanted)]
+
     def size(self) -> int:
         """Return the bytes of this file, or of everything below this folder."""
         return self._file_system.getContentSummary(self._handle).getLength()
@@ -67,15 +72,19 @@ class Location:
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write this small UTF-8 file."""
+        stream = self._file_system.create(self._handle)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def publish_json(self, value: Any) -> None:
         """Create this small JSON file in one step: readers see all of it or no file."""
         folder, name = self.path.rsplit("/", 1)
         draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft._handle, False)
-        try:
-            stream.write(json.dumps(value, sort_keys=True).encode())
-        finally:
-            stream.close()
+        draft.write_text(json.dumps(value, sort_keys=True))
         draft.move_to(self)
 
 

@@ -16,6 +16,8 @@ SETTINGS_PREFIX = "spark.siltworks.jdbc."
 _ROWS_PER_ROUND_TRIP = 10_000
 _COPY_ATTEMPTS = 3
 _DERBY_LONGEST_TEXT = 32_672
+# More connections to one embedded table only wait for each other.
+_EMBEDDED_CONNECTIONS = 2
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,19 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """Return the database that `spark.siltworks.jdbc.url` names.
+
+        The settings `user`, `password`, `driver` and `connections` under the same prefix are optional.
+        """
+        names = ("url", "user", "password", "driver", "connections")
+        settings = {name: value for name in names if (value := spark.conf.get(SETTINGS_PREFIX + name, None))}
+        if "url" not in settings:
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
+        url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+        return cls(spark, url, settings, connections)
+
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a whole table; see `read_query`."""
         return self._read(_quoted(table), split_by)
@@ -119,9 +134,12 @@ class Database:
                     for key in holders:
                         key.append(length)
         parts += [f"{kind} ({_quoted(*key)})" for kind, key in keys.items() if key]
+        # Derby indexes foreign keys by itself.
+        indexed = [key.name for key in spec.foreign_keys] if self._is_derby else []
         indexes = [
             f"CREATE INDEX {_quoted(f'{spec.name}_by_{name}')} ON {_quoted(spec.name)} ({_quoted(name)})"
             for name in spec.lookups
+            if name not in indexed
         ]
         return [f"CREATE TABLE {_quoted(spec.name)} ({', '.join(parts)})", *indexes]
 
@@ -195,25 +213,19 @@ class Database:
 
 
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """Yield the database named by the `spark.siltworks.jdbc.*` settings.
+def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
+    """Yield the configured database or, failing that, an empty one inside this process.
 
-    They are `url`, `user`, `password`, `driver` and `connections`. Without a `url`, a local session
-    gets an empty database inside its own process, which is discarded afterwards. The executors of a
-    cluster could not see such a database, so there the `url` is required.
+    That one is discarded afterwards. The executors of a cluster could not see it, so only a local
+    session may leave the database unconfigured.
     """
-    names = ("url", "user", "password", "driver", "connections")
-    settings = {name: value for name in names if (value := spark.conf.get(SETTINGS_PREFIX + name, None))}
-    connections = int(settings.pop("connections", Database.connections))
-    if "url" in settings:
-        yield Database(spark, settings.pop("url"), settings, connections)
+    if spark.conf.get(SETTINGS_PREFIX + "url", None) or not runs_in_one_process(spark):
+        yield Database.configured(spark)
         return
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:siltworks_{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{url};create=true", connections=connections)
+        yield Database(spark, f"{url};create=true", connections=_EMBEDDED_CONNECTIONS)
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):

@@ -161,7 +161,9 @@ class LandedService:
         answered = landed.where(F.col("body").isNotNull())
         fresh = folder / f"fetch-{uuid.uuid4().hex}"
         self.service.fetch(urls.join(answered, "url", "left_anti")).write.parquet(fresh.path)
-        return answered.join(urls, "url", "left_semi").unionByName(spread_for_parsing(reader.parquet(fresh.path), fresh.path))
+        return answered.join(urls, "url", "left_semi").unionByName(
+            spread_for_parsing(reader.parquet(fresh.path), fresh.path)
+        )
 
 
 def page_url(listing: Column, offset: Column, page_size: int) -> Column:
@@ -212,7 +214,9 @@ def scan_listings(listings: DataFrame, service: Service, page_size: int = 100, p
 def _page_requests(listings: DataFrame, first_page: int, page_count: int, page_size: int) -> DataFrame:
     pages = with_numbers(listings, F.lit(first_page), F.lit(first_page + page_count - 1), "page")
     offset = F.col("page") * page_size
-    return pages.select("listing", offset.alias("page_offset"), page_url(F.col("listing"), offset, page_size).alias("url"))
+    return pages.select(
+        "listing", offset.alias("page_offset"), page_url(F.col("listing"), offset, page_size).alias("url")
+    )
 
 
 def _read_pages(requests: DataFrame, service: Service) -> DataFrame:
@@ -224,4 +228,5 @@ def _read_pages(requests: DataFrame, service: Service) -> DataFrame:
         F.isnotnull("json").alias("answered"),
         (~goes_on.eqNullSafe(True)).alias("is_last"),
     )
-    return requests.join(pages, "url").drop("url")
+    # Nothing tells the planner how large replies are, so it must not broadcast them.
+    return requests.hint("shuffle_hash").join(pages, "url").drop("url")

@@ -5,9 +5,12 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltworks.sources.csv_files import read_csv
 from siltworks.sources.files import Location
+from siltworks.sources.text_files import read_lines
 
 SCHEMAS = {
     "shop_transactions": (
@@ -37,14 +40,23 @@ _CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def read_input(spark: SparkSession, name: str, location: str, input_format: str = "parquet") -> DataFrame:
-    """Read the declared table `name` from Parquet files, headed CSV files or a catalog table."""
+    """Read the declared table `name` from Parquet files, headed CSV files or a catalog table.
+
+    A table of raw payloads can also be read as `text`, from the files that hold one payload per line.
+    """
     if input_format == "parquet":
         return spark.read.schema(SCHEMAS[name]).parquet(location)
     if input_format == "csv":
         return read_csv(spark, location, SCHEMAS[name], multiline=name in _MULTILINE_TABLES)
     if input_format == "table":
         return spark.read.table(location)
-    raise ValueError(f"Unknown input format {input_format!r}; use parquet, csv or table.")
+    if input_format == "text":
+        lines = read_lines(spark, location)
+        # A partner's feed is a file named after it, such as 2024-01-05/acme.jsonl.
+        partner = F.substring_index("file_name", ".", 1)
+        feeds = {"record_id": F.col("line_id"), "partner": partner, "body": F.col("line")}
+        return lines.withColumns(feeds).select(*StructType.fromDDL(SCHEMAS[name]).names)
+    raise ValueError(f"Unknown input format {input_format!r}; use parquet, csv, table or text.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -19,12 +19,14 @@ FROM ({VALID_LOG_LINES}) GROUP BY ALL
 """
 
 SESSIONS = f"""
-WITH distinct_events AS (SELECT DISTINCT event_id, user_id, event, ts FROM ({VALID_LOG_LINES}) WHERE user_id IS NOT NULL),
+WITH distinct_events AS (SELECT DISTINCT event_id, user_id, event, ts FROM ({VALID_LOG_LINES})
+       WHERE user_id IS NOT NULL),
      marked AS (SELECT *, if(ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, 0, 1) AS opens
                 FROM distinct_events)
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
        count(*) FILTER (event = 'purchase') AS purchases
-FROM (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS session_no FROM marked) GROUP BY user_id, session_no
+FROM (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts) AS session_no FROM marked)
+GROUP BY user_id, session_no
 """
 
 ABANDONED_CARTS = f"""

@@ -24,7 +24,9 @@ class RawCollector:
         self.folder = raw.folder(source)
 
     def __call__(self, records: DataFrame) -> DataStreamWriter:
-        return with_ingest_date(records).writeStream.format("parquet").partitionBy("ingest_date").option("path", self.folder)
+        return with_ingest_date(records).writeStream.format("parquet").partitionBy("ingest_date").option(
+            "path", self.folder
+        )
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +56,9 @@ class LineNumberer:
         records = number_lines(lines, first_id)
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         records.write.parquet(draft.path)
-        (draft / "_next_id.json").publish_json(records.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id))).first()[0])
+        (draft / "_next_id.json").publish_json(
+            records.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id))).first()[0]
+        )
         draft.move_to(target)
 
 

@@ -20,7 +20,9 @@ class HourlyTraffic:
     """Counts events per UTC hour and kind. Lines equal in id, kind and time are one event."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DayTable(spark, location, "hour_start timestamp, event string, events bigint", utc_day(F.col("hour_start")))
+        self.table = DayTable(
+            spark, location, "hour_start timestamp, event string, events bigint", utc_day(F.col("hour_start"))
+        )
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
         events = LOGS.usable(lines).select("event_id", "event", "ts").dropDuplicates()
@@ -52,8 +54,12 @@ class SessionStream:
         batch = Batch("stream", number)
         if self.table.has_applied(batch):
             return
-        reach = spans.groupBy("user_id").agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
-        is_near = within(F.col("session_end"), F.col("earliest"), self.gap) & within(F.col("latest"), F.col("session_start"), self.gap)
+        reach = spans.groupBy("user_id").agg(
+            F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+        )
+        is_near = within(F.col("session_end"), F.col("earliest"), self.gap) & within(
+            F.col("latest"), F.col("session_start"), self.gap
+        )
         near = pin(lookup_join(self.table.read(), reach, ["user_id"], "inner").where(is_near).select(*spans.columns))
         totals = [F.sum(name).alias(name) for name in ("events", "purchases")]
         merged = pin(merge_spans(spans.unionByName(near), "user_id", totals, self.gap).drop("session_no"))
@@ -71,7 +77,9 @@ class AbandonedCarts:
         if not timedelta(seconds=1) <= patience <= timedelta(days=1) or timedelta(days=1) % patience:
             raise ValueError("The patience must divide a day into whole slots.")
         self.patience = patience
-        self.table = DayTable(spark, f"{location}/carts", "user_id string, sku string, cart_ts timestamp", utc_day(F.col("cart_ts")))
+        self.table = DayTable(
+            spark, f"{location}/carts", "user_id string, sku string, cart_ts timestamp", utc_day(F.col("cart_ts"))
+        )
         slots = "user_id string, sku string, slot bigint, first timestamp, last timestamp"
         self.purchases = DayTable(spark, f"{location}/purchases", slots, utc_day(F.col("first")))
 
@@ -84,7 +92,9 @@ class AbandonedCarts:
         events = pin(events)
         keys = ["user_id", "sku", "slot"]
         bought = events.where(F.col("event") == PURCHASE).select(
-            "user_id", "sku", time_slot(F.col("ts"), self.patience).alias("slot"), F.col("ts").alias("first"), F.col("ts").alias("last")
+            "user_id", "sku", time_slot(
+                F.col("ts"), self.patience
+            ).alias("slot"), F.col("ts").alias("first"), F.col("ts").alias("last")
         )
         purchase_days = self.purchases.days_of(bought)
         slots = self.purchases.read(purchase_days).unionByName(bought).groupBy(*keys)

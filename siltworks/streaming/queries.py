@@ -6,9 +6,8 @@ the job has stored in a new scratch folder. To follow a live folder, use the com
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.plans.warehouse.queries import staged
 from siltworks.plans.warehouse.raw import RawLayer
-from siltworks.plans.warehouse.staging import LOGS, PRODUCTS, TRANSACTIONS, Source
+from siltworks.plans.warehouse.staging import LOGS, PRODUCTS, TRANSACTIONS, Source, staged
 from siltworks.scratch import pin, scratch_folder
 from siltworks.sources.tables import read_table
 from siltworks.streaming.landing import RawCollector, product_file_summary

@@ -103,3 +103,9 @@ def log_line(event_id, ts, user="u", event="view", **fields) -> str:
     props = {name: fields.pop(name) for name in ("sku", "source", "value") if name in fields}
     written = ts if isinstance(ts, str) else f"{ts.isoformat()}Z"
     return json.dumps({"event_id": event_id, "ts": written, "user_id": user, "event": event, "props": props, **fields})
+
+
+def export_line(transaction_id: str, sold_at: datetime, quantity=1, user="u") -> str:
+    """Return a made-up line of a transaction export."""
+    wrapped = {"_id": {"$oid": transaction_id}, "transaction_date": {"$date": f"{sold_at.isoformat()}Z"}}
+    return json.dumps({**wrapped, "user_id": user, "sku": "k", "quantity": quantity, "price": 2})

@@ -14,6 +14,8 @@ from tests.helpers import assert_matches_sql
 
 SQL_OF_JOB = {
     sales.daily_sales_report: sales_sql.DAILY_SALES,
+    sales.daily_sales_lines: sales_sql.SALE_LINES,
+    sales.product_average_ticket: sales_sql.PRODUCT_TICKETS,
     sales.sales_per_transaction: sales_sql.LEGACY_SALES,
     sales.sales_query_comparison: sales_sql.REPORT_COMPARISON,
     sales.sales_result_flags: sales_sql.REPORT_FLAGS,
@@ -31,6 +33,7 @@ SQL_OF_JOB = {
     sales.database_sales_read: sales_sql.SALES_WITH_PRODUCTS,
     sales.products_bought_together: sales_sql.PAIRS_BOUGHT_TOGETHER,
     catalog.rest_paged_scan: catalog_sql.LISTED_ENTRIES,
+    catalog.aborted_listings: catalog_sql.UNANSWERED_PAGES,
     catalog.rest_fetch_retries: catalog_sql.FETCH_ATTEMPTS,
     catalog.api_crawl_load: catalog_sql.CRAWL_OUTCOMES,
     catalog.parse_documents: catalog_sql.PARSED_DOCUMENTS,
@@ -68,6 +71,7 @@ SQL_OF_JOB = {
     warehouse.stg_transactions_merge: warehouse_sql.MERGED_TRANSACTIONS,
     warehouse.log_sessions: warehouse_sql.EVENT_SESSION_IDS,
     warehouse.layer_reconciliation: warehouse_sql.RAW_ROW_FATES,
+    warehouse.staging_reject_causes: warehouse_sql.REJECT_CAUSES,
     warehouse.partner_schema_drift: warehouse_sql.PARTNER_FIELDS,
     warehouse.product_history: warehouse_sql.PRODUCT_VERSIONS,
     warehouse.fct_sales: warehouse_sql.SALES_FACT,
