@@ -61,17 +61,23 @@ def export_csv(df: DataFrame, location: str) -> int:
     header = io.StringIO()
     csv.writer(header, lineterminator=LINE_END).writerow(df.columns)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    lines = df.select(F.concat(F.when(opens_file, header.getvalue()).otherwise(""), csv_record(df)).alias("line"))
+    line = F.concat(F.when(opens_file, header.getvalue()).otherwise(""), csv_record(df))
     written = Observation()
-    writer = lines.observe(written, F.count("*").alias("records")).write.mode("overwrite")
-    writer.option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
-    # The first task makes its file even if it has no row to carry the header.
-    for first_file in Location(df.sparkSession, location).matching("part-00000-*"):
-        if first_file.size() == 0:
-            first_file.write_text(header.getvalue())
+    lines = df.observe(written, F.count("*").alias("records")).select(line.alias("line"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
+    _finish_files(Location(df.sparkSession, location), header.getvalue())
     return written.get["records"]
 
 
+def _finish_files(folder: Location, header: str) -> None:
+    """Name the text files `.csv`. The first task makes its file even without a row to carry the header."""
+    names = [name for name in folder.names() if name.endswith(".txt")]
+    if names and (folder / names[0]).size() == 0:
+        (folder / names[0]).write_text(header)
+    for name in names:
+        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
+
+
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Export each named report to `<folder>/<name>` and return the number of records of each."""
     counts = map_concurrently(spark, lambda name: export_csv(reports[name], f"{folder}/{name}"), reports)

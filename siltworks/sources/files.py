@@ -37,11 +37,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
 
-    def matching(self, pattern: str) -> list["Location"]:
-        """Return what lies directly inside this folder and has a name that fits the glob `pattern`."""
-        wanted = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-        return [self / status.getPath().getName() for status in self._file_system.listStatus(self._handle, wanted)]
-
     def size(self) -> int:
         """Return the bytes of this file, or of everything below this folder."""
         return self._file_system.getContentSummary(self._handle).getLength()

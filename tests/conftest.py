@@ -9,6 +9,9 @@ from siltworks.session import build_session
 from siltworks.sources.tables import SCHEMAS
 from tests.helpers import connect_duckdb, write_tables
 
+# Many tiny jobs run faster with a throughput collector and, where the system has them, large pages.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -32,6 +35,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
