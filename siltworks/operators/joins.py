@@ -12,7 +12,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution broadcasts `lookup` if its measured size is small, and otherwise splits the
     partitions of hot keys. It splits them only when both sides come straight from a shuffle whose
     layout nothing later relies on. A plain join next to an aggregation on the same keys shares that
-    aggregation's shuffle and so sends a hot key to one task; a null-safe join always gets its own.
+    aggregation's shuffle and so sends a hot key to one task; a null-safe join gets its own.
+    Two of these joins on the same keys would again share one, so pin the result of the first.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

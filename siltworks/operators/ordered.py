@@ -92,13 +92,16 @@ def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Return `keys`, `row_count` and `median`: the exact value at position n/2, rounded up, of n rows."""
+    """Return `keys`, `row_count` and `median`: the exact value at position n/2, rounded up, of n rows.
+
+    The result is pinned, ready for a `lookup_join` back to the rows.
+    """
     counts = df.groupBy(*keys, value).count()
     placed = fold_earlier(counts, keys, [value], SUM, F.col("count"), "_below")
     sizes = placed.groupBy(*keys).agg(F.sum("count").alias("row_count"))
     below = F.coalesce("_below", F.lit(0))
     holds_middle = (2 * below < F.col("row_count")) & (2 * (below + F.col("count")) >= F.col("row_count"))
-    return (
+    return pin(
         lookup_join(placed, sizes, keys, "inner")
         .where(holds_middle)
         .select(*keys, "row_count", F.col(value).alias("median"))

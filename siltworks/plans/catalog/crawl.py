@@ -118,14 +118,17 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
     answers = fetch_listed(entries, api.documents, f"{work_folder}/raw/documents").select("url", "body").dropna()
 
     parsed = drop_valid_bodies(ENTITY_LAYOUT.parse(answers, "body"))
-    documents = entries.join(parsed, "url").withColumn("arrival", F.struct(*ENTRY_KEYS))
+    # Documents are many times larger than the files that the planner sees, so they are never broadcast.
+    documents = lookup_join(entries, parsed.hint("merge"), ["url"], "inner").withColumn(
+        "arrival", F.struct(*ENTRY_KEYS)
+    )
     species = LandedService(api.species, f"{work_folder}/raw/species")
     outcomes = load_documents(documents, store, species, rejects=f"{run}/rejected")
 
     generations = store.read("entity").select(
         F.col("id").alias("entity_id"), F.lit("loaded").alias("outcome"), "generation"
     )
-    failed = entries.join(answers, "url", "left_anti").withColumn("outcome", F.lit("failed"))
+    failed = lookup_join(entries, answers, ["url"], "left_anti").withColumn("outcome", F.lit("failed"))
     judged = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
     recorded = store_table(judged.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")
 

@@ -15,8 +15,8 @@ from siltworks.operators.keyed import latest_per_key
 from siltworks.operators.sessions import activity_spans, number_sessions
 from siltworks.scratch import pin
 
-PURCHASE = "purchase"
-FUNNEL_STEPS = ("view", "cart", "checkout", PURCHASE)
+CART, PURCHASE = "cart", "purchase"
+FUNNEL_STEPS = ("view", CART, "checkout", PURCHASE)
 
 
 def dated_sales(transactions: DataFrame) -> DataFrame:

@@ -44,11 +44,13 @@ class TransactionTable:
         """Set a batch's rejected lines aside and work out what the others would do to the table.
 
         A correction can move a sale to another day, so the stored ids are searched on all days.
+        Whole rows are then read only from the days on which one was found.
         """
         key = TRANSACTIONS.key
         incoming = TRANSACTIONS.stage_with_rejects(lines, f"{self.rejects}/batch={label}")
         incoming = pin(incoming.withColumn("first_arrival", F.col("ingest_date")))
-        replaced = pin(self.table.read().join(incoming.select(*key), key, "left_semi"))
+        days = self.table.days_of(self.table.read().join(incoming, key, "left_semi"))
+        replaced = pin(self.table.read(days).join(incoming, key, "left_semi"))
         version = F.struct(*(name for name in TRANSACTIONS.columns if name not in key))
         winners = (
             incoming.unionByName(replaced)

@@ -29,6 +29,9 @@ _REPLY_ARROW_SCHEMA = pa.schema(
 )
 _REPLIES_PER_BATCH = 100
 
+# The values of `next`, as text, that end a listing just as null does.
+_EMPTY_VALUES = ("", "false", "0", "[]", "{}")
+
 
 @dataclass(frozen=True)
 class RequestSettings:
@@ -221,7 +224,7 @@ def _page_requests(listings: DataFrame, first_page: int, page_count: int, page_s
 
 def _read_pages(requests: DataFrame, service: Service) -> DataFrame:
     leaves = {"next": "string", "results": f"array<struct<name: {TEXT}, url: {TEXT}>>"}
-    goes_on = (F.col("json.next") != "") & (F.array_size("json.results") > 0)
+    goes_on = ~F.col("json.next").isin(*_EMPTY_VALUES) & (F.array_size("json.results") > 0)
     pages = with_json(service.fetch(requests), F.col("body"), leaves).select(
         "url",
         F.col("json.results").cast("array<struct<name: string, url: string>>").alias("entries"),

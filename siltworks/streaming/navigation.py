@@ -9,20 +9,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from siltworks.functions.times import time_slot, utc_day, utc_hour, within
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.sessions import DEFAULT_GAP, activity_spans, merge_spans
-from siltworks.plans.warehouse.marts import PURCHASE
+from siltworks.plans.warehouse.marts import CART, PURCHASE
 from siltworks.plans.warehouse.staging import LOGS
 from siltworks.scratch import pin
 from siltworks.sources.day_table import Batch, DayTable
 from siltworks.streaming.running import detach
 
+_TRAFFIC_SCHEMA = "hour_start timestamp, event string, events bigint"
+_SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
+_CART_SCHEMA = "user_id string, sku string, cart_ts timestamp"
+_PURCHASE_SCHEMA = "user_id string, sku string, slot bigint, first_ts timestamp, last_ts timestamp"
+_PURCHASE_KEYS = ["user_id", "sku", "slot"]
+
 
 class HourlyTraffic:
     """Counts events per UTC hour and kind. Lines equal in id, kind and time are one event."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DayTable(
-            spark, location, "hour_start timestamp, event string, events bigint", utc_day(F.col("hour_start"))
-        )
+        self.table = DayTable(spark, location, _TRAFFIC_SCHEMA, utc_day(F.col("hour_start")))
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
         events = LOGS.usable(lines).select("event_id", "event", "ts").dropDuplicates()
@@ -38,8 +42,7 @@ class SessionStream:
     """Keeps one stored row per session, open ones included. A late event may join two sessions into one."""
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = DEFAULT_GAP):
-        schema = "user_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
-        self.table = DayTable(spark, location, schema, utc_day(F.col("session_end")))
+        self.table = DayTable(spark, location, _SESSION_SCHEMA, utc_day(F.col("session_end")))
         self.gap = gap
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
@@ -54,17 +57,28 @@ class SessionStream:
         batch = Batch("stream", number)
         if self.table.has_applied(batch):
             return
-        reach = spans.groupBy("user_id").agg(
-            F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
-        )
-        is_near = within(F.col("session_end"), F.col("earliest"), self.gap) & within(
-            F.col("latest"), F.col("session_start"), self.gap
-        )
-        near = pin(lookup_join(self.table.read(), reach, ["user_id"], "inner").where(is_near).select(*spans.columns))
+        near = pin(self._stored_near(spans))
         totals = [F.sum(name).alias(name) for name in ("events", "purchases")]
         merged = pin(merge_spans(spans.unionByName(near), "user_id", totals, self.gap).drop("session_no"))
         self.table.upsert(merged, ["user_id", "session_start"], batch, removed=near)
 
+    def _stored_near(self, spans: DataFrame) -> DataFrame:
+        """Return the stored sessions within the gap of the time that their user's new spans cover.
+
+        Sessions are stored by the day on which they end, so days before the earliest span are not read.
+        """
+        first_day = spans.agg(F.min(utc_day(F.col("session_start")))).first()[0] or date.max
+        days = [day for day in self.table.versions() if first_day - day <= self.gap + timedelta(days=1)]
+        covered = spans.groupBy("user_id").agg(
+            F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+        )
+        return (
+            lookup_join(self.table.read(days), covered, ["user_id"], "inner")
+            .where(within(F.col("session_end"), F.col("earliest"), self.gap))
+            .where(within(F.col("latest"), F.col("session_start"), self.gap))
+            .select(*spans.columns)
+        )
+
 
 class AbandonedCarts:
     """Keeps the carts that no purchase of the same user and sku follows within `patience`.
@@ -74,45 +88,47 @@ class AbandonedCarts:
     """
 
     def __init__(self, spark: SparkSession, location: str, patience: timedelta = timedelta(minutes=60)):
-        if not timedelta(seconds=1) <= patience <= timedelta(days=1) or timedelta(days=1) % patience:
+        if patience < timedelta(seconds=1) or timedelta(days=1) % patience:
             raise ValueError("The patience must divide a day into whole slots.")
         self.patience = patience
-        self.table = DayTable(
-            spark, f"{location}/carts", "user_id string, sku string, cart_ts timestamp", utc_day(F.col("cart_ts"))
-        )
-        slots = "user_id string, sku string, slot bigint, first timestamp, last timestamp"
-        self.purchases = DayTable(spark, f"{location}/purchases", slots, utc_day(F.col("first")))
+        self.table = DayTable(spark, f"{location}/carts", _CART_SCHEMA, utc_day(F.col("cart_ts")))
+        self.purchases = DayTable(spark, f"{location}/purchases", _PURCHASE_SCHEMA, utc_day(F.col("first_ts")))
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
         events = LOGS.usable(lines).select("user_id", "sku", "event", "ts").dropna()
-        return events.where(F.col("event").isin("cart", PURCHASE)).writeStream.foreachBatch(self.apply)
+        return events.where(F.col("event").isin(CART, PURCHASE)).writeStream.foreachBatch(self.apply)
 
     def apply(self, events: DataFrame, number: int) -> None:
         """Take in one micro-batch of carts and purchases. A repeated one changes nothing."""
         events = pin(events)
-        keys = ["user_id", "sku", "slot"]
-        bought = events.where(F.col("event") == PURCHASE).select(
-            "user_id", "sku", time_slot(
-                F.col("ts"), self.patience
-            ).alias("slot"), F.col("ts").alias("first"), F.col("ts").alias("last")
-        )
-        purchase_days = self.purchases.days_of(bought)
-        slots = self.purchases.read(purchase_days).unionByName(bought).groupBy(*keys)
-        self.purchases.replace_days(slots.agg(F.min("first").alias("first"), F.max("last").alias("last")))
-
-        new_carts = events.where(F.col("event") == "cart").select("user_id", "sku", F.col("ts").alias("cart_ts"))
+        purchase_days = self._record_purchases(events.where(F.col("event") == PURCHASE))
+        new_carts = events.where(F.col("event") == CART).select("user_id", "sku", F.col("ts").alias("cart_ts"))
         days = self.table.days_of(new_carts) | _with_neighbours(purchase_days, -1)
         carts = self.table.read(days).unionByName(new_carts)
-        own_slot = time_slot(F.col("cart_ts"), self.patience)
+        abandoned = self._unsettled(carts, self.purchases.read(_with_neighbours(days, 1)))
+        self.table.replace_days(abandoned, days, Batch("stream", number))
+
+    def _record_purchases(self, purchases: DataFrame) -> set[date]:
+        """Widen the stored slots to cover these purchases, and return their days."""
+        time = F.col("ts")
+        new = purchases.withColumns({"slot": time_slot(time, self.patience), "first_ts": time, "last_ts": time})
+        days = self.purchases.days_of(new)
+        slots = self.purchases.read(days).unionByName(new.drop("event", "ts")).groupBy(*_PURCHASE_KEYS)
+        self.purchases.replace_days(slots.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+        return days
+
+    def _unsettled(self, carts: DataFrame, slots: DataFrame) -> DataFrame:
+        """Return, once each, the carts that no purchase in `slots` settles."""
+        time = F.col("cart_ts")
+        own_slot = time_slot(time, self.patience)
         probes = carts.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
-        settles = (F.col("last") >= F.col("cart_ts")) & within(F.col("cart_ts"), F.col("first"), self.patience)
-        abandoned = (
-            lookup_join(probes, self.purchases.read(_with_neighbours(days, 1)), keys)
+        settles = (F.col("last_ts") >= time) & within(time, F.col("first_ts"), self.patience)
+        return (
+            lookup_join(probes, slots, _PURCHASE_KEYS)
             .groupBy(*carts.columns)
             .agg(F.count_if(settles).alias("settled"))
             .where(F.col("settled") == 0)
         )
-        self.table.replace_days(abandoned, days, Batch("stream", number))
 
 
 def _with_neighbours(days: set[date], step: int) -> set[date]:
