@@ -1,6 +1,6 @@
-"""Strict readers for dates and instants. None of them depends on the session's time zone."""
+"""Strict readers for dates and instants of the years 1 to 9999. None of them depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,13 +29,18 @@ def parse_day(text: Column) -> Column:
     sign = text.substr(-6, 1)
     has_offset = (F.octet_length(text) >= len("YYYY-MM-DD HH:MM+HH:MM")) & sign.isin("+", "-")
     utc_minutes = minutes_at(12) - minutes_at(-5) * F.when(sign == "+", 1).otherwise(-1)
-    days_moved = F.when(has_offset, F.floor(utc_minutes / (24 * 60)).cast("int")).otherwise(0)
-    return F.when(text.rlike(_DATE_WITH_OPTIONAL_TIME), F.date_add(text.substr(1, 10).try_cast("date"), days_moved))
+    day = text.substr(1, 10).try_cast("date")
+    moved = F.date_add(day, F.floor(utc_minutes / (24 * 60)).cast("int"))
+    in_utc = F.when(~has_offset, day).when(F.year(moved).between(date.min.year, date.max.year), moved)
+    return F.when(text.rlike(_DATE_WITH_OPTIONAL_TIME), in_utc)
 
 
 def parse_instant(text: Column) -> Column:
     """Return the instant written `YYYY-MM-DDTHH:MM:SS[.fraction]` with `Z` or an offset; else null."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp_ltz"))
+    instant = text.try_cast("timestamp_ltz")
+    # Only in the first and the last year can an offset carry an instant out of range.
+    in_range = text.between("0002", "9999") | F.unix_millis(instant).between(_FIRST_MILLISECOND, _LAST_MILLISECOND)
+    return F.when(text.rlike(_INSTANT) & in_range, instant)
 
 
 def from_epoch_millis(millis: Column) -> Column:

@@ -1,4 +1,4 @@
-"""JSON payloads parsed strictly, and nested documents validated against a declaration, inside the JVM."""
+"""Nested JSON documents read and validated against one declaration, entirely inside the JVM."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,53 +11,26 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import ANY, TEXT, as_boolean, as_integer, as_text, shape_of
 from siltworks.operators.frames import with_columns_once
-
-
-def with_json(df: DataFrame, text: Column, leaves: Mapping[str, str] | None) -> DataFrame:
-    """Add the column `json`, which is null unless `text` is exactly one well-formed JSON object.
-
-    It is a struct with the given `leaves` (see `shape_of`) or, for None, a map of all members.
-    """
-    return _parsed(df, text, leaves).drop("_sealed")
-
-
-def _parsed(df: DataFrame, text: Column, leaves: Mapping[str, str] | None) -> DataFrame:
-    """Add `json`, and the variant `_sealed`, whose first element is the whole document.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
-    inside an array, followed by its own hash, which is the second element only if nothing came between.
-    """
-    # A repeated key is legal JSON and its last value counts. Spark offers only this session-wide switch.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("_text")
-    sealed = F.concat(F.lit("["), "_text", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    element = f"map<string, {ANY}>" if leaves is None else shape_of({**leaves, "_seal": "bigint"})
-    pairs = (
-        df.withColumn("_text", text)
-        .withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn("_pair", F.col("_sealed").try_cast(f"array<{element}>"))
-    )
-    intact = F.get("_pair", 1)["_seal"].try_cast("bigint") == seal
-    return with_columns_once(pairs, F.when(intact, F.get("_pair", 0)).alias("json")).drop("_text", "_pair")
+from siltworks.operators.payloads import with_json
 
 
 @dataclass(frozen=True)
-class _Node:
+class Node:
     """A value inside a parsed document, and the pieces of the JSON path that leads to it."""
 
     value: Column
     path: tuple[Column | str, ...]
 
-    def member(self, path: str) -> "_Node":
-        return _Node(reduce(getitem, path.split("."), self.value), (*self.path, f".{path}"))
+    def member(self, path: str) -> "Node":
+        return Node(reduce(getitem, path.split("."), self.value), (*self.path, f".{path}"))
 
-    def element(self, value: Column, index: Column) -> "_Node":
-        return _Node(value, (*self.path, "[", index.cast("string"), "]"))
+    def element(self, value: Column, index: Column) -> "Node":
+        return Node(value, (*self.path, "[", index.cast("string"), "]"))
 
     @cached_property
     def written(self) -> Column:
         """What the document itself says here. This is slow, so it is asked only about missing values."""
-        return F.try_variant_get("_sealed", F.concat(*map(F.lit, self.path)), ANY)
+        return F.try_variant_get("_variant", F.concat(*map(F.lit, self.path)), ANY)
 
 
 class Presence(Enum):
@@ -78,16 +51,19 @@ class Field:
     presence: Presence = Presence.REQUIRED
     max_length: int | None = None
 
-    def _leaf(self) -> str:
+    def leaf_type(self) -> str:
+        """Return the type to parse this member as."""
         return TEXT if self.data_type == "string" else ANY
 
-    def _read(self, node: _Node) -> Column:
+    def read(self, node: Node) -> Column:
+        """Return the member's typed value, or null if it has none."""
         if self.data_type == "string":
             return as_text(node.value)
         return as_boolean(node.value) if self.data_type == "boolean" else as_integer(node.value, self.data_type)
 
-    def _is_valid(self, node: _Node) -> Column:
-        typed = self._read(node)
+    def is_valid(self, node: Node) -> Column:
+        """Judge the member. Null counts as false."""
+        typed = self.read(node)
         valid = typed.isNotNull() if self.max_length is None else F.length(typed) <= self.max_length
         if self.presence is not Presence.REQUIRED:
             valid |= F.is_variant_null(node.written)
@@ -98,19 +74,19 @@ class Field:
 
 @dataclass(frozen=True)
 class Items:
-    """An array of objects at `path`. In a valid document it may be absent, but not null."""
+    """An array of objects at `path`, with the methods of a `Field`. It may be absent, but not null."""
 
     name: str
     path: str
     members: Sequence["Field | Items"]
 
-    def _leaf(self) -> str:
+    def leaf_type(self) -> str:
         return f"array<{shape_of(_leaves(self.members))}>"
 
-    def _read(self, node: _Node) -> Column:
+    def read(self, node: Node) -> Column:
         return F.transform(node.value, lambda item, index: F.struct(*_values(node.element(item, index), self.members)))
 
-    def _is_valid(self, node: _Node) -> Column:
+    def is_valid(self, node: Node) -> Column:
         verdicts = F.transform(node.value, lambda item, index: _all_valid(node.element(item, index), self.members))
         return ~F.array_contains(verdicts, False) | node.written.isNull()
 
@@ -132,12 +108,13 @@ class DocumentLayout:
         is `json` for a body that is no JSON object, else the name of the first invalid part.
         """
         values, reason = self._columns
-        documents = with_columns_once(_parsed(df, F.col(body), _leaves(self.members)), reason)
-        return documents.select(*df.columns, F.isnull("json").alias("corrupt"), *values, "reason")
+        parsed = with_json(df, F.col(body), _leaves(self.members), variant="_variant")
+        corrupt = F.isnull("json").alias("corrupt")
+        return with_columns_once(parsed, reason).select(*df.columns, corrupt, *values, "reason")
 
     @cached_property
     def _columns(self) -> tuple[list[Column], Column]:
-        root = _Node(F.col("json"), ("$[0]",))
+        root = Node(F.col("json"), ("$[0]",))
         reason = F.when(root.value.isNull(), "json")
         for name, members in self.parts.items():
             reason = reason.when(~_all_valid(root, members), name)
@@ -145,12 +122,12 @@ class DocumentLayout:
 
 
 def _leaves(members: Members) -> dict[str, str]:
-    return {member.path: member._leaf() for member in members}
+    return {member.path: member.leaf_type() for member in members}
 
 
-def _values(parent: _Node, members: Members) -> list[Column]:
-    return [member._read(parent.member(member.path)).alias(member.name) for member in members]
+def _values(parent: Node, members: Members) -> list[Column]:
+    return [member.read(parent.member(member.path)).alias(member.name) for member in members]
 
 
-def _all_valid(parent: _Node, members: Members) -> Column:
-    return reduce(and_, (member._is_valid(parent.member(member.path)) for member in members)).eqNullSafe(True)
+def _all_valid(parent: Node, members: Members) -> Column:
+    return reduce(and_, (member.is_valid(parent.member(member.path)) for member in members)).eqNullSafe(True)

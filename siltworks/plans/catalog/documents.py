@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import ANY, as_text
-from siltworks.operators.documents import DocumentLayout, Field, Items, Presence, with_json
+from siltworks.operators.documents import DocumentLayout, Field, Items, Presence
 from siltworks.operators.frames import union_all
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import first_per_key
+from siltworks.operators.payloads import with_json
 from siltworks.plans.catalog.model import LONG_TEXT, SHORT_TEXT
 from siltworks.sources.rest import Service
 

@@ -1,7 +1,7 @@
-"""Recommending products by what other buyers went on to buy, or had bought just before.
+"""Recommending what buyers of the same taste have bought.
 
-Two products are linked when a buyer discovered one right after the other. That is one link per
-purchase, where comparing all products of a buyer, or all buyers with all products, would be quadratic.
+Taste groups are found by label propagation between buyers and products. Every step is a join and a
+sum over the purchases, so no buyer is compared with all products, nor any product with another.
 """
 
 from datetime import date
@@ -11,65 +11,71 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.frames import union_all, with_numbers
 from siltworks.operators.joins import lookup_join
-from siltworks.operators.keyed import top_per_key
-from siltworks.operators.ordered import SUM, fold_earlier, with_next_row
-from siltworks.plans.sales.report import valid_sales
-from siltworks.scratch import pin
+from siltworks.operators.keyed import latest_per_key, top_per_key
+from siltworks.operators.ordered import SUM, fold_earlier
+from siltworks.plans.sales.report import sales_with_day
+from siltworks.scratch import pin, pin_as_table
 
 
-def recommend_products(transactions: DataFrame, before: date, k: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend_products(transactions: DataFrame, before: date, k: int = 10, passes: int = 1) -> DataFrame:
     """Return `k` products, at `place` 1 to k, for everyone who bought `before` that day.
 
-    This is a nearest-neighbour model: each product a user owns votes for its `neighbours` most
-    strongly linked products. Places that votes leave open go to the most widely bought products that
-    the user lacks, so a list is short only if the user owns nearly everything.
+    They are the products with most buyers in the user's taste group that the user lacks, followed by
+    those with most buyers overall. A list is thus short only if the user owns nearly everything.
     """
-    purchases = valid_sales(transactions.dropna(subset=["user_id", "product_id"])).where(
-        F.col("transaction_day") < before
-    )
-    owned = pin(
-        purchases.groupBy("user_id", "product_id").agg(
-            F.min("transaction_day").alias("first_day"), F.min("transaction_id").alias("first_id")
-        )
-    )
-    votes = lookup_join(owned, _neighbours(owned, neighbours), ["product_id"], "inner").select(
-        "user_id", F.inline("votes")
-    )
+    purchases = sales_with_day(transactions.dropna(subset=["user_id", "product_id"]))
+    owned = pin(purchases.where(F.col("transaction_day") < before).groupBy("user_id", "product_id").count())
+    buyers = pin_as_table(owned.groupBy("product_id").agg(F.count("*").alias("buyers"))).rows
+    # Buying a rare product says more about taste. Whole numbers add up the same in any order.
+    weight = F.ceil(F.col("count") * 1e6 / F.sqrt("buyers"))
+    weighted = pin(lookup_join(owned, buyers, ["product_id"]).withColumn("weight", weight))
+    members = pin(lookup_join(weighted, taste_groups(weighted, passes), ["user_id"]))
+
     candidates = (
-        union_all([votes, _most_bought(owned, k), owned.select("user_id", "product_id", F.lit(True).alias("owned"))])
+        union_all([_offers(members, _charts(members, buyers), k), owned])
         .groupBy("user_id", "product_id")
-        .agg(F.sum("weight").alias("score"), F.min("popularity").alias("popularity"), F.count("owned").alias("owned"))
+        .agg(F.min("in_group").alias("in_group"), F.min("overall").alias("overall"), F.count("count").alias("owned"))
         .where(F.col("owned") == 0)
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "product_id"]
-    return top_per_key(candidates, ["user_id"], order, k, "place").select("user_id", "place", "product_id")
-
-
-def _neighbours(owned: DataFrame, count: int) -> DataFrame:
-    """Return each product's `votes`: its `count` strongest links, weighted by their share in millionths."""
-    steps = with_next_row(owned, ["user_id"], ["first_day", "first_id"], ["product_id"], "next").dropna(subset=["next"])
-    ends = [F.col("product_id"), F.col("next.product_id")]
-    both_ways = F.array(*(F.struct(one.alias("product_id"), other.alias("other")) for one, other in (ends, ends[::-1])))
-    links = steps.select(F.inline(both_ways)).groupBy("product_id", "other").count()
-    strongest = top_per_key(links, ["product_id"], [F.desc("count"), "other"], count, "place")
-    # Adding `count` to the total damps the votes of products that were seldom bought.
-    lists = strongest.groupBy("product_id").agg(
-        F.collect_list(F.struct("other", "count")).alias("links"), (F.sum("count") + count).alias("total")
-    )
-    votes = F.transform(
-        "links",
-        lambda link: F.struct(
-            link["other"].alias("product_id"), F.ceil(link["count"] * 1e6 / F.col("total")).alias("weight")
-        ),
-    )
-    return lists.select("product_id", votes.alias("votes"))
+    best = top_per_key(candidates, ["user_id"], [F.asc_nulls_last("in_group"), "overall"], k, "place")
+    return best.select("user_id", "place", "product_id")
+
+
+def taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
+    """Return every `user_id` with a `group`, which is named after a product.
+
+    Users start in the group of the product that weighs most for them. In each pass, products join
+    the group that bought them most often, and users then the group whose products weigh most for them.
+    """
+
+    def heaviest(votes: DataFrame, voter: str) -> DataFrame:
+        return latest_per_key(votes.select(voter, "group", "weight"), [voter], ["weight", "group"]).drop("weight")
+
+    def adopt(voter: str, labels: DataFrame, labelled: str, weight: str) -> DataFrame:
+        votes = lookup_join(purchases, labels, [labelled]).groupBy(voter, "group")
+        return heaviest(votes.agg(F.sum(weight).alias("weight")), voter)
+
+    users = heaviest(purchases.withColumnRenamed("product_id", "group"), "user_id")
+    for _ in range(passes):
+        users = adopt("user_id", adopt("product_id", users, "user_id", "count"), "product_id", "weight")
+    return users
+
+
+def _charts(members: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Give the products of each group a `position` by their buyers in it. The null group is everyone."""
+    in_groups = members.groupBy("group", "product_id", "buyers").agg(F.count("*").alias("members"))
+    order = [F.desc("members"), F.desc("buyers"), "product_id"]
+    ranked = fold_earlier(union_all([in_groups, buyers]), ["group"], order, SUM, F.lit(1), "ahead")
+    return ranked.select("group", "product_id", (F.zeroifnull("ahead") + 1).alias("position"))
 
 
-def _most_bought(owned: DataFrame, k: int) -> DataFrame:
-    """Offer a user who owns n products the n + k most widely bought, of which at least k must be new."""
-    buyers = owned.groupBy("product_id").count()
-    ranked = fold_earlier(buyers, [], [F.desc("count"), "product_id"], SUM, F.lit(1), "ahead").select(
-        "product_id", (F.zeroifnull("ahead") + 1).alias("popularity")
+def _offers(members: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Offer a user who owns n products the first n + k of both charts, which hold the best k new ones."""
+    users = members.groupBy("user_id", "group").count().withColumn("group", F.explode(F.array("group", F.lit(None))))
+    wanted = with_numbers(users, F.lit(1), F.col("count") + k, "position")
+    return lookup_join(wanted, charts, ["group", "position"], "inner").select(
+        "user_id",
+        "product_id",
+        F.when(F.isnotnull("group"), F.col("position")).alias("in_group"),
+        F.when(F.isnull("group"), F.col("position")).alias("overall"),
     )
-    wanted = with_numbers(owned.groupBy("user_id").count(), F.lit(1), F.col("count") + k, "popularity")
-    return wanted.join(ranked, "popularity").select("user_id", "product_id", "popularity")

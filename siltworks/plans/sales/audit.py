@@ -12,7 +12,7 @@ from siltworks.operators.frames import union_all, with_columns_once
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.quality import flag_issues, trim_repair, value_repair
 from siltworks.plans.sales.report import group_sums, product_day_sums, valid_sales, with_transaction_day
-from siltworks.scratch import pin
+from siltworks.scratch import pin, pin_as_table
 from siltworks.sources.tables import publish_table
 
 MAX_SPELLING_EDITS = 2
@@ -150,13 +150,13 @@ def date_health(transactions: DataFrame) -> DataFrame:
 def double_entries(transactions: DataFrame) -> DataFrame:
     """Return the sales that repeat an earlier one's user, product, quantity, price and written time."""
     same_sale = ["user_id", "product_id", "quantity", "price", "transaction_date"]
-    sales = transactions.where(F.col("quantity") > 0).dropna(subset=["user_id", "product_id"])
+    sales = valid_sales(transactions).dropna(subset=["user_id", "product_id"])
     repeated = (
         sales.groupBy(*same_sale)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("entries"))
         .where(F.col("entries") > 1)
     )
-    dated = with_transaction_day(repeated).dropna(subset=["transaction_day"])
+    dated = pin_as_table(with_transaction_day(repeated).dropna(subset=["transaction_day"])).rows
     return (
         lookup_join(sales, dated, same_sale, "inner")
         .where(F.col("transaction_id") > F.col("original_id"))

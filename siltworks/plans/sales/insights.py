@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.categories import category_importance
 from siltworks.operators.baskets import frequent_pairs
 from siltworks.operators.joins import lookup_join
-from siltworks.plans.sales.report import valid_sales
+from siltworks.plans.sales.report import sales_with_day
 from siltworks.scratch import pin
 
 # 2^15 registers give a standard error of about 0.6% in a sketch of 16 KB.
@@ -26,7 +26,7 @@ def active_buyers(transactions: DataFrame, windows: Sequence[int] = (1, 7, 28))
     Sales are reduced to one HyperLogLog sketch per day, and a window is a union of sketches, so no
     user id is ever shuffled.
     """
-    sales = valid_sales(transactions).dropna(subset=["user_id", "transaction_day"])
+    sales = sales_with_day(transactions).dropna(subset=["user_id", "transaction_day"])
     days = sales.groupBy("transaction_day").agg(
         F.count("*").alias("transactions"), F.hll_sketch_agg("user_id", _BUYER_SKETCH_BITS).alias("sketch")
     )
@@ -49,7 +49,7 @@ def price_quantiles(
     transactions: DataFrame, products: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Estimate percentiles of the unit prices paid, per month and category importance."""
-    priced = valid_sales(transactions.where(F.col("price") > 0)).dropna(subset=["transaction_day"])
+    priced = sales_with_day(transactions.where(F.col("price") > 0)).dropna(subset=["transaction_day"])
     classes = products.select("product_id", category_importance(F.trim("category")))
     prices = F.percentile_approx("price", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     groups = (
@@ -68,7 +68,7 @@ def best_sellers(transactions: DataFrame, share: float = 0.005, margin: float =
     A frequent-items sketch per month replaces a count per product. The bar is lowered by `margin`,
     which exceeds the sketch's error, so no product that reaches `share` is missed.
     """
-    sales = valid_sales(transactions).dropna(subset=["product_id", "transaction_day"])
+    sales = sales_with_day(transactions).dropna(subset=["product_id", "transaction_day"])
     most_possible = math.ceil(1 / (share - 2 * margin))
     leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_possible), F.lit(_PRODUCTS_TRACKED))
     months = sales.groupBy(F.trunc("transaction_day", "month").alias("month")).agg(
@@ -84,7 +84,7 @@ def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     A basket is the set of products that one user bought on one day.
     """
-    sales = valid_sales(transactions).dropna(subset=["user_id", "product_id", "transaction_day"])
+    sales = sales_with_day(transactions).dropna(subset=["user_id", "product_id", "transaction_day"])
     contents = pin(
         sales.select(
             F.struct("user_id", "transaction_day").alias("basket"), F.col("product_id").alias("item")

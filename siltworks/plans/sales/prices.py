@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.ordered import as_of_join, lower_median
-from siltworks.plans.sales.report import valid_sales
+from siltworks.plans.sales.report import sales_with_day, valid_sales
 
 
 def price_outliers(transactions: DataFrame, factor: int = 10, min_sales: int = 5) -> DataFrame:
@@ -13,7 +13,7 @@ def price_outliers(transactions: DataFrame, factor: int = 10, min_sales: int = 5
 
     Products with fewer than `min_sales` priced sales have no usual price and give nothing.
     """
-    priced = transactions.where((F.col("quantity") > 0) & (F.col("price") > 0) & F.isnotnull("product_id"))
+    priced = valid_sales(transactions).where((F.col("price") > 0) & F.isnotnull("product_id"))
     usual = lower_median(priced, ["product_id"], "price").where(F.col("row_count") >= min_sales)
     price, median = F.col("price"), F.col("median")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
@@ -30,11 +30,11 @@ def estimate_unpriced(transactions: DataFrame) -> DataFrame:
     The donor is the product's latest priced sale on or before that day; the highest id wins a tie.
     """
     donors = (
-        valid_sales(transactions.where(F.col("price") > 0))
+        sales_with_day(transactions.where(F.col("price") > 0))
         .groupBy("product_id", F.col("transaction_day").alias("donor_day"))
         .agg(F.max("transaction_id").alias("donor_id"), F.max_by("price", "transaction_id").alias("estimated_price"))
     )
-    unpriced = valid_sales(transactions.where(F.isnull("price") | (F.col("price") <= 0)))
+    unpriced = sales_with_day(transactions.where(F.isnull("price") | (F.col("price") <= 0)))
     matched = as_of_join(
         unpriced.select("transaction_id", "product_id", "transaction_day", "quantity"),
         donors,

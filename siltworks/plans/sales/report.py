@@ -42,8 +42,13 @@ def with_transaction_day(transactions: DataFrame) -> DataFrame:
 
 
 def valid_sales(transactions: DataFrame) -> DataFrame:
-    """Return the transactions that sold at least one unit, whatever their price, with their day."""
-    return with_transaction_day(transactions.where(F.col("quantity") > 0))
+    """Return the transactions that sold at least one unit, whatever their price."""
+    return transactions.where(F.col("quantity") > 0)
+
+
+def sales_with_day(transactions: DataFrame) -> DataFrame:
+    """Return the valid sales with their `transaction_day`."""
+    return with_transaction_day(valid_sales(transactions))
 
 
 def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def product_day_sums(transactions: DataFrame, also_by: Sequence[str] = ()) -> Da
 
     This comes before the product join, so that a best seller reaches the join as one row per day.
     """
-    return sales_sums(valid_sales(transactions), ["product_id", "transaction_day", *also_by])
+    return sales_sums(sales_with_day(transactions), ["product_id", "transaction_day", *also_by])
 
 
 def with_group_keys(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def daily_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def sale_lines(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Return the single sales behind the report's rows, each with the value that it adds to its row."""
-    return with_group_keys(valid_sales(transactions), products).select(
+    return with_group_keys(sales_with_day(transactions), products).select(
         "transaction_id",
         *GROUP_KEYS,
         category_importance(F.col("category")),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import ANY, json_type
-from siltworks.operators.documents import with_json
 from siltworks.operators.frames import union_all
+from siltworks.operators.payloads import with_json
 from siltworks.plans.warehouse.raw import with_ingest_date
 from siltworks.plans.warehouse.staging import IGNORED, REJECTED, SOURCES, USABLE
 from siltworks.scratch import pin

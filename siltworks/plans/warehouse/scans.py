@@ -15,8 +15,8 @@ from siltworks.functions.json_values import (
 from siltworks.functions.numbers import MONEY, parse_integer, parse_money
 from siltworks.functions.text import empty_as_null
 from siltworks.functions.times import from_epoch_millis, parse_instant
-from siltworks.operators.documents import with_json
 from siltworks.operators.frames import with_columns_once
+from siltworks.operators.payloads import with_json
 
 PRODUCT_FIELDS = ("sku", "product_name", "category", "subcategory", "list_price")
 PRODUCT_HEADER = ",".join(PRODUCT_FIELDS)

@@ -58,11 +58,11 @@ def page_purchase_chance(sessions: DataFrame, steps: int = 10) -> DataFrame:
     on_pages = sessions.select("session_id", "ts", "event_id", "event", "page").dropna(subset=["session_id", "page"])
     followed = with_next_row(on_pages, ["session_id"], ["ts", "event_id"], ["event", "page"], "next")
     buys = F.col("next.event") == PURCHASE
-    moves, _ = pin_as_table(
+    moves = pin_as_table(
         followed.where(F.col("event") != PURCHASE)
         .groupBy("page", F.when(~buys, F.col("next.page")).alias("next_page"))
         .agg(F.count("*").alias("moves"), F.count_if(buys).alias("purchases"))
-    )
+    ).rows
 
     def one_step(weighted: DataFrame, onward: Column) -> DataFrame:
         chance = F.sum(F.col("purchases") + F.col("moves") * onward) / F.sum("moves")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,15 +37,23 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pin_as_table(df: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
-    """Compute `df` once, into a Parquet table; return it and its number of rows that meet `counting`.
+class Pinned(NamedTuple):
+    """A stored intermediate result, and how many of its rows were counted."""
 
-    Loops use this instead of `pin`. A checkpoint inherits the size estimate of its plan, and
-    repeated joins multiply that estimate until planning stalls; files report their true size.
+    rows: DataFrame
+    counted: int
+
+
+def pin_as_table(df: DataFrame, counting: Column | None = None) -> Pinned:
+    """Compute `df` once, into a Parquet table, and count its rows, or those that meet `counting`.
+
+    A checkpoint inherits the size estimate of its plan, whereas files report their true size. That
+    lets the planner see at once that a result is small, and it keeps the joins of a loop from
+    multiplying the estimate until planning stalls.
     """
     spark = df.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
     written = Observation()
     rows = F.count("*") if counting is None else F.count_if(counting)
     df.observe(written, rows.alias("rows")).write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder), written.get["rows"]
+    return Pinned(spark.read.schema(df.schema).parquet(folder), written.get["rows"])

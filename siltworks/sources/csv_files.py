@@ -58,6 +58,8 @@ def export_csv(df: DataFrame, location: str) -> int:
     Every file has the header and CRLF line ends. Records are rendered by `csv_record` and written
     as text, because Spark's CSV writer turns line feeds inside a field into CRLF as well.
     """
+    folder = Location(df.sparkSession, location)
+    folder.require_replaceable()
     header = io.StringIO()
     csv.writer(header, lineterminator=LINE_END).writerow(df.columns)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
@@ -65,7 +67,7 @@ def export_csv(df: DataFrame, location: str) -> int:
     written = Observation()
     lines = df.observe(written, F.count("*").alias("records")).select(line.alias("line"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
-    _finish_files(Location(df.sparkSession, location), header.getvalue())
+    _finish_files(folder, header.getvalue())
     return written.get["records"]
 
 

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = ("part-", "_SUCCESS", "_temporary", "spark-staging-")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -52,6 +54,12 @@ class Location:
         self.create()
         self._file_system.deleteOnExit(self._handle)
 
+    def require_replaceable(self) -> None:
+        """Raise unless this path is free or holds only Spark's output, so that a slip cannot wipe other files."""
+        foreign = [name for name in self.names() if not name.lstrip(".").startswith(_SPARK_OUTPUT)]
+        if foreign:
+            raise FileExistsError(f"Refusing to overwrite {self.path}, which holds {foreign[0]}")
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing target is an error and is never replaced."""
         if target.exists():

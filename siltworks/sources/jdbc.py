@@ -73,11 +73,11 @@ class Database:
     def append(self, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> dict[str, int]:
         """Add rows to several keyed tables in one transaction; return how many each table gained.
 
-        Tasks commit one by one and may be repeated, so they write to unconstrained staging tables.
-        The database then moves the distinct rows into place, in the order of `specs`. A stop or a
-        broken constraint leaves every table as it was.
+        Tasks commit one by one, so they write to unconstrained copies. The database then moves the
+        rows into place, in the order of `specs`. A stop or a broken constraint leaves every table as
+        it was.
         """
-        with self._staged(tables) as staging:
+        with self.copies_of(tables) as staging:
             added = self.execute([self._move_into_place(spec, staging[spec.name]) for spec in specs])
         return {spec.name: rows for spec, rows in zip(specs, added)}
 
@@ -88,7 +88,7 @@ class Database:
         A task that is lost just after its commit runs again and doubles its rows. The counts reveal
         that, and the copy is then made anew.
         """
-        expected = {name: table.count() for name, table in tables.items()}
+        expected = dict(zip(tables, map_concurrently(self.spark, lambda table: table.count(), tables.values())))
         for _ in range(_COPY_ATTEMPTS):
             with self._staged(tables) as copies:
                 if all(self.count(copies[name]) == rows for name, rows in expected.items()):
@@ -167,14 +167,14 @@ class Database:
 
     def _move_into_place(self, spec: TableSpec, staging: str) -> str:
         def value(column: ColumnSpec) -> str:
-            # Spark stages Derby texts as large objects, which cannot be compared.
+            # Spark stages Derby texts as large objects.
             as_text = self._is_derby and column.data_type == "string"
             name = _quoted(column.name)
             return f"CAST({name} AS VARCHAR({_DERBY_LONGEST_TEXT}))" if as_text else name
 
         return (
             f"INSERT INTO {_quoted(spec.name)} ({_quoted(*spec.column_names)}) "
-            f"SELECT DISTINCT {', '.join(map(value, spec.columns))} FROM {_quoted(staging)}"
+            f"SELECT {', '.join(map(value, spec.columns))} FROM {_quoted(staging)}"
         )
 
     def _read(self, relation: str, split_by: str | None) -> DataFrame:

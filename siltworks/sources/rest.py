@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import TEXT
-from siltworks.operators.documents import with_json
 from siltworks.operators.frames import empty_frame, union_all, with_numbers
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import first_per_key, top_per_key
+from siltworks.operators.payloads import with_json
 from siltworks.scratch import pin
 from siltworks.sources.files import Location
 from siltworks.sources.tables import spread_for_parsing

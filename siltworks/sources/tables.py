@@ -85,6 +85,7 @@ def spread_for_parsing(table: DataFrame, location: str) -> DataFrame:
 
 def store_table(df: DataFrame, location: str) -> DataFrame:
     """Overwrite the Parquet table at `location` with `df` and return the stored rows."""
+    Location(df.sparkSession, location).require_replaceable()
     df.write.mode("overwrite").parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
@@ -113,6 +114,7 @@ def write_clustered(df: DataFrame, location: str, lookups: Sequence[str], row_ke
     null apart from empty text and suits any number of values. `row_key` lets a value that holds
     much of the table span several files.
     """
+    Location(df.sparkSession, location).require_replaceable()
     order = list(dict.fromkeys([*lookups, *row_key]))
     writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
     writer.option("parquet.block.size", _CLUSTERED_ROW_GROUP_BYTES).parquet(location)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks.plans.warehouse.raw import RawLayer
 from siltworks.plans.warehouse.staging import LOGS, PRODUCTS, TRANSACTIONS, Source, staged
 from siltworks.scratch import pin, scratch_folder
-from siltworks.sources.tables import read_table
+from siltworks.sources.tables import read_payloads, read_table
 from siltworks.streaming.landing import RawCollector, product_file_summary
 from siltworks.streaming.navigation import AbandonedCarts, HourlyTraffic, SessionStream
 from siltworks.streaming.running import Job, replay
@@ -17,12 +17,12 @@ from siltworks.streaming.sales import DailySalesStream, SalesFactStream
 
 
 def _replay_lines(spark: SparkSession, data_dir: str, source: Source, job: Job) -> None:
-    replay(job, read_table(spark, data_dir, source.input_table), "line_id")
+    replay(job, read_payloads(spark, data_dir, source.input_table), "line_id")
 
 
 def _collected(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     raw = RawLayer(spark, scratch_folder(spark, "raw"))
-    _replay_lines(spark, data_dir, source, RawCollector(raw, source))
+    replay(RawCollector(raw, source), read_table(spark, data_dir, source.input_table), "line_id")
     return raw.read(source)
 
 

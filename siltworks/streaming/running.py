@@ -1,6 +1,7 @@
 """Starting a streaming job, and replaying a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from siltworks.sources.files import Location
 # A job turns a stream into a writer; where it keeps its progress and how often it runs is left open.
 Job = Callable[[DataFrame], DataStreamWriter]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,14 +33,23 @@ def start(job: Job, stream: DataFrame, checkpoint: str, interval: str | None = N
     """
     writer = job(stream).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    spark = stream.sparkSession
+    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
         return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting for just as long as it takes a starting stream to copy the session."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_STORE)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
@@ -62,7 +73,18 @@ def replay(job: Job, table: DataFrame, order: str, batches: int = 3) -> None:
     batch = sum(((F.col(order) > bound).cast("int") for bound in bounds), F.lit(0))
     table.withColumn("batch", F.format_string("%06d", batch)).write.partitionBy("batch").parquet(waiting.path)
     inbox.create()
-    for name in [name for name in waiting.names() if name.startswith("batch=")] or [None]:
-        if name:
-            (waiting / name).move_to(inbox / name)
-        start(job, watch(spark, inbox.path, table.schema), (folder / "checkpoint").path).awaitTermination()
+    # Every partition of the state is a store of its own, and nothing merges them when there is little data.
+    enough = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    state_partitions = min(enough, int(spark.conf.get(_PARTITIONS)))
+
+    def catch_up() -> None:
+        with _setting(spark, _PARTITIONS, state_partitions):
+            query = start(job, watch(spark, inbox.path, table.schema), (folder / "checkpoint").path)
+        query.awaitTermination()
+
+    deliveries = [name for name in waiting.names() if name.startswith("batch=")]
+    for name in deliveries:
+        (waiting / name).move_to(inbox / name)
+        catch_up()
+    if not deliveries:
+        catch_up()

@@ -13,7 +13,7 @@ from siltworks.plans.catalog.crawl import CatalogApi, Pager, crawl
 from siltworks.plans.catalog.documents import parse_responses, species_generations
 from siltworks.plans.catalog.load import load_documents, normalize, quarantine_documents
 from siltworks.plans.catalog.model import TABLES
-from siltworks.plans.catalog.stores import ParquetStore, read_all
+from siltworks.plans.catalog.stores import ParquetStore, create_views, read_all
 from siltworks.sources.rest import HttpService, RecordedService, RequestSettings
 from tests.helpers import assert_matches_sql, assert_rows, csv_records, files_below, frame, in_order
 
@@ -151,6 +151,12 @@ def test_first_valid_document_and_first_element_win(model):
     assert contents(model) == MODEL
 
 
+def test_model_can_be_queried_with_sql(spark, model):
+    create_views(model)
+    sql = "SELECT name, count(*) FROM entity_types JOIN types ON id = type_id GROUP BY name"
+    assert_rows(spark.sql(sql), [("fire", 2), ("Fire", 1), ("ice", 1)])
+
+
 def test_stopped_load_is_invisible_and_a_restart_completes_it(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path / "model"))
     outcomes = load_documents(documents(*EARLY), store, rejects=str(tmp_path / "rejected"))

@@ -38,7 +38,7 @@ def test_day_is_the_utc_day_of_any_allowed_form(spark):
 
 def test_day_of_anything_else_is_null(spark):
     dates = [None, "", "n/a", "2024-1-5", "05/01/2024", "2023-02-29", "2024-13-01", "0000-01-01", "２０２４-01-05"]
-    padded = [" 2024-01-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05Z"]
+    padded = [" 2024-01-05", "2024-01-05 ", "2024-01-05\n", "2024-01-05Z", "9999-12-31 23:59-03:00"]
     times = ["10", "24:00", "10:60", "10:11:60", "10:11.5", "10:11:12.", "10:11+0300", "10:11:12 Z", "1:11"]
     assert_reads(parse_day, dict.fromkeys([*dates, *padded, *(f"2024-01-05 {time}" for time in times)]))
 
@@ -49,7 +49,7 @@ def test_instant_needs_seconds_and_a_zone(spark):
         "2024-01-05T10:11:12Z": datetime(2024, 1, 5, 10, 11, 12),
         "2024-01-05T22:00:00.25-03:00": datetime(2024, 1, 6, 1, 0, 0, 250000),
     }
-    assert_reads(parse_instant, accepted | dict.fromkeys(refused))
+    assert_reads(parse_instant, accepted | dict.fromkeys([*refused, "9999-12-31T23:59:59-03:00"]))
 
 
 def test_days_and_hours_are_cut_in_utc(spark):

@@ -98,11 +98,13 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
     assert hits >= 1.2 * baseline_hits
 
 
-def test_recommendations_are_short_only_when_nothing_else_was_sold(spark):
-    owns_all = [(1, product, 9, 1) for product in (1, 2, 3, 4)]
-    not_training = [(4, 5, 0, 1), (5, 6, 1, 0), (None, 7, 1, 1)]
-    recommended = recommend_products(sales(*owns_all, (2, 4, 1, 1), (3, 1, 1, 1), *not_training), START)
-    assert_rows(recommended, [(2, 1, 3), (2, 2, 1), (2, 3, 2), (3, 1, 2), (3, 2, 4), (3, 3, 3)])
+def test_taste_comes_before_popularity_and_lists_are_short_only_for_want_of_products(spark):
+    fans = [(1, 10, 9, 1), (1, 10, 8, 1), (1, 11, 9, 1), (2, 10, 1, 1)]
+    crowd = [(user, 20, 1, 1) for user in (3, 4, 5)]
+    not_training = [(6, 30, 0, 1), (7, 31, 1, 0), (None, 32, 1, 1)]
+    recommended = recommend_products(sales(*fans, *crowd, *not_training), START)
+    for_crowd = [(user, place, product) for user in (3, 4, 5) for place, product in [(1, 10), (2, 11)]]
+    assert_rows(recommended, [(1, 1, 20), (2, 1, 11), (2, 2, 20), *for_crowd])
 
 
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, settings, tables_root):

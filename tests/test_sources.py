@@ -17,7 +17,7 @@ from siltworks.sources.csv_files import export_csv
 from siltworks.sources.day_table import Batch, DayTable
 from siltworks.sources.files import Location, Markers
 from siltworks.sources.jdbc import Database, configured_or_embedded
-from siltworks.sources.tables import publish_table, read_input, write_clustered
+from siltworks.sources.tables import publish_table, read_input, store_table, write_clustered
 from siltworks.sources.text_files import read_lines
 from tests.helpers import assert_rows, csv_records, frame, in_order
 
@@ -76,6 +76,14 @@ def test_lines_are_numbered_in_order_across_splits(spark, settings, at_scale, tm
     assert_rows(read_lines(spark, str(tmp_path), MONDAY).select("file_name").distinct(), [("a b+c.jsonl",)])
 
 
+@pytest.mark.parametrize("write", [export_csv, store_table])
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "notes.csv").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 def test_stopped_publish_leaves_no_table(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         publish_table(failing(spark.range(10)), str(tmp_path / "table"))
@@ -91,7 +99,7 @@ def test_clustered_files_cover_narrow_ranges(spark, at_scale, tmp_path):
     assert sum(kinds.min == 0 for kinds in ranges) >= 3
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark, settings, tmp_path):
+def test_scratch_folders_lie_in_the_shared_folder(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(shared_folder(spark).rstrip("/")) and folder != scratch_folder(spark, "test")
 
@@ -163,15 +171,26 @@ def test_append_is_all_or_nothing_and_keys_are_enforced(database):
     for _ in range(2):
         database.create_tables(KINDS)
     kinds = [(1, "a"), (2, "a "), (3, "🎁🎁")]
-    repeated_by_a_retry = kinds + kinds[:1]
-    assert database.append(kinds_and_items(repeated_by_a_retry, [(1, None), (2, "")]), KINDS) == {"kind": 3, "item": 2}
+    items = [(1, None), (2, ""), (2, " ")]
+    assert database.append(kinds_and_items(kinds, items), KINDS) == {"kind": 3, "item": 3}
     with pytest.raises(Exception, match="foreign key"):
         database.append(kinds_and_items([(4, "b")], [(9, "orphan")]), KINDS)
     with pytest.raises(Exception, match="duplicate key"):
         database.append(kinds_and_items([(4, "a ")], []), KINDS)
     assert_rows(database.read_table("kind").select("id", "name"), kinds)
     database.execute(['DELETE FROM "kind" WHERE "id" = 1'])
-    assert_rows(database.read_table("item"), [(2, "")])
+    assert_rows(database.read_table("item"), items[1:])
+
+
+def test_rows_doubled_by_a_repeated_task_are_appended_once(database, monkeypatch):
+    write, repeats = Database._write, iter([True])
+
+    def write_with_one_repeat(self, df, table):
+        write(self, df.union(df.limit(1)) if next(repeats, False) else df, table)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_repeat)
+    database.create_tables(KINDS)
+    assert database.append(kinds_and_items([(1, "a")], [(1, "x")]), KINDS) == {"kind": 1, "item": 1}
 
 
 def test_connection_settings_come_from_the_session(spark, settings):
