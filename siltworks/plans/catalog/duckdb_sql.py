@@ -152,7 +152,7 @@ WITH RECURSIVE answers AS (SELECT *, {array_at("doc", "results")} AS results
          SELECT DISTINCT listing, 0::BIGINT AS page_offset FROM api_pages
          UNION ALL
          SELECT listing, page_offset + 100 FROM requested JOIN answers USING (listing, page_offset)
-         WHERE len(results) > 0 AND json_extract_string(doc, '$.next') <> '')
+         WHERE len(results) > 0 AND json_extract_string(doc, '$.next') NOT IN ('', 'false', '0', '[]', '{{}}'))
 FROM requested LEFT JOIN answers USING (listing, page_offset)
 """
 

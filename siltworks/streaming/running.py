@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ Job = Callable[[DataFrame], DataStreamWriter]
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = RLock()
 
 
 def watch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -41,15 +43,16 @@ def start(job: Job, stream: DataFrame, checkpoint: str, interval: str | None = N
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting for just as long as it takes a starting stream to copy the session."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    with _STARTING:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:

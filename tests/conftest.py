@@ -7,6 +7,7 @@ import pytest
 
 from siltworks.session import build_session
 from siltworks.sources.tables import SCHEMAS
+from tests.awkward_tables import AwkwardTables
 from tests.helpers import connect_duckdb, write_tables
 
 # Many tiny jobs run faster with a throughput collector and, where the system has them, large pages.
@@ -17,13 +18,14 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="Folder in TEST_DATA_DIR on which jobs are compared with SQL, or 'empty'. Repeatable; default sf0.01.",
+        help="Tables on which jobs are compared with SQL: a folder in TEST_DATA_DIR, 'empty' or 'awkward-<seed>'.",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("--tables", None) or ["sf0.01"], indirect=True)
+        chosen = metafunc.config.getoption("--tables", None) or ["sf0.01", "awkward-1"]
+        metafunc.parametrize("data_dir", chosen, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +55,9 @@ def tables_root():
 def data_dir(request, spark, tables_root, tmp_path_factory):
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+    if request.param.startswith("awkward-"):
+        tables = AwkwardTables(int(request.param.removeprefix("awkward-")))
+        return write_tables(tmp_path_factory.mktemp("awkward"), **{name: getattr(tables, name)() for name in SCHEMAS})
     return str(tables_root / request.param)
 
 

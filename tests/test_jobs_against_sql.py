@@ -1,5 +1,7 @@
 """Every job with one right answer gives the rows that plain SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from siltworks.plans.catalog import duckdb_sql as catalog_sql
@@ -10,7 +12,7 @@ from siltworks.plans.warehouse import duckdb_sql as warehouse_sql
 from siltworks.plans.warehouse import queries as warehouse
 from siltworks.streaming import duckdb_sql as streaming_sql
 from siltworks.streaming import queries as streaming
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, connect_duckdb
 
 SQL_OF_JOB = {
     sales.daily_sales_report: sales_sql.DAILY_SALES,
@@ -99,6 +101,19 @@ SQL_OF_JOB = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the comparisons of all selected jobs at once. On small tables, one job cannot keep the cores busy."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), connect_duckdb(data_dir), SQL_OF_JOB[job])
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_job_matches_sql(spark, data_dir, duck, job):
-    assert_matches_sql(job(spark, data_dir), duck, SQL_OF_JOB[job])
+def test_job_matches_sql(comparisons, job):
+    comparisons[job].result()
