@@ -117,11 +117,9 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
     entries = scan.entries.select(*ENTRY_KEYS, "url")
     answers = fetch_listed(entries, api.documents, f"{work_folder}/raw/documents").select("url", "body").dropna()
 
-    parsed = drop_valid_bodies(ENTITY_LAYOUT.parse(answers, "body"))
     # Documents are many times larger than the files that the planner sees, so they are never broadcast.
-    documents = lookup_join(entries, parsed.hint("merge"), ["url"], "inner").withColumn(
-        "arrival", F.struct(*ENTRY_KEYS)
-    )
+    parsed = drop_valid_bodies(ENTITY_LAYOUT.parse(answers, "body")).hint("merge")
+    documents = lookup_join(entries, parsed, ["url"], "inner").withColumn("arrival", F.struct(*ENTRY_KEYS))
     species = LandedService(api.species, f"{work_folder}/raw/species")
     outcomes = load_documents(documents, store, species, rejects=f"{run}/rejected")
 

@@ -153,11 +153,8 @@ def document_load_resume(spark: SparkSession, data_dir: str, first_end: date = F
     )
     counts = children.groupBy("entity_id").agg(*(F.count(name).alias(name) for name in counted))
     entities = store.read_with_load_no("entity").withColumnRenamed("id", "entity_id")
-    return entities.join(counts, "entity_id", "left").select(
-        "entity_id", "name", *(
-            F.zeroifnull(name).alias(name) for name in counted
-        ), (F.col("load_no") == 1).alias("first_run")
-    )
+    first_run = (F.col("load_no") == 1).alias("first_run")
+    return entities.join(counts, "entity_id", "left").select("entity_id", "name", *counted, first_run).fillna(0)
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str, first_end: date = FIRST_BUILD_END) -> DataFrame:

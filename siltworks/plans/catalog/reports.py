@@ -82,11 +82,8 @@ def _with_entity_name(catalog: Catalog, section: str, name_column: str, columns:
 
 def entity_overview(catalog: Catalog) -> DataFrame:
     """Return every entity with its generation, height in decimetres and weight in hectograms."""
-    return catalog.entities().select(
-        "id", "name", "generation", F.col("height").alias(
-            "height_dm"
-        ), F.col("weight").alias("weight_hg"), "base_experience"
-    )
+    with_units = catalog.entities().withColumnsRenamed({"height": "height_dm", "weight": "weight_hg"})
+    return with_units.select("id", "name", "generation", "height_dm", "weight_hg", "base_experience")
 
 
 def entity_types(catalog: Catalog) -> DataFrame:

@@ -19,32 +19,40 @@ PROFILE_FEATURES = ("events", "sessions", "active_days", "purchases", "spend")
 
 # k-means finds a local optimum only, so it is started from several fixed seeds.
 _SEEDS = (1, 2, 3)
+_FEWEST_TASKS = 4
 _USERS_PER_TASK = 250_000
+
+# A way to begin a session is judged as if so many average sessions had also begun that way.
 _PRIOR_SESSIONS = 20
 
 
-def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster users by k-means on their standardized, log-scaled profile; add each segment's size."""
-    logs = pin(
-        profiles.select("user_id", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in PROFILE_FEATURES))
-    )
-    users, means, deviations = logs.agg(
-        F.count("*"), *(
-            F.array(*(F.round(moment(name), 9) for name in PROFILE_FEATURES)) for moment in (F.avg, F.stddev_pop)
-        )
-    ).first()
-    if not any(deviations):
-        return logs.select("user_id", F.lit(0).alias("segment"), F.lit(users).cast("bigint").alias("segment_size"))
+def standardized_profiles(profiles: DataFrame) -> tuple[DataFrame, int, bool]:
+    """Return `user_id` with the vector `features`, the number of users, and whether any two of them differ.
+
+    A feature is the logarithm of a count, scaled to mean 0 and variance 1.
+    """
+    logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in PROFILE_FEATURES}
+    table = pin(profiles.select("user_id", *PROFILE_FEATURES).withColumns(logs))
+    # Rounding hides the order in which the sums were taken.
+    means = F.array(*(F.round(F.avg(name), 9) for name in PROFILE_FEATURES))
+    deviations = F.array(*(F.round(F.stddev_pop(name), 9) for name in PROFILE_FEATURES))
+    summary = table.agg(F.count("*").alias("users"), means.alias("means"), deviations.alias("deviations")).first()
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in zip(PROFILE_FEATURES, means, deviations)
+        for name, mean, deviation in zip(PROFILE_FEATURES, summary.means, summary.deviations)
     ]
+    points = table.select("user_id", array_to_vector(F.array(*scaled)).alias("features"))
+    return points, summary.users, any(summary.deviations)
+
+
+def segment_users(profiles: DataFrame, segments: int = 5) -> DataFrame:
+    """Cluster users by k-means on their standardized profile, and add the size of each one's segment."""
+    points, users, differ = standardized_profiles(profiles)
+    if not differ:
+        return points.select("user_id", F.lit(0).alias("segment"), F.lit(users).cast("bigint").alias("segment_size"))
     # Seeded sampling depends on where each row lies, so the layout is fixed by the data alone.
-    points = pin(
-        logs.select("user_id", array_to_vector(F.array(*scaled)).alias("features"))
-        .repartition(users // _USERS_PER_TASK + 1, "user_id")
-        .sortWithinPartitions("user_id")
-    )
+    tasks = max(_FEWEST_TASKS, users // _USERS_PER_TASK)
+    points = pin(points.repartition(tasks, "user_id").sortWithinPartitions("user_id"))
     learners = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in _SEEDS]
     models = map_concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
     assigned = min(models, key=lambda model: round(model.summary.trainingCost / users, 9)).transform(points)
@@ -58,10 +66,9 @@ def session_features(events: DataFrame) -> DataFrame:
 
     That is its first event's `source` and kind, and how often the user came and bought before.
     """
-    first_event = F.min(F.struct("ts", "event_id", "event", "source"))
-    spans = activity_spans(
-        events, "user_id", "ts", [first_event.alias("first"), F.bool_or(F.col("event") == PURCHASE).alias("purchased")]
-    )
+    first_event = F.min(F.struct("ts", "event_id", "event", "source")).alias("first")
+    purchased = F.bool_or(F.col("event") == PURCHASE).alias("purchased")
+    spans = activity_spans(events, "user_id", "ts", [first_event, purchased])
     sessions = merge_spans(spans, "user_id", [F.min("first").alias("first"), F.bool_or("purchased").alias("purchased")])
     earlier = Window.partitionBy("user_id").orderBy("session_no").rowsBetween(Window.unboundedPreceding, -1)
     bought = F.count_if("purchased").over(earlier)
@@ -86,18 +93,15 @@ def score_sessions(events: DataFrame, start: date) -> DataFrame:
     is_past = utc_day(F.col("session_start")) < start
     examples, purchases = sessions.where(is_past).agg(F.count("*"), F.count_if("purchased")).first()
     if purchases in (0, examples):
-        return sessions.where(~is_past).select(
-            "session_id", "purchased", F.lit((purchases + 1) / (examples + 2)).alias("score")
-        )
+        share = F.lit((purchases + 1) / (examples + 2))
+        return sessions.where(~is_past).select("session_id", "purchased", share.alias("score"))
     described = _with_entry_odds(sessions, sessions.where(is_past), purchases / examples)
     features = ["entry_odds", "bought_before", "left_before"]
     training = described.where(is_past).select(
         array_to_vector(F.array(*features)).alias("features"), F.col("purchased").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(pin(training))
-    log_odds = sum(
-        (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept)
-    )
+    log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return described.where(~is_past).select("session_id", "purchased", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.categories import CATEGORIES
+from siltworks.functions.text import ascii_lower
 from siltworks.operators.joins import lookup_join
 from siltworks.scratch import pin
 
@@ -34,13 +35,12 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     """Return every product with its known category, the predicted one and the model's confidence in that."""
     named = pin(labelled_names(products))
     training = named.where(F.isnotnull("known_category") & (F.col("product_id") % HOLDOUT_DIVISOR != 0))
-    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(ascii_lower(F.col("name")), F.lit(r"[\p{L}\p{N}]+"), 0)
     weights = _word_weights(training.select("known_category", F.explode(words).alias("word")))
     evidence = F.array(*(F.zeroifnull(F.sum(F.col("weights")[index])) for index in range(len(CATEGORIES))))
+    occurrences = named.select("product_id", "known_category", F.explode_outer(words).alias("word"))
     scored = (
-        lookup_join(
-            named.select("product_id", "known_category", F.explode_outer(words).alias("word")), weights, ["word"]
-        )
+        lookup_join(occurrences, weights, ["word"])
         .groupBy("product_id", "known_category")
         .agg(evidence.alias("evidence"))
         .withColumn("examples", training.agg(_count_per_category()).scalar())

@@ -22,9 +22,8 @@ def audit_products(products: DataFrame, categories: Sequence[str] = CATEGORIES)
     """Return `row_key`, `issue` and `suggestion` for every product whose category is not a valid one."""
     trimmed = empty_as_null(F.trim("category"))
     invalid = products.where(F.isnull("category") | ~F.col("category").isin(*categories))
-    suggested = with_columns_once(
-        invalid, nearest_spelling(trimmed, categories, MAX_SPELLING_EDITS).alias("suggestion")
-    )
+    suggestion = nearest_spelling(trimmed, categories, MAX_SPELLING_EDITS)
+    suggested = with_columns_once(invalid, suggestion.alias("suggestion"))
     issue = (
         F.when(trimmed.isNull(), "missing_category")
         .when(trimmed.isin(*categories), "padded")

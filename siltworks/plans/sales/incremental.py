@@ -24,9 +24,8 @@ class DailySalesTable:
         if self.table.has_applied(batch):
             return
         arrived = with_group_keys(product_day_sums(transactions, also_by=["ingest_date"]), products)
-        change = pin(
-            _added_up(arrived.withColumns(dict.fromkeys(["first_arrival", "last_arrival"], F.col("ingest_date"))))
-        )
+        arrival = F.col("ingest_date")
+        change = pin(_added_up(arrived.withColumns({"first_arrival": arrival, "last_arrival": arrival})))
         stored = self.table.read(self.table.days_of(change))
         self.table.replace_days(_added_up(stored.unionByName(change)), batch=batch)
 

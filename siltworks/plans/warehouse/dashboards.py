@@ -49,13 +49,8 @@ def sales_by_period_category(fact: DataFrame) -> DataFrame:
 
 def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Return units and revenue of every known or sold sku, with its share and rank within its category."""
-    figures = pin(
-        products.join(sales_totals(sales, ["sku"]), "sku", "full").select(
-            "sku", "product_name", "category", F.zeroifnull(
-                "quantity"
-            ).alias("units"), F.zeroifnull("value").alias("value")
-        )
-    )
+    skus = products.select("sku", "product_name", "category").join(sales_totals(sales, ["sku"]), "sku", "full")
+    figures = pin(skus.withColumns({"units": F.zeroifnull("quantity"), "value": F.zeroifnull("value")}))
     peers = figures.groupBy("category").agg(F.sum("value").cast("double").alias("peer_revenue"))
     revenue = F.col("value").cast("double")
     return lookup_join(with_rank(figures, ["category"], "value", "revenue_rank"), peers, ["category"]).select(

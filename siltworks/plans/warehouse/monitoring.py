@@ -25,10 +25,8 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
         needed = dict.fromkeys(["ingest_date", "verdict", *source.key, *source.order])
         judged = pin(source.judge(with_ingest_date(raw[name])).select(*needed))
         kept = source.keep_one_per_key(judged.where(F.col("verdict") == USABLE))
-        both = union_all(
-            [judged.select("ingest_date", "verdict"), kept.select("ingest_date", F.lit(True).alias("kept"))]
-        )
-        return both.withColumn("source", F.lit(name))
+        marks = [judged.select("ingest_date", "verdict"), kept.select("ingest_date", F.lit(True).alias("kept"))]
+        return union_all(marks).withColumn("source", F.lit(name))
 
     spark = next(iter(raw.values())).sparkSession
     return (
@@ -71,7 +69,7 @@ def schema_drift(feeds: DataFrame) -> DataFrame:
     Each pass opens one more level of nested objects, until there is none.
     """
     record = ["record_id", "partner", "ingest_date"]
-    objects = with_json(feeds, F.col("body"), leaves=None).select(*record, F.lit("").alias("prefix"), "json")
+    objects = with_json(feeds, F.col("body"), leaves=None).withColumn("prefix", F.lit(""))
     levels = []
     while True:
         fields = pin(
@@ -83,9 +81,7 @@ def schema_drift(feeds: DataFrame) -> DataFrame:
             )
         )
         levels.append(fields.drop("json"))
-        objects = fields.where(F.isnotnull("json")).select(
-            *record, F.concat("path", F.lit(".")).alias("prefix"), "json"
-        )
+        objects = fields.where(F.isnotnull("json")).withColumn("prefix", F.concat("path", F.lit(".")))
         if objects.isEmpty():
             break
     fields = union_all(levels)

@@ -1,6 +1,8 @@
 """Typed columns out of the four raw payloads. A scan keeps the raw columns and adds to them."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import (
@@ -17,6 +19,7 @@ from siltworks.functions.text import empty_as_null
 from siltworks.functions.times import from_epoch_millis, parse_instant
 from siltworks.operators.frames import with_columns_once
 from siltworks.operators.payloads import with_json
+from siltworks.sources.text_files import read_lines
 
 PRODUCT_FIELDS = ("sku", "product_name", "category", "subcategory", "list_price")
 PRODUCT_HEADER = ",".join(PRODUCT_FIELDS)
@@ -74,6 +77,11 @@ def scan_transactions(exports: DataFrame) -> DataFrame:
     return _scan_json(exports, quote_long_decimals(F.col("line"), "price"), leaves, columns)
 
 
+def read_transaction_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Scan the JSON-lines files in `<folder>/<YYYY-MM-DD>`, of all days or of one."""
+    return scan_transactions(read_lines(spark, folder, day).select("line_id", "ingest_date", "line"))
+
+
 def is_product_record() -> Column:
     """Tell whether a `line` of a product file is meant as a record: not null, empty or the header."""
     return F.isnotnull("line") & ~F.col("line").isin("", PRODUCT_HEADER)
@@ -90,6 +98,11 @@ def scan_products(lines: DataFrame) -> DataFrame:
     return parsed.withColumns({"corrupt": ~intact, **fields}).drop("_fields")
 
 
+def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan the records of the headed CSV files below `folder`. Each keeps its `file_name` and its `line`."""
+    return scan_products(read_lines(spark, folder).drop("received_at").where(is_product_record()))
+
+
 def scan_logs(lines: DataFrame) -> DataFrame:
     """Read JSON lines of site navigation as events."""
     texts = {name: name for name in ("event_id", "user_id", "device_id", "event", "page")}

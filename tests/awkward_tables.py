@@ -60,9 +60,8 @@ class AwkwardTables:
         prices = [None, *map(Decimal, ["0", "-1.50", "0.50", "5.00", "5.00", "5.00", "50.00"])]
         for n in range(900):
             ids = self.pick(None, -1, *range(12)), self.pick(None, *range(4))
-            yield n - 5, *ids, self.pick(*dates), self.pick(
-                None, -1, 0, 1, 1, 1, 2
-            ), self.pick(*prices), self.pick(*ARRIVALS)
+            quantity = self.pick(None, -1, 0, 1, 1, 1, 2)
+            yield n - 5, *ids, self.pick(*dates), quantity, self.pick(*prices), self.pick(*ARRIVALS)
 
     def shop_products(self):
         rows = [

@@ -87,6 +87,19 @@ def test_product_lines_need_exactly_five_fields(spark):
     )
 
 
+def test_exports_and_product_lists_are_also_read_from_files(spark, tmp_path):
+    for day in DAYS[:2]:
+        (tmp_path / "exports" / str(day)).mkdir(parents=True)
+        (tmp_path / "exports" / str(day) / "sales.jsonl").write_text(export_line(f"t{day.day}", NOON) + "\n{")
+    one_day = scans.read_transaction_exports(spark, str(tmp_path / "exports"), DAYS[1])
+    expected = [(DAYS[1], False, "t2"), (DAYS[1], True, None)]
+    assert_rows(one_day.select("ingest_date", "corrupt", "transaction_id"), expected)
+
+    (tmp_path / "list.csv").write_text(f"{scans.PRODUCT_HEADER}\r\nk, é ,,,1\r\n", encoding="utf-8-sig", newline="")
+    products = scans.read_product_files(spark, str(tmp_path / "list.csv"))
+    assert_rows(products.select("file_name", "product_name", "list_price"), [("list.csv", " é ", Decimal(1))])
+
+
 def test_offers_take_the_first_path_with_a_value_even_if_it_is_unreadable(spark):
     offers = {
         '{"sku": null, "item": {"code": "a", "price": "1.5"}, "priceCents": 7, "qty": "3"}': (
