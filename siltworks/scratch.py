@@ -14,14 +14,12 @@ from siltworks.sources.files import Location
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="siltworks-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not runs_in_one_process(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="siltworks-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

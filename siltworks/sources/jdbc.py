@@ -179,6 +179,8 @@ class Database:
 
     def _read(self, relation: str, split_by: str | None) -> DataFrame:
         options = {**self.properties, "url": self.url, "dbtable": relation, "fetchsize": _ROWS_PER_ROUND_TRIP}
+        # A filter on "hp" would also match "hp " in Derby.
+        options["pushDownPredicate"] = not self._is_derby
         if split_by:
             column = _quoted(split_by)
             low, high = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {relation}")

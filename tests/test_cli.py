@@ -1,17 +1,22 @@
 """The command line, from files on disk to files on disk. All payloads are made up for the tests."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from siltworks.cli import build_parser, main, ready_made_jobs
-from siltworks.plans.catalog.duckdb_sql import CRAWL_OUTCOMES
+from siltworks.operators.quality import count_rows
+from siltworks.plans.catalog.duckdb_sql import CRAWL_OUTCOMES, ROWS_AFTER_DELETES, TOP_ENTITIES_BY_HP
+from siltworks.plans.catalog.stores import ParquetStore, read_all
+from siltworks.plans.sales.incremental import DailySalesTable
 from siltworks.plans.warehouse.raw import RawLayer
 from siltworks.plans.warehouse.refresh import Warehouse
 from siltworks.plans.warehouse.reprocess import DailyEventCounts
 from siltworks.plans.warehouse.scans import PRODUCT_HEADER
+from siltworks.sources.jdbc import configured_or_embedded
 from siltworks.streaming.navigation import SessionStream
-from tests.helpers import assert_rows, connect_duckdb, csv_records, export_line, log_line
+from tests.helpers import assert_rows, connect_duckdb, csv_records, export_line, log_line, write_tables
 
 NOON = datetime(2024, 1, 5, 12)
 
@@ -75,3 +80,31 @@ def test_sessions_from_dropped_log_files(spark, run, tmp_path):
     run("number-files --watch @drop --output @records --checkpoint @numbered")
     run("follow-logs sessions --watch @records --output @sessions --checkpoint @followed")
     assert_rows(SessionStream(spark, str(tmp_path / "sessions")).table.read(), [("u", NOON, NOON, 1, 0)])
+
+
+def test_stored_sales_agree_whether_merged_or_followed(spark, run, tmp_path):
+    for name in ("sales", "products"):
+        (tmp_path / name).mkdir()
+    write_tables(tmp_path / "sales", shop_transactions=[(1, 1, 1, "2024-01-05", 2, Decimal(3), NOON.date())])
+    write_tables(tmp_path / "products", shop_products=[(1, "ball", " Tois")])
+    run("repair-products --products @products --output @repaired --correct Tois=Toys")
+    run("merge-sales --transactions @sales --products @repaired --output @merged --batch first")
+    run("follow-sales --watch @sales --products @repaired --output @followed --checkpoint @progress")
+    for name in ("merged", "followed"):
+        report = DailySalesTable(spark, str(tmp_path / name)).report()
+        assert_rows(report.select("category_importance", "total_value"), [("Low", 6.0)])
+
+
+def test_model_in_a_database_is_loaded_reported_and_copied(spark, run, settings, tables_root, tmp_path):
+    tables = tables_root / "sf0.001"
+    answers = f"--responses {tables}/api_entities.parquet --species {tables}/api_species.parquet"
+    with configured_or_embedded(spark) as database:
+        settings({"spark.siltworks.jdbc.url": database.url, "spark.siltworks.jdbc.connections": "2"})
+        run(f"load-catalog --database {answers} --rejects @rejects")
+        run("catalog-reports --database --output @reports")
+        run(f"delete-from-catalog --database --requests {tables}/delete_requests.parquet --output @model")
+    duck = connect_duckdb(str(tables))
+    leaders = [str(entity) for entity, *_ in duck.sql(TOP_ENTITIES_BY_HP).fetchall()]
+    assert [record[0] for record in csv_records(tmp_path / "reports/top_entities_by_hp")] == leaders
+    remaining = count_rows(read_all(ParquetStore(spark, str(tmp_path / "model"))))
+    assert_rows(remaining, duck.sql(f"SELECT table_name, rows_after FROM ({ROWS_AFTER_DELETES})").fetchall())

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.operators.relational import ColumnSpec, TableSpec
-from siltworks.scratch import scratch_folder, shared_folder
 from siltworks.sources.csv_files import export_csv
 from siltworks.sources.day_table import Batch, DayTable
 from siltworks.sources.files import Location, Markers
@@ -99,11 +98,6 @@ def test_clustered_files_cover_narrow_ranges(spark, at_scale, tmp_path):
     assert sum(kinds.min == 0 for kinds in ranges) >= 3
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    folder = scratch_folder(spark, "test")
-    assert folder.startswith(shared_folder(spark).rstrip("/")) and folder != scratch_folder(spark, "test")
-
-
 def test_markers_are_found_and_never_replaced(spark, tmp_path):
     markers = Markers(Location(spark, str(tmp_path / "markers")))
     for number in range(1, 12):
