@@ -8,7 +8,7 @@ from siltworks.operators.keyed import top_per_key
 from siltworks.scratch import pin
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 512) -> DataFrame:
+def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
     """Return `item_a` < `item_b` and `baskets` for the pairs that share at least `min_baskets` baskets.
 
     `contents` has distinct, non-null rows of `basket` and `item`, and is read twice.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.json_values import ANY, TEXT, as_boolean, as_integer, as_text, shape_of
 from siltworks.operators.frames import with_columns_once
 from siltworks.operators.payloads import with_json
+from siltworks.session import built_once
 
 
 @dataclass(frozen=True)
@@ -107,12 +108,12 @@ class DocumentLayout:
         A value that is absent, null, of another JSON type or out of range is read as null. `reason`
         is `json` for a body that is no JSON object, else the name of the first invalid part.
         """
-        values, reason = self._columns
+        values, reason = self._columns()
         parsed = with_json(df, F.col(body), _leaves(self.members), variant="_variant")
         corrupt = F.isnull("json").alias("corrupt")
         return with_columns_once(parsed, reason).select(*df.columns, corrupt, *values, "reason")
 
-    @cached_property
+    @built_once
     def _columns(self) -> tuple[list[Column], Column]:
         root = Node(F.col("json"), ("$[0]",))
         reason = F.when(root.value.isNull(), "json")

@@ -126,7 +126,7 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
     generations = store.read("entity").select(
         F.col("id").alias("entity_id"), F.lit("loaded").alias("outcome"), "generation"
     )
-    failed = lookup_join(entries, answers, ["url"], "left_anti").withColumn("outcome", F.lit("failed"))
+    failed = entries.join(outcomes, ENTRY_KEYS, "left_anti").withColumn("outcome", F.lit("failed"))
     judged = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
     recorded = store_table(judged.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")
 

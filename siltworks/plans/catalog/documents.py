@@ -95,13 +95,18 @@ def with_outcomes(documents: DataFrame, stored_entities: DataFrame | None = None
 
 
 def first_per_name(elements: Column) -> Column:
-    """Keep the first element of each name in an array of structs, which needs no shuffle."""
-    names = F.array(elements["name"])
-    return F.transform(
-        names, lambda all_names: F.filter(
-            elements, lambda item, index: F.array_position(all_names, item["name"]) == index + 1
-        )
-    )[0]
+    """Keep the first element of each name in an array of structs, in any order. This needs no shuffle."""
+
+    def with_place(item: Column, index: Column) -> Column:
+        return F.struct(item["name"].alias("name"), index.alias("place"), item.alias("item"))
+
+    def first_of_each_run(by_name: Column) -> Column:
+        return F.filter(by_name, lambda entry, index: ~entry["name"].eqNullSafe(F.get(by_name, index - 1)["name"]))
+
+    # The one-element array gives the sorted elements a name, so that they are sorted only once.
+    firsts = F.transform(F.array(F.sort_array(F.transform(elements, with_place))), first_of_each_run)[0]["item"]
+    has_repeats = F.array_size(F.array_distinct(elements["name"])) < F.array_size(elements)
+    return F.when(has_repeats, firsts).otherwise(elements)
 
 
 def section_rows(documents: DataFrame, section: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Typed columns out of the four raw payloads. A scan keeps the raw columns and adds to them."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from siltworks.functions.text import empty_as_null
 from siltworks.functions.times import from_epoch_millis, parse_instant
 from siltworks.operators.frames import with_columns_once
 from siltworks.operators.payloads import with_json
+from siltworks.session import built_once
 from siltworks.sources.text_files import read_lines
 
 PRODUCT_FIELDS = ("sku", "product_name", "category", "subcategory", "list_price")
@@ -34,6 +36,17 @@ OFFER_PATHS = {
 }
 
 
+class _Reader(NamedTuple):
+    """The values to parse out of a JSON payload, and the columns that are made from them."""
+
+    leaves: dict[str, str]
+    columns: dict[str, Column]
+
+    def scan(self, raw: DataFrame, payload: Column) -> DataFrame:
+        parsed = with_json(raw, payload, self.leaves)
+        return with_columns_once(parsed, *(column.alias(name) for name, column in self.columns.items())).drop("json")
+
+
 def _value(path: str) -> Column:
     return F.col(f"json.{path}")
 
@@ -42,17 +55,21 @@ def _text(path: str) -> Column:
     return empty_as_null(as_text(_value(path)))
 
 
-def _scan_json(raw: DataFrame, payload: Column, leaves: dict[str, str], columns: dict[str, Column]) -> DataFrame:
-    parsed = with_json(raw, payload, leaves)
-    return with_columns_once(parsed, *(column.alias(name) for name, column in columns.items())).drop("json")
-
-
 def scan_transactions(exports: DataFrame) -> DataFrame:
     """Read lines exported from a document database, unwrapping `$oid`, `$date` and `$number...`.
 
     `corrupt` marks a line that is no JSON object. Any other unreadable value is null by itself.
     """
+    return _transaction_reader().scan(exports, quote_long_decimals(F.col("line"), "price"))
+
+
+def read_transaction_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """Scan the JSON-lines files in `<folder>/<YYYY-MM-DD>`, of all days or of one."""
+    return scan_transactions(read_lines(spark, folder, day).select("line_id", "ingest_date", "line"))
 
+
+@built_once
+def _transaction_reader() -> _Reader:
     def wrapped(path: str, wrapper: str) -> Column:
         return as_text(F.try_variant_get(_value(path), f"$.{wrapper}", TEXT))
 
@@ -60,9 +77,7 @@ def scan_transactions(exports: DataFrame) -> DataFrame:
         return F.coalesce(wrapped(path, wrapper), as_written(_value(path)))
 
     time = "transaction_date.$date"
-    leaves = dict.fromkeys(["_id.$oid", "user_id", "sku", "channel"], TEXT) | dict.fromkeys(
-        [time, "quantity", "price"], ANY
-    )
+    leaves = {"_id.$oid": TEXT, "user_id": TEXT, "sku": TEXT, time: ANY, "quantity": ANY, "price": ANY, "channel": TEXT}
     millis = parse_integer(wrapped(time, "$numberLong"), "bigint")
     columns = {
         "corrupt": F.isnull("json"),
@@ -74,12 +89,7 @@ def scan_transactions(exports: DataFrame) -> DataFrame:
         "price": parse_money(number("price", "$numberDecimal")),
         "channel": _text("channel"),
     }
-    return _scan_json(exports, quote_long_decimals(F.col("line"), "price"), leaves, columns)
-
-
-def read_transaction_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Scan the JSON-lines files in `<folder>/<YYYY-MM-DD>`, of all days or of one."""
-    return scan_transactions(read_lines(spark, folder, day).select("line_id", "ingest_date", "line"))
+    return _Reader(leaves, columns)
 
 
 def is_product_record() -> Column:
@@ -105,17 +115,25 @@ def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_logs(lines: DataFrame) -> DataFrame:
     """Read JSON lines of site navigation as events."""
+    return _log_reader().scan(lines, F.col("line"))
+
+
+@built_once
+def _log_reader() -> _Reader:
     texts = {name: name for name in ("event_id", "user_id", "device_id", "event", "page")}
     texts |= {"sku": "props.sku", "source": "props.source"}
     columns = {name: _text(path) for name, path in texts.items()}
     columns |= {"ts": parse_instant(as_text(_value("ts"))), "value": as_number(_value("props.value"), MONEY)}
-    return _scan_json(
-        lines, F.col("line"), dict.fromkeys([*texts.values(), "ts"], TEXT) | {"props.value": ANY}, columns
-    )
+    return _Reader(dict.fromkeys(texts.values(), TEXT) | {"ts": TEXT, "props.value": ANY}, columns)
 
 
 def scan_offers(feeds: DataFrame) -> DataFrame:
     """Read partner offers in any of their layouts. A column takes the first of its paths that has a value."""
+    return _offer_reader().scan(feeds, quote_long_decimals(F.col("body"), "price"))
+
+
+@built_once
+def _offer_reader() -> _Reader:
     found = {name: first_present(*map(_value, paths)) for name, paths in OFFER_PATHS.items()}
     from_cents = (parse_integer(as_written(found["cents"]), "decimal(18,0)") / 100).cast(MONEY)
     columns = {
@@ -124,5 +142,4 @@ def scan_offers(feeds: DataFrame) -> DataFrame:
         "stock": F.when(found["stock"].isNull(), 0).otherwise(parse_integer(as_written(found["stock"]))),
         "lead_days": parse_integer(as_written(found["lead_days"])),
     }
-    leaves = {path: ANY for paths in OFFER_PATHS.values() for path in paths}
-    return _scan_json(feeds, quote_long_decimals(F.col("body"), "price"), leaves, columns)
+    return _Reader({path: ANY for paths in OFFER_PATHS.values() for path in paths}, columns)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; the jobs also run on a session that was made elsewhere.
@@ -34,6 +35,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def built_once(build: Callable[..., R]) -> Callable[..., R]:
+    """Remember the column expressions that a function builds, for as long as their Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+    """
+    remembered = lru_cache(maxsize=16)(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item at the same time, so that a small table never idles the cluster.
 

@@ -138,7 +138,8 @@ class RecordedService:
         answered = F.col("body").isNotNull()
         tries = top_per_key(judged, ["url"], ["response_id"], limit, "attempts")
         final = first_per_key(tries.where(answered | (F.col("attempts") == limit)), ["url"], ["attempts"])
-        replies = urls.select("url").join(final, "url", "left")
+        # Bodies are many times larger than the files that the planner sees, so they are never broadcast.
+        replies = urls.select("url").join(final.hint("merge"), "url", "left")
         return replies.select(
             "url",
             F.coalesce("attempts", F.lit(limit)).alias("attempts"),
@@ -164,9 +165,8 @@ class LandedService:
         answered = landed.where(F.col("body").isNotNull())
         fresh = folder / f"fetch-{uuid.uuid4().hex}"
         self.service.fetch(urls.join(answered, "url", "left_anti")).write.parquet(fresh.path)
-        return answered.join(urls, "url", "left_semi").unionByName(
-            spread_for_parsing(reader.parquet(fresh.path), fresh.path)
-        )
+        fetched = spread_for_parsing(reader.parquet(fresh.path), fresh.path)
+        return answered.join(urls, "url", "left_semi").unionByName(fetched)
 
 
 def page_url(listing: Column, offset: Column, page_size: int) -> Column:
