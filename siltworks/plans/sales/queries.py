@@ -125,7 +125,7 @@ def daily_sales_incremental(spark: SparkSession, data_dir: str, starts: tuple[da
     transactions, products = _shop(spark, data_dir)
     stored = DailySalesTable(spark, scratch_folder(spark, "sales"))
     for number, batch in enumerate(split_at(transactions, "ingest_date", starts)):
-        stored.merge(batch, products, Batch("arrivals", number))
+        stored.merge(batch, products, Batch(f"arrivals-{number}"))
     change = (
         F.when(F.col("last_arrival") < starts[0], "unchanged")
         .when(F.col("first_arrival") >= starts[0], "inserted")

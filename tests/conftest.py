@@ -10,8 +10,8 @@ from siltworks.sources.tables import SCHEMAS
 from tests.awkward_tables import AwkwardTables
 from tests.helpers import connect_duckdb, write_tables
 
-# Many tiny jobs run faster with a throughput collector and, where the system has them, large pages.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+# Many tiny jobs run faster with a throughput collector and memory that need not grow first.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:InitialHeapSize=3g -XX:MetaspaceSize=512m"
 
 
 def pytest_addoption(parser):
