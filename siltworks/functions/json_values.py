@@ -68,7 +68,7 @@ def as_number(value: Column, data_type: str) -> Column:
 
 
 def as_written(value: Column) -> Column:
-    """Return the text of a string, or the JSON text of any other value, for a strict reader to judge.
+    """Return the text of a string, or the JSON text of any other value, for a strict reader to check.
 
     A whole number written with a point keeps one decimal, so that `2.0` does not pass for an integer.
     """

@@ -63,7 +63,7 @@ class Field:
         return as_boolean(node.value) if self.data_type == "boolean" else as_integer(node.value, self.data_type)
 
     def is_valid(self, node: Node) -> Column:
-        """Judge the member. Null counts as false."""
+        """Tell whether the member is valid. Null counts as false."""
         typed = self.read(node)
         valid = typed.isNotNull() if self.max_length is None else F.length(typed) <= self.max_length
         if self.presence is not Presence.REQUIRED:
@@ -88,8 +88,8 @@ class Items:
         return F.transform(node.value, lambda item, index: F.struct(*_values(node.element(item, index), self.members)))
 
     def is_valid(self, node: Node) -> Column:
-        verdicts = F.transform(node.value, lambda item, index: _all_valid(node.element(item, index), self.members))
-        return ~F.array_contains(verdicts, False) | node.written.isNull()
+        checks = F.transform(node.value, lambda item, index: _all_valid(node.element(item, index), self.members))
+        return ~F.array_contains(checks, False) | node.written.isNull()
 
 
 Members = Sequence[Field | Items]

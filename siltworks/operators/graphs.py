@@ -1,7 +1,5 @@
 """Hierarchies and connected components. Each loop needs a logarithmic number of passes."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,10 +83,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, remaining = pin_as_table(_simplified(edges.toDF("a", "b"), keep_loops=True))
     moves: list[DataFrame] = []
-    for seed in count():
-        if moves and not remaining:
-            break
-        lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
+    while remaining or not moves:
+        seed = F.lit(len(moves))
+        lowest = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         move = pin(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
         moves.append(move)

@@ -127,8 +127,8 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
         F.col("id").alias("entity_id"), F.lit("loaded").alias("outcome"), "generation"
     )
     failed = entries.join(outcomes, ENTRY_KEYS, "left_anti").withColumn("outcome", F.lit("failed"))
-    judged = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
-    recorded = store_table(judged.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")
+    fates = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
+    recorded = store_table(fates.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")
 
     result = CrawlResult(recorded, aborted, Counter(dict(recorded.groupBy("outcome").count().collect())))
     Location(spark, f"{run}/summary.json").publish_json({**result.counts, "processed": result.processed})

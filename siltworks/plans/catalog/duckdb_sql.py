@@ -52,7 +52,7 @@ _VALID_PARTS = {
 }
 _REASON = " ".join(f"WHEN ({valid}) IS NOT TRUE THEN '{part}'" for part, valid in _VALID_PARTS.items())
 
-JUDGED_DOCUMENTS = f"""
+CHECKED_DOCUMENTS = f"""
 SELECT * EXCLUDE (doc), CASE {_REASON} END AS reason
 FROM (
     SELECT response_id, url, ingest_date, doc, doc IS NULL AS corrupt,
@@ -109,7 +109,7 @@ FROM ({_answers("api_species", "url")})
 """
 
 _MODEL = f"""
-WITH documents AS MATERIALIZED ({JUDGED_DOCUMENTS}),
+WITH documents AS MATERIALIZED ({CHECKED_DOCUMENTS}),
      outcomes AS (
          SELECT *, CASE WHEN count(*) FILTER (reason IS NULL) OVER earlier > 0 THEN 'skipped'
                         WHEN reason IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS outcome
@@ -139,9 +139,9 @@ WITH documents AS MATERIALIZED ({JUDGED_DOCUMENTS}),
                                     'entity_moves', 'stats']) AS table_name)
 """
 
-PARSED_DOCUMENTS = f"SELECT * EXCLUDE (url, ingest_date, reason) FROM ({JUDGED_DOCUMENTS})"
+PARSED_DOCUMENTS = f"SELECT * EXCLUDE (url, ingest_date, reason) FROM ({CHECKED_DOCUMENTS})"
 
-INVALID_DOCUMENTS = f"SELECT response_id, url, reason FROM ({JUDGED_DOCUMENTS}) WHERE reason IS NOT NULL"
+INVALID_DOCUMENTS = f"SELECT response_id, url, reason FROM ({CHECKED_DOCUMENTS}) WHERE reason IS NOT NULL"
 
 DOCUMENT_OUTCOMES = f"{_MODEL} SELECT response_id, id AS entity_id, outcome FROM outcomes"
 
@@ -180,7 +180,7 @@ SELECT listing, page_offset, position, entries.url, id AS entity_id,
        if(outcome = 'loaded', if(answered, answer, 'unknown'), NULL) AS generation
 FROM ({LISTED_ENTRIES}) AS entries
 LEFT JOIN (SELECT url, response_id FROM ({_answers("api_entities", "url")})) USING (url)
-LEFT JOIN ({JUDGED_DOCUMENTS}) USING (response_id)
+LEFT JOIN ({CHECKED_DOCUMENTS}) USING (response_id)
 LEFT JOIN ({SPECIES_GENERATIONS}) USING (species_url)
 WINDOW earlier AS (PARTITION BY id ORDER BY listing, page_offset, position
        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -108,7 +108,7 @@ def api_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every answered document into a typed nested row, without judging it."""
+    """Turn every answered document into a typed nested row, without validating it."""
     return _documents(spark, data_dir).select(
         "response_id", "corrupt", *ROOT_COLUMNS, "types", "abilities", "stats", "moves"
     )

@@ -23,6 +23,8 @@ from siltworks.scratch import pin
 
 OUTCOMES = ("loaded", "skipped", "rejected")
 
+_NAMED_TABLES = ("entity", *DIMENSIONS)
+
 
 def load_metrics(responses: DataFrame) -> DataFrame:
     """Return, per day of crawling, how many responses were errors, loaded, skipped or rejected."""
@@ -108,16 +110,15 @@ def delete_requested(source: ModelStore, requests: DataFrame, target: ModelStore
     Remaining rows keep their ids. Returns the rows of each table before, deleted and after.
     """
     target.create()
-    if not all(target.read(name).isEmpty() for name in ("entity", *DIMENSIONS)):
+    if not all(target.read(name).isEmpty() for name in _NAMED_TABLES):
         raise ValueError("The target of a deletion must be an empty store.")
     tables = read_all(source)
-    doomed = {
-        name: lookup_join(
-            tables[name], requests.where(F.col("target") == name).select("name").distinct(), ["name"], "left_semi"
-        )
-        for name in ("entity", *DIMENSIONS)
-    }
-    target.append(cascade_delete(tables, TABLES, doomed))
+
+    def requested(table: str) -> DataFrame:
+        names = requests.where(F.col("target") == table).select("name").distinct()
+        return lookup_join(tables[table], names, ["name"], "left_semi")
+
+    target.append(cascade_delete(tables, TABLES, {table: requested(table) for table in _NAMED_TABLES}))
     before = count_rows(tables).withColumnRenamed("total", "rows_before")
     after = count_rows(read_all(target)).withColumnRenamed("total", "rows_after")
     deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")

@@ -22,7 +22,7 @@ _SEEDS = (1, 2, 3)
 _FEWEST_TASKS = 4
 _USERS_PER_TASK = 250_000
 
-# A way to begin a session is judged as if so many average sessions had also begun that way.
+# A way to begin a session is rated as if so many average sessions had also begun that way.
 _PRIOR_SESSIONS = 20
 
 

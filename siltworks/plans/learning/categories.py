@@ -12,7 +12,7 @@ from siltworks.functions.text import ascii_lower
 from siltworks.operators.joins import lookup_join
 from siltworks.scratch import pin
 
-# One product in five is kept out of training, so that the model can be judged on it.
+# One product in five is kept out of training, so that the model can be evaluated on it.
 HOLDOUT_DIVISOR = 5
 
 _SMOOTHING = 0.1

@@ -85,11 +85,8 @@ def bought_together(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
     A basket is the set of products that one user bought on one day.
     """
     sales = sales_with_day(transactions).dropna(subset=["user_id", "product_id", "transaction_day"])
-    contents = pin(
-        sales.select(
-            F.struct("user_id", "transaction_day").alias("basket"), F.col("product_id").alias("item")
-        ).distinct()
-    )
+    basket = F.struct("user_id", "transaction_day").alias("basket")
+    contents = pin(sales.select(basket, F.col("product_id").alias("item")).distinct())
     pairs = frequent_pairs(contents, min_baskets)
     own_baskets = contents.groupBy("item").count()
     for side in "ab":

@@ -161,14 +161,14 @@ def _missing(*columns: str) -> str:
 
 
 REJECT_CAUSES = f"""
-WITH judged AS (
+WITH causes AS (
          SELECT 'transactions' AS source, line_id AS id,
                 {_missing("transaction_id", "sku", "sold_at", "quantity")} AS missing FROM ({SCANNED_TRANSACTIONS})
          UNION SELECT 'products', line_id, 'sku' FROM ({SCANNED_PRODUCTS}) ANTI JOIN ({USABLE_PRODUCTS}) USING (line_id)
          UNION SELECT 'logs', line_id, {_missing("event_id", "event", "ts")} FROM ({_scanned_lines("nav_logs")})
          UNION SELECT 'api', record_id, 'sku' FROM partner_feeds ANTI JOIN ({STAGED_OFFERS}) USING (record_id))
 SELECT source, missing, count(*) AS records, min(ingest_date) AS first_seen, max(ingest_date) AS last_seen
-FROM ({RAW_ROWS}) JOIN judged USING (source, id) WHERE missing <> '' GROUP BY ALL
+FROM ({RAW_ROWS}) JOIN causes USING (source, id) WHERE missing <> '' GROUP BY ALL
 """
 
 SESSION_EVENTS = f"""

@@ -22,10 +22,10 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     def fates(name: str) -> DataFrame:
         source = SOURCES[name]
-        needed = dict.fromkeys(["ingest_date", "verdict", *source.key, *source.order])
-        judged = pin(source.judge(with_ingest_date(raw[name])).select(*needed))
-        kept = source.keep_one_per_key(judged.where(F.col("verdict") == USABLE))
-        marks = [judged.select("ingest_date", "verdict"), kept.select("ingest_date", F.lit(True).alias("kept"))]
+        needed = dict.fromkeys(["ingest_date", "fate", *source.key, *source.order])
+        rows = pin(source.classify(with_ingest_date(raw[name])).select(*needed))
+        kept = source.keep_one_per_key(rows.where(F.col("fate") == USABLE))
+        marks = [rows.select("ingest_date", "fate"), kept.select("ingest_date", F.lit(True).alias("kept"))]
         return union_all(marks).withColumn("source", F.lit(name))
 
     spark = next(iter(raw.values())).sparkSession
@@ -33,11 +33,11 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
         union_all(map_concurrently(spark, fates, raw))
         .groupBy("source", "ingest_date")
         .agg(
-            F.count("verdict").alias("raw_rows"),
+            F.count("fate").alias("raw_rows"),
             F.count("kept").alias("staged"),
-            (F.count_if(F.col("verdict") == USABLE) - F.count("kept")).alias("superseded"),
-            F.count_if(F.col("verdict") == REJECTED).alias("rejected"),
-            F.count_if(F.col("verdict") == IGNORED).alias("ignored"),
+            (F.count_if(F.col("fate") == USABLE) - F.count("kept")).alias("superseded"),
+            F.count_if(F.col("fate") == REJECTED).alias("rejected"),
+            F.count_if(F.col("fate") == IGNORED).alias("ignored"),
         )
     )
 
@@ -51,7 +51,7 @@ def reject_causes(raw: Mapping[str, DataFrame]) -> DataFrame:
     def rejected(name: str) -> DataFrame:
         source = SOURCES[name]
         missing = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in source.required))
-        rows = source.judge(with_ingest_date(raw[name])).where(F.col("verdict") == REJECTED)
+        rows = source.classify(with_ingest_date(raw[name])).where(F.col("fate") == REJECTED)
         return rows.select(F.lit(name).alias("source"), missing.alias("missing"), "ingest_date")
 
     return _sightings(union_all(map(rejected, raw)), ["source", "missing"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.times import utc_day
 from siltworks.operators.frames import empty_frame, union_all
 from siltworks.plans.warehouse.staging import SOURCES, Source
-from siltworks.sources.tables import SCHEMAS
+from siltworks.sources.files import Location
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
@@ -27,11 +27,19 @@ class RawLayer:
         """Return the folder of a source."""
         return f"{self.location}/{source.name}"
 
+    def require_mode(self, source: Source, streamed: bool) -> None:
+        """Refuse to mix streamed and landed rows in a folder: a stream's log hides all files but its own."""
+        folder = Location(self.spark, self.folder(source))
+        has_log = (folder / "_spark_metadata").exists()
+        if has_log != streamed and folder.names():
+            raise ValueError(f"{folder.path} is already {'filled by a stream' if has_log else 'landed in batches'}.")
+
     def land(self, source: Source, rows: DataFrame) -> None:
         """Replace the days that occur in `rows` and leave all others, so that landing can be repeated.
 
         Rebalancing gives a quiet day one file and splits a busy day among many tasks.
         """
+        self.require_mode(source, streamed=False)
         (
             with_ingest_date(rows)
             .hint("rebalance", "ingest_date")
@@ -43,7 +51,7 @@ class RawLayer:
 
     def read(self, source: Source, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Return the landed rows of a source. Days outside the inclusive range are not read."""
-        schema = with_ingest_date(empty_frame(self.spark, SCHEMAS[source.input_table])).schema
+        schema = with_ingest_date(empty_frame(self.spark, source.schema)).schema
         rows = self.spark.read.schema(schema).parquet(self.folder(source)).select(*schema.names)
         if first_day:
             rows = rows.where(F.col("ingest_date") >= first_day)

@@ -44,11 +44,11 @@ class Source:
         """The columns of a raw row."""
         return SCHEMAS[self.input_table]
 
-    def judge(self, raw: DataFrame) -> DataFrame:
-        """Scan the raw rows and add their `verdict`: usable, rejected, or ignored as no record at all."""
+    def classify(self, raw: DataFrame) -> DataFrame:
+        """Scan the raw rows and add their `fate`: usable, rejected, or ignored as no record at all."""
         complete = reduce(and_, map(F.isnotnull, self.required))
-        verdict = F.when(~self.is_record(), IGNORED).when(complete, USABLE).otherwise(REJECTED)
-        return self.scan(raw).withColumn("verdict", verdict)
+        fate = F.when(~self.is_record(), IGNORED).when(complete, USABLE).otherwise(REJECTED)
+        return self.scan(raw).withColumn("fate", fate)
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """Return all usable rows, superseded versions included."""
@@ -66,10 +66,10 @@ class Source:
 
     def stage_with_rejects(self, raw: DataFrame, rejects: str) -> DataFrame:
         """Store the rejected raw rows, unchanged, at `rejects` and return the staging rows. Parses once."""
-        is_rejected = F.col("verdict") == REJECTED
-        judged = pin(self.judge(raw).withColumn(self.payload, F.when(is_rejected, F.col(self.payload))))
-        store_table(judged.where(is_rejected).select(*raw.columns), rejects)
-        return self.keep_one_per_key(judged.where(F.col("verdict") == USABLE).select(*self.columns))
+        is_rejected = F.col("fate") == REJECTED
+        rows = pin(self.classify(raw).withColumn(self.payload, F.when(is_rejected, F.col(self.payload))))
+        store_table(rows.where(is_rejected).select(*raw.columns), rejects)
+        return self.keep_one_per_key(rows.where(F.col("fate") == USABLE).select(*self.columns))
 
 
 def staged(spark: SparkSession, data_dir: str, source: Source, *columns: str) -> DataFrame:

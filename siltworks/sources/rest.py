@@ -132,11 +132,10 @@ class RecordedService:
     def fetch(self, urls: DataFrame) -> DataFrame:
         limit = self.settings.max_attempts
         recorded = self.recordings.select("url", "response_id", "status", "body")
-        judged = with_json(recorded, F.when(F.col("status") == 200, F.col("body")), leaves={}).select(
-            "url", "response_id", "status", F.when(F.col("json").isNotNull(), F.col("body")).alias("body")
-        )
+        parsed = with_json(recorded, F.when(F.col("status") == 200, F.col("body")), leaves={})
+        checked = parsed.withColumn("body", F.when(F.isnotnull("json"), F.col("body"))).drop("json")
         answered = F.col("body").isNotNull()
-        tries = top_per_key(judged, ["url"], ["response_id"], limit, "attempts")
+        tries = top_per_key(checked, ["url"], ["response_id"], limit, "attempts")
         final = first_per_key(tries.where(answered | (F.col("attempts") == limit)), ["url"], ["attempts"])
         # Bodies are many times larger than the files that the planner sees, so they are never broadcast.
         replies = urls.select("url").join(final.hint("merge"), "url", "left")

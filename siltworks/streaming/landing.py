@@ -14,19 +14,15 @@ from siltworks.sources.text_files import number_lines, with_file_facts
 
 
 class RawCollector:
-    """Appends the records of one source to the raw layer, unchanged, under their day.
-
-    The file sink's log makes every batch count once. It also hides files that it did not write, so a
-    source is either collected this way or landed in batches, never both.
-    """
+    """Appends the records of one source to the raw layer by day. The file sink's log makes each batch count once."""
 
     def __init__(self, raw: RawLayer, source: Source):
+        raw.require_mode(source, streamed=True)
         self.folder = raw.folder(source)
 
     def __call__(self, records: DataFrame) -> DataStreamWriter:
-        return with_ingest_date(records).writeStream.format("parquet").partitionBy("ingest_date").option(
-            "path", self.folder
-        )
+        by_day = with_ingest_date(records).writeStream.partitionBy("ingest_date")
+        return by_day.format("parquet").option("path", self.folder)
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +52,8 @@ class LineNumberer:
         records = number_lines(lines, first_id)
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         records.write.parquet(draft.path)
-        (draft / "_next_id.json").publish_json(
-            records.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id))).first()[0]
-        )
+        next_id = records.agg(F.coalesce(F.max("line_id") + 1, F.lit(first_id))).first()[0]
+        (draft / "_next_id.json").publish_json(next_id)
         draft.move_to(target)
 
 

@@ -12,7 +12,7 @@ from siltworks.plans.warehouse.staging import PRODUCTS
 from siltworks.sources.tables import SCHEMAS
 from siltworks.streaming.landing import LineNumberer, RawCollector, product_file_summary, watch_text
 from siltworks.streaming.navigation import AbandonedCarts, HourlyTraffic, SessionStream
-from siltworks.streaming.running import start, watch
+from siltworks.streaming.running import replay, start, watch
 from siltworks.streaming.sales import DailySalesStream, SalesFactStream
 from tests.helpers import assert_rows, export_line, frame, log_line, write_tables
 
@@ -132,3 +132,14 @@ def test_dropped_csv_files_land_once_and_in_order(spark, tmp_path):
     expected = [("z_2024-01-01.csv", MONDAY, 4, 1, 1), ("a_2024-01-01.csv", MONDAY, 3, 2, 0)]
     assert_rows(product_file_summary(raw.read(PRODUCTS)), expected)
     assert_rows(PRODUCTS.stage(raw.read(PRODUCTS), ["sku", "product_name"]), [("k", "new")])
+
+
+def test_streamed_and_landed_rows_are_never_mixed(spark, tmp_path):
+    rows = frame([(1, "list.csv", MONDAY, "k,,,,")], "product_files")
+    landed, streamed = RawLayer(spark, str(tmp_path / "landed")), RawLayer(spark, str(tmp_path / "streamed"))
+    landed.land(PRODUCTS, rows)
+    with pytest.raises(ValueError, match="landed in batches"):
+        RawCollector(landed, PRODUCTS)
+    replay(RawCollector(streamed, PRODUCTS), rows, "line_id")
+    with pytest.raises(ValueError, match="filled by a stream"):
+        streamed.land(PRODUCTS, rows)
