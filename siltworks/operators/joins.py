@@ -1,10 +1,23 @@
-"""A join for many rows against one row per key, where a single key may hold much of the table."""
+"""Joins of many rows against one row per key, where a single key may hold much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# With rows of a few numbers each, a hash table of this many stays near 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(df: DataFrame, counted: int) -> DataFrame:
+    """Broadcast a frame of narrow rows if `counted`, their measured number, allows; else leave it to a shuffle.
+
+    Adaptive execution decides only after both sides are shuffled. Deciding beforehand spares a
+    table of long texts that shuffle. A session that has turned broadcasts off is obeyed.
+    """
+    allowed = not df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(df) if allowed and counted <= BROADCAST_ROWS else df
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` to `rows` on `keys`, with null matching null.

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from siltworks.session import runs_in_one_process
 from siltworks.sources.files import Location
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -22,9 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
+def _unused_folder(spark: SparkSession, label: str) -> Location:
+    return Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark, label)
     folder.create_temporary()
     return folder.path
 
@@ -49,9 +58,38 @@ def pin_as_table(df: DataFrame, counting: Column | None = None) -> Pinned:
     lets the planner see at once that a result is small, and it keeps the joins of a loop from
     multiplying the estimate until planning stalls.
     """
-    spark = df.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
+    return _written(df, f"{scratch_folder(df.sparkSession, 'step')}/rows", counting)
+
+
+def _written(df: DataFrame, folder: str, counting: Column | None) -> Pinned:
     written = Observation()
     rows = F.count("*") if counting is None else F.count_if(counting)
-    df.observe(written, rows.alias("rows")).write.parquet(folder)
-    return Pinned(spark.read.schema(df.schema).parquet(folder), written.get["rows"])
+    df.observe(written, rows.alias("rows")).write.parquet(folder, compression="zstd")
+    return Pinned(df.sparkSession.read.schema(df.schema).parquet(folder), written.get["rows"])
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for tables that a job needs only until it has stored its result; see `workspace`."""
+
+    folder: Location
+
+    def store(self, df: DataFrame, counting: Column | None = None) -> Pinned:
+        """Do as `pin_as_table` does, for as long as the workspace lasts."""
+        return _written(df, (self.folder / uuid.uuid4().hex).path, counting)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Open a workspace, so that the disk used by a job's early steps is free again for its later ones.
+
+    Inside the block Spark drops the shuffle files of each step as soon as the step has ended. The
+    workspace's own tables go when the block ends.
+    """
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with _unused_folder(spark, "work").temporary() as folder:
+            yield Workspace(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -54,6 +56,16 @@ class Location:
         self.create()
         self._file_system.deleteOnExit(self._handle)
 
+    @contextmanager
+    def temporary(self) -> Iterator["Location"]:
+        """Make this folder, which must be new, for the length of a `with` block."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._handle, True)
+            self._file_system.cancelDeleteOnExit(self._handle)
+
     def require_replaceable(self) -> None:
         """Raise unless this path is free or holds only Spark's output, so that a slip cannot wipe other files."""
         foreign = [name for name in self.names() if not name.lstrip(".").startswith(_SPARK_OUTPUT)]
