@@ -1,0 +1,60 @@
+"""Moving billions of small numbers between tasks as compressed parcels instead of as rows.
+
+A Spark row spends over twenty bytes on an n-gram and its count. In a parcel each array is stored as
+byte planes, which are compressed one by one; that takes three to four bytes.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from siltworks.llm.words import runs
+
+# A parcel goes to the partition `task`; `kind` says what its arrays mean.
+PARCELS = "task int, kind int, arrays array<array<binary>>"
+
+Parcel = tuple[int, int, Sequence[np.ndarray]]
+
+_SCHEMA = pa.schema({"task": pa.int32(), "kind": pa.int32(), "arrays": pa.list_(pa.list_(pa.binary()))})
+_PARCELS_PER_BATCH = 64
+
+
+def dealt(addresses: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Yield each address with its entries of every column, which keep their order."""
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    for start, length in zip(*runs(addresses[order])):
+        own = order[start : start + length]
+        yield int(addresses[own[0]]), [column[own] for column in columns]
+
+
+def sealed(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
+    """Turn parcels of integer arrays into batches of `PARCELS` rows."""
+    compressor = zstandard.ZstdCompressor(level=1)
+
+    def planes(array: np.ndarray) -> list[bytes]:
+        wide = np.ascontiguousarray(array, "<i8")
+        used = (int(wide.view("<u8").max(initial=1)).bit_length() + 7) // 8
+        return [compressor.compress(np.ascontiguousarray(wide.view(np.uint8)[plane::8])) for plane in range(used)]
+
+    rows = ({"task": task, "kind": kind, "arrays": list(map(planes, arrays))} for task, kind, arrays in parcels)
+    while batch := list(islice(rows, _PARCELS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, _SCHEMA)
+
+
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    """Turn batches of `PARCELS` rows back into parcels of 64-bit arrays, one parcel at a time."""
+    decompressor = zstandard.ZstdDecompressor()
+
+    def array(planes: list[bytes]) -> np.ndarray:
+        columns = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in planes]
+        wide = np.zeros(len(columns[0]), "<i8")
+        for plane, column in enumerate(columns):
+            wide.view(np.uint8)[plane::8] = column
+        return wide
+
+    for batch in batches:
+        for task, kind, arrays in zip(batch["task"].to_pylist(), batch["kind"].to_pylist(), batch["arrays"]):
+            yield task, kind, list(map(array, arrays.as_py()))
