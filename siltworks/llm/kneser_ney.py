@@ -117,8 +117,9 @@ def train_model(
 ) -> TrigramModel:
     """Count all trigrams in the column `text` of all rows. No count is pruned.
 
-    Words are split at ASCII white space and keep their case and punctuation. A run of one word is a
-    single token of its own, so that stuttering does not earn the probability of a frequent word.
+    Words are split at ASCII white space and keep their case and punctuation. A word that stands n
+    times in a row is another token for each n, so that stuttering does not earn the probability of a
+    frequent word.
     """
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"The vocabulary holds 1 to {MAX_VOCABULARY} words.")
@@ -173,7 +174,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes, repeated = words.codes[starts], lengths > 1
     of_runs = mixed(hashes[codes[repeated]] + lengths[repeated].astype(np.uint64))
     codes[repeated] = len(hashes) + np.arange(len(of_runs))
-    return np.append(hashes, of_runs).view(np.int64), codes, words.owners[starts]
+    return np.append(hashes, of_runs).view(np.int64), np.repeat(codes, lengths), words.owners
 
 
 def _word_counts(batches: Batches) -> Batches:
