@@ -55,16 +55,21 @@ class Vocabulary:
     rare_words: int
 
     def trigrams(self, texts: pa.Array, swap_folds: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Return the key of the trigram that ends at each word and each text's end, and the number of its text."""
+        """Return the keys of all trigrams of the texts, and for each the number of its text.
+
+        A text's first key is three start marks. It predicts nothing, but its last two words are the
+        context of the first word. The last key predicts the end of the text.
+        """
         hashes, codes, owners = _tokens(texts)
-        lengths = np.bincount(owners, minlength=len(texts)) + 3
-        ids = np.full(lengths.sum(), _START)
-        ids[np.arange(len(codes)) + 3 * owners + 2] = looked_up(self.hashes, self.ids, hashes, _RARE)[codes]
-        ids[np.cumsum(lengths) - 1] = _END
-        predicted = ids[2:] != _START
+        lengths = np.bincount(owners, minlength=len(texts)) + 4
+        ends = np.cumsum(lengths)
+        ids = np.full(ends[-1], _START)
+        ids[np.arange(len(codes)) + 4 * owners + 3] = looked_up(self.hashes, self.ids, hashes, _RARE)[codes]
+        ids[ends - 1] = _END
         ids += np.repeat((text_folds(texts) ^ swap_folds) * _FOLD_IDS, lengths)
         keys = ids[:-2] * _PAIR + ids[1:-1] * _IDS + ids[2:]
-        return keys[predicted], np.repeat(np.arange(len(texts)), lengths - 2)
+        across_texts = np.append(ends[:-1] - 2, ends[:-1] - 1)
+        return np.delete(keys, across_texts), np.repeat(np.arange(len(texts)), lengths - 2)
 
 
 @dataclass(frozen=True)
@@ -208,7 +213,8 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
 def _trigram_counts(vocabulary: Broadcast, shards: int, batches: Batches) -> Batches:
     """Send each trigram's count to the shard of its first two words."""
     for batch in text_batches(batches, _TEXT_BYTES):
-        keys, counts = np.unique(vocabulary.value.trigrams(batch["text"], swap_folds=False)[0], return_counts=True)
+        keys, _ = vocabulary.value.trigrams(batch["text"], swap_folds=False)
+        keys, counts = np.unique(keys[keys % _FOLD_IDS != _START], return_counts=True)
         yield from _count_parcels(_shard_of(keys // _IDS, shards), keys, counts)
 
 
@@ -344,10 +350,11 @@ def _answers(vocabulary: Broadcast, lower_orders: Broadcast, tasks: int, batches
             shorter = lower_orders.value.probabilities(pairs, looked_up(*continuations, pairs, 0))
             sharing = np.where(pairs % _FOLD_IDS == _RARE, vocabulary.value.rare_words + 1.0, 1.0)
             factors = looked_up(*tables[_CONTEXTS], pairs, 1) / sharing
-            chances = (looked_up(*tables[_TRIGRAMS], keys, 0) + shorter[of_key]) * factors[of_key]
-            costs = np.rint(-np.log(chances) * _UNITS_PER_NAT).astype(np.int64) * times
+            predicts = keys % _FOLD_IDS != _START
+            chances = np.where(predicts, looked_up(*tables[_TRIGRAMS], keys, 0) + shorter[of_key], 1)
+            costs = np.rint(-np.log(chances * factors[of_key]) * _UNITS_PER_NAT).astype(np.int64) * times
             starts = np.cumsum(lengths) - lengths
-            sums = [np.add.reduceat(column, starts) for column in (costs, times)]
+            sums = [np.add.reduceat(column, starts) for column in (costs, times * predicts)]
             yield int(origin[0] % tasks), _ANSWERS, [names, *sums]
 
     for kind, parcels in groupby(opened(batches), lambda parcel: parcel[1]):
