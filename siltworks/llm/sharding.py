@@ -45,7 +45,7 @@ def assign_shards(
     columns that tell them apart; that fixes their order and spreads a hot key over many tasks.
     Columns already called `shard` or `slot` are replaced, and an empty table stays empty.
     """
-    order = {f"order_{place}": F.col(name) for place, name in enumerate([key, *ties])}
+    order = {f"order_{place}": F.col(name).cast("string") for place, name in enumerate([key, *ties])}
     placed = wrapped(records, shard=rendezvous_shard(F.col(key), weights, seed), **order)
     numbered = with_shuffled_offset(placed, "shard", list(order), F.lit(1), "slot", seed)
     return unwrapped(numbered, shard=F.col("shard"), slot=F.col("slot"))
