@@ -12,13 +12,14 @@ from siltworks.scratch import pin_as_table, workspace
 _STEPS_PER_NAT = 1000
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, tolerance: float = 3.0) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, noise: float = 6.0) -> DataFrame:
     """Return every row's `doc_id`, `lang`, `tokens`, `perplexity`, `tier`, `threshold` and whether it is `kept`.
 
     The model is trained on all documents whose `doc_id` is in `trusted_ids`. A language's threshold
-    is `tolerance` times the given `quantile` of its trusted documents' perplexities, so the share
-    that is rejected follows the corpus. A language without trusted documents uses the quantile of
-    all its documents. `tier` is `head`, `middle` or `tail`: the third of its language that a
+    is the given `quantile` of its trusted documents' perplexities, so the share that is rejected
+    follows the corpus; without trusted documents it is that quantile of all its documents. A short
+    text's perplexity is an average of few tokens, so its threshold is raised by `noise` nats over
+    the root of their number. `tier` is `head`, `middle` or `tail`: the third of its language that a
     document falls into.
 
     Whole texts are scored. A text without words, or null, has no perplexity and is not kept. Equal
@@ -26,15 +27,13 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     are scored as one document, and rows without an id one text at a time. Other columns are
     ignored; an empty table gives no rows.
     """
-    return _verdicts(docs, trusted_ids, quantile, tolerance).drop("text_hash")
+    return _verdicts(docs, trusted_ids, quantile, noise).drop("text_hash")
 
 
-def drop_low_quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, tolerance: float = 3.0
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, noise: float = 6.0) -> DataFrame:
     """Return, with all their columns, the rows that `judge_quality` keeps."""
     keys = [*IDENTITY, "lang"]
-    rejected = pin_as_table(_verdicts(docs, trusted_ids, quantile, tolerance).where("not kept").select(*keys))
+    rejected = pin_as_table(_verdicts(docs, trusted_ids, quantile, noise).where("not kept").select(*keys))
     rows = wrapped(docs, **identity(), lang=F.col("lang"))
     return unwrapped(lookup_join(rows, broadcast_if_few(*rejected), keys, "left_anti"))
 
@@ -65,7 +64,7 @@ def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, noise: float) -> DataFrame:
     rows = only(docs, **identity(), lang=F.col("lang"), text=F.col("text"))
     rows = rows.withColumn("key", F.when(F.col("text").rlike(WORD), F.coalesce(*IDENTITY)))
     worded = rows.dropna(subset=["key"])
@@ -75,7 +74,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, toleranc
         scores = lookup_join(rows.drop("text"), model.perplexities(worded, docs.count()), ["key"])
         marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
         scores = pin_as_table(marked.drop("key")).rows
-    perplexity, threshold = F.col("perplexity"), F.col("typical") * tolerance
+    perplexity, threshold = F.col("perplexity"), F.col("typical") * F.exp(noise / F.sqrt("tokens"))
     tier = F.when(perplexity <= F.col("head_end"), "head").when(perplexity <= F.col("middle_end"), "middle")
     return lookup_join(scores, pin_as_table(language_quantiles(scores, quantile)).rows, ["lang"]).select(
         *IDENTITY,
