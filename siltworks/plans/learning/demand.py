@@ -1,18 +1,16 @@
 """Forecasting units per category and day: a trend line times a weekday profile."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.categories import CATEGORIES
 from siltworks.plans.sales.report import product_day_sums, with_group_keys
 from siltworks.scratch import pin
 
-# Sales older than this say little about the coming weeks, and would bend the trend line.
-_HISTORY = timedelta(weeks=26)
-# A trend is only fitted to at least two full weeks.
-_DAYS_FOR_TREND = 14
+# The ridge penalty on the slope: the squared spread of 14 days in a row, so that two weeks earn half their trend.
+_SLOPE_PENALTY = 227.5
 
 
 def category_units(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,30 +19,54 @@ def category_units(transactions: DataFrame, products: DataFrame) -> DataFrame:
     return sums.groupBy("category", F.col("transaction_day").alias("day")).agg(F.sum("units").alias("units"))
 
 
-def forecast_demand(transactions: DataFrame, products: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """Forecast each category for `days` days from `start`, from earlier sales only, beside what was sold.
+def _with_weekday_factor(series: DataFrame) -> DataFrame:
+    """Add `factor`: a weekday's mean of the shop's units against what the shop's growth alone would give it.
+
+    Growth is measured only between equal weekdays, so neither it nor the profile is taken for the other.
+    """
+    every_day, same_weekday = Window.partitionBy("category"), Window.partitionBy("category", "weekday")
+    centred = series.withColumn("centred", F.col("offset") - F.avg("offset").over(same_weekday))
+    growth = F.zeroifnull(F.regr_slope("shop_units", "centred").over(every_day))
+    mean = F.avg("shop_units").over(every_day)
+    on_trend = mean + growth * (F.avg("offset").over(same_weekday) - F.avg("offset").over(every_day))
+    return centred.withColumn("factor", F.avg("shop_units").over(same_weekday) / F.greatest(on_trend, mean / 10))
+
+
+def forecast_demand(
+    transactions: DataFrame, products: DataFrame, start: date, days: int = 14, half_life_days: float = 91.0
+) -> DataFrame:
+    """Forecast each category for `days` days from `start`, from all earlier sales, beside what was sold.
 
     The weekday profile is shared by all categories, which makes it far less noisy. Each category gets
-    its own least-squares line through its units with that profile taken out. Days on which the whole
-    shop shows no sale are treated as gaps in the data, not as days without demand.
+    its own ridge-regression line through its units with that profile taken out. A day weighs half as
+    much as one `half_life_days` later, and the slope grows smoothly with the evidence for it. Days on
+    which the whole shop shows no sale are treated as gaps in the data, not as days without demand.
     """
     units = pin(category_units(transactions, products))
-    history = units.where(F.col("day").between(start - _HISTORY, start - timedelta(days=1)))
+    history = units.where(F.col("day") < start)
     open_days = history.groupBy("day").agg(F.sum("units").alias("shop_units"))
     series = (
         open_days.withColumn("category", F.explode(F.lit(list(CATEGORIES))))
         .join(history, ["category", "day"], "left")
         .withColumns({"weekday": F.weekday("day"), "offset": F.datediff("day", F.lit(start))})
     )
-    weekday_mean, mean = (F.avg("shop_units").over(Window.partitionBy("category", *by)) for by in (["weekday"], []))
     level = F.zeroifnull("units") / F.col("factor")
-    slope = F.when(F.count("*") >= _DAYS_FOR_TREND, F.regr_slope(level, F.col("offset"))).otherwise(0.0)
+    # Ages count back from the last day with sales, so that some day always has full weight.
+    age = F.max("offset").over(Window.partitionBy("category")) - F.col("offset")
+    weight, time = F.pow(0.5, F.col("age") / half_life_days), -F.col("age").cast("double")
+
+    def average(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    spread = average(time * time) - average(time) ** 2
+    slope = (average(time * level) - average(time) * average(level)) / (spread + _SLOPE_PENALTY / F.sum(weight))
     models = (
-        series.withColumn("factor", weekday_mean / mean)
+        _with_weekday_factor(series)
+        .withColumn("age", age)
         .groupBy("category")
         .agg(
             slope.alias("slope"),
-            (F.avg(level) - slope * F.avg("offset")).alias("level"),
+            (average(level) - slope * average(F.col("offset"))).alias("level"),
             F.array(*(F.max(F.when(F.col("weekday") == day, F.col("factor"))) for day in range(7))).alias("profile"),
         )
     )

@@ -78,6 +78,16 @@ def test_forecast_repeats_a_weekly_pattern_without_seeing_the_future(spark):
     assert_rows(forecast_demand(sales(), products, START, days=2), unsold)
 
 
+def test_forecast_uses_old_sales_and_has_no_jump_at_any_length_of_history(spark):
+    def next_day(history):
+        forecast = forecast_demand(sales(*history), frame([(1, "ball", "Toys")], "shop_products"), START, days=1)
+        return forecast.where("category = 'Toys'").first().forecast_units
+
+    assert next_day([(1, 1, age, 50) for age in range(183, 400)]) == pytest.approx(50)
+    ramps = [next_day([(1, 1, age, 200 - 10 * age) for age in range(1, days + 1)]) for days in (13, 14)]
+    assert ramps[1] == pytest.approx(ramps[0], rel=0.15)
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
     owned, later, recommended = defaultdict(set), defaultdict(set), defaultdict(dict)
     sql = f"FROM (SELECT user_id, product_id, transaction_day FROM ({VALID_SALES})) WHERE COLUMNS(*) IS NOT NULL"
