@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from siltworks.sources.rest import (
     RecordedService,
     RequestSettings,
     Service,
+    failed_tries,
     page_url,
     scan_listings,
 )
@@ -86,10 +87,11 @@ class CatalogApi:
 
 @dataclass(frozen=True)
 class CrawlResult:
-    """What a crawl did: every entry with its outcome, the aborted listings, and a count per outcome."""
+    """What a crawl did: every entry with its outcome, the aborted listings, every failed try, and the counts."""
 
     entries: DataFrame
     aborted: DataFrame
+    failures: DataFrame
     counts: Counter
 
     @property
@@ -98,6 +100,17 @@ class CrawlResult:
         return self.counts["loaded"] + self.counts["skipped"]
 
 
+@dataclass(frozen=True)
+class _Remembered(LandedService):
+    """A landed service that keeps hold of the replies that it has given."""
+
+    given: list[DataFrame] = field(default_factory=list)
+
+    def fetch(self, urls: DataFrame) -> DataFrame:
+        self.given.append(super().fetch(urls))
+        return self.given[-1]
+
+
 def fetch_listed(entries: DataFrame, service: Service, location: str) -> DataFrame:
     """Fetch each distinct url of `entries` once, landing the replies at `location` for reuse."""
     return LandedService(service, location).fetch(entries.select("url").dropna().distinct())
@@ -108,19 +121,21 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
 
     An entry is `failed` if it has no answer, and otherwise `skipped`, `rejected` or `loaded`; none
     stops another. Answers are kept under `raw` in `work_folder`, so a rerun requests only pages and
-    what is still unanswered. Each run leaves its entries, rejects and aborted listings under `runs`.
+    what is still unanswered. Each run leaves its entries, rejects, aborted listings and failed tries
+    under `runs`.
     """
     spark = listings.sparkSession
     run = f"{work_folder}/runs/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     scan = api.pager.scan(listings)
     aborted = store_table(scan.aborted, f"{run}/aborted")
     entries = scan.entries.select(*ENTRY_KEYS, "url")
-    answers = fetch_listed(entries, api.documents, f"{work_folder}/raw/documents").select("url", "body").dropna()
+    replies = fetch_listed(entries, api.documents, f"{work_folder}/raw/documents")
+    answers = replies.select("url", "body").dropna()
 
     # Documents are many times larger than the files that the planner sees, so they are never broadcast.
     parsed = drop_valid_bodies(ENTITY_LAYOUT.parse(answers, "body")).hint("merge")
     documents = lookup_join(entries, parsed, ["url"], "inner").withColumn("arrival", F.struct(*ENTRY_KEYS))
-    species = LandedService(api.species, f"{work_folder}/raw/species")
+    species = _Remembered(api.species, f"{work_folder}/raw/species")
     outcomes = load_documents(documents, store, species, rejects=f"{run}/rejected")
 
     generations = store.read("entity").select(
@@ -130,6 +145,11 @@ def crawl(listings: DataFrame, api: CatalogApi, store: ModelStore, work_folder:
     fates = union_all([lookup_join(outcomes, generations, ["entity_id", "outcome"]), failed])
     recorded = store_table(fates.select(*ENTRY_KEYS, "url", "entity_id", "outcome", "generation"), f"{run}/entries")
 
-    result = CrawlResult(recorded, aborted, Counter(dict(recorded.groupBy("outcome").count().collect())))
+    tries = [scan.failures.select(F.lit("page").alias("kind"), "*").withColumnRenamed("listing", "address")]
+    for kind, given in (("document", [replies]), ("species", species.given)):
+        tries += [failed_tries(rows, F.lit(kind).alias("kind"), F.col("url").alias("address")) for rows in given]
+    failures = store_table(union_all(tries), f"{run}/failures")
+
+    result = CrawlResult(recorded, aborted, failures, Counter(dict(recorded.groupBy("outcome").count().collect())))
     Location(spark, f"{run}/summary.json").publish_json({**result.counts, "processed": result.processed})
     return result

@@ -109,17 +109,17 @@ def first_per_name(elements: Column) -> Column:
     return F.when(has_repeats, firsts).otherwise(elements)
 
 
-def section_rows(documents: DataFrame, section: str) -> DataFrame:
-    """Unnest one section into rows of `entity_id`, `name` and the section's other fields.
+def section_rows(documents: DataFrame, section: str, *carried: Column) -> DataFrame:
+    """Unnest one section into rows of `entity_id`, the `carried` columns, `name` and the section's other fields.
 
     The first element of a name wins, except in `moves`, where every element stays, with its
     `position` and its `details`.
     """
     entity_id = F.col("id").alias("entity_id")
     if section == "moves":
-        moves = documents.select(entity_id, F.posexplode(section).alias("position", "move"))
-        return moves.select("entity_id", "position", "move.*")
-    return documents.select(entity_id, F.inline(first_per_name(F.col(section))))
+        moves = documents.select(entity_id, *carried, F.posexplode(section).alias("position", "move"))
+        return moves.select("*", "move.*").drop("move")
+    return documents.select(entity_id, *carried, F.inline(first_per_name(F.col(section))))
 
 
 def detail_rows(moves: DataFrame) -> DataFrame:

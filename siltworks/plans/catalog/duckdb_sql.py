@@ -152,7 +152,12 @@ WITH RECURSIVE answers AS (SELECT *, {array_at("doc", "results")} AS results
          SELECT DISTINCT listing, 0::BIGINT AS page_offset FROM api_pages
          UNION ALL
          SELECT listing, page_offset + 100 FROM requested JOIN answers USING (listing, page_offset)
-         WHERE len(results) > 0 AND json_extract_string(doc, '$.next') NOT IN ('', 'false', '0', '[]', '{{}}'))
+         WHERE len(results) > 0 AND CASE json_type(doc, '$.next')
+             WHEN 'VARCHAR' THEN (doc ->> 'next') <> ''
+             WHEN 'BOOLEAN' THEN (doc ->> 'next') = 'true'
+             WHEN 'ARRAY' THEN json_array_length(doc, '$.next') > 0
+             WHEN 'OBJECT' THEN len(json_keys(doc, '$.next')) > 0
+             ELSE TRY_CAST(doc ->> 'next' AS DOUBLE) <> 0 END)
 FROM requested LEFT JOIN answers USING (listing, page_offset)
 """
 

@@ -15,7 +15,7 @@ from siltworks.operators.frames import summary_frame, union_all
 from siltworks.operators.relational import check_constraints
 from siltworks.plans.calendar import FIRST_BUILD_END
 from siltworks.plans.catalog import reports, upkeep
-from siltworks.plans.catalog.crawl import CatalogApi, Pager, crawl, fetch_listed
+from siltworks.plans.catalog.crawl import CatalogApi, CrawlResult, Pager, crawl, fetch_listed
 from siltworks.plans.catalog.documents import (
     ROOT_COLUMNS,
     SECTIONS,
@@ -24,6 +24,7 @@ from siltworks.plans.catalog.documents import (
     parse_responses,
     species_generations,
 )
+from siltworks.plans.catalog.drill import rehearse_stop
 from siltworks.plans.catalog.load import load_documents, normalize, quarantine_documents
 from siltworks.plans.catalog.model import DIMENSIONS, SPECS, TABLES
 from siltworks.plans.catalog.reports import DocumentCatalog
@@ -99,14 +100,29 @@ def rest_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _crawled(spark: SparkSession, data_dir: str) -> CrawlResult:
+    listings = read_table(spark, data_dir, "api_pages")
+    return crawl(listings, CatalogApi.recorded(spark, data_dir), _new_store(spark), scratch_folder(spark, "crawl"))
+
+
 def api_crawl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole extraction into a new model, and return what became of every listed entry."""
-    listings = read_table(spark, data_dir, "api_pages")
-    result = crawl(listings, CatalogApi.recorded(spark, data_dir), _new_store(spark), scratch_folder(spark, "crawl"))
+    result = _crawled(spark, data_dir)
     logger.info("Processed %d entries", result.processed)
     return result.entries
 
 
+def crawl_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole extraction, and return every failed try at a page, a document or a species with its cause."""
+    return _crawled(spark, data_dir).failures.drop("message")
+
+
+def api_crawl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a crawl halfway through its documents and restart it; show which run requested each url."""
+    listings, api = read_table(spark, data_dir, "api_pages"), CatalogApi.recorded(spark, data_dir)
+    return rehearse_stop(listings, api, _new_store(spark), scratch_folder(spark, "crawl"))
+
+
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every answered document into a typed nested row, without validating it."""
     return _documents(spark, data_dir).select(

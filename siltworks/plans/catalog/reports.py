@@ -1,6 +1,7 @@
 """Reports on the catalogue, from the stored model or straight from documents."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -26,12 +27,15 @@ from siltworks.sources.rest import Service
 class Catalog(Protocol):
     """The model as reports see it, with names in place of surrogate ids."""
 
-    def entities(self) -> DataFrame:
-        """Return the columns of the table `entity`."""
+    def entities(self, among: DataFrame | None = None) -> DataFrame:
+        """Return the columns of the table `entity`, for all entities or for those whose `id` is `among` some rows."""
 
     def children(self, section: str) -> DataFrame:
         """Return the rows of `types`, `abilities`, `moves` or `stats` with `entity_id` and `name`."""
 
+    def named_children(self, section: str) -> DataFrame:
+        """Return the `children` with their `entity_name`."""
+
     def names(self, dimension: str) -> DataFrame:
         """Return one row for every `name` of `types`, `abilities` or `moves`."""
 
@@ -42,8 +46,8 @@ class StoredCatalog:
     def __init__(self, store: ModelStore):
         self._tables = read_all(store)
 
-    def entities(self) -> DataFrame:
-        return self._tables["entity"]
+    def entities(self, among: DataFrame | None = None) -> DataFrame:
+        return _among(self._tables["entity"], among)
 
     def children(self, section: str) -> DataFrame:
         if section not in DIMENSIONS:
@@ -51,33 +55,50 @@ class StoredCatalog:
         bridge, id_column = DIMENSIONS[section]
         return self._tables[bridge].join(self._tables[section].select(F.col("id").alias(id_column), "name"), id_column)
 
+    def named_children(self, section: str) -> DataFrame:
+        names = self._tables["entity"].select("id", "name").toDF("entity_id", "entity_name")
+        return self.children(section).join(names, "entity_id")
+
     def names(self, dimension: str) -> DataFrame:
         return self._tables[dimension].select("name")
 
 
 class DocumentCatalog:
-    """The catalogue that a first load of some documents would store. Only `sections` are kept."""
+    """The catalogue that a first load of some documents would store. Only `sections` are kept.
+
+    A report of named children reads the documents once. Any other may read them often, so it pins them.
+    """
 
     def __init__(self, documents: DataFrame, sections: Sequence[str] = SECTIONS, species: Service | None = None):
-        self._loaded = pin(first_valid(documents, sections))
+        self._first_valid = first_valid(documents, sections)
         self._species = species
 
-    def entities(self) -> DataFrame:
-        return with_generation(self._loaded.select(*ROOT_COLUMNS), self._species).drop("species_url")
+    @cached_property
+    def _loaded(self) -> DataFrame:
+        return pin(self._first_valid)
+
+    def entities(self, among: DataFrame | None = None) -> DataFrame:
+        return with_generation(_among(self._loaded.select(*ROOT_COLUMNS), among), self._species).drop("species_url")
 
     def children(self, section: str) -> DataFrame:
         rows = section_rows(self._loaded, section)
         return detail_rows(rows) if section == "moves" else rows
 
+    def named_children(self, section: str) -> DataFrame:
+        rows = section_rows(self._first_valid, section, F.col("name").alias("entity_name"))
+        return detail_rows(rows) if section == "moves" else rows
+
     def names(self, dimension: str) -> DataFrame:
         return self._loaded.select(F.explode(f"{dimension}.name").alias("name")).distinct()
 
 
+def _among(entities: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    return entities if chosen is None else entities.join(chosen, "id", "left_semi")
+
+
 def _with_entity_name(catalog: Catalog, section: str, name_column: str, columns: Sequence[str]) -> DataFrame:
-    children = catalog.children(section).select(
-        F.col("entity_id").alias("id"), F.col("name").alias(name_column), *columns
-    )
-    return catalog.entities().select("id", "name").join(children, "id")
+    children = catalog.named_children(section).select("entity_id", "entity_name", "name", *columns)
+    return children.toDF("id", "name", name_column, *columns)
 
 
 def entity_overview(catalog: Catalog) -> DataFrame:
@@ -105,7 +126,8 @@ def top_by_stat(catalog: Catalog, stat: str = "hp", k: int = 10) -> DataFrame:
     """Return the `k` entities with the highest value of one stat, in a column named after it."""
     values = catalog.children("stats").where(F.col("name") == stat).select(F.col("entity_id").alias("id"), "base_stat")
     order = [F.desc("base_stat"), "id"]
-    leaders = catalog.entities().join(values.orderBy(*order).limit(k), "id")
+    highest = pin(values.orderBy(*order).limit(k))
+    leaders = catalog.entities(among=highest).join(highest, "id")
     return leaders.orderBy(*order).limit(k).select("id", "name", "generation", F.col("base_stat").alias(stat))
 
 

@@ -1,10 +1,12 @@
 """Paged REST collections and their documents, fetched by executors with retries."""
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
@@ -13,35 +15,45 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from siltworks.functions.json_values import TEXT
-from siltworks.operators.frames import empty_frame, union_all, with_numbers
+from siltworks.functions.json_values import ANY, TEXT, as_number
+from siltworks.operators.frames import empty_frame, split_at, union_all, with_numbers
 from siltworks.operators.joins import lookup_join
-from siltworks.operators.keyed import first_per_key, top_per_key
+from siltworks.operators.keyed import top_per_key
+from siltworks.operators.ordered import SUM, fold_earlier
 from siltworks.operators.payloads import with_json
-from siltworks.scratch import pin
+from siltworks.scratch import pin, pin_as_table
 from siltworks.sources.files import Location
 from siltworks.sources.tables import spread_for_parsing
 
-REPLY_SCHEMA = "url string, attempts int, status int, response_id bigint, body string"
-_REPLY_ARROW_SCHEMA = pa.schema(
-    {"url": pa.string(), "attempts": pa.int32(), "status": pa.int32(), "response_id": pa.int64(), "body": pa.string()}
+_FAILURES = "array<struct<attempt: int, error: string, status: int, response_id: bigint, message: string>>"
+REPLY_SCHEMA = (
+    f"url string, attempts int, status int, response_id bigint, body string, error string, failures {_FAILURES}"
 )
 _REPLIES_PER_BATCH = 100
 
-# The values of `next`, as text, that end a listing just as null does.
-_EMPTY_VALUES = ("", "false", "0", "[]", "{}")
+TIMEOUT, HTTP_STATUS, BAD_BODY = "timeout", "http_status", "bad_body"
+
+# The values of `next`, written as JSON, that end a listing just as the number zero does.
+_EMPTY_VALUES = ("null", "false", '""', "[]", "{}")
 
 
 @dataclass(frozen=True)
 class RequestSettings:
-    """How requests are made. `pause` is the time between requests over all connections together."""
+    """How requests are made.
+
+    `pause` is the time between requests over all connections together. Replies are landed after
+    `chunk` urls, which is therefore the most that a stopped run asks for twice.
+    """
 
     headers: Mapping[str, str] = field(default_factory=lambda: {"Accept": "application/json"})
     timeout: float = 15.0
     backoff: tuple[float, ...] = (2.0, 4.0)
     pause: float = 0.3
     connections: int = 8
+    chunk: int = 100
 
     @property
     def max_attempts(self) -> int:
@@ -56,28 +68,34 @@ class RequestSettings:
 class Service(Protocol):
     """Anything that answers requests for JSON documents."""
 
+    @property
+    def chunk(self) -> float:
+        """The number of urls after which replies are worth saving."""
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Return one row of `REPLY_SCHEMA` for each distinct, non-null `url` given.
 
         An attempt succeeds with status 200 and a well-formed JSON object; anything else is tried
-        again. `status` is the last attempt's, null on a timeout. `body` is null if none succeeded.
+        again. `status` is the last attempt's, null on a timeout. If none succeeded, `body` is null
+        and `error` says what was wrong with the last: `timeout` for no answer at all, `http_status` or
+        `bad_body`. `failures` lists every failed attempt, with the network's own `message` if any.
         """
 
 
 def http_get(url: str, settings: RequestSettings) -> tuple[int | None, str | None]:
-    """Make one request and return its status and text. A network failure has neither.
+    """Make one request and return its status and text. A failure has no status, and its cause as text.
 
     Addresses come from the service's own answers, so anything but HTTP, such as `file:`, is refused.
     """
     if not url.lower().startswith(("http://", "https://")):
-        return None, None
+        return None, "not an HTTP address"
     try:
         with urlopen(Request(url, headers=dict(settings.headers)), timeout=settings.timeout) as response:
             return response.status, response.read().decode("utf-8", errors="replace")
     except HTTPError as error:
         return error.code, None
-    except (OSError, HTTPException, ValueError):
-        return None, None
+    except (OSError, HTTPException, ValueError) as error:
+        return None, f"{type(error).__name__}: {error}"
 
 
 @dataclass(frozen=True)
@@ -88,27 +106,39 @@ class HttpService:
     get: Callable[[str, RequestSettings], tuple[int | None, str | None]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    @property
+    def chunk(self) -> float:
+        return self.settings.chunk
+
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return urls.select("url").repartition(self.settings.connections, "url").mapInArrow(self._replies, REPLY_SCHEMA)
+        replies = partial(self._replies, to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA)))
+        return urls.select("url").repartition(self.settings.connections, "url").mapInArrow(replies, REPLY_SCHEMA)
 
     def request(self, url: str) -> dict:
         """Try one url until it answers or attempts run out, then keep this connection's share of the pace."""
-        answer = None
+        failures = []
         for attempt, wait in enumerate((0, *self.settings.backoff), start=1):
             if wait:
                 self.sleep(wait)
             status, text = self.get(url, self.settings)
-            if status == 200 and _is_json_object(text):
-                answer = text
+            if not (error := _fault(status, text)):
                 break
+            failures.append({"attempt": attempt, "error": error, "status": status, "message": None if status else text})
         self.sleep(self.settings.pause * self.settings.connections)
-        return {"url": url, "attempts": attempt, "status": status, "body": answer}
+        body = None if error else text
+        return {"url": url, "attempts": attempt, "status": status, "body": body, "error": error, "failures": failures}
 
-    def _replies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _replies(self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
                 urls = batch["url"].slice(start, _REPLIES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([self.request(url) for url in urls], _REPLY_ARROW_SCHEMA)
+                yield pa.RecordBatch.from_pylist([self.request(url) for url in urls], schema)
+
+
+def _fault(status: int | None, text: str | None) -> str | None:
+    if status != 200:
+        return TIMEOUT if status is None else HTTP_STATUS
+    return None if _is_json_object(text) else BAD_BODY
 
 
 def _is_json_object(text: str | None) -> bool:
@@ -123,34 +153,48 @@ def _is_json_object(text: str | None) -> bool:
 class RecordedService:
     """Recorded tries (`response_id`, `url`, `status`, `body`) that stand in for a service.
 
-    The nth attempt at a url gets its nth recording and times out if there is none. Nothing waits.
+    The nth attempt at a url gets its nth recording and times out if there is none. Nothing waits,
+    and asking again costs no request, so by default all urls make one chunk.
     """
 
     recordings: DataFrame
     settings: RequestSettings = RequestSettings()
+    chunk: float = math.inf
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         limit = self.settings.max_attempts
-        recorded = self.recordings.select("url", "response_id", "status", "body")
+        recorded = self.recordings.select("url", "response_id", "status", "body").join(urls, "url", "left_semi")
         parsed = with_json(recorded, F.when(F.col("status") == 200, F.col("body")), leaves={})
         checked = parsed.withColumn("body", F.when(F.isnotnull("json"), F.col("body"))).drop("json")
         answered = F.col("body").isNotNull()
         tries = top_per_key(checked, ["url"], ["response_id"], limit, "attempts")
-        final = first_per_key(tries.where(answered | (F.col("attempts") == limit)), ["url"], ["attempts"])
+        answer = F.min_by(F.struct("attempts", "response_id", "body"), F.when(answered, F.col("attempts")))
+        made = F.sort_array(F.collect_list(F.struct("attempts", "status", "response_id")))
+        outcomes = tries.groupBy("url").agg(answer.alias("answer"), made.alias("tries"))
         # Bodies are many times larger than the files that the planner sees, so they are never broadcast.
-        replies = urls.select("url").join(final.hint("merge"), "url", "left")
+        replies = urls.select("url").join(outcomes.hint("merge"), "url", "left")
+
+        def failure(attempt: Column) -> Column:
+            status, response_id = (F.try_element_at("tries", attempt)[name] for name in ("status", "response_id"))
+            error = F.when(status == 200, BAD_BODY).when(status != 200, HTTP_STATUS).otherwise(TIMEOUT)
+            return F.struct(attempt, error.alias("error"), status, response_id, F.lit(None))
+
+        attempts, numbers = F.coalesce("answer.attempts", F.lit(limit)), F.sequence(F.lit(1), F.lit(limit))
+        failed = F.slice(numbers, 1, attempts - F.isnotnull("answer").cast("int"))
         return replies.select(
             "url",
-            F.coalesce("attempts", F.lit(limit)).alias("attempts"),
-            "status",
-            F.when(answered, F.col("response_id")).alias("response_id"),
-            "body",
+            attempts.alias("attempts"),
+            F.try_element_at("tries", attempts)["status"].alias("status"),
+            "answer.response_id",
+            "answer.body",
+            F.when(F.isnull("answer"), failure(attempts)["error"]).alias("error"),
+            F.transform(failed, failure).cast(_FAILURES).alias("failures"),
         )
 
 
 @dataclass(frozen=True)
 class LandedService:
-    """Keeps every reply of another service in a folder, and asks only for urls not answered yet."""
+    """Keeps every reply of another service in a folder, chunk by chunk, and asks only for urls not answered yet."""
 
     service: Service
     location: str
@@ -158,14 +202,24 @@ class LandedService:
     def fetch(self, urls: DataFrame) -> DataFrame:
         spark = urls.sparkSession
         folder = Location(spark, self.location)
-        urls = pin(urls.select("url"))
+        urls, count = pin_as_table(urls.select("url"))
         reader = spark.read.schema(REPLY_SCHEMA).option("recursiveFileLookup", True)
-        landed = reader.parquet(folder.path) if folder.exists() else empty_frame(spark, REPLY_SCHEMA)
-        answered = landed.where(F.col("body").isNotNull())
+        known, pending = empty_frame(spark, REPLY_SCHEMA), urls
+        if folder.exists():
+            known = reader.parquet(folder.path).where(F.isnotnull("body")).join(urls, "url", "left_semi")
+            pending, count = pin_as_table(urls.join(known, "url", "left_anti"))
         fresh = folder / f"fetch-{uuid.uuid4().hex}"
-        self.service.fetch(urls.join(answered, "url", "left_anti")).write.parquet(fresh.path)
-        fetched = spread_for_parsing(reader.parquet(fresh.path), fresh.path)
-        return answered.join(urls, "url", "left_semi").unionByName(fetched)
+        chunks = max(1, math.ceil(count / self.service.chunk))
+        if chunks > 1:
+            pending = pin_as_table(fold_earlier(pending, [], ["url"], SUM, F.lit(1), "place").fillna(0)).rows
+        for number, chunk in enumerate(split_at(pending, "place", [self.service.chunk * n for n in range(1, chunks)])):
+            self.service.fetch(chunk.select("url")).write.parquet((fresh / f"chunk-{number}").path)
+        return known.unionByName(spread_for_parsing(reader.parquet(fresh.path), fresh.path))
+
+
+def failed_tries(replies: DataFrame, *keys: Column | str) -> DataFrame:
+    """Return one row for each failed attempt of some replies, with `keys` and whether the request `gave_up`."""
+    return replies.select(*keys, F.inline("failures"), F.isnotnull("error").alias("gave_up"))
 
 
 def page_url(listing: Column, offset: Column, page_size: int) -> Column:
@@ -178,20 +232,23 @@ class ListingScan(NamedTuple):
     """What paging found.
 
     `entries` has `listing`, `page_offset`, `position`, `name` and `url`. `aborted` has the `listing`
-    and `page_offset` of every page that ended its listing by not answering.
+    and `page_offset` of every page that ended its listing by not answering. `failures` has the same
+    two for the `failed_tries` at all pages up to each end.
     """
 
     entries: DataFrame
     aborted: DataFrame
+    failures: DataFrame
 
 
 def scan_listings(listings: DataFrame, service: Service, page_size: int = 100, pages_ahead: int = 1) -> ListingScan:
     """Page through every collection in the column `listing`, from offset 0.
 
-    A listing ends at a page without results, after a page without `next`, or at a page that does not
-    answer; its earlier pages count in any case. The announced `count` is not trusted. Instead of one
-    page after another, each wave requests many pages of all unfinished listings at once, starting
-    with `pages_ahead` and doubling. Pages fetched beyond an end are discarded.
+    A listing ends at a page without results, after a page whose `next` is absent, null, false, zero
+    or empty, or at a page that does not answer; its earlier pages count in any case. The announced
+    `count` is not trusted. Instead of one page after another, each wave requests many pages of all
+    unfinished listings at once, starting with `pages_ahead` and doubling. Pages fetched beyond an end
+    are discarded.
     """
     unfinished = listings.select("listing").distinct()
     first_page, page_count = 0, pages_ahead
@@ -209,7 +266,8 @@ def scan_listings(listings: DataFrame, service: Service, page_size: int = 100, p
     entries = read.select("listing", "page_offset", F.posexplode("entries").alias("position", "entry"))
     return ListingScan(
         entries.select("listing", "page_offset", "position", "entry.name", "entry.url"),
-        read.where(~F.col("answered")).select("listing", "page_offset"),
+        read.where(F.isnotnull("error")).select("listing", "page_offset"),
+        failed_tries(read, "listing", "page_offset"),
     )
 
 
@@ -222,12 +280,15 @@ def _page_requests(listings: DataFrame, first_page: int, page_count: int, page_s
 
 
 def _read_pages(requests: DataFrame, service: Service) -> DataFrame:
-    leaves = {"next": "string", "results": f"array<struct<name: {TEXT}, url: {TEXT}>>"}
-    goes_on = ~F.col("json.next").isin(*_EMPTY_VALUES) & (F.array_size("json.results") > 0)
+    leaves = {"next": ANY, "results": f"array<struct<name: {TEXT}, url: {TEXT}>>"}
+    following = F.col("json.next")
+    is_empty = F.to_json(following).isin(*_EMPTY_VALUES) | as_number(following, "double").eqNullSafe(0.0)
+    goes_on = ~is_empty & (F.array_size("json.results") > 0)
     pages = with_json(service.fetch(requests), F.col("body"), leaves).select(
         "url",
         F.col("json.results").cast("array<struct<name: string, url: string>>").alias("entries"),
-        F.isnotnull("json").alias("answered"),
+        "error",
+        "failures",
         (~goes_on.eqNullSafe(True)).alias("is_last"),
     )
     # Nothing tells the planner how large replies are, so it must not broadcast them.

@@ -75,7 +75,8 @@ class AwkwardTables:
             return {"name": self.pick(*NAMES), "url": f"u{self.random.randrange(70)}"}
 
         for n in range(70):
-            body = {"next": self.pick(None, "", *["more"] * 10), "results": self.some(entry, 12)}
+            following = self.pick(None, "", 0.0, "0", "false", "[]", *["more"] * 9)
+            body = {"next": following, "results": self.some(entry, 12)}
             yield -n, self.pick(*NAMES[:8]), self.pick(0, 0, 50, 100, 200), self.status(), self.payload(body)
 
     def api_entities(self):

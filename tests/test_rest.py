@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from siltworks.sources.rest import HttpService, LandedService, RecordedService, RequestSettings, http_get, scan_listings
@@ -31,7 +32,7 @@ def test_request_backs_off_and_keeps_the_pace():
 
 def test_addresses_other_than_http_are_refused(tmp_path):
     (tmp_path / "local.json").write_text("{}")
-    assert http_get((tmp_path / "local.json").as_uri(), RequestSettings()) == (None, None)
+    assert http_get((tmp_path / "local.json").as_uri(), RequestSettings()) == (None, "not an HTTP address")
 
 
 def test_recorded_tries_are_used_in_order_and_three_at_most(spark):
@@ -47,7 +48,7 @@ def test_recorded_tries_are_used_in_order_and_three_at_most(spark):
     service = RecordedService(frame(reversed(rows), RECORDING))
     replies = service.fetch(frame(zip([*tries, "unrecorded"]), "url string"))
     assert_rows(
-        replies.withColumn("waited", service.settings.waited(F.col("attempts"))),
+        replies.drop("error", "failures").withColumn("waited", service.settings.waited(F.col("attempts"))),
         [
             ("first", 1, 200, 0, '{"n": 1}', 0.0),
             ("third", 3, 200, 12, "{}", 6.0),
@@ -102,3 +103,42 @@ def test_listings_end_or_abort_independently(spark):
         ],
     )
     assert_rows(scan.aborted, [("aborts", 2), ("silent", 0)])
+
+
+def test_only_an_empty_value_of_next_ends_a_listing(spark):
+    ending = ["null", "false", "0", "-0.0", "0e3", '""', "[ ]", "{}"]
+    going_on = ['"0"', '"false"', '"[]"', '"{}"', "[0]", "0.5"]
+    rows = [
+        (f"{value}?limit=1&offset={offset}", 0, 200, f'{{"next": {following}, "results": [1]}}')
+        for value in ending + going_on
+        for offset, following in enumerate([value, "null"])
+    ]
+    scan = scan_listings(frame(zip(ending + going_on), "listing string"), RecordedService(frame(rows, RECORDING)), 1, 2)
+    assert_rows(scan.entries.where("page_offset = 1").select("listing"), zip(going_on))
+
+
+def test_every_failed_attempt_keeps_its_cause():
+    replies = iter([(None, "URLError: unknown name"), (503, None), (200, "<html>")])
+    reply = HttpService(RequestSettings(), lambda *_: next(replies), lambda _: None).request("u")
+    causes = [(failure["error"], failure["status"], failure["message"]) for failure in reply["failures"]]
+    assert causes == [("timeout", None, "URLError: unknown name"), ("http_status", 503, None), ("bad_body", 200, None)]
+    assert reply["error"] == "bad_body"
+
+
+def test_a_stopped_fetch_repeats_at_most_one_chunk(spark, tmp_path):
+    journal = tmp_path / "requests.txt"
+
+    def get(url, _settings):
+        with journal.open("a") as file:
+            file.write(f"{url}\n")
+        if len(journal.read_text().split()) == 38:
+            raise RuntimeError("stopped")
+        return 200, "{}"
+
+    live = HttpService(RequestSettings(pause=0, connections=1, chunk=10), get)
+    service = LandedService(live, str(tmp_path / "landed"))
+    urls = spark.range(40).selectExpr("string(id) as url")
+    with pytest.raises(Exception, match="stopped"):
+        service.fetch(urls)
+    assert service.fetch(urls).where("body is not null").count() == 40
+    assert len(journal.read_text().split()) == 48
