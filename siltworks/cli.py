@@ -20,10 +20,11 @@ from siltworks.plans.learning import queries as learning_queries
 from siltworks.plans.sales import queries as sales_queries
 from siltworks.plans.sales.audit import store_repaired_products
 from siltworks.plans.sales.incremental import DailySalesTable
+from siltworks.plans.sales.ingest import ingest_csv
 from siltworks.plans.sales.report import compare_reports, export_daily_sales
 from siltworks.plans.warehouse import queries as warehouse_queries
 from siltworks.plans.warehouse.merge import TransactionTable
-from siltworks.plans.warehouse.raw import RawLayer
+from siltworks.plans.warehouse.raw import RawLayer, ingest_files
 from siltworks.plans.warehouse.refresh import Warehouse
 from siltworks.plans.warehouse.reprocess import DailyEventCounts
 from siltworks.plans.warehouse.staging import LOGS, SOURCES, TRANSACTIONS
@@ -53,15 +54,17 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _input(spark: SparkSession, name: str, location: str, input_format: str) -> DataFrame:
-    if input_format == "database":
+def _input(spark: SparkSession, name: str, location: str, args: Arguments) -> DataFrame:
+    if args.format == "database":
         return Database.configured(spark).read_table(location, split_by=SCHEMAS[name].split()[0])
-    return read_input(spark, name, location, input_format)
+    rejects = args.rejects or f"{args.output.rstrip('/')}-rejected"
+    batch = f"/batch={args.batch}" if "batch" in args else ""
+    return read_input(spark, name, location, args.format, f"{rejects}/{name}{batch}")
 
 
 def _shop(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    transactions = _input(spark, "shop_transactions", args.transactions, args.format)
-    return transactions, _input(spark, "shop_products", args.products, args.format)
+    transactions = _input(spark, "shop_transactions", args.transactions, args)
+    return transactions, _input(spark, "shop_products", args.products, args)
 
 
 def _model(spark: SparkSession, args: Arguments) -> ModelStore:
@@ -74,6 +77,11 @@ def _follow(job: Job, stream: DataFrame, args: Arguments) -> None:
     start(job, stream, args.checkpoint, args.every).awaitTermination()
 
 
+def _print_left_over(folders: Sequence[str]) -> None:
+    if folders:
+        print("Earlier runs wrote these folders, which are superseded and can be removed:", *folders, sep="\n")
+
+
 def run_job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a folder of tables, and show its result or store it as Parquet."""
     result = ready_made_jobs()[args.job](spark, args.data)
@@ -97,9 +105,19 @@ def merge_sales(spark: SparkSession, args: Arguments) -> None:
     DailySalesTable(spark, args.output).merge(*_shop(spark, args), Batch(args.batch))
 
 
+def compact_sales(spark: SparkSession, args: Arguments) -> None:
+    """Fold the partial sums of a merged daily sales table into final rows."""
+    _print_left_over(DailySalesTable(spark, args.table).table.compact())
+
+
+def ingest_sales(spark: SparkSession, args: Arguments) -> None:
+    """Load sales and product CSV files into typed tables, and set malformed records aside."""
+    ingest_csv(spark, args.transactions, args.products, args.output).show()
+
+
 def repair_products(spark: SparkSession, args: Arguments) -> None:
     """Store a repaired copy of the product list."""
-    products = _input(spark, "shop_products", args.products, args.format)
+    products = _input(spark, "shop_products", args.products, args)
     store_repaired_products(products, args.output, dict(args.correct) or KNOWN_MISSPELLINGS)
 
 
@@ -115,6 +133,8 @@ def crawl_catalog(spark: SparkSession, args: Arguments) -> None:
         api = CatalogApi.live(settings, args.page_size)
     result = crawl(listings, api, _model(spark, args), args.work)
     print(f"Processed {result.processed} entries: {dict(result.counts)}; aborted {result.aborted.count()} listings")
+    if result.counts["failed"]:
+        result.failures.where("gave_up").groupBy("kind", "error", "status", "message").count().show(truncate=False)
 
 
 def load_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -137,19 +157,27 @@ def delete_from_catalog(spark: SparkSession, args: Arguments) -> None:
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
-    """Land the sources and rebuild the warehouse, or finish a run that was stopped."""
+    """Land the sources, and rebuild the tables that are out of date or were left unfinished."""
     if args.format == "text":
         locations = {name: f"{args.sources}/{name}" for name in SOURCES}
     else:
         locations = {name: f"{args.sources}/{source.input_table}.parquet" for name, source in SOURCES.items()}
     inputs = {name: read_input(spark, SOURCES[name].input_table, locations[name], args.format) for name in args.land}
-    Warehouse(spark, args.warehouse).refresh(inputs).show(truncate=False)
+    Warehouse(spark, args.warehouse).refresh(inputs, args.rebuild).show(truncate=False)
 
 
 def merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Upsert a named batch of exported transactions into a stored staging table."""
     lines = read_input(spark, TRANSACTIONS.input_table, args.exports, args.format)
-    TransactionTable(spark, args.output).merge(lines, args.batch)
+    stored = TransactionTable(spark, args.output)
+    stored.merge(lines, args.batch)
+    if args.compact:
+        _print_left_over(stored.compact())
+
+
+def land_files(spark: SparkSession, args: Arguments) -> None:
+    """Land a range of days from folders of day folders in the raw layer."""
+    ingest_files(spark, dict(args.source), args.raw, *args.days)
 
 
 def reprocess(spark: SparkSession, args: Arguments) -> None:
@@ -214,12 +242,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_sales_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     shop = ("transactions", "products", "output")
+    command(ingest_sales, *shop)
+    command(compact_sales, "table")
     repair = command(repair_products, "products", "output")
     repair.add_argument("--correct", type=_pair, action="append", default=[], metavar="WRONG=RIGHT")
     for sub in (
         command(sales_report, *shop), command(compare_sales, *shop), command(merge_sales, *shop, "batch"), repair
     ):
         sub.add_argument("--format", choices=["parquet", "csv", "table", "database"], default="parquet")
+        sub.add_argument("--rejects", metavar="FOLDER", help="for malformed CSV records; by default <output>-rejected")
 
 
 def _add_catalog_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -246,10 +277,16 @@ def _add_catalog_commands(command: Callable[..., argparse.ArgumentParser]) -> No
 def _add_warehouse_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     refresher = command(refresh, "sources", "warehouse")
     refresher.add_argument("--land", nargs="*", choices=SOURCES, default=list(SOURCES), help="the sources to land anew")
-    for sub in (refresher, command(merge_exports, "exports", "output", "batch")):
+    refresher.add_argument("--rebuild", action="store_true", help="also rebuild the tables that are up to date")
+    merger = command(merge_exports, "exports", "output", "batch")
+    merger.add_argument("--compact", action="store_true", help="then store the table anew without replaced versions")
+    for sub in (refresher, merger):
         sub.add_argument("--format", choices=["parquet", "text"], default="parquet")
     days = {"type": date.fromisoformat, "nargs": 2, "required": True, "metavar": ("FIRST", "LAST")}
     command(reprocess, "raw", "output").add_argument("--days", **days)
+    lander = command(land_files, "raw")
+    lander.add_argument("--days", **days)
+    lander.add_argument("--source", type=_pair, action="append", required=True, metavar="NAME=FOLDER")
 
 
 def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> None:

@@ -21,6 +21,7 @@ def steps_reached(events: DataFrame, keys: Sequence[str], kind: str, time: str,
     for step in steps:
         candidates = events.where(F.col(kind) == step).select(*keys, time)
         if reached:
+            reached[-1] = pin(reached[-1])
             candidates = lookup_join(candidates, reached[-1], keys, "inner").where(F.col(time) > F.col("reached_at"))
-        reached.append(pin(candidates.groupBy(*keys).agg(F.min(time).alias("reached_at"))))
+        reached.append(candidates.groupBy(*keys).agg(F.min(time).alias("reached_at")))
     return union_all(rows.withColumn("step_no", F.lit(number)) for number, rows in enumerate(reached, start=1))

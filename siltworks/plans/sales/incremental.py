@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.plans.sales.report import GROUP_KEYS, added_sums, group_columns, product_day_sums, with_group_keys
-from siltworks.scratch import pin
 from siltworks.sources.day_table import Batch, DayTable
 
 _SCHEMA = (
@@ -17,17 +16,13 @@ class DailySalesTable:
     """The report's groups with exact sums, stored by the day of sale."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DayTable(spark, location, _SCHEMA, F.col("transaction_day"))
+        self.table = DayTable(spark, location, _SCHEMA, F.col("transaction_day"), _added_up)
 
     def merge(self, transactions: DataFrame, products: DataFrame, batch: Batch) -> None:
-        """Add a batch of transactions. Only its days are rewritten, and a known `batch` is ignored."""
-        if self.table.has_applied(batch):
-            return
+        """Add a batch of transactions. Only its own sums are written, and a known `batch` is ignored."""
         arrived = with_group_keys(product_day_sums(transactions, also_by=["ingest_date"]), products)
         arrival = F.col("ingest_date")
-        change = pin(_added_up(arrived.withColumns({"first_arrival": arrival, "last_arrival": arrival})))
-        stored = self.table.read(self.table.days_of(change))
-        self.table.replace_days(_added_up(stored.unionByName(change)), batch=batch)
+        self.table.append(_added_up(arrived.withColumns({"first_arrival": arrival, "last_arrival": arrival})), batch)
 
     def report(self) -> DataFrame:
         """Return the current report, with each group's category and its first and last day of arrival."""

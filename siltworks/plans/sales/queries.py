@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.frames import split_at, union_all
+from siltworks.operators.joins import lookup_join
 from siltworks.operators.quality import grain_check
 from siltworks.plans.calendar import BATCH_STARTS
 from siltworks.plans.sales import audit, insights, prices, report
@@ -120,12 +121,27 @@ def unpriced_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.estimate_unpriced(_transactions(spark, data_dir))
 
 
-def daily_sales_incremental(spark: SparkSession, data_dir: str, starts: tuple[date, ...] = BATCH_STARTS) -> DataFrame:
-    """Build the stored daily sales table, merge later arrivals into it, and show what they changed."""
+def _merged_sales(spark: SparkSession, data_dir: str, starts: tuple[date, ...]) -> DailySalesTable:
     transactions, products = _shop(spark, data_dir)
     stored = DailySalesTable(spark, scratch_folder(spark, "sales"))
     for number, batch in enumerate(split_at(transactions, "ingest_date", starts)):
         stored.merge(batch, products, Batch(f"arrivals-{number}"))
+    return stored
+
+
+def merged_table_compaction(spark: SparkSession, data_dir: str, starts: tuple[date, ...] = BATCH_STARTS) -> DataFrame:
+    """Compact the merged daily sales table, and measure each day's records in its files before and after."""
+    table = DailySalesTable(spark, _merged_sales(spark, data_dir, starts).table.location).table
+    before = pin(table.records().groupBy("transaction_day").agg(F.count("*").alias("rows_before")))
+    table.compact()
+    after = table.records().groupBy("transaction_day").agg(F.count("*").alias("rows_after"), *report.added_sums())
+    days = lookup_join(before, after, ["transaction_day"])
+    return days.select("transaction_day", "rows_before", "rows_after", *report.measures()).drop("avg_ticket")
+
+
+def daily_sales_incremental(spark: SparkSession, data_dir: str, starts: tuple[date, ...] = BATCH_STARTS) -> DataFrame:
+    """Build the stored daily sales table, merge later arrivals into it, and show what they changed."""
+    stored = _merged_sales(spark, data_dir, starts)
     change = (
         F.when(F.col("last_arrival") < starts[0], "unchanged")
         .when(F.col("first_arrival") >= starts[0], "inserted")

@@ -213,6 +213,25 @@ SELECT transaction_id, user_id, sku, sold_at::DATE AS sale_day, category, produc
 FROM ({STAGED_TRANSACTIONS}) LEFT JOIN ({STAGED_PRODUCTS}) AS products USING (sku) WHERE quantity > 0
 """
 
+REVENUE_RESTATEMENTS = f"""
+WITH versions AS ({USABLE_TRANSACTIONS}),
+     snapshots AS (
+         SELECT export_day AS ingest_date, back, transaction_id, sold_at::DATE AS sale_day, quantity,
+                {PRICED_VALUE} AS value
+         FROM (SELECT DISTINCT ingest_date AS export_day, unnest([0, 1]) AS back FROM versions)
+         JOIN versions ON versions.ingest_date <= export_day - back
+         QUALIFY quantity > 0 AND row_number() OVER (
+             PARTITION BY export_day, back, transaction_id ORDER BY versions.ingest_date DESC, line_id DESC) = 1)
+SELECT sale_day, ingest_date, count(*) FILTER (was.back IS NULL) AS added,
+       count(*) FILTER (now.back IS NULL) AS removed,
+       count(*) FILTER (now.quantity <> was.quantity OR now.value <> was.value) AS corrected,
+       coalesce(sum(now.value), 0) - coalesce(sum(was.value), 0) AS value_change,
+       coalesce(sum(now.value), 0) AS value_after
+FROM (FROM snapshots WHERE back = 0) AS now
+FULL JOIN (FROM snapshots WHERE back = 1) AS was USING (sale_day, ingest_date, transaction_id)
+GROUP BY ALL HAVING added + removed + corrected > 0
+"""
+
 PRODUCT_DIMENSION = f"""
 SELECT sku, product_name, {IMPORTANCE_OF_CATEGORY} AS category_importance, category, subcategory,
        nullif(concat_ws(' > ', category_importance, category, subcategory), '') AS category_path, list_price

@@ -1,13 +1,9 @@
 """Stored staging transactions that take in corrections without being rebuilt."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import utc_day
 from siltworks.plans.warehouse.staging import TRANSACTIONS
-from siltworks.scratch import pin
 from siltworks.sources.day_table import DayTable
 
 _SCHEMA = (
@@ -16,21 +12,16 @@ _SCHEMA = (
 )
 
 
-class Changes(NamedTuple):
-    """The row that each transaction of a batch should have, and the stored rows that these replace."""
-
-    winners: DataFrame
-    replaced: DataFrame
-
-
 class TransactionTable:
-    """The latest usable version of every transaction, cancelled ones included, by day of sale.
+    """The latest usable version of every transaction, cancelled ones included.
 
-    `first_arrival` is the earliest day on which any usable version was exported.
+    A correction can concern a sale of any day, so finding the row that it replaces would take a scan
+    of all stored ids. Instead a batch stores only its own versions, by day of arrival, and from then
+    on they hide the older ones, until `compact` drops these for good.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DayTable(spark, f"{location}/table", _SCHEMA, utc_day(F.col("sold_at")))
+        self.versions = DayTable(spark, f"{location}/table", _SCHEMA, F.col("ingest_date"), _newest)
         self.rejects = f"{location}/rejected"
 
     def merge(self, lines: DataFrame, label: str) -> None:
@@ -38,31 +29,23 @@ class TransactionTable:
 
         The newer of two versions always wins, so batches may come twice or out of order.
         """
-        self.apply(self.changes(lines, label))
+        incoming = TRANSACTIONS.stage_with_rejects(lines, f"{self.rejects}/batch={label}")
+        self.versions.append(incoming.withColumn("first_arrival", F.col("ingest_date")))
 
-    def changes(self, lines: DataFrame, label: str) -> Changes:
-        """Set a batch's rejected lines aside and work out what the others would do to the table.
+    def read(self) -> DataFrame:
+        """Return one row per transaction. `first_arrival` is the day on which its first usable version came."""
+        return _newest(self.versions.read())
+
+    def compact(self) -> list[str]:
+        """Store the table anew without the versions that have been replaced; see `DayTable.compact`."""
+        self.versions.replace_days(self.read(), self.versions.versions())
+        return self.versions.compact()
 
-        A correction can move a sale to another day, so the stored ids are searched on all days.
-        Whole rows are then read only from the days on which one was found.
-        """
-        key = TRANSACTIONS.key
-        incoming = TRANSACTIONS.stage_with_rejects(lines, f"{self.rejects}/batch={label}")
-        incoming = pin(incoming.withColumn("first_arrival", F.col("ingest_date")))
-        days = self.table.days_of(self.table.read().join(incoming, key, "left_semi"))
-        replaced = pin(self.table.read(days).join(incoming, key, "left_semi"))
-        version = F.struct(*(name for name in TRANSACTIONS.columns if name not in key))
-        winners = (
-            incoming.unionByName(replaced)
-            .groupBy(*key)
-            .agg(
-                F.max_by(version, F.struct(*TRANSACTIONS.order)).alias("version"),
-                F.min("first_arrival").alias("first_arrival"),
-            )
-            .select(*key, "version.*", "first_arrival")
-        )
-        return Changes(pin(winners), replaced)
 
-    def apply(self, changes: Changes) -> None:
-        """Rewrite the days that gain or lose a row."""
-        self.table.upsert(changes.winners, TRANSACTIONS.key, removed=changes.replaced)
+def _newest(versions: DataFrame) -> DataFrame:
+    key = TRANSACTIONS.key
+    version = F.struct(*(name for name in TRANSACTIONS.columns if name not in key))
+    newest = versions.groupBy(*key).agg(
+        F.max_by(version, F.struct(*TRANSACTIONS.order)).alias("version"), F.min("first_arrival").alias("first_arrival")
+    )
+    return newest.select(*key, "version.*", "first_arrival")

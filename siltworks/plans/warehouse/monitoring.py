@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.json_values import ANY, json_type
@@ -13,6 +13,9 @@ from siltworks.plans.warehouse.staging import IGNORED, REJECTED, SOURCES, USABLE
 from siltworks.scratch import pin
 from siltworks.session import map_concurrently
 
+# Levels of nested objects that the first pass opens in every body, and each later pass in those that go deeper.
+_FIRST_LEVELS, _FURTHER_LEVELS = 4, 32
+
 
 def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Count, per source and day, the raw rows that staging keeps, supersedes, rejects and ignores.
@@ -23,7 +26,7 @@ def reconcile_layers(raw: Mapping[str, DataFrame]) -> DataFrame:
     def fates(name: str) -> DataFrame:
         source = SOURCES[name]
         needed = dict.fromkeys(["ingest_date", "fate", *source.key, *source.order])
-        rows = pin(source.classify(with_ingest_date(raw[name])).select(*needed))
+        rows = pin(source.classify(with_ingest_date(raw[name]), columns=[]).select(*needed))
         kept = source.keep_one_per_key(rows.where(F.col("fate") == USABLE))
         marks = [rows.select("ingest_date", "fate"), kept.select("ingest_date", F.lit(True).alias("kept"))]
         return union_all(marks).withColumn("source", F.lit(name))
@@ -51,7 +54,7 @@ def reject_causes(raw: Mapping[str, DataFrame]) -> DataFrame:
     def rejected(name: str) -> DataFrame:
         source = SOURCES[name]
         missing = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in source.required))
-        rows = source.classify(with_ingest_date(raw[name])).where(F.col("fate") == REJECTED)
+        rows = source.classify(with_ingest_date(raw[name]), columns=[]).where(F.col("fate") == REJECTED)
         return rows.select(F.lit(name).alias("source"), missing.alias("missing"), "ingest_date")
 
     return _sightings(union_all(map(rejected, raw)), ["source", "missing"])
@@ -66,26 +69,44 @@ def _sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def schema_drift(feeds: DataFrame) -> DataFrame:
     """Return every path and JSON type that each partner sends, how often, and between which days.
 
-    Each pass opens one more level of nested objects, until there is none.
+    A body carries the fields `found` so far and the objects that are still `closed`. Each pass opens
+    many levels, and only bodies with a closed object left go on to another.
     """
-    record = ["record_id", "partner", "ingest_date"]
-    objects = with_json(feeds, F.col("body"), leaves=None).withColumn("prefix", F.lit(""))
-    levels = []
-    while True:
-        fields = pin(
-            objects.select(*record, "prefix", F.explode("json")).select(
-                *record,
-                F.concat("prefix", "key").alias("path"),
-                json_type(F.col("value")).alias("json_type"),
-                F.col("value").try_cast(f"map<string, {ANY}>").alias("json"),
-            )
-        )
-        levels.append(fields.drop("json"))
-        objects = fields.where(F.isnotnull("json")).withColumn("prefix", F.concat("path", F.lit(".")))
-        if objects.isEmpty():
-            break
-    fields = union_all(levels)
-    # Only a path with a point can occur twice in a record, as in {"a.b": 1, "a": {"b": 2}}.
-    has_point = F.col("path").contains(".")
-    once_each = union_all([fields.where(~has_point), fields.where(has_point).distinct()])
-    return _sightings(once_each, ["partner", "path", "json_type"])
+
+    def members(parent: Column) -> Column:
+        def member(entry: Column) -> Column:
+            return F.struct(F.concat(parent["prefix"], entry["key"]).alias("path"), entry["value"].alias("value"))
+
+        return F.transform(F.map_entries(parent["json"]), member)
+
+    def as_found(field: Column) -> Column:
+        # As one text, since Spark finds distinct texts by hashing but distinct structs by comparing all pairs.
+        return F.concat_ws(":", json_type(field["value"]), field["path"])
+
+    def as_parent(field: Column) -> Column:
+        prefix = F.concat(field["path"], F.lit("."))
+        return F.struct(prefix.alias("prefix"), field["value"].try_cast(f"map<string, {ANY}>").alias("json"))
+
+    fields = F.flatten(F.transform("closed", members))
+    next_level = {
+        "found": F.concat("found", F.transform("fields", as_found)),
+        "closed": F.filter(F.transform("fields", as_parent), lambda parent: parent["json"].isNotNull()),
+    }
+    bodies = with_json(feeds, F.col("body"), leaves=None).select(
+        "partner",
+        "ingest_date",
+        F.array().cast("array<string>").alias("found"),
+        F.array(F.struct(F.lit("").alias("prefix"), "json")).alias("closed"),
+    )
+    passes: list[DataFrame] = []
+    while not passes or not bodies.isEmpty():
+        for _ in range(_FURTHER_LEVELS if passes else _FIRST_LEVELS):
+            bodies = bodies.withColumn("fields", fields).withColumns(next_level)
+        opened = pin(bodies.drop("fields"))
+        passes.append(opened.where(F.array_size("closed") == 0))
+        bodies = opened.where(F.array_size("closed") > 0)
+    # A path can occur twice in one body, as in {"a.b": 1, "a": {"b": 2}}.
+    once_each = union_all(passes).withColumn("field", F.explode(F.array_distinct("found")))
+    parts = F.split("field", ":", 2)
+    typed_paths = once_each.withColumns({"json_type": parts[0], "path": parts[1]})
+    return _sightings(typed_paths, ["partner", "path", "json_type"])

@@ -10,14 +10,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.operators.frames import split_at
+from siltworks.operators.frames import split_at, union_all
 from siltworks.operators.graphs import resolve_paths
 from siltworks.plans.calendar import BATCH_STARTS, FIRST_BUILD_END, REPROCESSED_DAYS
 from siltworks.plans.warehouse import commerce, dashboards, marts, monitoring, scans, visitors
 from siltworks.plans.warehouse.merge import TransactionTable
-from siltworks.plans.warehouse.raw import RawLayer
+from siltworks.plans.warehouse.raw import RawLayer, with_ingest_date
 from siltworks.plans.warehouse.refresh import Warehouse
 from siltworks.plans.warehouse.reprocess import DailyEventCounts
+from siltworks.plans.warehouse.restatements import VERSION_COLUMNS, restatements
 from siltworks.plans.warehouse.staging import (
     LOGS,
     OFFERS,
@@ -71,7 +72,25 @@ def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all fifteen tables of the warehouse, and count the rows of each."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse")).refresh(_inputs(spark, data_dir))
+    return Warehouse(spark, scratch_folder(spark, "warehouse")).refresh(_inputs(spark, data_dir)).drop("refreshed")
+
+
+def warehouse_source_refresh(spark: SparkSession, data_dir: str, first_end: date = FIRST_BUILD_END) -> DataFrame:
+    """Build the warehouse from early rows, then take in one source's later rows per run; show what each refreshed."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    halves = {
+        name: split_at(with_ingest_date(rows), "ingest_date", [first_end])
+        for name, rows in _inputs(spark, data_dir).items()
+    }
+    runs = [{name: early for name, (early, _) in halves.items()}, *({name: late} for name, (_, late) in halves.items())]
+    return union_all(
+        warehouse.refresh(inputs).select(F.lit(run_no).alias("run_no"), "*") for run_no, inputs in enumerate(runs)
+    )
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace how late, corrected and cancelled transactions changed each day's revenue from export to export."""
+    return restatements(TRANSACTIONS.usable(_raw(spark, data_dir, TRANSACTIONS), VERSION_COLUMNS))
 
 
 def raw_day_reprocess(
@@ -129,7 +148,7 @@ def stg_transactions_merge(spark: SparkSession, data_dir: str, starts: tuple[dat
         .when(F.col("first_arrival") >= starts[0], "inserted")
         .otherwise("updated")
     )
-    return stored.table.read().select(*TRANSACTIONS.columns, change.alias("change"))
+    return stored.read().select(*TRANSACTIONS.columns, change.alias("change"))
 
 
 def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

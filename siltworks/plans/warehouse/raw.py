@@ -1,14 +1,17 @@
 """The raw layer: every row of every source, unmodified, in one folder per source and day."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import utc_day
 from siltworks.operators.frames import empty_frame, union_all
 from siltworks.plans.warehouse.staging import SOURCES, Source
+from siltworks.session import map_concurrently
 from siltworks.sources.files import Location
+from siltworks.sources.text_files import LINES_SCHEMA, read_day_folders
 
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
@@ -57,6 +60,22 @@ class RawLayer:
             rows = rows.where(F.col("ingest_date") >= first_day)
         return rows.where(F.col("ingest_date") <= last_day) if last_day else rows
 
+    def holds(self, source: Source, rows: DataFrame) -> bool:
+        """Tell whether the days that occur in `rows` consist of exactly these rows."""
+        landed = self.read(source)
+        rows = with_ingest_date(rows).select(*landed.columns)
+        content = [part for name in landed.columns for part in (F.isnull(name), F.col(name))]
+        same_days = landed.join(rows.select("ingest_date").distinct(), "ingest_date", "left_semi")
+        return _fingerprint(rows, content) == _fingerprint(same_days, content)
+
+    def state(self, source: Source) -> tuple[int, str | None]:
+        """Return the number of a source's rows, and a text that changes whenever its files do."""
+        return _fingerprint(self.read(source), [F.col("_metadata.file_path")])
+
+    def read_lines(self, source: Source) -> DataFrame:
+        """Return the lines that `ingest_files` has landed, each with its id, its file and its number there."""
+        return self.spark.read.schema(LINES_SCHEMA).parquet(self.folder(source))
+
     def inventory(self) -> DataFrame:
         """Return the rows, null payloads and payload bytes that each source holds for each day."""
         payloads = union_all(
@@ -70,3 +89,26 @@ class RawLayer:
             F.count_if(F.isnull("size")).alias("null_payloads"),
             F.zeroifnull(F.sum("size")).alias("payload_bytes"),
         )
+
+
+def _fingerprint(rows: DataFrame, columns: list[Column]) -> tuple[int, str | None]:
+    return tuple(rows.select(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")).first())
+
+
+def ingest_files(
+    spark: SparkSession,
+    folders: Mapping[str, str],
+    location: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> None:
+    """Land a range of days from each source's folder of day folders in the raw layer at `location`.
+
+    The sources are those whose payloads are lines. Landing a day again replaces it, with the same ids.
+    """
+    raw = RawLayer(spark, location)
+
+    def land(name: str) -> None:
+        raw.land(SOURCES[name], read_day_folders(spark, folders[name], first_day, last_day))
+
+    map_concurrently(spark, land, folders)

@@ -1,9 +1,11 @@
 """Building the whole warehouse, layer by layer, in a run that can be restarted."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,11 @@ _MODELS = {
 
 
 class Warehouse:
-    """Tables in `<location>/<layer>/<table>`, rejected rows in `rejected` and run records in `_runs`."""
+    """Tables in `<location>/<layer>/<table>`, rejected rows in `rejected` and run records in `_runs`.
+
+    Each table's record says what it was built from. That one rule lets a stopped run go on, leaves
+    tables alone whose sources brought nothing new, and never mistakes new input for old.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -44,54 +50,83 @@ class Warehouse:
         """Return a stored table above the raw layer, named like `analytics/fct_sales`."""
         return self.spark.read.parquet(f"{self.location}/{table}")
 
-    def refresh(self, inputs: Mapping[str, DataFrame]) -> DataFrame:
-        """Land `inputs`, given by source name, and rebuild every table above them.
+    def refresh(self, inputs: Mapping[str, DataFrame], rebuild: bool = False) -> DataFrame:
+        """Land `inputs`, given by source name, and build every table that is unfinished or out of date.
 
-        A source without input keeps its raw rows. If the last run did not finish, it is continued,
-        and the tables that it completed stay. Returns `layer`, `table_name` and `row_count`.
+        A source without input keeps its raw rows. `rebuild` builds all tables above them anyway, as
+        a change of their rules calls for. Returns `layer`, `table_name`, `row_count` and whether the
+        table was `refreshed` in this run.
         """
         finished = Markers(self._runs / "finished")
         run_no = finished.last() + 1
-        layers = {
-            "raw": {name: partial(self._land, source, inputs.get(name)) for name, source in SOURCES.items()},
-            "staging": {source.staging_table: partial(self._stage, source) for source in SOURCES.values()},
-        }
-        layers |= {layer: {name: partial(self._derive, layer, name) for name in _MODELS[layer]} for layer in _MODELS}
-        counts = []
-        for layer, builds in layers.items():
-            records = self._runs / f"run-{run_no}" / layer
-            row_counts = map_concurrently(self.spark, partial(_build_once, records), builds.items())
-            counts += [(layer, name, row_count) for name, row_count in zip(builds, row_counts)]
+        plans = {layer: {} for layer in ("staging", *_MODELS)}
+        for name, source in SOURCES.items():
+            plans["staging"][source.staging_table] = partial(self._stage, source), [f"raw/{name}"]
+        for layer, models in _MODELS.items():
+            for name, (compute, reads) in models.items():
+                plans[layer][name] = partial(self._derive, compute, reads), reads
+
+        def land(name: str) -> dict:
+            with self._reported(run_no, f"raw/{name}") as record:
+                record |= self._land(run_no, SOURCES[name], inputs.get(name))
+            return record
+
+        def build(layer: str, name: str) -> dict:
+            compute, reads = plans[layer][name]
+            with self._reported(run_no, f"{layer}/{name}") as record:
+                built_from = [records[read]["version"] for read in reads]
+                record |= self._build(run_no, f"{layer}/{name}", compute, built_from, rebuild)
+            return record
+
+        records = {}
+        for layer, names in {"raw": SOURCES, **plans}.items():
+            built = map_concurrently(self.spark, land if layer == "raw" else partial(build, layer), names)
+            records |= {f"{layer}/{name}": record for name, record in zip(names, built)}
+        counts = [(*table.split("/"), done["row_count"], done["run_no"] == run_no) for table, done in records.items()]
         finished[run_no].publish_json({"tables": counts})
-        return summary_frame(self.spark, counts, "layer string, table_name string, row_count bigint")
+        return summary_frame(self.spark, counts, "layer string, table_name string, row_count bigint, refreshed boolean")
 
-    def _land(self, source: Source, rows: DataFrame | None) -> DataFrame:
-        if rows is not None:
+    def _land(self, run_no: int, source: Source, rows: DataFrame | None) -> dict:
+        """Land `rows` unless this run has landed the very same. The version also shows what a stream has added."""
+        history = Markers(self._runs / "tables" / "raw" / source.name)
+        last, status = history.latest() or {"run_no": None}, "kept"
+        if rows is not None and not (last["run_no"] == run_no and self.raw.holds(source, rows)):
+            history.add(None)
             self.raw.land(source, rows)
-        return self.raw.read(source)
+            last, status = {"run_no": run_no}, "done"
+            history.add(last)
+        row_count, stored = self.raw.state(source)
+        return last | {"status": status, "row_count": row_count, "version": f"{history.last()}/{stored}"}
+
+    def _build(
+        self, run_no: int, table: str, compute: Callable[[], DataFrame], built_from: list[str], anyway: bool
+    ) -> dict:
+        history, location = Markers(self._runs / "tables" / table), Location(self.spark, self.location) / table
+        last = history.latest()
+        if last and last["built_from"] == built_from and location.exists() and not anyway:
+            return last | {"status": "kept"}
+        # From here until the next record, the table counts as unfinished.
+        history.add(None)
+        row_count = store_table(compute(), location.path).count()
+        record = {"run_no": run_no, "row_count": row_count, "version": uuid.uuid4().hex, "built_from": built_from}
+        history.add(record)
+        return record | {"status": "done"}
 
     def _stage(self, source: Source) -> DataFrame:
         staged = source.stage_with_rejects(self.raw.read(source), f"{self.location}/rejected/{source.name}")
-        if source is LOGS:
-            staged = with_session_ids(staged).select(*staged.columns, "session_id")
-        return store_table(staged, f"{self.location}/staging/{source.staging_table}")
-
-    def _derive(self, layer: str, name: str) -> DataFrame:
-        compute, inputs = _MODELS[layer][name]
-        return store_table(compute(*map(self.read, inputs)), f"{self.location}/{layer}/{name}")
+        return with_session_ids(staged).select(*staged.columns, "session_id") if source is LOGS else staged
 
+    def _derive(self, compute: Callable[..., DataFrame], reads: Sequence[str]) -> DataFrame:
+        return compute(*map(self.read, reads))
 
-def _build_once(records: Location, table: tuple[str, Callable[[], DataFrame]]) -> int:
-    """Build a table unless this run already has, record how that went, and return its row count."""
-    name, build = table
-    done = records / f"{name}.json"
-    if not done.exists():
-        started = datetime.now(timezone.utc).isoformat()
+    @contextmanager
+    def _reported(self, run_no: int, table: str) -> Iterator[dict[str, Any]]:
+        """Yield the record of one table in one run, and publish it however the block ends."""
+        record = {"status": "failed", "started": datetime.now(timezone.utc).isoformat()}
         try:
-            row_count = build().count()
+            yield record
         except Exception as error:
-            failure = records / f"{name}.failed-{uuid.uuid4().hex}.json"
-            failure.publish_json({"status": "failed", "started": started, "error": str(error)})
+            record["error"] = str(error)
             raise
-        done.publish_json({"status": "done", "started": started, "row_count": row_count})
-    return done.read_json()["row_count"]
+        finally:
+            (self._runs / f"run-{run_no}" / f"{table}.{record['status']}-{uuid.uuid4().hex}.json").publish_json(record)

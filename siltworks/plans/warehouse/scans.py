@@ -1,5 +1,9 @@
-"""Typed columns out of the four raw payloads. A scan keeps the raw columns and adds to them."""
+"""Typed columns out of the four raw payloads.
 
+A scan keeps the raw columns and adds to them: all of its own, or only those that are `wanted`.
+"""
+
+from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -21,11 +25,15 @@ from siltworks.functions.times import from_epoch_millis, parse_instant
 from siltworks.operators.frames import with_columns_once
 from siltworks.operators.payloads import with_json
 from siltworks.session import built_once
+from siltworks.sources.csv_files import CSV_FIELD
 from siltworks.sources.text_files import read_lines
 
 PRODUCT_FIELDS = ("sku", "product_name", "category", "subcategory", "list_price")
 PRODUCT_HEADER = ",".join(PRODUCT_FIELDS)
 
+# Spark's CSV parser raises on a very wide line, so it is only given lines that have this shape.
+_PRODUCT_RECORD = rf"\A{','.join([CSV_FIELD] * len(PRODUCT_FIELDS))}\z"
+
 # Where the partners' layouts keep each value, in order of precedence. Cents count only without a price.
 OFFER_PATHS = {
     "sku": ("sku", "item.code", "productCode"),
@@ -37,14 +45,15 @@ OFFER_PATHS = {
 
 
 class _Reader(NamedTuple):
-    """The values to parse out of a JSON payload, and the columns that are made from them."""
+    """The columns that are made from a JSON payload, and for each the values to parse out for it."""
 
-    leaves: dict[str, str]
+    leaves: dict[str, dict[str, str]]
     columns: dict[str, Column]
 
-    def scan(self, raw: DataFrame, payload: Column) -> DataFrame:
-        parsed = with_json(raw, payload, self.leaves)
-        return with_columns_once(parsed, *(column.alias(name) for name, column in self.columns.items())).drop("json")
+    def scan(self, raw: DataFrame, payload: Column, wanted: Collection[str] | None) -> DataFrame:
+        names = [name for name in self.columns if wanted is None or name in wanted]
+        parsed = with_json(raw, payload, {path: kind for name in names for path, kind in self.leaves[name].items()})
+        return with_columns_once(parsed, *(self.columns[name].alias(name) for name in names)).drop("json")
 
 
 def _value(path: str) -> Column:
@@ -55,12 +64,12 @@ def _text(path: str) -> Column:
     return empty_as_null(as_text(_value(path)))
 
 
-def scan_transactions(exports: DataFrame) -> DataFrame:
+def scan_transactions(exports: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
     """Read lines exported from a document database, unwrapping `$oid`, `$date` and `$number...`.
 
     `corrupt` marks a line that is no JSON object. Any other unreadable value is null by itself.
     """
-    return _transaction_reader().scan(exports, quote_long_decimals(F.col("line"), "price"))
+    return _transaction_reader().scan(exports, quote_long_decimals(F.col("line"), "price"), wanted)
 
 
 def read_transaction_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -77,7 +86,9 @@ def _transaction_reader() -> _Reader:
         return F.coalesce(wrapped(path, wrapper), as_written(_value(path)))
 
     time = "transaction_date.$date"
-    leaves = {"_id.$oid": TEXT, "user_id": TEXT, "sku": TEXT, time: ANY, "quantity": ANY, "price": ANY, "channel": TEXT}
+    leaves = {"corrupt": {}, "transaction_id": {"_id.$oid": TEXT}, "sold_at": {time: ANY}}
+    leaves |= {name: {name: TEXT} for name in ("user_id", "sku", "channel")}
+    leaves |= {name: {name: ANY} for name in ("quantity", "price")}
     millis = parse_integer(wrapped(time, "$numberLong"), "bigint")
     columns = {
         "corrupt": F.isnull("json"),
@@ -97,15 +108,18 @@ def is_product_record() -> Column:
     return F.isnotnull("line") & ~F.col("line").isin("", PRODUCT_HEADER)
 
 
-def scan_products(lines: DataFrame) -> DataFrame:
+def scan_products(lines: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
     """Read lines of product CSV files, keeping padding. `corrupt` marks a line without exactly five fields."""
     schema = ", ".join(f"{name} string" for name in (*PRODUCT_FIELDS, "malformed"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
-    parsed = with_columns_once(lines, F.from_csv("line", schema, options).alias("_fields"))
+    record = F.when(F.col("line").rlike(_PRODUCT_RECORD), F.col("line"))
+    parsed = with_columns_once(lines, F.from_csv(record, schema, options).alias("_fields"))
     intact = F.isnotnull("_fields") & F.isnull("_fields.malformed")
     fields = {name: F.when(intact, F.col("_fields")[name]) for name in PRODUCT_FIELDS}
     fields["list_price"] = parse_money(fields["list_price"])
-    return parsed.withColumns({"corrupt": ~intact, **fields}).drop("_fields")
+    columns = {"corrupt": ~intact, **fields}
+    unwanted = [name for name in columns if wanted is not None and name not in wanted]
+    return parsed.withColumns(columns).drop("_fields", *unwanted)
 
 
 def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +127,9 @@ def read_product_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan_products(read_lines(spark, folder).drop("received_at").where(is_product_record()))
 
 
-def scan_logs(lines: DataFrame) -> DataFrame:
+def scan_logs(lines: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
     """Read JSON lines of site navigation as events."""
-    return _log_reader().scan(lines, F.col("line"))
+    return _log_reader().scan(lines, F.col("line"), wanted)
 
 
 @built_once
@@ -124,12 +138,13 @@ def _log_reader() -> _Reader:
     texts |= {"sku": "props.sku", "source": "props.source"}
     columns = {name: _text(path) for name, path in texts.items()}
     columns |= {"ts": parse_instant(as_text(_value("ts"))), "value": as_number(_value("props.value"), MONEY)}
-    return _Reader(dict.fromkeys(texts.values(), TEXT) | {"ts": TEXT, "props.value": ANY}, columns)
+    leaves = {name: {path: TEXT} for name, path in texts.items()} | {"ts": {"ts": TEXT}, "value": {"props.value": ANY}}
+    return _Reader(leaves, columns)
 
 
-def scan_offers(feeds: DataFrame) -> DataFrame:
+def scan_offers(feeds: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
     """Read partner offers in any of their layouts. A column takes the first of its paths that has a value."""
-    return _offer_reader().scan(feeds, quote_long_decimals(F.col("body"), "price"))
+    return _offer_reader().scan(feeds, quote_long_decimals(F.col("body"), "price"), wanted)
 
 
 @built_once
@@ -142,4 +157,6 @@ def _offer_reader() -> _Reader:
         "stock": F.when(found["stock"].isNull(), 0).otherwise(parse_integer(as_written(found["stock"]))),
         "lead_days": parse_integer(as_written(found["lead_days"])),
     }
-    return _Reader({path: ANY for paths in OFFER_PATHS.values() for path in paths}, columns)
+    leaves = {name: dict.fromkeys(paths, ANY) for name, paths in OFFER_PATHS.items()}
+    leaves["price"] |= leaves.pop("cents")
+    return _Reader(leaves, columns)

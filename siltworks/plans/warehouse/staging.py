@@ -1,6 +1,6 @@
 """The four sources, and how the raw rows of each become a clean staging table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -31,7 +31,7 @@ class Source:
     input_table: str
     payload: str
     staging_table: str
-    scan: Callable[[DataFrame], DataFrame]
+    scan: Callable[[DataFrame, Collection[str]], DataFrame]
     required: Sequence[str]
     columns: Sequence[str]
     key: Sequence[str] = ()
@@ -44,25 +44,31 @@ class Source:
         """The columns of a raw row."""
         return SCHEMAS[self.input_table]
 
-    def classify(self, raw: DataFrame) -> DataFrame:
-        """Scan the raw rows and add their `fate`: usable, rejected, or ignored as no record at all."""
+    def classify(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Scan the raw rows and add their `fate`: usable, rejected, or ignored as no record at all.
+
+        If `columns` are named, only they and the required ones are computed.
+        """
         complete = reduce(and_, map(F.isnotnull, self.required))
         fate = F.when(~self.is_record(), IGNORED).when(complete, USABLE).otherwise(REJECTED)
-        return self.scan(raw).withColumn("fate", fate)
+        wanted = [*self.required, *(self.columns if columns is None else columns)]
+        return self.scan(raw, wanted).withColumn("fate", fate)
 
-    def usable(self, raw: DataFrame) -> DataFrame:
-        """Return all usable rows, superseded versions included."""
-        return self.scan(raw.where(self.is_record())).dropna(subset=list(self.required)).select(*self.columns)
+    def usable(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Return all usable rows, superseded versions included, with all columns or only the named ones."""
+        columns = columns or self.columns
+        scanned = self.scan(raw.where(self.is_record()), [*self.required, *columns])
+        return scanned.dropna(subset=list(self.required)).select(*columns)
 
     def keep_one_per_key(self, usable: DataFrame) -> DataFrame:
         """Drop the usable rows that lose to another with the same key."""
         return self.choose(usable, self.key, self.order) if self.key else usable
 
     def stage(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Return the staging rows. Naming the `columns` that are needed keeps the others out of the shuffle."""
+        """Return the staging rows. Naming the `columns` that are needed spares parsing and shuffling the others."""
         columns = columns or self.columns
-        needed = dict.fromkeys([*columns, *self.key, *self.order])
-        return self.keep_one_per_key(self.usable(raw).select(*needed)).select(*columns)
+        needed = list(dict.fromkeys([*columns, *self.key, *self.order]))
+        return self.keep_one_per_key(self.usable(raw, needed)).select(*columns)
 
     def stage_with_rejects(self, raw: DataFrame, rejects: str) -> DataFrame:
         """Store the rejected raw rows, unchanged, at `rejects` and return the staging rows. Parses once."""
@@ -77,18 +83,21 @@ def staged(spark: SparkSession, data_dir: str, source: Source, *columns: str) ->
     return source.stage(read_payloads(spark, data_dir, source.input_table), columns)
 
 
-def scan_normalized_products(lines: DataFrame) -> DataFrame:
+def scan_normalized_products(lines: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Scan product lines, trim their texts and give known categories their proper spelling."""
     texts = {name: empty_as_null(F.trim(name)) for name in ("sku", "product_name", "category", "subcategory")}
     category = F.coalesce(
         proper_spelling(F.col("category"), CATEGORIES), corrected(F.col("category"), KNOWN_MISSPELLINGS)
     )
-    return scans.scan_products(lines).withColumns(texts).withColumn("category", category)
+    return scans.scan_products(lines, [*texts, *wanted]).withColumns(texts).withColumn("category", category)
 
 
 def with_session_ids(events: DataFrame) -> DataFrame:
-    """Add `session_no`, `session_id` and `session_start` to staged events."""
-    return sessionize(pin(events), "user_id", "ts")
+    """Add `session_no`, `session_id` and `session_start` to staged events.
+
+    They are read twice, both times from the one shuffle that dropped their redeliveries.
+    """
+    return sessionize(events, "user_id", "ts")
 
 
 TRANSACTIONS = Source(

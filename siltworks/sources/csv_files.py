@@ -1,85 +1,159 @@
-"""Headed UTF-8 CSV files that keep padding, quotes and line breaks exactly as they are."""
+"""Headed UTF-8 CSV files that keep padding, quotes and line breaks exactly as they are.
+
+Spark's CSV reader and writer both rewrite line breaks inside quoted fields, so records are taken
+apart and put together by expressions here.
+"""
 
 import csv
 import io
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
 
+from siltworks.functions.text import empty_as_null
+from siltworks.operators.frames import with_columns_once, with_numbers
+from siltworks.operators.joins import lookup_join
+from siltworks.scratch import pin_as_table
 from siltworks.session import map_concurrently
 from siltworks.sources.files import Location
+from siltworks.sources.text_files import number_lines, with_file_facts
 
 LINE_END = "\r\n"
 
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+
 # The low 33 bits of a monotonically increasing id count the rows within one task.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# Room for every decimal that a double can have.
+_PLAIN_NUMBER = "0.0" + "#" * 339
+
+
+class CsvScan(NamedTuple):
+    """The typed `rows` of CSV files, and the `file_name`, exact `record` and `reason` of the `malformed` ones."""
 
-def read_csv(spark: SparkSession, location: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Read headed CSV files against a declared schema, matching columns by name.
+    rows: DataFrame
+    malformed: DataFrame
+    malformed_count: int
 
-    Padding is kept. A value that does not fit its type is null, as is a declared column that the
-    files lack. All files must have the same header. `multiline` allows line breaks inside quoted
-    fields, at the price of one task per file.
+
+def read_csv(spark: SparkSession, location: str, schema: str, optional: Collection[str] = ()) -> CsvScan:
+    """Read headed CSV files against a declared schema, matching each file's columns by their exact names.
+
+    A declared column that a header lacks is an error, unless it is `optional` and so null. A record
+    is malformed for its `field_count` if it does not part into as many fields as its header, or for
+    a `bad_value` if a field does not fit its type. Empty fields are null and empty lines are skipped.
     """
-    texts = spark.read.csv(location, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     fields = StructType.fromDDL(schema).fields
-    if not any(field.name in texts.columns for field in fields):
-        raise ValueError(f"The header of {location} names none of the expected columns: {schema}")
-    return texts.select(
-        [
-            (texts[field.name] if field.name in texts.columns else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in fields
-        ]
+    lines = number_lines(with_file_facts(spark.read.text(location, lineSep="\n", recursiveFileLookup=True)))
+    headers = lines.where("line_no = 1").select("file_path", _fields(_without_return(F.col("line"))).alias("header"))
+    headers = pin_as_table(headers).rows
+    needed = F.array(*(F.lit(field.name) for field in fields if field.name not in optional))
+    lacks = headers.select("file_path", F.array_except(needed, F.coalesce("header", F.array())).alias("absent"))
+    if refused := lacks.where(F.size("absent") > 0).first():
+        raise ValueError(f"The header of {refused.file_path} lacks {', '.join(refused.absent)}.")
+
+    places = {field.name: F.array_position("header", field.name).cast("int") - 1 for field in fields}
+    layout = F.struct(F.size("header").alias("_width"), *(place.alias(name) for name, place in places.items()))
+    layouts = headers.select("file_path", layout.alias("layout"))
+    records = lookup_join(_records(lines.where("line_no > 1")), layouts, ["file_path"])
+    records = with_columns_once(records.where("record != ''"), _fields(F.col("record")).alias("fields"))
+    texts = {name: F.get("fields", F.col("layout")[name]) for name in places}
+    typed = {field.name: texts[field.name].try_cast(field.dataType) for field in fields}
+    misfit = F.coalesce(*(F.when(typed[name].isNull() & texts[name].isNotNull(), "bad_value") for name in typed))
+    reason = F.when(F.array_size("fields") == F.col("layout._width"), misfit).otherwise("field_count")
+    fault = F.when(reason.isNotNull(), F.struct("file_name", "record", reason.alias("reason")))
+    judged = records.select(*(value.alias(name) for name, value in typed.items()), fault.alias("_fault"))
+    stored, count = pin_as_table(judged, counting=F.isnotnull("_fault"))
+    malformed = stored.where(F.isnotnull("_fault")).select("_fault.*")
+    return CsvScan(stored.where(F.isnull("_fault")).drop("_fault"), malformed, count)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted line break has parted; return `file_path`, `file_name` and `record`.
+
+    Only a line with an odd number of quotes can open or close a field, so only those are put in
+    order, and files are still read in parallel blocks. Such lines open and close in turn. One that
+    cannot open a field, as with a stray quote in `5" nail`, always leaves none open.
+    """
+    line, file = F.col("line"), ["file_path", "file_name"]
+    in_file = Window.partitionBy("file_path").orderBy("line_no")
+    odd = lines.where((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1).select(
+        "file_path",
+        "line_no",
+        line.rlike(rf"\A(?:{CSV_FIELD},)*+{_OPEN_FIELD}\z").alias("can_open"),
+        F.row_number().over(in_file).alias("turn"),
+        F.lead("line_no").over(in_file).alias("last"),
     )
+    since_closed = F.col("turn") - F.max(F.when(F.col("can_open"), 0).otherwise(F.col("turn"))).over(in_file)
+    opening = odd.withColumn("opens", since_closed % 2 == 1).where("opens").withColumnRenamed("line_no", "first")
+    parted = with_numbers(opening, F.col("first"), F.col("last"), "line_no").select("file_path", "line_no", "first")
+    marked = lines.join(pin_as_table(parted).rows, ["file_path", "line_no"], "left")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = marked.where(F.isnotnull("first")).groupBy(*file, "first").agg(whole.alias("line")).drop("first")
+    records = marked.where(F.isnull("first")).select(*file, "line").unionByName(joined)
+    return records.select(*file, _without_return(line).alias("record"))
+
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-def _quoted_if_needed(text: Column) -> Column:
+
+def _fields(record: Column) -> Column:
+    """Return the fields of a record, or null if its quotes do not let it be taken apart."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return empty_as_null(F.when(field.startswith('"'), inner).otherwise(field))
+
+    closed = F.concat(record, F.lit(","))
+    quoted = F.when(closed.rlike(rf"\A(?:{CSV_FIELD},)*+\z"), F.regexp_extract_all(closed, F.lit(f"({CSV_FIELD}),")))
+    return F.transform(F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")), unquoted)
+
+
+def csv_field(value: Column, data_type: DataType) -> Column:
+    """Return the CSV text of a value: quoted only if it must be, and a number without exponent."""
+    text = value.cast("string")
+    if isinstance(data_type, DoubleType | FloatType):
+        plain = F.call_function("format_number", text.cast("double"), F.lit(_PLAIN_NUMBER))
+        return F.when(text.contains("E"), plain).otherwise(text)
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text) if data_type == StringType() else text
 
 
 def csv_record(df: DataFrame) -> Column:
-    """Return the CSV text of each row of `df`: minimal quoting, null as empty, no line end."""
-    fields = [
-        _quoted_if_needed(df[index]) if field.dataType == StringType() else df[index].cast("string")
-        for index, field in enumerate(df.schema.fields)
-    ]
+    """Return the CSV text of each row of `df`, with null as empty and no line end."""
+    fields = [csv_field(df[index], field.dataType) for index, field in enumerate(df.schema.fields)]
     return F.array_join(F.array(*fields), ",", null_replacement="")
 
 
-def export_csv(df: DataFrame, location: str) -> int:
+def export_csv(df: DataFrame, location: str, record: Column | None = None) -> int:
     """Overwrite `location` with CSV files in the order of `df`; return the number of records.
 
-    Every file has the header and CRLF line ends. Records are rendered by `csv_record` and written
-    as text, because Spark's CSV writer turns line feeds inside a field into CRLF as well.
+    Every file has the header and CRLF line ends. Each `record`, by default `csv_record`, is written
+    as a line of text, and the files keep the `.txt` names that their tasks gave them: renaming would
+    copy them one by one on an object store.
     """
     folder = Location(df.sparkSession, location)
     folder.require_replaceable()
     header = io.StringIO()
     csv.writer(header, lineterminator=LINE_END).writerow(df.columns)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    line = F.concat(F.when(opens_file, header.getvalue()).otherwise(""), csv_record(df))
+    line = F.concat(F.when(opens_file, header.getvalue()).otherwise(""), csv_record(df) if record is None else record)
     written = Observation()
     lines = df.observe(written, F.count("*").alias("records")).select(line.alias("line"))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(location, lineSep=LINE_END)
-    _finish_files(folder, header.getvalue())
+    # Only the first task makes a file even without a row to carry the header.
+    first = folder.first_match("part-00000-*")
+    if first.size() == 0:
+        first.write_text(header.getvalue())
     return written.get["records"]
 
 
-def _finish_files(folder: Location, header: str) -> None:
-    """Name the text files `.csv`. The first task makes its file even without a row to carry the header."""
-    names = [name for name in folder.names() if name.endswith(".txt")]
-    if names and (folder / names[0]).size() == 0:
-        (folder / names[0]).write_text(header)
-    for name in names:
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.csv")
-
-
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Export each named report to `<folder>/<name>` and return the number of records of each."""
     counts = map_concurrently(spark, lambda name: export_csv(reports[name], f"{folder}/{name}"), reports)

@@ -1,124 +1,207 @@
-"""A Parquet table whose days are replaced in one step, for merges that must survive a stop."""
+"""Parquet tables whose days change in one step, for merges that must survive a stop."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.frames import empty_frame, union_all
-from siltworks.operators.joins import lookup_join
+from siltworks.operators.keyed import latest_per_key
 from siltworks.sources.files import Location, Markers
 
 _NO_DAY = "none"
 
+# A day that more batches than this have added to is folded into one write again.
+_WRITES_PER_DAY = 16
+
+# How to remove each data folder that this process has written, by its path. No other folder is ever removed.
+_WRITTEN_HERE: dict[str, Callable[[], None]] = {}
+
 
 class Batch(NamedTuple):
-    """Identifies a write. A stream numbers its batches upwards; a one-off batch needs only a name."""
+    """Identifies a write. A one-off batch needs only a name; a stream numbers its batches and gives its id."""
 
     name: str
     number: int = 0
+    stream_id: str | None = None
 
 
 class DayTable:
     """Rows that belong to days, with a marker file that says which folders hold each day now.
 
-    A write puts the days it changes into new folders and then publishes a new marker. A stop before
-    that leaves the table as it was, other days are never rewritten, and the marker remembers the
-    batch so that it counts once. Folders are cut by size: quiet days share one, a busy day has many.
-    There must be one writer at a time. Only days and folder numbers ever leave the executors.
+    A write goes into new folders and then publishes a new marker. A stop before that leaves the
+    table as it was, and the marker remembers the batch so that it counts once. A batch either
+    replaces days or only adds its own rows to them; `fold` then combines a day's rows when it is
+    read. Folders are cut by size: quiet days share one, a busy day has many. There must be one
+    writer at a time. Only days and folder numbers ever leave the executors.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, day: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        day: Column,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
+        self.location = location.rstrip("/")
         self.schema = schema
         self.day = day
+        self._fold = fold
         self._empty = empty_frame(spark, schema)
-        self._data = Location(spark, location) / "data"
         self._markers = Markers(Location(spark, location) / "markers")
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """Return the current rows, of all days or only of `days`."""
-        places = self._state(self._markers.last())["days"]
+        """Return the current rows, of all days or only of `days`. Days of a single write need no fold."""
+        places = _state(self._markers)["days"]
         if days is not None:
             places = {label: places[label] for label in map(_label, days) if label in places}
-        if not places:
-            return self._empty
-        # A shared folder may also hold days that were not asked for or have been replaced since.
-        stamps = ", ".join(f"'{place['write']}/{label}'" for label, place in places.items())
-        stored = self.spark.read.schema(f"{self.schema}, _stamp string").parquet(*self._folders(places))
-        return stored.where(f"_stamp IN ({stamps})").drop("_stamp")
+        single = self._stored({label: writes for label, writes in places.items() if len(writes) == 1})
+        several = {label: writes for label, writes in places.items() if len(writes) > 1}
+        return single.unionByName(self._fold(self._stored(several))) if several else single
 
-    def versions(self) -> dict[date | None, str]:
-        """Return every stored day with the name of the write that last replaced it."""
-        places = self._state(self._markers.last())["days"]
-        return {_day(label): place["write"] for label, place in places.items()}
+    def versions(self) -> dict[date | None, set[str]]:
+        """Return every stored day with the names of the writes that make it up."""
+        return {_day(label): set(writes) for label, writes in _state(self._markers)["days"].items()}
 
-    def unused_folders(self) -> list[str]:
-        """Return the folders that hold no current day, for the owner of the table to clear away."""
-        current = self._folders(self._state(self._markers.last())["days"])
-        writes = [self._data / name for name in self._data.names()]
-        found = {(write / name).path for write in writes for name in write.names() if name.startswith("_part=")}
-        return sorted(found - set(current))
+    def commits(self) -> int:
+        """Return how many writes have been published."""
+        return self._markers.last()
 
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """Return the days that `rows` belong to."""
         return {day for (day,) in rows.select(self.day).distinct().collect()}
 
     def has_applied(self, batch: Batch) -> bool:
-        """Tell whether `batch` is already part of the table."""
-        return self._state(self._markers.last())["batches"].get(batch.name, -1) >= batch.number
+        """Tell whether `batch` is already part of the table. Numbers from another stream mean nothing, and raise."""
+        number, stream_id = _state(self._markers)["batches"].get(batch.name, (-1, batch.stream_id))
+        if stream_id != batch.stream_id:
+            raise ValueError(f"{self.location} belongs to a stream with another checkpoint; use that or a new output.")
+        return number >= batch.number
 
     def replace_days(self, rows: DataFrame, days: Iterable[date | None] = (), batch: Batch | None = None) -> None:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not."""
-        number = self._markers.last()
-        state = self._state(number)
-        for day in days:
-            state["days"].pop(_label(day), None)
-        state["days"] |= self._write(rows)
-        if batch:
-            state["batches"][batch.name] = batch.number
-        self._markers[number + 1].publish_json(state)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, removed: DataFrame | None = None
-    ) -> None:
-        """Insert `rows` in place of stored rows with the same keys, and drop the stored rows `removed`.
-
-        Only the days of `rows` and `removed` are read and rewritten, so a row that moves to another
-        day must have its old version in `removed`. Both frames are read several times; pin them if
-        they are costly.
+        seen, emptied = self.commits(), set(map(_label, days))
+        kept = {label: writes for label, writes in _state(self._markers)["days"].items() if label not in emptied}
+        self._publish(seen, kept | self._write(rows), batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows, already folded among themselves, to their days. A known `batch` is ignored.
+
+        Only these rows are written, until a day has gathered enough writes to be worth compacting.
+        """
+        if batch and self.has_applied(batch):
+            return
+        seen, places = self.commits(), _state(self._markers)["days"]
+        added = {label: places.get(label, {}) | writes for label, writes in self._write(rows).items()}
+        self._publish(seen, places | added, batch)
+        self._rewrite([day for day, writes in self.versions().items() if len(writes) > _WRITES_PER_DAY])
+
+    def compact(self) -> list[str]:
+        """Rewrite days until the folders in use hold nothing but final rows, and remove the superseded folders.
+
+        Only folders that this process wrote are removed; those of earlier runs are returned, for the
+        table's owner to clear away. Reads that began earlier must have ended.
         """
-        changed = rows if removed is None else union_all([rows, removed])
-        days = self.days_of(changed)
+        state = _state(self._markers)
+        places = state["days"]
+        final = _days_per_folder({label: writes for label, writes in places.items() if len(writes) == 1})
+        mixed = {folder for folder, written in state["folders"].items() if final[folder] < written}
+        self._rewrite([_day(label) for label in places if mixed & _days_per_folder({label: places[label]}).keys()])
+        for folder in _WRITTEN_HERE.keys() & self.unused_folders():
+            _WRITTEN_HERE.pop(folder)()
+        return self.unused_folders()
+
+    def unused_folders(self) -> list[str]:
+        """Return the folders that hold no current day."""
+        data = Location(self.spark, self.location) / "data"
+        writes = [data / name for name in data.names()]
+        found = {(write / name).path for write in writes for name in write.names() if name.startswith("_part=")}
+        return sorted(found.difference(self._paths(_state(self._markers)["days"])))
+
+    def records(self) -> DataFrame:
+        """Return what the data files hold as it is, with superseded rows and unfolded ones."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.location}/data", recursiveFileLookup=True)
+
+    def _rewrite(self, days: list[date | None]) -> None:
         if days:
-            kept = lookup_join(self.read(days), changed.select(*keys), keys, "left_anti")
-            self.replace_days(kept.unionByName(rows), days, batch)
+            self.replace_days(self.read(days), days)
+
+    def _paths(self, places: dict[str, dict]) -> list[str]:
+        return [f"{self.location}/data/{folder}" for folder in sorted(_days_per_folder(places))]
+
+    def _stored(self, places: dict[str, dict]) -> DataFrame:
+        if not places:
+            return self._empty
+        # A shared folder may also hold days that were not asked for or have been replaced since.
+        stamps = ", ".join(f"'{write}/{label}'" for label, writes in places.items() for write in writes)
+        stored = self.spark.read.schema(f"{self.schema}, _stamp string").parquet(*self._paths(places))
+        return stored.where(f"_stamp IN ({stamps})").drop("_stamp")
 
     def _write(self, rows: DataFrame) -> dict[str, dict]:
         """Write rows into new folders, and return where each of their days went."""
         write = uuid.uuid4().hex[:16]
-        folder = (self._data / write).path
+        folder = Location(self.spark, self.location) / "data" / write
+        remove = folder.create_removable()
         (
             rows.to(self._empty.schema)
             .withColumn("_stamp", F.concat(F.lit(f"{write}/"), F.coalesce(self.day.cast("string"), F.lit(_NO_DAY))))
             .hint("rebalance", "_stamp")
             .withColumn("_part", F.spark_partition_id())
             .write.partitionBy("_part")
-            .parquet(folder)
+            .parquet(folder.path, mode="append")
         )
-        written = self.spark.read.schema("_stamp string, _part int").parquet(folder)
+        written = self.spark.read.schema("_stamp string, _part int").parquet(folder.path)
         found = written.groupBy("_stamp").agg(F.collect_set("_part")).collect()
-        return {stamp.removeprefix(f"{write}/"): {"write": write, "parts": parts} for stamp, parts in found}
+        for name in {f"_part={part}" for _, parts in found for part in parts}:
+            _WRITTEN_HERE[(folder / name).path] = partial(remove, name)
+        return {stamp.removeprefix(f"{write}/"): {write: parts} for stamp, parts in found}
+
+    def _publish(self, seen: int, places: dict[str, dict], batch: Batch | None) -> None:
+        state = _state(self._markers)
+        batches = state["batches"] | ({batch.name: [batch.number, batch.stream_id]} if batch else {})
+        folders = {folder: state["folders"].get(folder, days) for folder, days in _days_per_folder(places).items()}
+        self._markers[seen + 1].publish_json({"days": places, "folders": folders, "batches": batches})
+
+
+class KeyedTable:
+    """A `DayTable` with one row per key, to which a batch adds only the rows that it inserts, changes or removes."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, day: Column, keys: Sequence[str]):
+        def latest(changes: DataFrame) -> DataFrame:
+            rows = latest_per_key(changes.withColumn("_day", day), ["_day", *keys], ["_commit", "_present"])
+            return rows.where("_present").drop("_day")
+
+        self.changes = DayTable(spark, location, f"{schema}, _commit bigint, _present boolean", day, latest)
+
+    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
+        """Return the current rows, of all days or only of `days`."""
+        return self.changes.read(days).where("_present").drop("_commit", "_present")
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None) -> None:
+        """Drop the rows `removed`, then insert `rows` in place of those with the same day and keys.
+
+        A row that moves to another day must be in `removed` under its old one, for which the keys
+        and the day are enough. No stored row is read.
+        """
+        sides = {True: rows} if removed is None else {True: rows, False: removed}
+        changes = union_all(side.withColumn("_present", F.lit(present)) for present, side in sides.items())
+        self.changes.append(changes.withColumn("_commit", F.lit(self.changes.commits())), batch)
+
+
+def _state(markers: Markers) -> dict:
+    """Return each day's folder numbers by write, the days written to each folder, and each batch's last number."""
+    return markers.latest() or {"days": {}, "folders": {}, "batches": {}}
 
-    def _folders(self, places: dict[str, dict]) -> list[str]:
-        parts = {(place["write"], part) for place in places.values() for part in place["parts"]}
-        return [f"{self._data.path}/{write}/_part={part}" for write, part in sorted(parts)]
 
-    def _state(self, number: int) -> dict:
-        return self._markers[number].read_json() if number else {"days": {}, "batches": {}}
+def _days_per_folder(places: dict[str, dict]) -> Counter:
+    return Counter(f"{write}/_part={part}" for day in places.values() for write, parts in day.items() for part in parts)
 
 
 def _label(day: date | None) -> str:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -41,6 +41,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
 
+    def first_match(self, pattern: str) -> "Location":
+        """Return the first entry of this folder whose name fits a glob pattern; there must be one."""
+        return self / self._file_system.globStatus((self / pattern)._handle)[0].getPath().getName()
+
     def size(self) -> int:
         """Return the bytes of this file, or of everything below this folder."""
         return self._file_system.getContentSummary(self._handle).getLength()
@@ -49,22 +53,26 @@ class Location:
         """Make this folder and its parents, if absent."""
         self._file_system.mkdirs(self._handle)
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def create_removable(self) -> Callable[..., None]:
+        """Make this folder, which must be new, and return the only means to remove it or a named part of it."""
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
+        return lambda part="": self._file_system.delete((self / part)._handle, True)
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        self.create_removable()
         self._file_system.deleteOnExit(self._handle)
 
     @contextmanager
     def temporary(self) -> Iterator["Location"]:
         """Make this folder, which must be new, for the length of a `with` block."""
-        self.create_temporary()
+        remove = self.create_removable()
         try:
             yield self
         finally:
-            self._file_system.delete(self._handle, True)
-            self._file_system.cancelDeleteOnExit(self._handle)
+            remove()
 
     def require_replaceable(self) -> None:
         """Raise unless this path is free or holds only Spark's output, so that a slip cannot wipe other files."""
@@ -121,3 +129,12 @@ class Markers:
             middle = (present + absent) // 2
             present, absent = (middle, absent) if self[middle].exists() else (present, middle)
         return present
+
+    def latest(self) -> Any:
+        """Return the value published last, or None."""
+        number = self.last()
+        return self[number].read_json() if number else None
+
+    def add(self, value: Any) -> None:
+        """Publish a value under the next number."""
+        self[self.last() + 1].publish_json(value)

@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siltworks.operators.relational import ColumnSpec, TableSpec
+from siltworks.scratch import pin_as_table
 from siltworks.session import map_concurrently, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.siltworks.jdbc."
@@ -75,8 +77,10 @@ class Database:
 
         Tasks commit one by one, so they write to unconstrained copies. The database then moves the
         rows into place, in the order of `specs`. A stop or a broken constraint leaves every table as
-        it was.
+        it was. So does a text that is too long for the database, which is refused rather than cut.
         """
+        if self._is_derby:
+            tables = {name: _refusing_long_texts(rows, name) for name, rows in tables.items()}
         with self.copies_of(tables) as staging:
             added = self.execute([self._move_into_place(spec, staging[spec.name]) for spec in specs])
         return {spec.name: rows for spec, rows in zip(specs, added)}
@@ -86,9 +90,12 @@ class Database:
         """Copy frames into new tables, yield the names of these, and drop them afterwards.
 
         A task that is lost just after its commit runs again and doubles its rows. The counts reveal
-        that, and the copy is then made anew.
+        that, and the copy is then made anew. Each frame is computed once beforehand, by all executors;
+        only sending it is held to the number of connections.
         """
-        expected = dict(zip(tables, map_concurrently(self.spark, lambda table: table.count(), tables.values())))
+        pinned = dict(zip(tables, map_concurrently(self.spark, pin_as_table, tables.values())))
+        tables = {name: table.rows for name, table in pinned.items()}
+        expected = {name: table.counted for name, table in pinned.items()}
         for _ in range(_COPY_ATTEMPTS):
             with self._staged(tables) as copies:
                 if all(self.count(copies[name]) == rows for name, rows in expected.items()):
@@ -234,5 +241,14 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def _refusing_long_texts(rows: DataFrame, table: str) -> DataFrame:
+    """Make a frame raise on a text that Derby, which counts UTF-16 units, would cut short when it casts it."""
+    for name in (name for name, kind in rows.dtypes if kind == "string"):
+        too_long = F.octet_length(F.encode(name, "UTF-16BE")) > 2 * _DERBY_LONGEST_TEXT
+        refusal = F.raise_error(f"{table}.{name} holds a text of over {_DERBY_LONGEST_TEXT} characters.")
+        rows = rows.withColumn(name, F.when(too_long, refusal).otherwise(F.col(name)))
+    return rows
+
+
 def _quoted(*names: str) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)

@@ -1,5 +1,6 @@
 """The declared input tables, and plain Parquet tables in and out."""
 
+import logging
 import math
 import uuid
 from collections.abc import Sequence
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.sources.csv_files import read_csv
+from siltworks.sources.csv_files import CsvScan, read_csv
 from siltworks.sources.files import Location
 from siltworks.sources.text_files import read_lines
 
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "shop_transactions": (
         "transaction_id bigint, product_id bigint, user_id bigint, transaction_date string, "
@@ -29,8 +32,8 @@ SCHEMAS = {
     "partner_feeds": "record_id bigint, partner string, ingest_date date, body string",
 }
 
-# Tables whose texts may hold line breaks. Their CSV files cannot be split between tasks.
-_MULTILINE_TABLES = {"shop_products"}
+# Columns that no sales report needs, and that a CSV file may therefore lack.
+_OPTIONAL_IN_CSV = {"shop_transactions": ("user_id", "ingest_date")}
 
 # Compressed bytes of JSON payloads that give one task enough to parse.
 _PAYLOAD_BYTES_PER_TASK = 128 * 1024
@@ -39,15 +42,18 @@ _PAYLOAD_BYTES_PER_TASK = 128 * 1024
 _CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
-def read_input(spark: SparkSession, name: str, location: str, input_format: str = "parquet") -> DataFrame:
+def read_input(
+    spark: SparkSession, name: str, location: str, input_format: str = "parquet", rejects: str | None = None
+) -> DataFrame:
     """Read the declared table `name` from Parquet files, headed CSV files or a catalog table.
 
     A table of raw payloads can also be read as `text`, from the files that hold one payload per line.
+    Malformed CSV records are stored at `rejects`; without that place they are an error.
     """
     if input_format == "parquet":
         return spark.read.schema(SCHEMAS[name]).parquet(location)
     if input_format == "csv":
-        return read_csv(spark, location, SCHEMAS[name], multiline=name in _MULTILINE_TABLES)
+        return _read_checked_csv(spark, name, location, rejects)
     if input_format == "table":
         return spark.read.table(location)
     if input_format == "text":
@@ -59,6 +65,22 @@ def read_input(spark: SparkSession, name: str, location: str, input_format: str
     raise ValueError(f"Unknown input format {input_format!r}; use parquet, csv, table or text.")
 
 
+def scan_csv_input(spark: SparkSession, name: str, location: str) -> CsvScan:
+    """Read the declared table `name` from headed CSV files, apart from its malformed records."""
+    return read_csv(spark, location, SCHEMAS[name], _OPTIONAL_IN_CSV.get(name, ()))
+
+
+def _read_checked_csv(spark: SparkSession, name: str, location: str, rejects: str | None) -> DataFrame:
+    scan = scan_csv_input(spark, name, location)
+    if scan.malformed_count and not rejects:
+        raise ValueError(f"{location} holds {scan.malformed_count} malformed records; name a place to set them aside.")
+    if scan.malformed_count:
+        logger.warning("%d malformed records of %s are set aside in %s", scan.malformed_count, location, rejects)
+    if rejects:
+        store_table(scan.malformed, rejects)
+    return scan.rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
     return read_input(spark, name, f"{data_dir}/{name}.parquet")

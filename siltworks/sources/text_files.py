@@ -1,17 +1,26 @@
 """Files of text lines, such as JSON-lines exports and CSV drops, turned into numbered records."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import utc_day
-from siltworks.scratch import pin
+from siltworks.operators.ordered import SUM, fold_earlier
+from siltworks.scratch import pin, pin_as_table
+from siltworks.sources.files import Location
+
+LINES_SCHEMA = "line_id bigint, file_path string, line_no bigint, ingest_date date, line string"
 
 # A day written in a file's own name, or else as the name of its folder.
 _DAY_IN_NAME = r"\d{4}-\d\d-\d\d"
 _DAY_AS_FOLDER = rf"{_DAY_IN_NAME}(?=/[^/]*\z)"
 
+# Every day from the year 1 to 9999 has this many line ids of its own.
+_IDS_PER_DAY = 10**12
+
 
 def with_file_facts(lines: DataFrame) -> DataFrame:
     """Describe each line of a batch or streaming text read by the file that it is in.
@@ -22,24 +31,64 @@ def with_file_facts(lines: DataFrame) -> DataFrame:
     name, path, modified = (F.col(f"_metadata.file_{fact}") for fact in ("name", "path", "modification_time"))
     named_day = F.coalesce(F.regexp_substr(name, F.lit(_DAY_IN_NAME)), F.regexp_substr(path, F.lit(_DAY_AS_FOLDER)))
     return lines.select(
-        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _decoded(name).alias("file_name"),
+        _decoded(path).alias("file_path"),
         modified.alias("received_at"),
         F.coalesce(named_day.try_cast("date"), utc_day(modified)).alias("ingest_date"),
-        F.struct(path, "_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give described lines a unique `line_id` that rises by day, by file and within each file."""
-    placed = lines.withColumn("row", F.monotonically_increasing_id()).orderBy("ingest_date", "block", "row")
-    return pin(placed.withColumn("line_id", F.monotonically_increasing_id() + first_id).drop("block", "row"))
+def number_lines(lines: DataFrame, first_id: Column | int = 0, within: Sequence[str] = ()) -> DataFrame:
+    """Give described lines their `line_no` in their file, from 1, and a `line_id` that rises by day, file and line.
+
+    Ids count from `first_id`, anew for each value of the columns `within`. Only the sizes of the
+    files' blocks are sorted, and no number depends on how files were cut into blocks.
+    """
+    block = ["ingest_date", "file_path", "block"]
+    placed = pin(lines.withColumn("row", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*block).agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
+    before = F.zeroifnull("before")
+    starts = fold_earlier(sizes, within, block, SUM, F.col("size"), "before").select(
+        *block,
+        "first_row",
+        (before + first_id).alias("line_id"),
+        (before - F.min(before).over(Window.partitionBy("file_path")) + 1).alias("line_no"),
+    )
+    numbers = {name: F.col(name) + (F.col("row") - F.col("first_row")) for name in ("line_id", "line_no")}
+    return placed.join(pin_as_table(starts).rows, block).withColumns(numbers).drop("block", "row", "first_row")
 
 
 def read_lines(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
-    """Read the UTF-8 files below `folder` as `line_id`, `file_name`, `received_at`, `ingest_date`, `line`.
+    """Read the UTF-8 files below `folder` as described and numbered lines.
 
-    With `day`, only the subfolder `YYYY-MM-DD` is listed and read.
+    With `day`, only the subfolder `YYYY-MM-DD` is listed and read. A line's id depends only on the
+    files of its own day, so ids stay unique and rising when days are read in separate runs, or again.
     """
     location = folder if day is None else f"{folder}/{day.isoformat()}"
-    return number_lines(with_file_facts(spark.read.text(location, recursiveFileLookup=True)))
+    return _numbered_by_day(with_file_facts(spark.read.text(location, recursiveFileLookup=True)))
+
+
+def read_day_folders(
+    spark: SparkSession, folder: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """Do as `read_lines` does for the subfolders whose name ends in a day of this inclusive range.
+
+    Everything below such a folder belongs to its day, whatever the files are called.
+    """
+    root = Location(spark, folder)
+    days = {name: name[-10:] for name in root.names() if re.search(rf"{_DAY_IN_NAME}\Z", name)}
+    wanted = [(root / name).path for name, day in days.items() if first_day.isoformat() <= day <= last_day.isoformat()]
+    # Without a wanted day, a filter that fits no file gives an empty frame with the same columns.
+    texts = spark.read.text(wanted or folder, recursiveFileLookup=True, pathGlobFilter="*" if wanted else "/")
+    day = F.regexp_substr("file_path", F.lit(rf"{_DAY_IN_NAME}(?=/)(?!.*{_DAY_IN_NAME}/)"))
+    return _numbered_by_day(with_file_facts(texts).withColumn("ingest_date", day.cast("date")))
+
+
+def _numbered_by_day(lines: DataFrame) -> DataFrame:
+    return number_lines(lines, F.unix_date("ingest_date").cast("bigint") * _IDS_PER_DAY, within=["ingest_date"])
+
+
+def _decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

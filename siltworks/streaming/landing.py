@@ -11,6 +11,7 @@ from siltworks.plans.warehouse.scans import is_product_record, scan_products
 from siltworks.plans.warehouse.staging import Source
 from siltworks.sources.files import Location
 from siltworks.sources.text_files import number_lines, with_file_facts
+from siltworks.streaming.running import micro_batch
 
 
 class RawCollector:
@@ -34,7 +35,7 @@ class LineNumberer:
     """Turns streamed lines of text into Parquet records with a `line_id`, in a folder that other jobs watch.
 
     Ids rise within a file and from batch to batch. A batch appears by a rename, so it is there whole
-    or not at all.
+    or not at all. The folder belongs to the first stream that writes to it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -45,6 +46,11 @@ class LineNumberer:
         return lines.writeStream.foreachBatch(self._publish)
 
     def _publish(self, lines: DataFrame, number: int) -> None:
+        owner, stream_id = self.folder / "_stream.json", micro_batch(lines, number).stream_id
+        if not owner.exists():
+            owner.publish_json(stream_id)
+        if owner.read_json() != stream_id:
+            raise ValueError(f"{self.folder.path} belongs to a stream with another checkpoint; use a new output.")
         target = self.folder / f"batch-{number}"
         if target.exists():
             return

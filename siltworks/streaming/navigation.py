@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from siltworks.functions.times import time_slot, utc_day, utc_hour, within
+from siltworks.operators.frames import union_all
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.sessions import DEFAULT_GAP, activity_spans, merge_spans
 from siltworks.plans.warehouse.marts import CART, PURCHASE
 from siltworks.plans.warehouse.staging import LOGS
 from siltworks.scratch import pin
-from siltworks.sources.day_table import Batch, DayTable
-from siltworks.streaming.running import detach
+from siltworks.sources.day_table import DayTable, KeyedTable
+from siltworks.streaming.running import detach, micro_batch
 
 _TRAFFIC_SCHEMA = "hour_start timestamp, event string, events bigint"
 _SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, events bigint, purchases bigint"
 _CART_SCHEMA = "user_id string, sku string, cart_ts timestamp"
 _PURCHASE_SCHEMA = "user_id string, sku string, slot bigint, first_ts timestamp, last_ts timestamp"
+_CART_KEYS = ["user_id", "sku", "cart_ts"]
 _PURCHASE_KEYS = ["user_id", "sku", "slot"]
 
 
@@ -26,41 +28,47 @@ class HourlyTraffic:
     """Counts events per UTC hour and kind. Lines equal in id, kind and time are one event."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = DayTable(spark, location, _TRAFFIC_SCHEMA, utc_day(F.col("hour_start")))
+        self.spark = spark
+        self.table = KeyedTable(spark, location, _TRAFFIC_SCHEMA, utc_day(F.col("hour_start")), ["hour_start", "event"])
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        events = LOGS.usable(lines).select("event_id", "event", "ts").dropDuplicates()
+        events = LOGS.usable(lines, ["event_id", "event", "ts"]).dropDuplicates()
         counts = events.groupBy(utc_hour(F.col("ts")).alias("hour_start"), "event").agg(F.count("*").alias("events"))
         return counts.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, counts: DataFrame, number: int) -> None:
         """Store the new totals of the hours that a micro-batch changed. Repeating that is harmless."""
-        self.table.upsert(detach(counts, self.table.spark), ["hour_start", "event"], Batch("stream", number))
+        self.table.upsert(detach(counts, self.spark), micro_batch(counts, number))
 
 
 class SessionStream:
     """Keeps one stored row per session, open ones included. A late event may join two sessions into one."""
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = DEFAULT_GAP):
-        self.table = DayTable(spark, location, _SESSION_SCHEMA, utc_day(F.col("session_end")))
+        last_day = utc_day(F.col("session_end"))
+        self.spark = spark
+        self.table = KeyedTable(spark, location, _SESSION_SCHEMA, last_day, ["user_id", "session_start"])
         self.gap = gap
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        events = LOGS.usable(lines).select("event_id", "user_id", "event", "ts").dropna().dropDuplicates()
+        events = LOGS.usable(lines, ["event_id", "user_id", "event", "ts"]).dropna().dropDuplicates()
         return events.writeStream.foreachBatch(self.apply)
 
     def apply(self, events: DataFrame, number: int) -> None:
         """Merge events not seen before into the stored sessions near them. A repeated batch counts once."""
         counts = [F.count("*").alias("events"), F.count_if(F.col("event") == PURCHASE).alias("purchases")]
         # Computed even for a repeated batch, since that is what advances the stream's own state.
-        spans = detach(activity_spans(events, "user_id", "ts", counts, self.gap).drop("slot"), self.table.spark)
-        batch = Batch("stream", number)
-        if self.table.has_applied(batch):
+        spans = detach(activity_spans(events, "user_id", "ts", counts, self.gap).drop("slot"), self.spark)
+        batch = micro_batch(events, number)
+        if self.table.changes.has_applied(batch):
             return
-        near = pin(self._stored_near(spans))
+        near = self._stored_near(spans).withColumn("stored", F.struct("session_start", "session_end"))
         totals = [F.sum(name).alias(name) for name in ("events", "purchases")]
-        merged = pin(merge_spans(spans.unionByName(near), "user_id", totals, self.gap).drop("session_no"))
-        self.table.upsert(merged, ["user_id", "session_start"], batch, removed=near)
+        # The calendar bounds how many stored sessions one session can absorb.
+        origins = [F.collect_list("stored").alias("absorbed"), F.bool_or(F.isnull("stored")).alias("changed")]
+        merged = merge_spans(union_all([spans, near]), "user_id", [*totals, *origins], self.gap)
+        changed = pin(merged.where("changed"))
+        self.table.upsert(changed.select(*spans.columns), batch, changed.select("user_id", F.inline("absorbed")))
 
     def _stored_near(self, spans: DataFrame) -> DataFrame:
         """Return the stored sessions within the gap of the time that their user's new spans cover.
@@ -68,7 +76,7 @@ class SessionStream:
         Sessions are stored by the day on which they end, so days before the earliest span are not read.
         """
         first_day = spans.agg(F.min(utc_day(F.col("session_start")))).first()[0] or date.max
-        days = [day for day in self.table.versions() if first_day - day <= self.gap + timedelta(days=1)]
+        days = [day for day in self.table.changes.versions() if first_day - day <= self.gap + timedelta(days=1)]
         covered = spans.groupBy("user_id").agg(
             F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
         )
@@ -91,46 +99,48 @@ class AbandonedCarts:
         if patience < timedelta(seconds=1) or timedelta(days=1) % patience:
             raise ValueError("The patience must divide a day into whole slots.")
         self.patience = patience
-        self.table = DayTable(spark, f"{location}/carts", _CART_SCHEMA, utc_day(F.col("cart_ts")))
-        self.purchases = DayTable(spark, f"{location}/purchases", _PURCHASE_SCHEMA, utc_day(F.col("first_ts")))
+        self.table = KeyedTable(spark, f"{location}/carts", _CART_SCHEMA, utc_day(F.col("cart_ts")), _CART_KEYS)
+        slot_day = utc_day(F.col("first_ts"))
+        self.purchases = DayTable(spark, f"{location}/purchases", _PURCHASE_SCHEMA, slot_day, _widened)
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        events = LOGS.usable(lines).select("user_id", "sku", "event", "ts").dropna()
+        events = LOGS.usable(lines, ["user_id", "sku", "event", "ts"]).dropna()
         return events.where(F.col("event").isin(CART, PURCHASE)).writeStream.foreachBatch(self.apply)
 
     def apply(self, events: DataFrame, number: int) -> None:
         """Take in one micro-batch of carts and purchases. A repeated one changes nothing."""
-        events = pin(events)
-        purchase_days = self._record_purchases(events.where(F.col("event") == PURCHASE))
-        new_carts = events.where(F.col("event") == CART).select("user_id", "sku", F.col("ts").alias("cart_ts"))
-        days = self.table.days_of(new_carts) | _with_neighbours(purchase_days, -1)
-        carts = self.table.read(days).unionByName(new_carts)
-        abandoned = self._unsettled(carts, self.purchases.read(_with_neighbours(days, 1)))
-        self.table.replace_days(abandoned, days, Batch("stream", number))
-
-    def _record_purchases(self, purchases: DataFrame) -> set[date]:
-        """Widen the stored slots to cover these purchases, and return their days."""
-        time = F.col("ts")
-        new = purchases.withColumns({"slot": time_slot(time, self.patience), "first_ts": time, "last_ts": time})
-        days = self.purchases.days_of(new)
-        slots = self.purchases.read(days).unionByName(new.drop("event", "ts")).groupBy(*_PURCHASE_KEYS)
-        self.purchases.replace_days(slots.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
-        return days
-
-    def _unsettled(self, carts: DataFrame, slots: DataFrame) -> DataFrame:
-        """Return, once each, the carts that no purchase in `slots` settles."""
+        batch = micro_batch(events, number)
+        if self.table.changes.has_applied(batch):
+            return
+        events, time = detach(events, self.purchases.spark), F.col("ts")
+        bought = events.where(F.col("event") == PURCHASE).withColumns(
+            {"slot": time_slot(time, self.patience), "first_ts": time, "last_ts": time}
+        )
+        self.purchases.append(_widened(bought), batch)
+        new = events.where(F.col("event") == CART).select("user_id", "sku", time.alias("cart_ts"))
+        stored_days = _with_neighbours(self.purchases.days_of(bought), -1)
+        carts = union_all([self.table.read(stored_days).withColumn("stored", F.lit(True)), new])
+        slots = self.purchases.read(_with_neighbours(stored_days | self.table.changes.days_of(new), 1))
+        changed = pin(self._judged(carts, slots).where(F.col("settled") == F.col("stored")))
+        self.table.upsert(changed.where(~F.col("settled")), batch, removed=changed.where("settled"))
+
+    def _judged(self, carts: DataFrame, slots: DataFrame) -> DataFrame:
+        """Return each cart once, with whether it is `stored` and whether a purchase in `slots` has `settled` it."""
         time = F.col("cart_ts")
         own_slot = time_slot(time, self.patience)
         probes = carts.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
         settles = (F.col("last_ts") >= time) & within(time, F.col("first_ts"), self.patience)
         return (
             lookup_join(probes, slots, _PURCHASE_KEYS)
-            .groupBy(*carts.columns)
-            .agg(F.count_if(settles).alias("settled"))
-            .where(F.col("settled") == 0)
+            .groupBy(*_CART_KEYS)
+            .agg((F.count_if(settles) > 0).alias("settled"), (F.count("stored") > 0).alias("stored"))
         )
 
 
+def _widened(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*_PURCHASE_KEYS).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def _with_neighbours(days: set[date], step: int) -> set[date]:
     ordinals = (day.toordinal() + step for day in days)
     return days | {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from siltworks.operators.frames import empty_frame
 from siltworks.scratch import pin, scratch_folder
+from siltworks.sources.day_table import Batch
 from siltworks.sources.files import Location
 
 # A job turns a stream into a writer; where it keeps its progress and how often it runs is left open.
@@ -55,6 +56,11 @@ def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]
                 spark.conf.set(name, before)
 
 
+def micro_batch(rows: DataFrame, number: int) -> Batch:
+    """Identify a micro-batch. A stream keeps its id for as long as its checkpoint, so a table can refuse any other."""
+    return Batch("stream", number, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+
+
 def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Compute the micro-batch of a stateful stream once, and return it as a frame of the session `spark`.
 

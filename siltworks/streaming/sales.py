@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from siltworks.functions.times import utc_day
+from siltworks.operators.frames import union_all
 from siltworks.plans.sales.incremental import DailySalesTable
-from siltworks.plans.warehouse.marts import dated_sales, sales_fact
-from siltworks.plans.warehouse.merge import TransactionTable
-from siltworks.plans.warehouse.staging import TRANSACTIONS
-from siltworks.scratch import pin
-from siltworks.sources.day_table import Batch, DayTable
+from siltworks.plans.warehouse.marts import sales_fact
+from siltworks.plans.warehouse.staging import REJECTED, TRANSACTIONS
+from siltworks.sources.day_table import KeyedTable
+from siltworks.sources.tables import store_table
+from siltworks.streaming.running import detach, micro_batch
 
 _FACT_SCHEMA = (
     "transaction_id string, user_id string, sku string, sale_day date, category string, "
@@ -29,31 +31,38 @@ class DailySalesStream:
 
     def apply(self, transactions: DataFrame, number: int) -> None:
         """Take in one micro-batch. A repeated one changes nothing."""
-        self.sales.merge(transactions, self.products, Batch("stream", number))
+        self.sales.merge(transactions, self.products, micro_batch(transactions, number))
 
 
 class SalesFactStream:
     """Applies exported lines to a stored sales fact as inserts, corrections and cancellations.
 
-    The staged versions beside the fact remember cancelled sales, so an older line cannot revive one.
+    The stream's state holds each id's newest version, cancelled or not, and the days on which the
+    sale has stood. So an older line cannot revive a sale, and no batch has to search the stored fact.
     """
 
     def __init__(self, products: DataFrame, location: str):
-        spark = products.sparkSession
+        self.spark = products.sparkSession
         self.products = products
-        self.versions = TransactionTable(spark, f"{location}/stg_transactions")
-        self.table = DayTable(spark, f"{location}/fct_sales", _FACT_SCHEMA, F.col("sale_day"))
+        self.rejects = f"{location}/rejected"
+        self.table = KeyedTable(self.spark, f"{location}/fct_sales", _FACT_SCHEMA, F.col("sale_day"), TRANSACTIONS.key)
 
     def __call__(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.apply)
-
-    def apply(self, lines: DataFrame, number: int) -> None:
-        """Take in one micro-batch. A repeated one changes nothing.
-
-        The fact goes first. Until the versions follow, a restart finds the same changes again,
-        including the day from which a corrected sale has to be removed.
-        """
-        changes = self.versions.changes(lines, f"stream-{number}")
-        facts = pin(sales_fact(changes.winners, self.products))
-        self.table.upsert(facts, TRANSACTIONS.key, removed=dated_sales(changes.replaced))
-        self.versions.apply(changes)
+        newest = F.max_by(F.struct(*TRANSACTIONS.columns), F.struct(*TRANSACTIONS.order)).alias("newest")
+        days = F.collect_set(utc_day(F.col("sold_at"))).alias("days")
+        sales = TRANSACTIONS.usable(lines).groupBy(*TRANSACTIONS.key).agg(newest, days)
+        rejected = TRANSACTIONS.classify(lines, columns=[]).where(F.col("fate") == REJECTED)
+        updates = union_all([sales, rejected.select(F.struct(*lines.columns).alias("rejected"))])
+        return updates.writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def apply(self, updates: DataFrame, number: int) -> None:
+        """Store the sales that a micro-batch touched, and its rejected lines. A repeated one changes nothing."""
+        batch, updates = micro_batch(updates, number), detach(updates, self.spark)
+        if self.table.changes.has_applied(batch):
+            return
+        store_table(updates.where(F.isnotnull("rejected")).select("rejected.*"), f"{self.rejects}/batch={number}")
+        sales = updates.where(F.isnotnull("newest"))
+        current_day = F.when(F.col("newest.quantity") > 0, utc_day(F.col("newest.sold_at")))
+        vacated = F.explode(F.array_except("days", F.array(current_day))).alias("sale_day")
+        facts = sales_fact(sales.select("newest.*"), self.products)
+        self.table.upsert(facts, batch, removed=sales.select(*TRANSACTIONS.key, vacated))

@@ -76,6 +76,7 @@ SQL_OF_JOB = {
     warehouse.staging_reject_causes: warehouse_sql.REJECT_CAUSES,
     warehouse.partner_schema_drift: warehouse_sql.PARTNER_FIELDS,
     warehouse.product_history: warehouse_sql.PRODUCT_VERSIONS,
+    warehouse.sales_restatements: warehouse_sql.REVENUE_RESTATEMENTS,
     warehouse.fct_sales: warehouse_sql.SALES_FACT,
     warehouse.dim_products: warehouse_sql.PRODUCT_DIMENSION,
     warehouse.dim_users: warehouse_sql.USER_DIMENSION,

@@ -10,7 +10,10 @@ import pytest
 from siltworks.operators.quality import grain_check
 from siltworks.plans.sales import audit, duckdb_sql, prices, queries, report
 from siltworks.plans.sales.incremental import DailySalesTable
+from siltworks.plans.sales.ingest import ingest_csv
+from siltworks.sources.csv_files import export_reports
 from siltworks.sources.day_table import Batch
+from siltworks.sources.tables import read_table
 from tests.helpers import assert_rows, csv_records, frame, in_order
 
 FIRST, SECOND, THIRD = date(2025, 8, 1), date(2025, 8, 2), date(2025, 8, 3)
@@ -55,8 +58,16 @@ def products(spark):
     return frame(PRODUCTS, "shop_products")
 
 
-def test_report_of_the_worked_example(products, tmp_path):
-    report.export_daily_sales(transactions(SALES), audit.repair_products(products), str(tmp_path / "report"))
+@pytest.mark.parametrize("through_csv", [False, True])
+def test_report_of_the_worked_example(spark, products, tmp_path, through_csv):
+    sales = transactions(SALES)
+    if through_csv:
+        export_reports(spark, {"sales": sales, "products": products}, str(tmp_path))
+        counts = ingest_csv(spark, str(tmp_path / "sales"), str(tmp_path / "products"), str(tmp_path / "tables"))
+        assert_rows(counts, [("transactions", 12, 0), ("products", 8, 0)])
+        sales = read_table(spark, str(tmp_path / "tables"), "shop_transactions")
+        products = read_table(spark, str(tmp_path / "tables"), "shop_products")
+    report.export_daily_sales(sales, audit.repair_products(products), str(tmp_path / "report"))
     written = [
         (name, date.fromisoformat(day), rank, *map(float, figures))
         for name, day, rank, *figures in csv_records(tmp_path / "report")
@@ -171,12 +182,18 @@ def test_merge_counts_a_batch_once_and_leaves_other_days_alone(spark, products,
     stored = DailySalesTable(spark, str(tmp_path))
     late = [(4, SECOND, 1, 20), (4, "unreadable", 2, 5)]
     stored.merge(transactions(SALES), products, Batch("first"))
-    before = stored.table.versions()
+    before, records = stored.table.versions(), stored.table.records().count()
     for _ in range(2):
         stored.merge(transactions(late), products, Batch("late"))
     assert {day for day, version in stored.table.versions().items() if version != before.get(day)} == {SECOND, None}
     expected = in_order(report.daily_sales(transactions(SALES + late), products))
     assert_rows(stored.report().select(*report.REPORT_COLUMNS), expected)
+    assert stored.table.records().count() == records + len(late)
+
+    assert DailySalesTable(spark, str(tmp_path)).table.compact() == []
+    stored.merge(transactions(late), products, Batch("late"))
+    assert_rows(stored.report().select(*report.REPORT_COLUMNS), expected)
+    assert stored.table.records().count() == len(expected)
 
 
 def test_buyer_estimates_are_within_five_percent(spark, data_dir, duck):

@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.operators.relational import ColumnSpec, TableSpec
-from siltworks.sources.csv_files import export_csv
-from siltworks.sources.day_table import Batch, DayTable
+from siltworks.sources import day_table
+from siltworks.sources.csv_files import export_csv, read_csv
+from siltworks.sources.day_table import Batch, DayTable, KeyedTable
 from siltworks.sources.files import Location, Markers
 from siltworks.sources.jdbc import Database, configured_or_embedded
 from siltworks.sources.tables import publish_table, read_input, store_table, write_clustered
-from siltworks.sources.text_files import read_lines
+from siltworks.sources.text_files import read_day_folders, read_lines
 from tests.helpers import assert_rows, csv_records, frame, in_order
 
 AWKWARD_TEXTS = [None, "", " padded ", "\ttab", "a,b", 'say "hi"', "line\nfeed", "re\rturn", "back\\slash", "#", "é青🎁"]
@@ -30,7 +31,7 @@ def failing(df):
 
 
 def test_csv_files_are_byte_for_byte_what_the_csv_module_writes(spark, tmp_path):
-    rows = [(text, n) for n, text in enumerate([*AWKWARD_TEXTS, "both\r\nends"])]
+    rows = [(text, n) for n, text in enumerate([*AWKWARD_TEXTS, "both\r\nends", "nul\0byte"])]
     assert export_csv(frame(rows, "text string, n int").coalesce(1), str(tmp_path / "out")) == len(rows)
     expected = io.StringIO()
     csv.writer(expected).writerows([("text", "n"), *rows])
@@ -50,18 +51,53 @@ def test_every_csv_file_has_a_header_and_an_export_replaces_the_last(spark, at_s
 
 
 def test_csv_round_trip_keeps_padding_and_line_breaks(spark, tmp_path):
-    products = [(n, text, " Toys ") for n, text in enumerate(AWKWARD_TEXTS)]
+    products = [(n, text, " Toys\r") for n, text in enumerate([*AWKWARD_TEXTS, "both\r\nends"])]
     export_csv(frame(products, "shop_products"), str(tmp_path / "out"))
     read = read_input(spark, "shop_products", str(tmp_path / "out"), "csv")
     assert_rows(read, [(n, text or None, category) for n, text, category in products])
 
 
-def test_csv_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("price,quantity,transaction_id,note\n1.50,many,7,x\n")
-    read = read_input(spark, "shop_transactions", str(tmp_path), "csv")
-    assert_rows(read, [(7, None, None, None, None, Decimal("1.50"), None)])
-    with pytest.raises(ValueError, match="none of the expected columns"):
-        read_input(spark, "shop_products", str(tmp_path), "csv")
+def test_csv_exports_need_no_renaming_and_have_no_exponents(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "move_to")
+    export_csv(frame(zip([12345678.9, -1e22, 0.00025, 2.5]), "amount double").coalesce(1), str(tmp_path / "out"))
+    assert csv_records(tmp_path / "out") == [["12345678.9"], ["-10000000000000000000000.0"], ["0.00025"], ["2.5"]]
+
+
+def test_csv_columns_are_matched_by_name_in_each_file_and_none_may_be_missing(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("price,id,note\n1.50,7,x\n")
+    (tmp_path / "b.csv").write_text('\ufeffid,"price",user\r\n8,,3\r\n', newline="")
+    scan = read_csv(spark, str(tmp_path), "id int, user int, price decimal(9,2)", optional=["user"])
+    assert_rows(scan.rows, [(7, None, Decimal("1.50")), (8, 3, None)])
+    (tmp_path / "c.csv").write_text("id,Price\n9,1\n")
+    with pytest.raises(ValueError, match="c.csv lacks price"):
+        read_csv(spark, str(tmp_path), "id int, price decimal(9,2)")
+
+
+def test_malformed_csv_records_are_set_aside_as_they_were_written(spark, settings, at_scale, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "0"})
+    # Deliberately damaged records, made up for the test.
+    good = {'1,5" nail,': (1, '5" nail', None), '2,"a\r\n\n""b","c\n,"': (2, 'a\r\n\n"b', "c\n,")}
+    good['3,"\n",x'] = (3, "\n", "x")
+    bad = {'"n/a",a,b': "bad_value"} | dict.fromkeys(["4,a,1,299.00", '5,"cut\r\noff"', '6,a,"b'], "field_count")
+    records = ["product_id,product_name,category", *good, "", *bad]
+    (tmp_path / "in.csv").write_text("\r\n".join(records), newline="")
+    with pytest.raises(ValueError, match="4 malformed records"):
+        read_input(spark, "shop_products", str(tmp_path / "in.csv"), "csv")
+    rows = read_input(spark, "shop_products", str(tmp_path / "in.csv"), "csv", str(tmp_path / "bad"))
+    assert_rows(rows, good.values())
+    assert_rows(spark.read.parquet(str(tmp_path / "bad")), [("in.csv", *fault) for fault in bad.items()])
+
+
+def test_a_lines_id_is_the_same_whichever_days_are_read_with_it(spark, tmp_path):
+    for name, text in {"2024-01-01/b": "3\n", "2024-01-01/a": "1\n2\n", "2024-01-02/a": "4\n"}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    columns = ["line_id", "line_no", "line"]
+    together = sorted(in_order(read_lines(spark, str(tmp_path)).select(columns)))
+    assert [row[1:] for row in together] == [(1, "1"), (2, "2"), (1, "3"), (1, "4")]
+    assert_rows(read_lines(spark, str(tmp_path), TUESDAY).select(columns), together[3:])
+    assert_rows(read_day_folders(spark, str(tmp_path), last_day=MONDAY).select(columns), together[:3])
+    assert read_day_folders(spark, str(tmp_path), first_day=date(2025, 1, 1)).isEmpty()
 
 
 def test_lines_are_numbered_in_order_across_splits(spark, settings, at_scale, tmp_path):
@@ -115,15 +151,38 @@ def days(spark, tmp_path):
     return table
 
 
-def test_upsert_moves_rows_between_days_and_can_empty_one(days):
-    before = days.versions()
-    days.upsert(frame([(3, None)], days.schema), ["key"], removed=frame([(3, TUESDAY)], days.schema))
-    assert_rows(days.read(), [(1, MONDAY), (2, MONDAY), (3, None), (4, None)])
-    assert_rows(days.read([TUESDAY, MONDAY]), [(1, MONDAY), (2, MONDAY)])
-    assert days.versions()[MONDAY] == before[MONDAY] and days.unused_folders() == []
-    days.replace_days(frame([], days.schema), [MONDAY])
-    assert_rows(days.read(), [(3, None), (4, None)])
-    assert [Path(folder).parent.name for folder in days.unused_folders()] == [before[MONDAY]]
+def test_upsert_writes_only_its_changes_and_can_move_a_row_or_empty_a_day(spark, tmp_path):
+    schema = "key int, day date, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, F.col("day"), ["key"])
+    table.upsert(frame([(1, MONDAY, 0), (2, MONDAY, 0), (3, TUESDAY, 0), (4, None, 0)], schema))
+    replaced = frame([(3, TUESDAY, 0), (2, MONDAY, 0)], schema)
+    table.upsert(frame([(3, None, 1), (2, MONDAY, 1)], schema), removed=replaced)
+    current = [(1, MONDAY, 0), (2, MONDAY, 1), (3, None, 1), (4, None, 0)]
+    assert_rows(table.read(), current)
+    assert_rows(table.read([TUESDAY, MONDAY]), current[:2])
+    assert table.changes.records().count() == 8
+    assert table.changes.compact() == []
+    assert_rows(table.changes.records().select("key", "day", "value"), current)
+
+
+def test_compaction_spares_clean_folders_and_only_lists_what_another_run_wrote(days, monkeypatch):
+    first = days.versions()[MONDAY]
+    monkeypatch.setattr(day_table, "_WRITTEN_HERE", {})
+    days.replace_days(frame([(5, TUESDAY)], days.schema))
+    second = days.versions()[TUESDAY]
+    left_over = days.compact()
+    assert {Path(folder).parent.name for folder in left_over} == first and all(map(Path.exists, map(Path, left_over)))
+    assert_rows(days.read(), [(1, MONDAY), (2, MONDAY), (5, TUESDAY), (4, None)])
+    commits = days.commits()
+    assert days.versions()[TUESDAY] == second and days.compact() == left_over and days.commits() == commits
+
+
+def test_a_day_with_many_writes_is_folded_by_itself(days, monkeypatch):
+    monkeypatch.setattr(day_table, "_WRITES_PER_DAY", 2)
+    for key, writes in [(5, 2), (6, 1)]:
+        days.append(frame([(key, TUESDAY)], days.schema))
+        assert len(days.versions()[TUESDAY]) == writes
+    assert_rows(days.read([TUESDAY]), [(3, TUESDAY), (5, TUESDAY), (6, TUESDAY)])
 
 
 def test_stopped_write_changes_nothing(days):
@@ -176,6 +235,13 @@ def test_append_is_all_or_nothing_and_keys_are_enforced(database):
     assert_rows(database.read_table("item"), items[1:])
 
 
+def test_a_text_too_long_for_the_database_is_refused_and_not_cut(database):
+    database.create_tables(KINDS)
+    with pytest.raises(Exception, match="item.note holds a text of over"):
+        database.append(kinds_and_items([(1, "a")], [(1, "🎁" * 16_337)]), KINDS)
+    assert database.count("kind") == 0
+
+
 def test_rows_doubled_by_a_repeated_task_are_appended_once(database, monkeypatch):
     write, repeats = Database._write, iter([True])
 

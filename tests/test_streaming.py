@@ -99,21 +99,33 @@ def test_purchase_settles_carts_of_the_hour_before_whenever_it_arrives(spark, de
     assert_rows(job.table.read(), [*(("u", "k", at(time)) for time in (-40.01, 20.01, 150.01)), ("u", "other", at(0))])
 
 
-def test_fact_follows_corrections_through_a_stop_between_its_tables(spark, tmp_path, monkeypatch):
-    job = SalesFactStream(frame([("k", "Toys")], "sku string, category string"), str(tmp_path))
-
-    def apply(number, *lines):
-        job.apply(frame([(number, day, line) for day, line in lines], "transaction_exports"), number)
-
-    apply(0, (MONDAY, export_line("moved", at(-1))), (MONDAY, export_line("cancelled", at(-1))))
-    corrections = [(WEDNESDAY, export_line("moved", at(1), 3)), (WEDNESDAY, export_line("cancelled", at(-1), 0))]
+def test_fact_follows_corrections_and_no_older_line_undoes_them(spark, deliver, tmp_path, monkeypatch):
+    job = SalesFactStream(frame([("k", "Toys")], "sku string, category string"), str(tmp_path / "fact"))
+    first = [(0, MONDAY, export_line(name, at(-1))) for name in ("moved", "cancelled", "untouched")]
+    corrections = [(1, WEDNESDAY, export_line("moved", at(1), 3)), (1, WEDNESDAY, export_line("cancelled", at(-1), 0))]
+    older = [(2, TUESDAY, line) for line in (export_line("moved", at(-1), 9), export_line("cancelled", at(-1)), "{")]
     with monkeypatch.context() as patch:
-        patch.setattr(job.versions, "apply", lambda changes: None)
-        apply(1, *corrections)
-    apply(1, *corrections)
-    apply(2, (TUESDAY, export_line("moved", at(-1), 9)), (TUESDAY, export_line("cancelled", at(-1))), (TUESDAY, "{"))
-    assert_rows(job.table.read(), [("moved", "u", "k", TUESDAY, "Toys", True, 3, Decimal(2), 6.0)])
-    assert_rows(spark.read.parquet(job.versions.rejects).select("line"), [("{",)])
+        patch.setattr(job.table.changes, "read", None)
+        deliver(job, "transaction_exports", first, corrections, older)
+    expected = [("moved", TUESDAY, 3, 6.0), ("untouched", MONDAY, 1, 2.0)]
+    assert_rows(job.table.read(), [(name, "u", "k", day, "Toys", True, n, 2, paid) for name, day, n, paid in expected])
+    assert job.table.changes.records().where("transaction_id = 'untouched'").count() == 1
+    assert_rows(spark.read.parquet(job.rejects).select("line"), [("{",)])
+
+
+@pytest.mark.parametrize("job", [HourlyTraffic, SessionStream, AbandonedCarts, LineNumberer])
+def test_an_output_refuses_a_stream_with_another_checkpoint(spark, settings, tmp_path, job):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    (tmp_path / "inbox").mkdir()
+    if job is LineNumberer:
+        (tmp_path / "inbox/lines.txt").write_text("line")
+        stream = watch_text(spark, str(tmp_path / "inbox"))
+    else:
+        inbox = write_tables(tmp_path / "inbox", nav_logs=logs(log_line("a", at(0))))
+        stream = watch(spark, inbox, SCHEMAS["nav_logs"])
+    start(job(spark, str(tmp_path / "out")), stream, str(tmp_path / "own")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start(job(spark, str(tmp_path / "out")), stream, str(tmp_path / "foreign")).awaitTermination()
 
 
 def test_dropped_csv_files_land_once_and_in_order(spark, tmp_path):

@@ -11,12 +11,13 @@ from siltworks.plans.warehouse import commerce, duckdb_sql, marts, monitoring, r
 from siltworks.plans.warehouse.merge import TransactionTable
 from siltworks.plans.warehouse.raw import RawLayer
 from siltworks.plans.warehouse.reprocess import DailyEventCounts
-from siltworks.plans.warehouse.staging import LOGS, OFFERS, PRODUCTS, SOURCES, TRANSACTIONS
+from siltworks.plans.warehouse.staging import LOGS, OFFERS, PRODUCTS, SOURCES, TRANSACTIONS, with_session_ids
 from siltworks.sources.tables import read_table
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     connect_duckdb,
+    executed_plan,
     export_line,
     files_below,
     frame,
@@ -183,9 +184,11 @@ def test_merge_gives_the_same_rows_in_any_order(spark, tmp_path):
         stored = TransactionTable(spark, str(tmp_path / name))
         for day in days:
             stored.merge(lines.where(F.col("ingest_date") == DAYS[day]), f"day-{day}")
-        rows = stored.table.read().select("transaction_id", "sold_at", "quantity", "first_arrival")
+        rows = stored.read().select("transaction_id", "sold_at", "quantity", "first_arrival")
         assert_rows(rows, [("moved", moved, 2, DAYS[0]), ("kept", NOON, 1, DAYS[0])])
         assert_rows(spark.read.parquet(stored.rejects).select("line_id"), [(3,)])
+        assert stored.compact() == []
+        assert_rows(stored.versions.records(), in_order(stored.read()))
 
 
 def test_landing_and_reprocessing_touch_only_their_days(spark, tmp_path):
@@ -227,7 +230,7 @@ def test_stopped_refresh_goes_on_without_rebuilding(spark, tables_root, tmp_path
 
     counts = warehouse.refresh(inputs)
     assert finished.items() <= files_below(tmp_path).items()
-    assert_rows(warehouse.refresh({}), in_order(counts))
+    assert_rows(warehouse.refresh({}), in_order(counts.withColumn("refreshed", F.lit(False))))
     duck = connect_duckdb(data_dir)
     for table, sql in {
         "staging/stg_logs": f"SELECT * EXCLUDE (opens, session_no, session_start) FROM ({duckdb_sql.SESSION_EVENTS})",
@@ -237,3 +240,44 @@ def test_stopped_refresh_goes_on_without_rebuilding(spark, tables_root, tmp_path
         "dashboard/conversion_funnel": duckdb_sql.CONVERSION_FUNNEL,
     }.items():
         assert_matches_sql(warehouse.read(table), duck, sql)
+
+
+def test_a_restart_lands_input_that_the_stopped_run_never_saw(spark, tmp_path, monkeypatch):
+    lines = [(DAYS[n], export_line(f"t{n}", NOON)) for n in range(2)]
+    warehouse = refresh.Warehouse(spark, str(tmp_path))
+    others = {name: frame([], source.schema) for name, source in SOURCES.items()}
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(refresh, "with_session_ids", None)
+        warehouse.refresh(others | {"transactions": exports(lines[0])})
+    untouched = files_below(tmp_path / "staging/stg_products")
+    warehouse.refresh({"transactions": exports(lines[1])})
+    assert_rows(warehouse.read("analytics/fct_sales").select("transaction_id"), [("t0",), ("t1",)])
+    assert files_below(tmp_path / "staging/stg_products") == untouched
+
+
+def test_a_very_wide_product_line_is_just_corrupt(spark):
+    commas = "," * 30_000
+    scanned = scans.scan_products(product_lines((DAYS[0], commas), (DAYS[0], f'k,"{commas}",,,1')))
+    assert_rows(scanned.select("corrupt", "product_name"), [(True, None), (False, commas)])
+
+
+def test_json_beyond_the_parsers_limits_reaches_the_rejects_unchanged(spark, tmp_path):
+    extremes = ["[" * 1001 + "]" * 1001, "9" * 1100, '"' + "x" * 21_000_000 + '"']
+    bodies = [f'{{"sku": "k", "unused": {value}}}' for value in ["1", *extremes]]
+    assert OFFERS.stage_with_rejects(feeds(bodies), str(tmp_path)).count() == 1
+    assert_rows(spark.read.parquet(str(tmp_path)).select("body"), zip(bodies[1:]))
+
+
+def test_staging_computes_only_the_columns_asked_for_and_sessions_parse_once(spark, tables_root, at_scale):
+    events = LOGS.stage(read_table(spark, str(tables_root / "sf0.001"), "nav_logs"), ["event_id", "user_id", "ts"])
+    plan = executed_plan(with_session_ids(events))
+    assert "device_id" not in plan and "props" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_deep_body_takes_few_passes(spark, monkeypatch):
+    passes, pin = [], monitoring.pin
+    monkeypatch.setattr(monitoring, "pin", lambda rows: passes.append(rows) or pin(rows))
+    drift = monitoring.schema_drift(feeds(['{"a": ' * 60 + "1" + "}" * 60]))
+    expected = [(".".join("a" * depth), "number" if depth == 60 else "object") for depth in range(1, 61)]
+    assert_rows(drift.select("path", "json_type"), expected)
+    assert len(passes) == 3
