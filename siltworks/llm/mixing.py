@@ -131,7 +131,8 @@ def plan_mix(
     laid = with_shuffled_offset(documents.where("size > 0"), "source_number", IDENTITY, words, "offset", seed)
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
     taken = with_numbers(laid, F.lit(0), F.lit(max_repeats - 1), "epoch").where(start + words / 2 <= F.col("target"))
-    draws = taken.withColumn("block", F.floor(start / block_words)).join(blocks.hint("merge"), ["source_number", "block"])
+    in_blocks = taken.withColumn("block", F.floor(start / block_words))
+    draws = in_blocks.join(blocks.hint("merge"), ["source_number", "block"])
     return Mix(documents, pin_as_table(draws.select(*_DOCUMENT, "epoch", "shard")), shards, seed)
 
 

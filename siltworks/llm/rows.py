@@ -41,7 +41,9 @@ def hashed_sample(df: DataFrame, key: str, rows: int, bound: int) -> DataFrame:
     return df.where(draw * rows < 2 * bound + 100).orderBy(draw, key).limit(bound)
 
 
-def with_shuffled_offset(df: DataFrame, group: str, keys: Sequence[str], size: Column, name: str, seed: int) -> DataFrame:
+def with_shuffled_offset(
+    df: DataFrame, group: str, keys: Sequence[str], size: Column, name: str, seed: int
+) -> DataFrame:
     """Put each group's rows in a fixed pseudo-random order of `keys`; add `name`, the sum of `size` before each row.
 
     The leading bits of the order cut a group into lanes of equal size. A lane is summed on its own

@@ -38,7 +38,7 @@ def test_a_shards_count_varies_like_a_hypergeometric_draw():
 def test_sources_come_within_half_a_document_of_their_targets(spark, corpus_dir):
     docs = queries.read_corpus(spark, corpus_dir, "documents").collect()
     rows = queries.source_mix(spark, corpus_dir).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((doc.doc_id, len(words_of(doc.text))) for doc in docs)
+    assert sorted(row[:2] for row in rows) == sorted((doc.doc_id, len(words_of(doc.text))) for doc in docs)
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     for source, target in targets.items():
@@ -65,7 +65,8 @@ def test_the_mixed_corpus_follows_the_plan_however_the_input_is_partitioned(spar
     mixed = mix.apply(docs)
     assert mixed.columns == docs.columns
     placed = in_order(mixed.select("doc_id", F.spark_partition_id(), "source"))
-    assert Counter(placed) == Counter((row.doc_id, at, row.source) for row in mix.usage().collect() for at in row.shards)
+    planned = [(row.doc_id, shard, row.source) for row in mix.usage().collect() for shard in row.shards]
+    assert Counter(placed) == Counter(planned)
     assert {(shard, source) for _, shard, source in placed} == {(shard, name) for shard in range(5) for name in "ab"}
     again = plan_mix(docs.repartition(3), **recipe).apply(docs.repartition(2))
     assert in_order(again.select("doc_id", F.spark_partition_id(), "source")) == placed

@@ -17,7 +17,8 @@ def brute_force(vectors: dict, query_ids, k):
     units = {vec_id: np.array(vector) / np.linalg.norm(vector) for vec_id, vector in vectors.items()}
     found = []
     for query_id in query_ids:
-        scored = sorted((-math.fsum(unit * units[query_id]), other) for other, unit in units.items() if other != query_id)
+        others = units.keys() - {query_id}
+        scored = sorted((-math.fsum(units[other] * units[query_id]), other) for other in others)
         found += [(query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1)]
     return found
 

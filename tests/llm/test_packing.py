@@ -24,7 +24,8 @@ def tokenizer_file(tokenizer_dir):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_chunks_give_the_tokenizers_own_ids(tokenizer_dir, name):
-    parts = [*"   \n\t\r\x00\x1c\x85\u00a0\u2003\u3000'.<a7é¿—中😀", "'s", "'ll", " the", "ing", "\n\n", "<|endoftext|>"]
+    parts = [*"   \n\t\r\x00\x1c\x85  　'.<a7é¿—中😀"]
+    parts += ["'s", "'ll", " the", "ing", "\n\n", "<|endoftext|>"]
     draw = random.Random(1)
     encoder, plain = Encoder.from_file(f"{tokenizer_dir}/{name}"), Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     for count in (0, 1500, 1500):

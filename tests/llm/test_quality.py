@@ -42,7 +42,8 @@ def textbook_perplexities(trusted, texts):
 
     seen = Counter(token for text in trusted for token in tokens(text))
     known = {token for token, count in seen.items() if count > 1}
-    counts = Counter((fold, gram) for text, fold in zip(trusted, text_folds(pa.array(trusted))) for gram in trigrams(text))
+    folds = text_folds(pa.array(trusted))
+    counts = Counter((fold, gram) for text, fold in zip(trusted, folds) for gram in trigrams(text))
     successors, taken_by_order = defaultdict(Counter), {}
     for order in (3, 2, 1):
         spectrum = Counter(counts.values())
@@ -54,7 +55,8 @@ def textbook_perplexities(trusted, texts):
 
     def perplexity(text, fold):
         sharing = {"<rare>": len(seen) - len(known) + 1}
-        return math.exp(-np.mean([math.log(probability(fold, gram) / sharing.get(gram[2], 1)) for gram in trigrams(text)]))
+        chances = [probability(fold, gram) / sharing.get(gram[2], 1) for gram in trigrams(text)]
+        return math.exp(-np.log(chances).mean())
 
     return len(known), [perplexity(text, 1 - fold) for text, fold in zip(texts, text_folds(pa.array(texts)))]
 
@@ -86,7 +88,8 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, corpus_dir):
 
 
 def test_quantiles_are_taken_within_each_language(spark):
-    rows = [("en", float(value), value <= 4) for value in range(1, 10)] + [(None, 50.0, None)] * 3 + [("en", None, True)]
+    rows = [("en", float(value), value <= 4) for value in range(1, 10)]
+    rows += [(None, 50.0, None)] * 3 + [("en", None, True)]
     found = language_quantiles(frame(rows, "lang string, perplexity double, trusted boolean"), 0.5).collect()
     assert {row.lang: row[1:] for row in found} == {
         "en": pytest.approx((3, 6, 2), rel=1e-3),

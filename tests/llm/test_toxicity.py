@@ -36,7 +36,8 @@ def test_held_out_flags(spark, corpus_dir):
     docs, labels = (queries.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
     flags = labels.selectExpr("doc_id", "toxic as grade")
     model = fit_severity(collect_examples(docs, flags.where("doc_id % 4 > 0")).graded_by_markers())
-    held_out = grade_toxicity(docs, model).selectExpr("doc_id", "int(toxic)").join(flags.where("doc_id % 4 = 0"), "doc_id")
+    verdicts = grade_toxicity(docs, model).selectExpr("doc_id", "int(toxic)")
+    held_out = verdicts.join(flags.where("doc_id % 4 = 0"), "doc_id")
     flagged = dict(held_out.groupBy("grade").avg("toxic").collect())
     assert flagged[0] < 0.02 and flagged[1] > 0.8
 
@@ -45,7 +46,7 @@ def test_grades_of_odd_documents(spark, at_scale):
     draw = random.Random(1)
     # Stand-ins for insults of rising strength, made up for the test.
     insults = ["", "meh", "grr meh", "argh grr"]
-    training = documents((doc_id, f"{prose(doc_id, draw.randint(5, 30))} {insults[doc_id % 4]}") for doc_id in range(600))
+    training = documents((n, f"{prose(n, draw.randint(5, 30))} {insults[n % 4]}") for n in range(600))
     grades = [(doc_id, doc_id % 4) for doc_id in range(600)] + [(1, 0), (2, None), (None, 3), (9999, 3)]
     examples = collect_examples(with_clashing_columns(training), frame(grades, GRADES), max_examples=400)
     assert len(examples.grades) == 400

@@ -54,7 +54,8 @@ def test_wildcards_quoting_ties_and_rules_without_a_token(spark):
         "s://ads.tests/": ("ads", "block"),
         "s://tie.test/": ("^tie^", "block"),
     }
-    pages = with_clashing_columns(frame([(url, "old", "mine") for url in cases], "url string, rule string, token string"))
+    pages = frame([(url, "old", "mine") for url in cases], "url string, rule string, token string")
+    pages = with_clashing_columns(pages)
     judged = judge_urls(pages, rules, default="unsure")
     assert judged.columns == ["url", "rule", "token", *CLASHING, "host", "path", "rule_kind", "verdict"]
     assert_rows(judged.select("url", "rule", "verdict", "token"), [(url, *got, "mine") for url, got in cases.items()])
