@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.broadcasts import shared
 from siltworks.llm.parcels import PARCELS, Parcel, dealt, opened, sealed
 from siltworks.llm.words import hash_texts, looked_up, mixed, runs, split_words, text_batches
 from siltworks.scratch import pin_as_table, workspace
@@ -129,13 +130,13 @@ def train_model(
     if not 0 < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"The vocabulary holds 1 to {MAX_VOCABULARY} words.")
     spark, texts = trusted.sparkSession, trusted.select("text")
-    context = spark.sparkContext
+    fewest_shards = min(spark.sparkContext.defaultParallelism, 8)
     with workspace(spark) as work:
         words = texts.mapInArrow(_word_counts, "word bigint, count bigint")
         words = work.store(words.groupBy("word").agg(F.sum("count").alias("count"))).rows
         chosen, tokens = _choose_vocabulary(words, vocabulary_size)
-        vocabulary = context.broadcast(chosen)
-        shards = 2 * math.ceil(max(tokens / words_per_shard, min(context.defaultParallelism, 8)) / 2)
+        vocabulary = shared(spark, chosen)
+        shards = 2 * math.ceil(max(tokens / words_per_shard, fewest_shards) / 2)
         found = texts.mapInArrow(partial(_trigram_counts, vocabulary, shards), PARCELS)
         counts = pin_as_table(found.repartitionById(shards, "task").mapInArrow(_merged_counts, PARCELS)).rows
         summaries = counts.mapInArrow(_summaries, "task int, words bigint, texts bigint, spectrum array<bigint>").collect()
@@ -146,7 +147,7 @@ def train_model(
     shard_words[[row.task for row in summaries]] = [row.words for row in summaries]
     return TrigramModel(
         vocabulary,
-        context.broadcast(_lower_orders(totals, len(chosen.ids))),
+        shared(spark, _lower_orders(totals, len(chosen.ids))),
         discounts(sum((np.array(row.spectrum) for row in summaries), np.zeros(4))),
         counts,
         shard_words,

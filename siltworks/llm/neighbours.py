@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.broadcasts import shared
 from siltworks.llm.rows import hashed_sample, only
 from siltworks.llm.words import runs, spans
 from siltworks.operators.frames import with_numbers
@@ -91,7 +92,7 @@ class MultiIndex:
         return int(np.quantile(depths or [total], recall, method="higher"))
 
     def _nearest(self, queries: DataFrame, k: int, depth: int) -> DataFrame:
-        layout = queries.sparkSession.sparkContext.broadcast((self.codebooks, self.cell_sizes, self.page_entries))
+        layout = shared(queries.sparkSession, (self.codebooks, self.cell_sizes, self.page_entries))
         visits = queries.select("vec_id", "embedding").mapInArrow(
             partial(_visits, layout, max(depth, k + 1)),
             "query_id bigint, query array<double>, page bigint, cells array<bigint>",
@@ -135,11 +136,11 @@ def build_index(
     centroids = max(1, min(math.isqrt(total // _ENTRIES_PER_CELL), len(sample), _MAX_CENTROIDS))
     halves = np.hsplit(_fitted(sample, sample.shape[1] + sample.shape[1] % 2), 2)
     codebooks = Codebooks(*(_kmeans(half, centroids, seed) for half in halves))
-    shared = spark.sparkContext.broadcast(codebooks)
+    quantiser = shared(spark, codebooks)
 
     def quantised(batches: Batches) -> Batches:
         for rows in _slices(batches):
-            yield rows.append_column("cell", pa.array(shared.value.cells(_matrix(rows["embedding"]))))
+            yield rows.append_column("cell", pa.array(quantiser.value.cells(_matrix(rows["embedding"]))))
 
     entries = pin_as_table(usable.mapInArrow(quantised, "vec_id bigint, embedding array<double>, cell bigint")).rows
     # At most _MAX_CENTROIDS squared rows, which also bounds the broadcast below.

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.broadcasts import shared
 from siltworks.llm.rows import IDENTITY, identity, only
 from siltworks.llm.tokenizing import ID_TYPE, Encoder
 from siltworks.llm.words import mixed, text_batches
@@ -77,7 +78,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     """
     if length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder.from_file(tokenizer_file))
+    encoder = shared(docs.sparkSession, Encoder.from_file(tokenizer_file))
     encoded = only(docs, **identity(), text=F.make_valid_utf8("text")).mapInArrow(
         partial(_encoded, encoder, end_id, seed),
         "doc_id bigint, text_hash bigint, curve_key bigint, doc_tokens bigint, ids binary",
