@@ -26,9 +26,11 @@ def text_digest(text: Column) -> Column:
 def heavy_digests(digests: DataFrame, rows: int, share: float) -> DataFrame:
     """Return `text_sha256`, `keep_id` and `group_size` of the repeated digests in over `share` of `rows` rows.
 
-    The summary has 1 / `share` counters, which bounds the result and both broadcasts.
+    The summary has 1 / `share` counters, which bounds the result and both broadcasts. Each core
+    makes one summary, so the work of merging them does not grow with the table.
     """
-    summary = digests.freqItems(["text_sha256"], share).toDF("suspects")
+    cores = digests.sparkSession.sparkContext.defaultParallelism
+    summary = digests.coalesce(cores).freqItems(["text_sha256"], share).toDF("suspects")
     suspects = summary.select(F.explode("suspects").alias("text_sha256"))
     counted = (
         digests.join(F.broadcast(suspects), "text_sha256", "left_semi")

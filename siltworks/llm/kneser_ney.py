@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -321,12 +321,16 @@ def _shard_tables(of_trigrams: np.ndarray, copies: np.ndarray, batches: Batches)
 
 
 def _requests(vocabulary: Broadcast, copies: np.ndarray, batches: Batches) -> Batches:
-    """Send each text's trigram counts to one copy of the shard of their last two words."""
+    """Send each text's trigram counts to one copy of the shard of their last two words.
+
+    The copy, and the task that the answers go to, depend only on the input partition. A repeated
+    task therefore sends every text the same way, even if its rows come in another order.
+    """
     first_task = np.cumsum(copies) - copies
+    origin = np.array([TaskContext.get().partitionId()])
 
     def parcels(batch: pa.RecordBatch) -> Iterator[Parcel]:
         names = batch["key"].to_numpy()
-        origin = mixed(names[:1].view(np.uint64)).astype(np.uint32)
         keys, owners = vocabulary.value.trigrams(batch["text"], swap_folds=True)
         distinct, counts = np.unique(owners * (_PAIR * _IDS) + keys, return_counts=True)
         for shard, (own, times) in dealt(_shard_of(distinct % _PAIR, len(copies)), distinct, counts):
@@ -341,7 +345,7 @@ def _requests(vocabulary: Broadcast, copies: np.ndarray, batches: Batches) -> Ba
 
 
 def _answers(vocabulary: Broadcast, lower_orders: Broadcast, tasks: int, batches: Batches) -> Batches:
-    """Load one shard, then stream its requests through it. Answers to one batch of texts meet in one task."""
+    """Load one shard, then stream its requests through it. Answers to one input partition meet in one task."""
     tables = dict.fromkeys([_TRIGRAMS, _CONTEXTS], (np.zeros(0, np.int64), np.zeros(0, np.float32)))
 
     def answered(requests: Iterable[Parcel]) -> Iterator[Parcel]:

@@ -79,7 +79,7 @@ def collect_examples(docs: DataFrame, grades: DataFrame, max_examples: int = 40_
         known = labels.groupBy("doc_id").agg(F.max("grade").alias("grade"))
         known = work.store(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
         chosen = broadcast_if_few(hashed_sample(known.rows, "doc_id", known.counted, max_examples), max_examples)
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
+        texts = _texts(docs).join(chosen, "doc_id").groupBy("text").agg(F.max("grade").alias("grade"))
         texts, total = work.store(texts)
         words = _telling_words(texts, total, max_words)
         schema = "hash bigint, grade bigint, columns array<int>, counts array<int>"
@@ -153,7 +153,11 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             )
 
     schema = "doc_id bigint, expected_severity double, grade int, toxic_probability double, toxic boolean"
-    return only(docs, doc_id=F.col("doc_id").cast("bigint"), text=F.col("text")).mapInArrow(graded, schema)
+    return _texts(docs).mapInArrow(graded, schema)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return only(docs, doc_id=F.col("doc_id").cast("bigint"), text=F.make_valid_utf8("text"))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
