@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBERS_PER_RUN = 10_000
+_NARROW_ROWS_PER_TASK = 1_000_000
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -25,6 +26,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def sized_for(df: DataFrame, rows: int) -> DataFrame:
+    """Finish a frame of about `rows` narrow rows in no more tasks, and so files, than they or the cores call for."""
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // _NARROW_ROWS_PER_TASK))
+
+
 def with_columns_once(df: DataFrame, *columns: Column) -> DataFrame:
     """Add costly named columns so that each is evaluated once per row.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.operators.frames import union_all
+from siltworks.operators.frames import sized_for, union_all
 from siltworks.operators.joins import lookup_join
-from siltworks.scratch import pin, pin_as_table
+from siltworks.scratch import pin_as_table
 
 
 def resolve_paths(tree: DataFrame, node: str, parent: str, separator: str = " > ") -> DataFrame:
@@ -87,11 +87,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed = F.lit(len(moves))
         lowest = F.least(*(F.struct(F.xxhash64(seed, end), F.col(end).alias("node")) for end in "ab"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        move = pin(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
+        targets = ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+        move = pin_as_table(sized_for(targets, remaining)).rows
         moves.append(move)
         for end in "ab":
             edges = _relabelled(edges, end, move)
-        edges, remaining = pin_as_table(_simplified(edges))
+        edges, remaining = pin_as_table(sized_for(_simplified(edges), remaining))
     labels = moves.pop()
     while moves:
         labels = _relabelled(moves.pop(), "component", labels)
