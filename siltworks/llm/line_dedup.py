@@ -11,13 +11,12 @@ so no link inside a bucket is lost. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.rows import IDENTITY, identity, only, unwrapped, wrapped
-from siltworks.operators.frames import with_columns_once, with_numbers
+from siltworks.operators.frames import sized_for, with_columns_once, with_numbers
 from siltworks.operators.graphs import connected_components
 from siltworks.operators.joins import broadcast_if_few, lookup_join
 from siltworks.scratch import Pinned, Workspace, pin_as_table, workspace
@@ -27,8 +26,10 @@ TILE_LINES = 512
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _OCCURRENCE = [*IDENTITY, "line_number"]
 
-# One sum counts the votes for two bits, in its lower and its upper 32 bits.
-_BOTH_HALVES = 1 << 32 | 1
+# One sum counts the votes for two bits, in the lower and the upper half of a double's exact digits.
+# Sums of integers would take several times as long, as each of their steps is checked for overflow.
+_HALF = 26
+_BOTH_HALVES = 1 << _HALF | 1
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class LineMatch:
     block_bits: int = 26
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and self.blocks > 0 and self.block_bits in range(2, 63, 2)):
-            raise ValueError("Give a percentage, at least one block, and an even number of bits up to 62.")
+        if not (0 < self.percent <= 100 and self.blocks > 0 and self.block_bits in range(2, 2 * _HALF + 1, 2)):
+            raise ValueError(f"Give a percentage, at least one block, and an even number of bits up to {2 * _HALF}.")
 
 
 def normalised_words(line: Column) -> Column:
@@ -54,7 +55,7 @@ def normalised_words(line: Column) -> Column:
 
 
 def simhashed_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Return each line with words as `doc_id`, `text_hash`, `line_number`, the hash `line` and the `blocks`.
+    """Return each line with words as `doc_id`, `text_hash`, `line_number`, its hash `line`, `length` and `blocks`.
 
     Each distinct word votes with its length, which keeps short common words from making all long
     lines look alike. Documents are dealt out first, so the votes are summed without a shuffle.
@@ -62,17 +63,17 @@ def simhashed_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFram
     texts = only(docs, **identity(), text=F.col("text")).repartition(*IDENTITY)
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_number", "content"))
     worded = lines.select(*_OCCURRENCE, normalised_words(F.col("content")).alias("words"))
-    keyed = worded.withColumn("line", F.xxhash64("words"))
-    voters = keyed.select(*_OCCURRENCE, "line", F.explode(F.array_distinct("words")).alias("word")).select(
-        *_OCCURRENCE,
-        "line",
-        F.octet_length("word").cast("bigint").alias("weight"),
-        *(F.xxhash64(F.lit(block), "word").alias(f"hash_{block}") for block in range(match.blocks)),
+    line = [*_OCCURRENCE, "line", "length"]
+    keyed = worded.withColumns({"line": F.xxhash64("words"), "length": F.size("words")})
+    voters = keyed.select(*line, F.explode(F.array_distinct("words")).alias("word")).select(
+        *line,
+        F.octet_length("word").cast("double").alias("weight"),
+        *(F.xxhash64("word", F.lit(block)).alias(f"hash_{block}") for block in range(match.blocks)),
     )
     bits = range(match.block_bits // 2)
-    votes = voters.groupBy(*_OCCURRENCE, "line").agg(
+    votes = voters.groupBy(*line).agg(
         # Once this is added, the top bit of each half tells whether its votes are the majority.
-        F.expr(f"{2**31} - (1 + sum(weight) div 2) * {_BOTH_HALVES}").alias("bias"),
+        F.expr(f"({2 ** (_HALF - 1) - 1}D - floor(sum(weight) / 2)) * {_BOTH_HALVES}").alias("bias"),
         *(
             F.expr(f"sum((hash_{block} >> {bit} & {_BOTH_HALVES}) * weight)").alias(f"votes_{block}_{bit}")
             for block in range(match.blocks)
@@ -80,15 +81,15 @@ def simhashed_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFram
         ),
     )
 
-    def majorities(block: int) -> Column:
-        def with_next_bits(so_far: Column, sums: Column) -> Column:
-            decided = F.shiftrightunsigned(sums + F.col("bias"), 31).bitwiseAND(_BOTH_HALVES)
-            return F.shiftleft(so_far, 1).bitwiseOR(decided)
+    def with_next_bits(so_far: Column, sums: Column) -> Column:
+        decided = F.shiftright(F.floor(sums + F.col("bias")), _HALF - 1).bitwiseAND(F.lit(_BOTH_HALVES).cast("bigint"))
+        return F.shiftleft(so_far, 1).bitwiseOR(decided)
 
-        sums = F.array(*(f"votes_{block}_{bit}" for bit in bits))
-        return F.aggregate(sums, F.lit(0).cast("bigint"), with_next_bits)
-
-    return votes.select(*_OCCURRENCE, "line", F.array(*map(majorities, range(match.blocks))).alias("blocks"))
+    blocks = [
+        F.aggregate(F.array(*(f"votes_{block}_{bit}" for bit in bits)), F.lit(0).cast("bigint"), with_next_bits)
+        for block in range(match.blocks)
+    ]
+    return votes.select(*line, F.array(*blocks).alias("blocks"))
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> Pinned:
@@ -97,14 +98,14 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines:
     with workspace(docs.sparkSession) as work:
         occurrences = work.store(simhashed_lines(docs, match)).rows
         summary = [F.min(place).alias("first"), F.count("*").alias("count"), F.first("blocks").alias("blocks")]
-        lines = work.store(occurrences.groupBy("line").agg(*summary)).rows
+        lines = work.store(occurrences.groupBy("line", "length").agg(*summary)).rows
         groups = _Linker(work, docs, lines, match, tile_lines).groups()
         repeated = lines.join(broadcast_if_few(*groups), "line", "left").where("count > 1 or group is not null")
-        repeated = work.store(repeated.select("line", "first", F.coalesce("group", "line").alias("group"))).rows
+        repeated, count = work.store(repeated.select("line", "first", F.coalesce("group", "line").alias("group")))
         firsts = repeated.groupBy("group").agg(F.min("first").alias("stays"))
-        winners = work.store(lookup_join(repeated, firsts, ["group"], "inner").select("line", "stays"))
-        beaten = occurrences.join(broadcast_if_few(*winners), "line").where(place != F.col("stays"))
-        return pin_as_table(beaten.select(*_OCCURRENCE))
+        winners = sized_for(lookup_join(repeated, firsts, ["group"], "inner").select("line", "stays"), count)
+        judged = occurrences.join(broadcast_if_few(*work.store(winners)), "line")
+        return pin_as_table(judged.where(place != F.col("stays")).select(*_OCCURRENCE))
 
 
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> DataFrame:
@@ -146,19 +147,18 @@ class _Linker:
         buckets, crowded = self.work.store(buckets, F.col("size") > 2)
         # The two ends of a bucket of two are all its lines.
         members = entries.join(broadcast_if_few(buckets.where("size > 2").drop("highest"), crowded), "bucket")
-        members = self.work.store(members).rows
-        stars = members.where("line != lowest").select("lowest", "line")
-        links = self._confirmed(stars.union(buckets.where("size = 2").select("lowest", "highest")))
-        groups = self._connected(links.rows)
-        more = self._confirmed(self._open_pairs(members.where("line != lowest"), groups))
-        return self._connected(groups.rows.union(more.rows)) if more.counted else groups
+        members, count = self.work.store(members.where("line != lowest"))
+        twos = buckets.where("size = 2").select("lowest", "highest")
+        groups = self._connected(*self._confirmed(members.select("lowest", "line").union(twos)))
+        more, found = self._confirmed(self._open_pairs(Pinned(members, count), groups))
+        return self._connected(groups.rows.union(more), groups.counted + found) if found else groups
 
-    def _connected(self, links: DataFrame) -> Pinned:
-        return self.work.store(connected_components(links).toDF("line", "group"))
+    def _connected(self, links: DataFrame, count: int) -> Pinned:
+        return self.work.store(sized_for(connected_components(links).toDF("line", "group"), count))
 
-    def _open_pairs(self, members: DataFrame, groups: Pinned) -> DataFrame:
+    def _open_pairs(self, members: Pinned, groups: Pinned) -> DataFrame:
         """Pair each line outside its bucket's largest group with the bucket's lines of other groups."""
-        placed = members.join(broadcast_if_few(*groups), "line", "left").select(
+        placed = members.rows.join(broadcast_if_few(*groups), "line", "left").select(
             "bucket", "line", F.coalesce("group", "line").alias("group")
         )
         shapes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(
@@ -166,7 +166,8 @@ class _Linker:
             F.ceil(F.sum("count") / self.tile_lines).alias("columns"),
             F.ceil((F.sum("count") - F.max("count")) / self.tile_lines).alias("rows"),
         )
-        split = self.work.store(lookup_join(placed, shapes.where("rows > 0"), ["bucket"], "inner")).rows
+        split = lookup_join(placed, shapes.where("rows > 0"), ["bucket"], "inner")
+        split = self.work.store(sized_for(split, members.counted)).rows
 
         def dealt(lines: DataFrame, own: str, every: str, side: str) -> DataFrame:
             tiles = with_numbers(lines, F.lit(0), F.col(every) - 1, "other")
@@ -178,21 +179,28 @@ class _Linker:
         return pairs.where("b.group = b.core or a.group < b.group").select("a.line", "b.line")
 
     def _confirmed(self, pairs: DataFrame) -> Pinned:
-        """Return those pairs of lines that few enough word edits turn into each other."""
-        ordered = only(pairs.toDF("a", "b"), a=F.least("a", "b"), b=F.greatest("a", "b"))
-        pairs = self.work.store(ordered.distinct())
+        """Return those pairs of lines that few enough word edits turn into each other.
+
+        Lines whose lengths already differ by more than that are never fetched.
+        """
+        pairs = only(pairs.toDF("a", "b"), a=F.least("a", "b"), b=F.greatest("a", "b")).distinct()
+        for end in "ab":
+            pairs = lookup_join(pairs, self.lines.select("line", "length").toDF(end, f"{end}_length"), [end], "inner")
+        allowed = F.floor(F.greatest("a_length", "b_length").cast("bigint") * (100 - self.match.percent) / 100)
+        possible = pairs.withColumn("edits", allowed.cast("int")).where("abs(a_length - b_length) <= edits")
+        pairs = self.work.store(possible.select("a", "b", "edits"))
         if not pairs.counted:
-            return pairs
-        spelled = self._spelled(pairs)
-        both = reduce(lambda rows, end: rows.join(spelled.toDF(end, f"{end}_words"), end), "ab", pairs.rows)
-        longer = F.greatest(F.length("a_words"), F.length("b_words")).cast("bigint")
-        limited = both.withColumn("edits", F.floor(longer * (100 - self.match.percent) / 100).cast("int"))
-        return self.work.store(limited.where("levenshtein(a_words, b_words, edits) >= 0").select("a", "b"))
+            return Pinned(pairs.rows.drop("edits"), 0)
+        both, spelled = pairs.rows, self._spelled(pairs)
+        for end in "ab":
+            both = both.join(spelled.toDF(end, f"{end}_words"), end)
+        alike = both.where("levenshtein(a_words, b_words, edits) >= 0").select("a", "b")
+        return self.work.store(sized_for(alike, pairs.counted))
 
     def _spelled(self, pairs: Pinned) -> DataFrame:
         """Return each line of the pairs with one character per word, so that editing characters edits words."""
-        ends = pairs.rows.select(F.explode(F.array("a", "b")).alias("line"))
-        wanted = self.lines.join(broadcast_if_few(ends, 2 * pairs.counted), "line", "left_semi").select("line", "first.*")
+        ends = broadcast_if_few(pairs.rows.select(F.explode(F.array("a", "b")).alias("line")), 2 * pairs.counted)
+        wanted = self.lines.join(ends, "line", "left_semi").select("line", "first.*")
         requests = wanted.groupBy(*IDENTITY).agg(F.collect_list(F.struct("line", "line_number")).alias("wanted"))
         texts = only(self.docs, **identity(), text=F.col("text"))
         found = lookup_join(texts, broadcast_if_few(requests, 2 * pairs.counted), IDENTITY, "inner")
@@ -204,4 +212,4 @@ class _Linker:
 
         words = normalised_words(F.col("lines")[F.col("line_number")])
         spelling = F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
-        return self.work.store(lines.select("line", spelling.alias("words")).distinct()).rows
+        return self.work.store(sized_for(lines.select("line", spelling.alias("words")).distinct(), pairs.counted)).rows

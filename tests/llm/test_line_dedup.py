@@ -25,11 +25,11 @@ def test_blocks_agree_exactly_when_the_weighted_votes_do(spark):
     draw = random.Random(1)
     vocabulary = [f"{'é' * (number % 4)}w{number}" for number in range(12)]
     lines = [draw.choices(vocabulary, k=draw.randint(1, 14)) for _ in range(200)]
-    hashes = dict(frame(zip(vocabulary), "word string").select("word", F.xxhash64(F.lit(0), "word")).collect())
+    hashes = dict(frame(zip(vocabulary), "word string").select("word", F.xxhash64("word", F.lit(0))).collect())
 
     def majorities(words):
         weights = {word: len(word.encode()) for word in words}
-        votes = (sum(weights[word] for word in weights if hashes[word] >> bit & 1) for bit in (0, 1, 2, 32, 33, 34))
+        votes = (sum(weights[word] for word in weights if hashes[word] >> bit & 1) for bit in (0, 1, 2, 26, 27, 28))
         return tuple(2 * ayes > sum(weights.values()) for ayes in votes)
 
     hashed = simhashed_lines(documents(enumerate(map(" ".join, lines))), LineMatch(blocks=1, block_bits=6))
@@ -45,7 +45,8 @@ def test_groups_are_those_of_all_alike_pairs_that_share_a_block(spark, at_scale)
     draw.shuffle(lines)
     docs = documents((doc_id, "\n".join(lines[4 * doc_id : 4 * doc_id + 4])) for doc_id in range(50))
     match = LineMatch(blocks=2, block_bits=4)
-    blocks = {4 * row.doc_id + row.line_number: set(enumerate(row.blocks)) for row in simhashed_lines(docs, match).collect()}
+    hashed = simhashed_lines(docs, match).collect()
+    blocks = {4 * row.doc_id + row.line_number: set(enumerate(row.blocks)) for row in hashed}
     links = [
         (one, other)
         for one, other in combinations(blocks, 2)
