@@ -113,7 +113,8 @@ class TrigramModel:
         requests = texts.select("key", "text").mapInArrow(partial(_requests, self.vocabulary, copies), PARCELS)
         joined = tables.union(requests).repartitionById(tasks, "task").sortWithinPartitions("kind")
         answers = joined.mapInArrow(partial(_answers, self.vocabulary, self.lower_orders, tasks), PARCELS)
-        parts = answers.repartitionById(tasks, "task").mapInArrow(_answer_rows, "key bigint, cost bigint, tokens bigint")
+        gathered = answers.repartitionById(tasks, "task")
+        parts = gathered.mapInArrow(_answer_rows, "key bigint, cost bigint, tokens bigint")
         perplexity = F.exp(F.sum("cost") / F.sum("tokens") / _UNITS_PER_NAT)
         return parts.groupBy("key").agg(F.sum("tokens").alias("tokens"), perplexity.alias("perplexity"))
 
@@ -139,7 +140,8 @@ def train_model(
         shards = 2 * math.ceil(max(tokens / words_per_shard, fewest_shards) / 2)
         found = texts.mapInArrow(partial(_trigram_counts, vocabulary, shards), PARCELS)
         counts = pin_as_table(found.repartitionById(shards, "task").mapInArrow(_merged_counts, PARCELS)).rows
-        summaries = counts.mapInArrow(_summaries, "task int, words bigint, texts bigint, spectrum array<bigint>").collect()
+        per_shard = "task int, words bigint, texts bigint, spectrum array<bigint>"
+        summaries = counts.mapInArrow(_summaries, per_shard).collect()
         pairs = counts.mapInArrow(partial(_continuation_counts, shards), PARCELS).repartitionById(shards, "task")
         totals = pairs.mapInArrow(_word_totals, ", ".join(f"{name} bigint" for name in _WORD_TOTALS))
         totals = totals.groupBy("word").sum(*_WORD_TOTALS[1:]).toArrow()
@@ -230,23 +232,23 @@ def _count_parcels(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) ->
     return sealed((shard, _TRIGRAMS, [_gaps(own), times]) for shard, (own, times) in dealt(shards, keys, counts))
 
 
-def _in_key_order(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    return keys[order], values[order]
+def _in_key_order(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    columns = list(map(np.concatenate, zip(*parts)))
+    order = np.argsort(columns[0], kind="stable")
+    return tuple(column[order] for column in columns)
 
 
-def _summed(parcels: Iterable[Parcel]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up parcels of counts. They are folded as they come, so memory follows the distinct keys."""
+def _summed(parcels: Iterable[Parcel]) -> tuple[np.ndarray, ...]:
+    """Add up parcels of keys and their figures. They are folded as they come, so memory follows the distinct keys."""
 
-    def folded(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = _in_key_order(parts)
+    def folded(parts: list) -> tuple[np.ndarray, ...]:
+        keys, *figures = _in_key_order(parts)
         starts, _ = runs(keys)
-        return keys[starts], np.add.reduceat(counts, starts)
+        return keys[starts], *(np.add.reduceat(figure, starts) for figure in figures)
 
     parts, waiting = [], 0
-    for _, _, (gaps, counts) in parcels:
-        parts.append((np.cumsum(gaps), counts))
+    for _, _, (gaps, *figures) in parcels:
+        parts.append((np.cumsum(gaps), *figures))
         waiting += len(gaps)
         if waiting > len(parts[0][0]):
             parts, waiting = [folded(parts)], 0
@@ -372,5 +374,5 @@ def _answers(vocabulary: Broadcast, lower_orders: Broadcast, tasks: int, batches
 
 
 def _answer_rows(batches: Batches) -> Batches:
-    for _, _, (gaps, costs, tokens) in opened(batches):
-        yield pa.record_batch({"key": np.cumsum(gaps), "cost": costs, "tokens": tokens})
+    for _, parcels in groupby(opened(batches), lambda parcel: parcel[0]):
+        yield pa.record_batch(list(_summed(parcels)), ["key", "cost", "tokens"])
