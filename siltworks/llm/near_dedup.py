@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from siltworks.llm.rows import IDENTITY, identity, only, unwrapped, wrapped
 from siltworks.llm.words import mixed, runs, spans, split_words, text_batches
-from siltworks.operators.frames import union_all, with_numbers
+from siltworks.operators.frames import sized_for, union_all, with_numbers
 from siltworks.operators.graphs import connected_components
 from siltworks.operators.joins import broadcast_if_few, lookup_join
 from siltworks.operators.keyed import first_per_key, latest_per_key, top_per_key
-from siltworks.scratch import Workspace, pin_as_table, workspace
+from siltworks.scratch import Pinned, Workspace, pin_as_table, workspace
 
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -145,7 +145,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataF
     )
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
     with workspace(docs.sparkSession) as work:
-        signed = work.store(signed).rows
+        signed, rows = work.store(signed)
         distinct = first_per_key(signed.where("n_shingles > 0"), ["digest"], IDENTITY)
         nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id())).rows
         clusters = connected_components(_likely_links(work, nodes, similarity, tile_nodes))
@@ -154,13 +154,14 @@ def _verdicts(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataF
         of_digest = nodes.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component")
         )
-        placed = work.store(lookup_join(signed.drop("bands", "sketch"), of_digest, ["digest"]).drop("digest")).rows
+        placed = lookup_join(signed.drop("bands", "sketch"), of_digest, ["digest"]).drop("digest")
+        placed = work.store(sized_for(placed, rows)).rows
         firsts = placed.dropna(subset=["component"]).groupBy("component").agg(F.min(rank).alias("first"))
         first = F.coalesce("first", rank)
         verdicts = lookup_join(placed, firsts, ["component"]).select(
             *IDENTITY, "n_shingles", first["doc_id"].alias("component_id"), (first == rank).alias("kept")
         )
-        return pin_as_table(verdicts).rows
+        return pin_as_table(sized_for(verdicts, rows)).rows
 
 
 def _signatures(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +215,7 @@ def _screen_buckets(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"node": nodes, "label": labels}).filter(nodes != labels)
 
 
-def _with_shingles(work: Workspace, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_shingles(work: Workspace, members: DataFrame, texts: DataFrame, similarity: Similarity) -> Pinned:
     """Return the stored `cluster`, `node`, `n_shingles`, `sketch` and `shingles` of the nodes in clusters."""
     wanted = work.store(members.select(*IDENTITY, "cluster", "node", "n_shingles", "sketch"))
     # A row with a sketch is as large as about three narrow ones.
@@ -227,11 +228,12 @@ def _with_shingles(work: Workspace, members: DataFrame, texts: DataFrame, simila
 
     once = found.dropDuplicates(["node"]).select("cluster", "node", "n_shingles", "sketch", "text")
     schema = "cluster bigint, node bigint, n_shingles bigint, sketch binary, shingles binary"
-    return work.store(once.mapInArrow(shingled, schema)).rows
+    return work.store(once.mapInArrow(shingled, schema))
 
 
-def _confirmed_links(work: Workspace, members: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _confirmed_links(work: Workspace, stored: Pinned, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """Return links that connect exactly the nodes of a cluster which the full sets connect."""
+    members, count = stored
     link = partial(_link_tile, similarity.percent, similarity.sketch_radius())
 
     def linked(tiles: DataFrame) -> DataFrame:
@@ -247,7 +249,7 @@ def _confirmed_links(work: Workspace, members: DataFrame, similarity: Similarity
         return F.pmod(F.xxhash64("node"), F.col(of))
 
     yes, no = F.lit(True), F.lit(False)
-    sizes = work.store(members.groupBy("cluster").agg(parts(yes).alias("parts")), F.col("parts") > 1)
+    sizes = work.store(sized_for(members.groupBy("cluster").agg(parts(yes).alias("parts")), count), F.col("parts") > 1)
     members = lookup_join(members, sizes.rows, ["cluster"], "inner")
     tiles = members.withColumn("tile", own_part("parts"))
     roles = {"label": F.col("node"), "asks": yes, "answers": yes}
@@ -262,9 +264,9 @@ def _confirmed_links(work: Workspace, members: DataFrame, similarity: Similarity
     labels = first_links.groupBy("cluster", "node").agg(F.min("label").alias("label"))
     cores = latest_per_key(labels.groupBy("cluster", "label").count(), ["cluster"], ["count", "label"])
     marked = lookup_join(labels, cores.select("cluster", F.col("label").alias("core")), ["cluster"], "inner")
-    marks = work.store(marked.select("node", "label", (F.col("label") != F.col("core")).alias("loose")))
+    marks = work.store(sized_for(marked.selectExpr("node", "label", "label != core as loose"), count))
     large = large.join(broadcast_if_few(*marks), "node")
-    loose_sizes = work.store(large.groupBy("cluster").agg(parts(F.col("loose")).alias("loose_parts")))
+    loose_sizes = work.store(sized_for(large.groupBy("cluster").agg(parts(F.col("loose")).alias("loose_parts")), count))
     large = lookup_join(large, broadcast_if_few(*loose_sizes), ["cluster"], "inner")
     asking = with_numbers(large.where("loose"), F.lit(0), F.col("parts") - 1, "other").withColumns(
         {"tile": own_part("loose_parts") * F.col("parts") + F.col("other"), "asks": yes, "answers": no}
