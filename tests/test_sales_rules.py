@@ -106,3 +106,10 @@ def test_lift_counts_baskets_of_one_product_too(run):
     sales = [sale(number, product, when, user=user, price=None) for number, (product, when, user) in enumerate(bought)]
     sales += [sale(90, 3, user=2, quantity=0), sale(91, 1, "soon"), sale(92, 3, "soon")]
     assert_rows(run(queries.products_bought_together, sales), [(1, 2, 3, 3 * 5 / (4 * 3))])
+
+
+def test_compaction_leaves_one_record_for_each_group(spark, tmp_path):
+    sales = [sale(1, price=2), sale(2, quantity=3, arrived=2), sale(3, 2, arrived=3), sale(4, when="soon", arrived=3)]
+    folder = write_tables(tmp_path, shop_transactions=sales, shop_products=[(1, "a", "Toys")])
+    compacted = queries.merged_table_compaction(spark, folder, starts=(DAY[2], DAY[3]))
+    assert_rows(compacted, [(DAY[1], 3, 2, 5, 6.0), (None, 1, 1, 1, 1.0)])
