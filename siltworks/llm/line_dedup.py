@@ -10,6 +10,7 @@ of variants in linear time. Pairs that this leaves in different groups are then
 so no link inside a bucket is lost. Everything runs in the JVM.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +24,13 @@ from siltworks.scratch import Pinned, Workspace, pin_as_table, workspace
 
 TILE_LINES = 512
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 _OCCURRENCE = [*IDENTITY, "line_number"]
 
-# One sum counts the votes for two bits, in the lower and the upper half of a double's exact digits.
-# Sums of integers would take several times as long, as each of their steps is checked for overflow.
-_HALF = 26
-_BOTH_HALVES = 1 << _HALF | 1
+# One sum counts the votes for several bits, side by side in lanes of a double's exact digits. Sums of
+# integers would take several times as long, as each of their steps is checked for overflow.
+_EXACT_BITS = 52
+_NARROW_LANE, _WIDE_LANE = 13, 26
 
 
 @dataclass(frozen=True)
@@ -45,51 +46,65 @@ class LineMatch:
     block_bits: int = 26
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and self.blocks > 0 and self.block_bits in range(2, 2 * _HALF + 1, 2)):
-            raise ValueError(f"Give a percentage, at least one block, and an even number of bits up to {2 * _HALF}.")
+        if not (0 < self.percent <= 100 and self.blocks > 0 and 0 < self.block_bits <= _EXACT_BITS):
+            raise ValueError(f"Give a percentage, at least one block, and 1 to {_EXACT_BITS} bits for each.")
 
 
 def normalised_words(line: Column) -> Column:
     """Return a line's runs of letters and digits, lower-cased."""
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
 
 
 def simhashed_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Return each line with words as `doc_id`, `text_hash`, `line_number`, its hash `line`, `length` and `blocks`.
 
     Each distinct word votes with its length, which keeps short common words from making all long
-    lines look alike. Documents are dealt out first, so the votes are summed without a shuffle.
+    lines look alike. The votes of a long line need wider lanes; its hash is the same either way.
     """
-    texts = only(docs, **identity(), text=F.col("text")).repartition(*IDENTITY)
+    texts = only(docs, **identity(), text=F.col("text"))
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_number", "content"))
-    worded = lines.select(*_OCCURRENCE, normalised_words(F.col("content")).alias("words"))
+    # Lower-casing never doubles the bytes of a line.
+    short = F.octet_length("content") < 2**_NARROW_LANE // 2
+    return _simhashed(lines.where(short), match, _NARROW_LANE).union(_simhashed(lines.where(~short), match, _WIDE_LANE))
+
+
+def _simhashed(lines: DataFrame, match: LineMatch, lane: int) -> DataFrame:
+    """Hash lines whose words have under 2 ** `lane` bytes. They are dealt out first, so votes need no shuffle."""
+    blocks_per_hash = _EXACT_BITS // match.block_bits
+    hashes, bits = range(math.ceil(match.blocks / blocks_per_hash)), range(lane - 1, -1, -1)
+    every_lane = sum(1 << start for start in range(0, _EXACT_BITS, lane))
     line = [*_OCCURRENCE, "line", "length"]
+    worded = lines.repartition(*_OCCURRENCE).withColumn("words", normalised_words(F.col("content")))
     keyed = worded.withColumns({"line": F.xxhash64("words"), "length": F.size("words")})
     voters = keyed.select(*line, F.explode(F.array_distinct("words")).alias("word")).select(
         *line,
         F.octet_length("word").cast("double").alias("weight"),
-        *(F.xxhash64("word", F.lit(block)).alias(f"hash_{block}") for block in range(match.blocks)),
+        *(F.xxhash64("word", F.lit(number)).alias(f"hash_{number}") for number in hashes),
     )
-    bits = range(match.block_bits // 2)
     votes = voters.groupBy(*line).agg(
-        # Once this is added, the top bit of each half tells whether its votes are the majority.
-        F.expr(f"({2 ** (_HALF - 1) - 1}D - floor(sum(weight) / 2)) * {_BOTH_HALVES}").alias("bias"),
+        # Once this is added, the top bit of each lane tells whether its votes are the majority.
+        F.expr(f"({2 ** (lane - 1) - 1}D - floor(sum(weight) / 2)) * {every_lane}").alias("bias"),
         *(
-            F.expr(f"sum((hash_{block} >> {bit} & {_BOTH_HALVES}) * weight)").alias(f"votes_{block}_{bit}")
-            for block in range(match.blocks)
+            F.expr(f"sum((hash_{number} >> {bit} & {every_lane}) * weight)").alias(f"votes_{number}_{bit}")
+            for number in hashes
             for bit in bits
         ),
     )
 
     def with_next_bits(so_far: Column, sums: Column) -> Column:
-        decided = F.shiftright(F.floor(sums + F.col("bias")), _HALF - 1).bitwiseAND(F.lit(_BOTH_HALVES).cast("bigint"))
+        decided = F.shiftright(F.floor(sums + F.col("bias")), lane - 1).bitwiseAND(F.lit(every_lane).cast("bigint"))
         return F.shiftleft(so_far, 1).bitwiseOR(decided)
 
-    blocks = [
-        F.aggregate(F.array(*(f"votes_{block}_{bit}" for bit in bits)), F.lit(0).cast("bigint"), with_next_bits)
-        for block in range(match.blocks)
+    def block(place: int) -> Column:
+        number, part = divmod(place, blocks_per_hash)
+        return F.shiftright(F.col("simhash")[number], part * match.block_bits).bitwiseAND(2**match.block_bits - 1)
+
+    majorities = [
+        F.aggregate(F.array(*(f"votes_{number}_{bit}" for bit in bits)), F.lit(0).cast("bigint"), with_next_bits)
+        for number in hashes
     ]
-    return votes.select(*line, F.array(*blocks).alias("blocks"))
+    hashed = with_columns_once(votes, F.array(*majorities).alias("simhash"))
+    return hashed.select(*line, F.array(*map(block, range(match.blocks))).alias("blocks"))
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> Pinned:

@@ -21,21 +21,22 @@ def word_edits(one, other):
     return above[-1]
 
 
-def test_blocks_agree_exactly_when_the_weighted_votes_do(spark):
+def test_blocks_are_the_weighted_majorities_for_short_and_long_lines(spark):
     draw = random.Random(1)
-    vocabulary = [f"{'é' * (number % 4)}w{number}" for number in range(12)]
-    lines = [draw.choices(vocabulary, k=draw.randint(1, 14)) for _ in range(200)]
+    vocabulary = [f"{'é' * (number % 4)}w{number}" for number in range(3000)]
+    lines = [draw.choices(vocabulary, k=length) for length in [*range(1, 30), *range(400, 500, 10), 6000]]
     hashes = dict(frame(zip(vocabulary), "word string").select("word", F.xxhash64("word", F.lit(0))).collect())
 
-    def majorities(words):
+    def blocks(words):
         weights = {word: len(word.encode()) for word in words}
-        votes = (sum(weights[word] for word in weights if hashes[word] >> bit & 1) for bit in (0, 1, 2, 26, 27, 28))
-        return tuple(2 * ayes > sum(weights.values()) for ayes in votes)
-
-    hashed = simhashed_lines(documents(enumerate(map(" ".join, lines))), LineMatch(blocks=1, block_bits=6))
-    pairs = {(majorities(lines[row.doc_id]), row.blocks[0]) for row in hashed.collect()}
-    assert len(pairs) == len({bits for bits, _ in pairs}) == len({block for _, block in pairs}) > 10
-    assert executed_plan(hashed).count("Exchange") == 1
+        votes = (sum(weights[word] for word in weights if hashes[word] >> bit & 1) for bit in range(52))
+        simhash = sum(1 << bit for bit, ayes in enumerate(votes) if 2 * ayes > sum(weights.values()))
+        return [simhash % 2**26, simhash >> 26]
+
+    hashed = simhashed_lines(documents(enumerate(map(" ".join, lines))), LineMatch(blocks=2))
+    assert_rows(hashed.select("doc_id", "blocks"), enumerate(map(blocks, lines)))
+    plan = executed_plan(hashed)
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 2 and "Python" not in plan
 
 
 def test_groups_are_those_of_all_alike_pairs_that_share_a_block(spark, at_scale):
