@@ -81,46 +81,46 @@ def _simhashed(lines: DataFrame, match: LineMatch, lane: int) -> DataFrame:
         F.octet_length("word").cast("double").alias("weight"),
         *(F.xxhash64("word", F.lit(number)).alias(f"hash_{number}") for number in hashes),
     )
+    # No sum is null. Saying so keeps the generated code short enough for the JVM to compile.
     votes = voters.groupBy(*line).agg(
         # Once this is added, the top bit of each lane tells whether its votes are the majority.
-        F.expr(f"({2 ** (lane - 1) - 1}D - floor(sum(weight) / 2)) * {every_lane}").alias("bias"),
+        F.expr(f"nvl(({2 ** (lane - 1) - 1}D - floor(sum(weight) / 2)) * {every_lane}, 0)").alias("bias"),
         *(
-            F.expr(f"sum((hash_{number} >> {bit} & {every_lane}) * weight)").alias(f"votes_{number}_{bit}")
+            F.expr(f"nvl(sum((hash_{number} >> {bit} & {every_lane}) * weight), 0)").alias(f"votes_{number}_{bit}")
             for number in hashes
             for bit in bits
         ),
     )
 
-    def with_next_bits(so_far: Column, sums: Column) -> Column:
-        decided = F.shiftright(F.floor(sums + F.col("bias")), lane - 1).bitwiseAND(F.lit(every_lane).cast("bigint"))
-        return F.shiftleft(so_far, 1).bitwiseOR(decided)
+    def majorities(number: int) -> Column:
+        decided = (f"((floor(votes_{number}_{bit} + bias) >> {lane - 1} & {every_lane}) << {bit})" for bit in bits)
+        return F.expr(" | ".join(decided))
 
     def block(place: int) -> Column:
         number, part = divmod(place, blocks_per_hash)
         return F.shiftright(F.col("simhash")[number], part * match.block_bits).bitwiseAND(2**match.block_bits - 1)
 
-    majorities = [
-        F.aggregate(F.array(*(f"votes_{number}_{bit}" for bit in bits)), F.lit(0).cast("bigint"), with_next_bits)
-        for number in hashes
-    ]
-    hashed = with_columns_once(votes, F.array(*majorities).alias("simhash"))
+    hashed = with_columns_once(votes, F.array(*map(majorities, hashes)).alias("simhash"))
     return hashed.select(*line, F.array(*map(block, range(match.blocks))).alias("blocks"))
 
 
 def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> Pinned:
     """Return the stored `doc_id`, `text_hash` and `line_number`, from 0, of each line that repeats an earlier one."""
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_OCCURRENCE)
     with workspace(docs.sparkSession) as work:
         occurrences = work.store(simhashed_lines(docs, match)).rows
-        summary = [F.min(place).alias("first"), F.count("*").alias("count"), F.first("blocks").alias("blocks")]
-        lines = work.store(occurrences.groupBy("line", "length").agg(*summary)).rows
-        groups = _Linker(work, docs, lines, match, tile_lines).groups()
+        lines = work.store(occurrences.groupBy("line", "length", "blocks").count()).rows
+        groups = _Linker(work, docs, occurrences, lines, match, tile_lines).groups()
         repeated = lines.join(broadcast_if_few(*groups), "line", "left").where("count > 1 or group is not null")
-        repeated, count = work.store(repeated.select("line", "first", F.coalesce("group", "line").alias("group")))
-        firsts = repeated.groupBy("group").agg(F.min("first").alias("stays"))
-        winners = sized_for(lookup_join(repeated, firsts, ["group"], "inner").select("line", "stays"), count)
-        judged = occurrences.join(broadcast_if_few(*work.store(winners)), "line")
-        return pin_as_table(judged.where(place != F.col("stays")).select(*_OCCURRENCE))
+        repeated = work.store(repeated.select("line", F.coalesce("group", "line").alias("group")))
+        rivals = occurrences.join(broadcast_if_few(*repeated), "line").select("group", *_OCCURRENCE)
+        rivals, count = work.store(rivals)
+        firsts = rivals.groupBy("group").agg(F.min(_place()).alias("stays"))
+        judged = lookup_join(rivals, firsts, ["group"], "inner")
+        return pin_as_table(sized_for(judged.where(_place() != F.col("stays")).select(*_OCCURRENCE), count))
+
+
+def _place() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *_OCCURRENCE)
 
 
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines: int = TILE_LINES) -> DataFrame:
@@ -149,13 +149,16 @@ class _Linker:
 
     work: Workspace
     docs: DataFrame
+    occurrences: DataFrame
     lines: DataFrame
     match: LineMatch
     tile_lines: int
 
     def groups(self) -> Pinned:
         """Return `line` and `group` for the lines that are linked to another."""
-        blocks = self.lines.select("line", F.posexplode("blocks").alias("number", "block"))
+        # A line that even one added word would change too much is alike to no other.
+        editable = self.lines.where(F.col("length").cast("bigint") * (100 - self.match.percent) >= self.match.percent)
+        blocks = editable.select("line", F.posexplode("blocks").alias("number", "block"))
         entries = blocks.select("line", F.xxhash64("number", "block").alias("bucket"))
         ends = [F.count("*").alias("size"), F.min("line").alias("lowest"), F.max("line").alias("highest")]
         buckets = entries.groupBy("bucket").agg(*ends).where("size > 1")
@@ -202,7 +205,8 @@ class _Linker:
         for end in "ab":
             pairs = lookup_join(pairs, self.lines.select("line", "length").toDF(end, f"{end}_length"), [end], "inner")
         allowed = F.floor(F.greatest("a_length", "b_length").cast("bigint") * (100 - self.match.percent) / 100)
-        possible = pairs.withColumn("edits", allowed.cast("int")).where("abs(a_length - b_length) <= edits")
+        fewest = F.greatest(F.abs(F.col("a_length") - F.col("b_length")), F.lit(1))
+        possible = pairs.where(fewest <= allowed).withColumn("edits", allowed.cast("int"))
         pairs = self.work.store(possible.select("a", "b", "edits"))
         if not pairs.counted:
             return Pinned(pairs.rows.drop("edits"), 0)
@@ -215,7 +219,8 @@ class _Linker:
     def _spelled(self, pairs: Pinned) -> DataFrame:
         """Return each line of the pairs with one character per word, so that editing characters edits words."""
         ends = broadcast_if_few(pairs.rows.select(F.explode(F.array("a", "b")).alias("line")), 2 * pairs.counted)
-        wanted = self.lines.join(ends, "line", "left_semi").select("line", "first.*")
+        places = self.occurrences.join(ends, "line", "left_semi")
+        wanted = places.groupBy("line").agg(F.min(_place()).alias("first")).select("line", "first.*")
         requests = wanted.groupBy(*IDENTITY).agg(F.collect_list(F.struct("line", "line_number")).alias("wanted"))
         texts = only(self.docs, **identity(), text=F.col("text"))
         found = lookup_join(texts, broadcast_if_few(requests, 2 * pairs.counted), IDENTITY, "inner")

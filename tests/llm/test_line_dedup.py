@@ -67,6 +67,13 @@ def test_most_lightly_edited_lines_go_and_no_unrelated_one(spark):
     assert min(emptied) >= 100 and len(emptied) >= 80
 
 
+def test_the_shortest_lines_that_allow_an_edit_are_linked_and_shorter_ones_are_not(spark):
+    # The long word outvotes the others, so all these lines have one SimHash.
+    lines = ["unmistakably a b c", "unmistakably a b c d", "unmistakably a b e", "unmistakably a b", "unmistakably a f"]
+    cleaned = remove_repeated_lines(documents(enumerate([*lines, "Unmistakably, a b."])))
+    assert_rows(cleaned.where("text = ''").select("doc_id"), [(1,), (5,)])
+
+
 def test_odd_documents(spark):
     long, many = prose(1, 20_000), "\n".join(f"line{number}" for number in range(5000))
     rows = [
