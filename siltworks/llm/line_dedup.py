@@ -1,13 +1,13 @@
 """Removing lines that recur, word for word or nearly, anywhere in a corpus.
 
-A line is normalised to its lower-cased runs of letters and digits. Its SimHash (Charikar, 2002) is
-cut into blocks: by the pigeonhole principle, two lines whose hashes differ in fewer bits than there
-are blocks agree in a whole block. Lines that share a block are linked if few enough word edits turn
-one into the other, and of each connected group the first occurrence in the corpus stays.
-
-Every line of a bucket is first held against the bucket's lowest line, which settles a large family
-of variants in linear time. Pairs that this leaves in different groups are then compared in tiles,
-so no link inside a bucket is lost. Everything runs in the JVM.
+A line is normalised to its lower-cased runs of letters and digits. Lines are linked if few enough
+word edits turn one into the other, and of each connected group the first occurrence in the corpus stays.
+
+A line's SimHash (Charikar, 2002) is cut into blocks: by the pigeonhole principle, two lines whose
+hashes differ in fewer bits than there are blocks agree in a whole block. Every line of such a bucket
+is first held against the bucket's lowest line, which settles a large family of close variants in
+linear time. An exact join on segments of words then finds all alike pairs that are still in
+different groups, whatever their hashes are. Everything runs in the JVM.
 """
 
 import math
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.rows import IDENTITY, identity, only, unwrapped, wrapped
-from siltworks.operators.frames import sized_for, with_columns_once, with_numbers
+from siltworks.llm.segments import allowed_edits, index_segments, may_be_alike, outlines
+from siltworks.operators.frames import sized_for, with_columns_once
 from siltworks.operators.graphs import connected_components
 from siltworks.operators.joins import broadcast_if_few, lookup_join
 from siltworks.scratch import Pinned, Workspace, pin_as_table, workspace
@@ -35,10 +36,9 @@ _NARROW_LANE, _WIDE_LANE = 13, 26
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When lines are the same: at least `percent` alike in word edits, and equal in one of `blocks` hash blocks.
+    """When lines are the same: at least `percent` alike in word edits.
 
-    More blocks find more of the alike pairs. Unrelated lines begin to share blocks, which costs time
-    but changes no result, once a corpus has about 2 ** `block_bits` distinct lines.
+    The hash's `blocks` of `block_bits` bits decide only how early a link is found. They change no result.
     """
 
     percent: int = 80
@@ -109,7 +109,8 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_lines:
     with workspace(docs.sparkSession) as work:
         occurrences = work.store(simhashed_lines(docs, match)).rows
         lines = work.store(occurrences.groupBy("line", "length", "blocks").count()).rows
-        groups = _Linker(work, docs, occurrences, lines, match, tile_lines).groups()
+        worded = work.store(_worded_lines(docs, match)).rows
+        groups = _Linker(work, lines, worded, work.store(outlines(worded)).rows, match, tile_lines).groups()
         repeated = lines.join(broadcast_if_few(*groups), "line", "left").where("count > 1 or group is not null")
         repeated = work.store(repeated.select("line", F.coalesce("group", "line").alias("group")))
         rivals = occurrences.join(broadcast_if_few(*repeated), "line").select("group", *_OCCURRENCE)
@@ -143,21 +144,46 @@ def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch(), tile_
     return unwrapped(rows, text=text, removed_lines=F.coalesce("removed", F.array()))
 
 
+def _editable(length: Column, match: LineMatch) -> Column:
+    """A line that even one added word would change too much is alike to no other."""
+    return length.cast("bigint") * (100 - match.percent) >= match.percent
+
+
+def _worded_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
+    """Return each distinct editable `line` with its `words` as numbers below 2 ** 20."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("content"))
+    lines = with_columns_once(lines, normalised_words(F.col("content")).alias("words"))
+    numbers = F.transform("words", lambda word: F.pmod(F.xxhash64(word), 2**20).cast("int"))
+    editable = lines.where(_editable(F.size("words"), match))
+    return only(editable, line=F.xxhash64("words"), words=numbers).dropDuplicates(["line"])
+
+
 @dataclass(frozen=True)
 class _Linker:
-    """Finds the connected groups among distinct `lines`, fetching from `docs` only the words that it must compare."""
+    """Finds the connected groups among distinct `lines`; the editable ones are also `worded` and `outlined`."""
 
     work: Workspace
-    docs: DataFrame
-    occurrences: DataFrame
     lines: DataFrame
+    worded: DataFrame
+    outlined: DataFrame
     match: LineMatch
     tile_lines: int
 
     def groups(self) -> Pinned:
         """Return `line` and `group` for the lines that are linked to another."""
-        # A line that even one added word would change too much is alike to no other.
-        editable = self.lines.where(F.col("length").cast("bigint") * (100 - self.match.percent) >= self.match.percent)
+        index = index_segments(self.work, self.worded, self.match.percent)
+        groups = self._connected(*self._confirmed(self._bucket_pairs().union(index.crowd_pairs())))
+        scattered = index.scattered_pairs(self.outlined.agg(F.sum("length")).first()[0] or 0)
+        for end in "ab":
+            known = broadcast_if_few(groups.rows.toDF(end, f"{end}_group"), groups.counted)
+            scattered = scattered.join(known, end, "left")
+        apart = scattered.where("nvl(a_group, a) != nvl(b_group, b)").select("a", "b")
+        more, found = self._confirmed(apart.union(index.open_pairs(self.outlined, groups, self.tile_lines)))
+        return self._connected(groups.rows.union(more), groups.counted + found) if found else groups
+
+    def _bucket_pairs(self) -> DataFrame:
+        """Pair each line with the lowest line of every bucket that one of its blocks puts it into."""
+        editable = self.lines.where(_editable(F.col("length"), self.match))
         blocks = editable.select("line", F.posexplode("blocks").alias("number", "block"))
         entries = blocks.select("line", F.xxhash64("number", "block").alias("bucket"))
         ends = [F.count("*").alias("size"), F.min("line").alias("lowest"), F.max("line").alias("highest")]
@@ -165,49 +191,24 @@ class _Linker:
         buckets, crowded = self.work.store(buckets, F.col("size") > 2)
         # The two ends of a bucket of two are all its lines.
         members = entries.join(broadcast_if_few(buckets.where("size > 2").drop("highest"), crowded), "bucket")
-        members, count = self.work.store(members.where("line != lowest"))
         twos = buckets.where("size = 2").select("lowest", "highest")
-        groups = self._connected(*self._confirmed(members.select("lowest", "line").union(twos)))
-        more, found = self._confirmed(self._open_pairs(Pinned(members, count), groups))
-        return self._connected(groups.rows.union(more), groups.counted + found) if found else groups
+        return members.where("line != lowest").select("lowest", "line").union(twos)
 
     def _connected(self, links: DataFrame, count: int) -> Pinned:
         return self.work.store(sized_for(connected_components(links).toDF("line", "group"), count))
 
-    def _open_pairs(self, members: Pinned, groups: Pinned) -> DataFrame:
-        """Pair each line outside its bucket's largest group with the bucket's lines of other groups."""
-        placed = members.rows.join(broadcast_if_few(*groups), "line", "left").select(
-            "bucket", "line", F.coalesce("group", "line").alias("group")
-        )
-        shapes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(
-            F.max_by("group", F.struct("count", "group")).alias("core"),
-            F.ceil(F.sum("count") / self.tile_lines).alias("columns"),
-            F.ceil((F.sum("count") - F.max("count")) / self.tile_lines).alias("rows"),
-        )
-        split = lookup_join(placed, shapes.where("rows > 0"), ["bucket"], "inner")
-        split = self.work.store(sized_for(split, members.counted)).rows
-
-        def dealt(lines: DataFrame, own: str, every: str, side: str) -> DataFrame:
-            tiles = with_numbers(lines, F.lit(0), F.col(every) - 1, "other")
-            tiles = tiles.withColumns({own: F.pmod("line", F.col(own)), every: F.col("other")})
-            return tiles.select("bucket", "rows", "columns", F.struct("line", "group", "core").alias(side))
-
-        loose = dealt(split.where("group != core"), "rows", "columns", "a")
-        pairs = loose.join(dealt(split, "columns", "rows", "b").hint("merge"), ["bucket", "rows", "columns"])
-        return pairs.where("b.group = b.core or a.group < b.group").select("a.line", "b.line")
-
     def _confirmed(self, pairs: DataFrame) -> Pinned:
         """Return those pairs of lines that few enough word edits turn into each other.
 
-        Lines whose lengths already differ by more than that are never fetched.
+        Lines whose outlines already differ by more than that are never fetched.
         """
-        pairs = only(pairs.toDF("a", "b"), a=F.least("a", "b"), b=F.greatest("a", "b")).distinct()
+        pairs = only(pairs.toDF("a", "b"), a_line=F.least("a", "b"), b_line=F.greatest("a", "b")).distinct()
+        outlined = self.outlined.select("line", F.struct("length", "marks"))
         for end in "ab":
-            pairs = lookup_join(pairs, self.lines.select("line", "length").toDF(end, f"{end}_length"), [end], "inner")
-        allowed = F.floor(F.greatest("a_length", "b_length").cast("bigint") * (100 - self.match.percent) / 100)
-        fewest = F.greatest(F.abs(F.col("a_length") - F.col("b_length")), F.lit(1))
-        possible = pairs.where(fewest <= allowed).withColumn("edits", allowed.cast("int"))
-        pairs = self.work.store(possible.select("a", "b", "edits"))
+            pairs = lookup_join(pairs, outlined.toDF(f"{end}_line", end), [f"{end}_line"], "inner")
+        allowed = allowed_edits(F.greatest("a.length", "b.length"), self.match.percent)
+        possible = pairs.where((allowed > 0) & may_be_alike(self.match.percent))
+        pairs = self.work.store(only(possible, a=F.col("a_line"), b=F.col("b_line"), edits=allowed))
         if not pairs.counted:
             return Pinned(pairs.rows.drop("edits"), 0)
         both, spelled = pairs.rows, self._spelled(pairs)
@@ -219,17 +220,11 @@ class _Linker:
     def _spelled(self, pairs: Pinned) -> DataFrame:
         """Return each line of the pairs with one character per word, so that editing characters edits words."""
         ends = broadcast_if_few(pairs.rows.select(F.explode(F.array("a", "b")).alias("line")), 2 * pairs.counted)
-        places = self.occurrences.join(ends, "line", "left_semi")
-        wanted = places.groupBy("line").agg(F.min(_place()).alias("first")).select("line", "first.*")
-        requests = wanted.groupBy(*IDENTITY).agg(F.collect_list(F.struct("line", "line_number")).alias("wanted"))
-        texts = only(self.docs, **identity(), text=F.col("text"))
-        found = lookup_join(texts, broadcast_if_few(requests, 2 * pairs.counted), IDENTITY, "inner")
-        lines = with_columns_once(found, F.split("text", "\n").alias("lines")).select("lines", F.inline("wanted"))
+        lines = self.worded.join(ends, "line", "left_semi")
 
         def code_point(word: Column) -> Column:
             # One of the 2 ** 20 code points above U+FFFF.
-            return F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + 2**16), 8, "0")
+            return F.lpad(F.hex(word + 2**16), 8, "0")
 
-        words = normalised_words(F.col("lines")[F.col("line_number")])
-        spelling = F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
-        return self.work.store(sized_for(lines.select("line", spelling.alias("words")).distinct(), pairs.counted)).rows
+        spelling = F.decode(F.unhex(F.array_join(F.transform("words", code_point), "")), "UTF-32")
+        return self.work.store(sized_for(lines.select("line", spelling.alias("words")), pairs.counted)).rows

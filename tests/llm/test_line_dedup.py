@@ -4,9 +4,12 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from siltworks.llm import segments
 from siltworks.llm.line_dedup import LineMatch, remove_repeated_lines, simhashed_lines
+from siltworks.llm.passes import passes_for
 from tests.helpers import assert_rows, executed_plan, frame
 from tests.llm.corpora import documents, edited, lowest_reachable, prose, with_clashing_columns
 
@@ -21,6 +24,17 @@ def word_edits(one, other):
     return above[-1]
 
 
+def first_of_each_group(lines, percent=80):
+    """Hold every line against every other, and return the numbers of those that stay."""
+    words = [line.split() for line in lines]
+    links = [
+        (one, other)
+        for (one, ours), (other, theirs) in combinations(enumerate(words), 2)
+        if 100 * word_edits(ours, theirs) <= (100 - percent) * max(len(ours), len(theirs))
+    ]
+    return sorted(set(lowest_reachable(range(len(lines)), links).values()))
+
+
 def test_blocks_are_the_weighted_majorities_for_short_and_long_lines(spark):
     draw = random.Random(1)
     vocabulary = [f"{'é' * (number % 4)}w{number}" for number in range(3000)]
@@ -39,32 +53,48 @@ def test_blocks_are_the_weighted_majorities_for_short_and_long_lines(spark):
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_COL") == 2 and "Python" not in plan
 
 
-def test_groups_are_those_of_all_alike_pairs_that_share_a_block(spark, at_scale):
+def test_groups_are_those_of_all_alike_pairs(spark, at_scale):
     draw = random.Random(2)
     lines = [edited(prose(seed % 4, 20), draw.randint(0, 5), seed) for seed in range(160)]
     lines += [prose(seed, 20) for seed in range(10, 50)]
     draw.shuffle(lines)
     docs = documents((doc_id, "\n".join(lines[4 * doc_id : 4 * doc_id + 4])) for doc_id in range(50))
     match = LineMatch(blocks=2, block_bits=4)
-    hashed = simhashed_lines(docs, match).collect()
-    blocks = {4 * row.doc_id + row.line_number: set(enumerate(row.blocks)) for row in hashed}
-    links = [
-        (one, other)
-        for one, other in combinations(blocks, 2)
-        if blocks[one] & blocks[other] and word_edits(lines[one].split(), lines[other].split()) <= 4
-    ]
     staying = defaultdict(list)
-    for first in sorted(set(lowest_reachable(blocks, links).values())):
+    for first in first_of_each_group(lines):
         staying[first // 4].append(lines[first])
     cleaned = remove_repeated_lines(docs, match, tile_lines=5).select("doc_id", "text")
     assert_rows(cleaned, [(doc_id, "\n".join(staying[doc_id])) for doc_id in range(50)])
 
 
-def test_most_lightly_edited_lines_go_and_no_unrelated_one(spark):
+def test_all_lines_edited_up_to_the_threshold_go_and_no_other(spark):
     originals = [prose(seed, 100) for seed in range(100)]
-    texts = originals + [edited(line, 1, seed) for seed, line in enumerate(originals)]
-    emptied = [row.doc_id for row in remove_repeated_lines(documents(enumerate(texts))).where("text = ''").collect()]
-    assert min(emptied) >= 100 and len(emptied) >= 80
+    texts = originals + [edited(line, (1, 5, 10, 20, 21)[seed // 20], seed) for seed, line in enumerate(originals)]
+    emptied = remove_repeated_lines(documents(enumerate(texts))).where("text = ''")
+    assert_rows(emptied.select("doc_id"), zip(range(100, 180)))
+
+
+@pytest.mark.parametrize("percent", [80, 55])
+def test_replaced_added_and_dropped_words_are_found_at_every_length(spark, monkeypatch, percent):
+    monkeypatch.setattr(segments, "passes_for", lambda words: passes_for(words, 2000))
+    draw, lines = random.Random(percent), []
+    for seed, length in enumerate([*range(3, 27), *range(3, 27), *range(48, 64, 2)]):
+        words = prose(seed, length).split()
+        lines.append(" ".join(words))
+        kinds = draw.choice([[(1, 1)], [(0, 1)], [(1, 0)], [(1, 1), (0, 1), (1, 0)]])
+        for edit in range(length * (100 - percent) // 100 + (seed % 5 == 0)):
+            place, (dropped, added) = draw.randrange(len(words)), draw.choice(kinds)
+            words[place : place + dropped] = [f"e{seed}x{edit}"] * added
+        lines.append(" ".join(words))
+    cleaned = remove_repeated_lines(documents(enumerate(lines)), LineMatch(percent))
+    assert_rows(cleaned.where("text != ''").select("doc_id"), zip(first_of_each_group(lines, percent)))
+
+
+def test_lines_made_only_of_common_segments_are_all_compared(spark):
+    draw = random.Random(4)
+    lines = [" ".join(draw.choices("abcd", k=draw.randint(5, 12))) for _ in range(500)]
+    cleaned = remove_repeated_lines(documents(enumerate(lines)), tile_lines=20)
+    assert_rows(cleaned.where("text != ''").select("doc_id"), zip(first_of_each_group(lines)))
 
 
 def test_the_shortest_lines_that_allow_an_edit_are_linked_and_shorter_ones_are_not(spark):
