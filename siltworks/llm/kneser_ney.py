@@ -1,160 +1,114 @@
 """A sharded trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Counts are sharded by a hash of two neighbouring words, so no word is a hot key. The shard of (v, w)
-holds the counts of all trigrams (u, v, w), and the back-off weight that (v, w) passes to the next
-word. Charging that weight one word early leaves a document's total unchanged, so each trigram of a
-document needs one lookup in one shard. Only arrays as long as the vocabulary are broadcast.
+Every trusted word, pair and trigram is a row under a 64-bit hash, so the model grows with the
+trusted text. A token's log probability is that of an unseen word, plus what its word, its pair and
+its trigram each gain over the order below, plus the back-off weights of its contexts. Charging a
+context's weight one word early leaves a document's total unchanged, so each n-gram has one weight,
+and a document's score is the sum of the weights of its n-grams.
 
 Texts fall into two folds by their hash, and each fold has its own counts. A text is scored with the
 counts of the other fold, so trusted texts and their copies get no advantage from having been seen.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.broadcasts import shared
-from siltworks.llm.parcels import PARCELS, Parcel, dealt, opened, sealed
-from siltworks.llm.words import hash_texts, looked_up, mixed, runs, split_words, text_batches
-from siltworks.scratch import pin_as_table, workspace
+from siltworks.llm.passes import WORDS_PER_PASS, passes_for
+from siltworks.llm.rows import only
+from siltworks.llm.words import hash_texts, mixed, runs, split_words, text_batches
+from siltworks.operators.frames import sized_for, union_all
+from siltworks.operators.joins import BROADCAST_ROWS, broadcast_if_few
+from siltworks.scratch import Pinned, pin_as_table, workspace
 
-# A word's id has 15 bits and its fold a 16th; three such numbers make a trigram's key.
-_FOLD_IDS = 1 << 15
-_IDS = 2 * _FOLD_IDS
-_PAIR = _IDS * _IDS
-_RARE, _START, _END, _FIRST_WORD = range(4)
-MAX_VOCABULARY = _FOLD_IDS - _FIRST_WORD
-
-# Trusted words whose counts one task holds in memory, and words of the corpus that one task looks up.
-WORDS_PER_SHARD = 2_000_000
-_WORDS_PER_LOOKUP_TASK = 10_000_000
+# The lowest bit of a word's hash is replaced by its fold. These two hashes mark the ends of a text.
+_START, _END = 0, 2
 
 # Log probabilities are summed as whole numbers, so that the order of the sums cannot change a result.
 _UNITS_PER_NAT = 1 << 16
-_TRIGRAMS, _CONTEXTS, _REQUESTS, _ANSWERS = range(4)
-_TEXT_BYTES = 6 << 20
-_TEXTS_PER_BATCH = 1 << 15
-_WORD_TOTALS = ["word", "follows", "total", "once", "twice", "thrice", "four_times", "more"]
 
 Batches = Iterator[pa.RecordBatch]
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent trusted words, as sorted hashes with their ids. The others share one id and its probability."""
-
-    hashes: np.ndarray
-    ids: np.ndarray
-    rare_words: int
-
-    def trigrams(self, texts: pa.Array, swap_folds: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Return the keys of all trigrams of the texts, and for each the number of its text.
-
-        A text's first key is three start marks. It predicts nothing, but its last two words are the
-        context of the first word. The last key predicts the end of the text.
-        """
-        hashes, codes, owners = _tokens(texts)
-        lengths = np.bincount(owners, minlength=len(texts)) + 4
-        ends = np.cumsum(lengths)
-        ids = np.full(ends[-1], _START)
-        ids[np.arange(len(codes)) + 4 * owners + 3] = looked_up(self.hashes, self.ids, hashes, _RARE)[codes]
-        ids[ends - 1] = _END
-        ids += np.repeat((text_folds(texts) ^ swap_folds) * _FOLD_IDS, lengths)
-        keys = ids[:-2] * _PAIR + ids[1:-1] * _IDS + ids[2:]
-        across_texts = np.append(ends[:-1] - 2, ends[:-1] - 1)
-        return np.delete(keys, across_texts), np.repeat(np.arange(len(texts)), lengths - 2)
-
-
-@dataclass(frozen=True)
-class LowerOrders:
-    """What a bigram's probability needs apart from its own count, indexed by word id."""
-
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
-
-    def probabilities(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Return P(w | v) for pairs (v, w) that `counts` different words have preceded."""
-        context, word = np.divmod(pairs, _IDS)
-        kept = counts - self.discounts[np.minimum(counts, 3)]
-        return kept / self.totals[context] + self.backoffs[context] * self.unigrams[word]
-
-
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. Its `counts` lie in the shared folder, one parcel for each shard."""
+    """A trained model: the stored `weights` of all n-grams, and per fold the probability of an `unseen` word.
+
+    The weights of the `frequent` n-grams are stored a second time, so that hot keys need no shuffle.
+    """
 
-    vocabulary: Broadcast
-    lower_orders: Broadcast
-    discounts: np.ndarray
-    counts: DataFrame
-    shard_words: np.ndarray
-    trusted_texts: int
+    weights: DataFrame
+    frequent: Pinned
+    unseen: Sequence[float]
+    words_per_pass: int
 
-    def perplexities(self, texts: DataFrame, rows: int) -> DataFrame:
-        """Score about `rows` rows of a non-null `key` and a `text`; return `key`, `tokens` and `perplexity`.
+    def perplexities(self, texts: DataFrame) -> DataFrame:
+        """Score rows of a non-null `key` and a `text`; return `key`, `tokens` and `perplexity`.
 
-        The end of a text counts as a token, and texts under one key are scored together. A shard
-        is copied to as many tasks as its share of the words calls for, which splits hot pairs.
+        The end of a text counts as a token, and texts under one key are scored together.
         """
-        expected = self.shard_words * (rows / max(self.trusted_texts, 1))
-        copies = np.maximum(np.ceil(expected / _WORDS_PER_LOOKUP_TASK), 1).astype(np.int64)
-        tasks = int(copies.sum())
-        tables = self.counts.mapInArrow(partial(_shard_tables, self.discounts, copies), PARCELS)
-        requests = texts.select("key", "text").mapInArrow(partial(_requests, self.vocabulary, copies), PARCELS)
-        joined = tables.union(requests).repartitionById(tasks, "task").sortWithinPartitions("kind")
-        answers = joined.mapInArrow(partial(_answers, self.vocabulary, self.lower_orders, tasks), PARCELS)
-        gathered = answers.repartitionById(tasks, "task")
-        parts = gathered.mapInArrow(_answer_rows, "key bigint, cost bigint, tokens bigint")
-        perplexity = F.exp(F.sum("cost") / F.sum("tokens") / _UNITS_PER_NAT)
-        return parts.groupBy("key").agg(F.sum("tokens").alias("tokens"), perplexity.alias("perplexity"))
-
-
-def train_model(
-    trusted: DataFrame, vocabulary_size: int = MAX_VOCABULARY, words_per_shard: int = WORDS_PER_SHARD
-) -> TrigramModel:
-    """Count all trigrams in the column `text` of all rows. No count is pruned.
+        with workspace(texts.sparkSession) as work:
+            hashed = work.store(_hashed(texts, swap_folds=True)).rows
+            grams = _trigrams(hashed).select("key", F.explode(F.array(*map(_key, ["w", "vw", "uvw"]))).alias("gram"))
+            frequent = broadcast_if_few(*self.frequent)
+
+            def summed(found: DataFrame) -> DataFrame:
+                return work.store(found.groupBy("key").agg(F.sum("weight").alias("weight"))).rows
+
+            sums = [summed(grams.join(frequent, "gram"))]
+            for part in passes_for(_word_count(hashed), self.words_per_pass):
+                rare = grams.where(part.takes("gram")).join(frequent, "gram", "left").where("weight is null")
+                weights = self.weights.where(part.takes("gram")).hint("merge")
+                sums.append(summed(rare.drop("weight").join(weights, "gram")))
+            tokens = F.size("words").cast("bigint") - 3
+            unseen = _units(F.log(_of_fold(self.unseen, F.col("words")[0])))
+            own = only(hashed, key=F.col("key"), weight=tokens * unseen, tokens=tokens)
+            parts = own.unionByName(union_all(sums), allowMissingColumns=True).groupBy("key")
+            perplexity = F.exp(-F.sum("weight") / F.sum("tokens") / _UNITS_PER_NAT)
+            return pin_as_table(parts.agg(F.sum("tokens").alias("tokens"), perplexity.alias("perplexity"))).rows
+
+
+def train_model(trusted: DataFrame, *, words_per_pass: int = WORDS_PER_PASS) -> TrigramModel:
+    """Count all trigrams in the column `text` of all rows. No word and no count is pruned.
 
     Words are split at ASCII white space and keep their case and punctuation. A word that stands n
     times in a row is another token for each n, so that stuttering does not earn the probability of a
     frequent word.
     """
-    if not 0 < vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary holds 1 to {MAX_VOCABULARY} words.")
-    spark, texts = trusted.sparkSession, trusted.select("text")
-    fewest_shards = min(spark.sparkContext.defaultParallelism, 8)
-    with workspace(spark) as work:
-        words = texts.mapInArrow(_word_counts, "word bigint, count bigint")
-        words = work.store(words.groupBy("word").agg(F.sum("count").alias("count"))).rows
-        chosen, tokens = _choose_vocabulary(words, vocabulary_size)
-        vocabulary = shared(spark, chosen)
-        shards = 2 * math.ceil(max(tokens / words_per_shard, fewest_shards) / 2)
-        found = texts.mapInArrow(partial(_trigram_counts, vocabulary, shards), PARCELS)
-        counts = pin_as_table(found.repartitionById(shards, "task").mapInArrow(_merged_counts, PARCELS)).rows
-        per_shard = "task int, words bigint, texts bigint, spectrum array<bigint>"
-        summaries = counts.mapInArrow(_summaries, per_shard).collect()
-        pairs = counts.mapInArrow(partial(_continuation_counts, shards), PARCELS).repartitionById(shards, "task")
-        totals = pairs.mapInArrow(_word_totals, ", ".join(f"{name} bigint" for name in _WORD_TOTALS))
-        totals = totals.groupBy("word").sum(*_WORD_TOTALS[1:]).toArrow()
-    shard_words = np.zeros(shards)
-    shard_words[[row.task for row in summaries]] = [row.words for row in summaries]
-    return TrigramModel(
-        vocabulary,
-        shared(spark, _lower_orders(totals, len(chosen.ids))),
-        discounts(sum((np.array(row.spectrum) for row in summaries), np.zeros(4))),
-        counts,
-        shard_words,
-        sum(row.texts for row in summaries),
-    )
+    with workspace(trusted.sparkSession) as work:
+        with workspace(trusted.sparkSession) as early:
+            hashed = early.store(_hashed(trusted.select(F.lit(0).alias("key"), "text"), swap_folds=False)).rows
+            size = _word_count(hashed)
+            passes, found = passes_for(size, words_per_pass), _trigrams(hashed).where(f"w & -2 != {_START}")
+            counted = [work.store(found.where(part.takes("v")).groupBy(*"uvw").count()).rows for part in passes]
+        trigrams = union_all(counted)
+        pairs = union_all([work.store(_order_below(trigrams, "uvw").where(part.takes("v"))).rows for part in passes])
+        words = work.store(_order_below(pairs.where("count > 0"), "vw")).rows
+        of_words, of_pairs, of_trigrams = (discounts(_spectrum(grams)) for grams in (words, pairs, trigrams))
+
+        totals, unseen = _word_shares(words, of_words)
+        floor = _of_fold(unseen, F.col("w"))
+        chance = _kept(of_words) / _of_fold(totals, F.col("w")) + floor
+        words = words.withColumns({"chance": chance, "gain": chance / floor, "freed": _freed(of_pairs)})
+        parts = (_interpolated(pairs.where(part.takes("v")), "vw", words, words, of_pairs) for part in passes)
+        pairs = union_all([work.store(part).rows for part in parts]).withColumn("freed", _freed(of_trigrams))
+
+        backoff = F.coalesce(F.try_divide("freed", "total"), F.lit(1.0))
+        as_context = {"weight": _units(F.log(F.col("gain") * backoff)), "count": F.greatest("count", "total")}
+        weights = [only(words, gram=_key("w"), **as_context).union(only(pairs, gram=_key("vw"), **as_context))]
+        for part, own in zip(passes, counted):
+            own = _interpolated(own, "uvw", pairs.where(part.takes("w")), pairs.where(part.takes("v")), of_trigrams)
+            weights.append(only(own, gram=_key("uvw"), weight=_units(F.log("gain")), count=F.col("count")))
+        weights = union_all([pin_as_table(part).rows for part in weights])
+    # The counts of one order add up to about `size` at most, which bounds the number of frequent n-grams.
+    frequent = weights.where(F.col("count") > max(3 * size / BROADCAST_ROWS, 16)).drop("count")
+    frequent = pin_as_table(sized_for(frequent, BROADCAST_ROWS))
+    return TrigramModel(weights.drop("count"), frequent, unseen, words_per_pass)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -185,194 +139,101 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, of_runs).view(np.int64), np.repeat(codes, lengths), words.owners
 
 
-def _word_counts(batches: Batches) -> Batches:
-    for batch in text_batches(batches, _TEXT_BYTES):
-        hashes, codes, _ = _tokens(batch["text"])
-        counts = np.bincount(codes, minlength=len(hashes))
-        yield pa.record_batch({"word": hashes, "count": counts}).filter(counts > 0)
-
-
-def _choose_vocabulary(words: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    """Return the vocabulary and the number of tokens. N tokens have under sqrt(2N) different counts."""
-    spectrum = sorted(words.groupBy(F.col("count").alias("times")).count().collect(), reverse=True)
-    ahead = np.cumsum([number for _, number in spectrum])
-    least = next((times for (times, _), so_far in zip(spectrum, ahead) if so_far >= size), 0)
-    frequent = words.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
-    hashes = frequent.toArrow()["word"].to_numpy()
-    order = np.argsort(hashes)
-    rare = sum(number for _, number in spectrum) - len(hashes)
-    return Vocabulary(hashes[order], order + _FIRST_WORD, rare), sum(times * number for times, number in spectrum)
-
-
-def _shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    """Even shards serve fold 0 and odd ones fold 1."""
-    return (mixed(pairs.view(np.uint64)) % (shards // 2)).view(np.int64) * 2 + (pairs & _FOLD_IDS > 0)
-
-
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=0)
-
+def _hashed(texts: DataFrame, swap_folds: bool) -> DataFrame:
+    """Return each text's `key` and the hashes of its `words`, after three start marks and before an end mark."""
+    keyed = only(texts, key=F.col("key").cast("bigint"), text=F.col("text"))
+    return keyed.mapInArrow(partial(_hashed_batches, swap_folds), "key bigint, words array<bigint>")
 
-def _trigram_counts(vocabulary: Broadcast, shards: int, batches: Batches) -> Batches:
-    """Send each trigram's count to the shard of its first two words."""
-    for batch in text_batches(batches, _TEXT_BYTES):
-        keys, _ = vocabulary.value.trigrams(batch["text"], swap_folds=False)
-        keys, counts = np.unique(keys[keys % _FOLD_IDS != _START], return_counts=True)
-        yield from _count_parcels(_shard_of(keys // _IDS, shards), keys, counts)
-
-
-def _continuation_counts(shards: int, batches: Batches) -> Batches:
-    """Send to the shard of each pair how many different words have preceded it."""
-    for _, _, (gaps, _) in opened(batches):
-        pairs, counts = np.unique(np.cumsum(gaps) % _PAIR, return_counts=True)
-        yield from _count_parcels(_shard_of(pairs, shards), pairs, counts)
 
+def _hashed_batches(swap_folds: bool, batches: Batches) -> Batches:
+    for batch in text_batches(batches):
+        hashes, codes, owners = _tokens(batch["text"])
+        lengths = np.bincount(owners, minlength=len(batch)) + 4
+        ends = np.cumsum(lengths)
+        words = np.full(ends[-1], _START, np.int64)
+        words[np.arange(len(codes)) + 4 * owners + 3] = hashes[codes] & -2
+        words[ends - 1] = _END
+        words |= np.repeat(text_folds(batch["text"]) ^ swap_folds, lengths)
+        offsets = pa.array(np.append(0, ends), pa.int32())
+        yield pa.record_batch({"key": batch["key"], "words": pa.ListArray.from_arrays(offsets, words)})
 
-def _count_parcels(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Batches:
-    return sealed((shard, _TRIGRAMS, [_gaps(own), times]) for shard, (own, times) in dealt(shards, keys, counts))
 
+def _word_count(hashed: DataFrame) -> int:
+    return hashed.agg(F.sum(F.size("words"))).first()[0] or 0
 
-def _in_key_order(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    columns = list(map(np.concatenate, zip(*parts)))
-    order = np.argsort(columns[0], kind="stable")
-    return tuple(column[order] for column in columns)
 
+def _trigrams(hashed: DataFrame) -> DataFrame:
+    """Return `key`, `u`, `v` and `w`. A text's first row predicts nothing, but is the context of its first word."""
+    places = hashed.select("*", F.posexplode(F.slice("words", 3, F.size("words") - 2)).alias("place", "w"))
+    return places.selectExpr("key", "words[place] as u", "words[place + 1] as v", "w")
 
-def _summed(parcels: Iterable[Parcel]) -> tuple[np.ndarray, ...]:
-    """Add up parcels of keys and their figures. They are folded as they come, so memory follows the distinct keys."""
 
-    def folded(parts: list) -> tuple[np.ndarray, ...]:
-        keys, *figures = _in_key_order(parts)
-        starts, _ = runs(keys)
-        return keys[starts], *(np.add.reduceat(figure, starts) for figure in figures)
+def _key(columns: str) -> Column:
+    """Hash an n-gram. Each letter names the column of one of its words."""
+    return F.xxhash64(*columns)
 
-    parts, waiting = [], 0
-    for _, _, (gaps, *figures) in parcels:
-        parts.append((np.cumsum(gaps), *figures))
-        waiting += len(gaps)
-        if waiting > len(parts[0][0]):
-            parts, waiting = [folded(parts)], 0
-    return folded(parts)
 
+def _order_below(grams: DataFrame, columns: str) -> DataFrame:
+    """Return the n-grams that are one word shorter, with the `count` of different words before them.
 
-def _merged_counts(batches: Batches) -> Batches:
-    for shard, parcels in groupby(opened(batches), lambda parcel: parcel[0]):
-        keys, counts = _summed(parcels)
-        yield from sealed([(shard, _TRIGRAMS, [_gaps(keys), counts])])
+    As a context, each has the `total` of the counts of its next words, and how many of these were
+    seen `once`, `twice` and `more` often.
+    """
 
+    def role(own: str, count: int, total: Column) -> Column:
+        renamed = (F.col(word).alias(name) for word, name in zip(own, columns[1:]))
+        return F.struct(*renamed, F.lit(count).alias("count"), total.alias("total"))
 
-def _summaries(batches: Batches) -> Batches:
-    for shard, _, (gaps, counts) in opened(batches):
-        yield pa.record_batch(
-            {
-                "task": pa.array([shard], pa.int32()),
-                "words": [counts.sum()],
-                "texts": [counts[np.cumsum(gaps) % _FOLD_IDS == _END].sum()],
-                "spectrum": [np.bincount(np.minimum(counts, 5), minlength=5)[1:5]],
-            }
-        )
+    roles = grams.select(F.inline(F.array(role(columns[1:], 1, F.lit(0)), role(columns[:-1], 0, F.col("count")))))
+    kinds = {"once": "total = 1", "twice": "total = 2", "more": "total > 2"}
+    return roles.groupBy(*columns[1:]).agg(
+        *(F.sum(name).alias(name) for name in ("count", "total")),
+        *(F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items()),
+    )
 
 
-def _word_totals(batches: Batches) -> Batches:
-    for _, parcels in groupby(opened(batches), lambda parcel: parcel[0]):
-        pairs, counts = _summed(parcels)
-        context, word = np.divmod(pairs, _IDS)
-        follows = np.bincount(word, minlength=_IDS)
-        total = np.bincount(context, counts, _IDS).astype(np.int64)
-        spectrum = [np.bincount(context[np.minimum(counts, 5) == times], minlength=_IDS) for times in range(1, 6)]
-        yield pa.record_batch([np.arange(_IDS), follows, total, *spectrum], _WORD_TOTALS).filter(follows + total > 0)
+def _spectrum(grams: DataFrame) -> np.ndarray:
+    return np.array(grams.agg(*(F.count_if(F.col("count") == times) for times in range(1, 5))).first())
 
 
-def _lower_orders(word_totals: pa.Table, vocabulary_size: int) -> LowerOrders:
-    words, *columns = (column.to_numpy() for column in word_totals.columns)
-    table = np.zeros((len(columns), _IDS), np.int64)
-    table[:, words] = columns
-    follows, totals, spectrum = table[0].reshape(2, _FOLD_IDS), table[1], table[2:]
+def _word_shares(words: DataFrame, taken: np.ndarray) -> tuple[list[float], list[float]]:
+    """Return per fold the total of the words' counts, and the probability of an unseen word."""
+    classes = words.groupBy(F.expr("w & 1"), F.least("count", F.lit(3))).agg(F.sum("count"), F.count("*"))
+    totals, freed = np.zeros(2), np.zeros(2)
+    for fold, times, total, number in sorted(classes.collect()):
+        totals[fold] += total
+        freed[fold] += taken[times] * number
+    vocabulary = words.selectExpr("w & -2 as word").where(~F.col("word").isin(_START, _END)).distinct().count()
+    # What the discounts free is shared evenly by the vocabulary, the unknown word and the end of a text.
+    unseen = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0) / (vocabulary + 2)
+    return np.maximum(totals, 1).tolist(), unseen.tolist()
 
-    of_pairs = discounts(spectrum[:4].sum(axis=1))
-    backoffs = np.where(totals > 0, of_pairs[[1, 2, 3, 3, 3]] @ spectrum / np.maximum(totals, 1), 1.0)
 
-    taken = discounts(np.bincount(follows.ravel(), minlength=5)[1:5])[np.minimum(follows, 3)]
-    kept = (follows - taken) / np.maximum(follows.sum(axis=1, keepdims=True), 1)
-    # What the discounts free is shared evenly by the vocabulary, the rare words' id and the end of a text.
-    unigrams = kept + (1 - kept.sum(axis=1, keepdims=True)) / (vocabulary_size + 2)
-    return LowerOrders(of_pairs, np.maximum(totals, 1), backoffs, unigrams.ravel())
+def _interpolated(
+    grams: DataFrame, columns: str, contexts: DataFrame, shorter: DataFrame, taken: np.ndarray
+) -> DataFrame:
+    """Add each n-gram's `chance`, and its `gain`: how many times that is the chance of backing off."""
+    contexts = only(contexts, start=_key(columns[1:]), among=F.col("total"), spare=F.col("freed"))
+    shorter = only(shorter, end=_key(columns[1:]), below=F.col("chance"))
+    joined = grams.join(contexts.hint("merge"), _key(columns[:-1]) == F.col("start"))
+    joined = joined.join(shorter.hint("merge"), _key(columns[1:]) == F.col("end"))
+    backed_off = F.col("spare") * F.col("below")
+    mass = _kept(taken) + backed_off
+    return joined.select(*grams.columns, (mass / F.col("among")).alias("chance"), (mass / backed_off).alias("gain"))
 
 
-def _shard_tables(of_trigrams: np.ndarray, copies: np.ndarray, batches: Batches) -> Batches:
-    """Send every copy of a shard its contexts' back-off weights and its trigrams' discounted counts.
+def _kept(taken: np.ndarray) -> Column:
+    return F.col("count") - F.lit(taken.tolist())[F.least("count", F.lit(3))]
 
-    A count is divided by all that its context's discounts free, so that
-    P(w | u, v) = backoff(u, v) * (that ratio + P(w | v)).
-    """
-    first_task = np.cumsum(copies) - copies
 
-    def to_every_copy(shard: int, kind: int, keys: np.ndarray, values: np.ndarray) -> Batches:
-        arrays = [_gaps(keys), values.astype(np.float32).view(np.uint32)]
-        return sealed((int(first_task[shard]) + copy, kind, arrays) for copy in range(copies[shard]))
+def _freed(taken: np.ndarray) -> Column:
+    _, once, twice, more = taken.tolist()
+    return F.col("once") * once + F.col("twice") * twice + F.col("more") * more
 
-    for shard, _, (gaps, counts) in opened(batches):
-        keys = np.cumsum(gaps)
-        starts, lengths = runs(keys // _IDS)
-        taken = of_trigrams[np.minimum(counts, 3)]
-        freed = np.add.reduceat(taken, starts)
-        yield from to_every_copy(shard, _CONTEXTS, keys[starts] // _IDS, freed / np.add.reduceat(counts, starts))
-        ratios = (counts - taken) / np.repeat(freed, lengths)
-        for target, own in dealt(_shard_of(keys % _PAIR, len(copies)), keys, ratios):
-            yield from to_every_copy(target, _TRIGRAMS, *own)
 
+def _of_fold(values: Sequence[float], word: Column) -> Column:
+    return F.lit(list(values))[word.bitwiseAND(1)]
 
-def _requests(vocabulary: Broadcast, copies: np.ndarray, batches: Batches) -> Batches:
-    """Send each text's trigram counts to one copy of the shard of their last two words.
 
-    The copy, and the task that the answers go to, depend only on the input partition. A repeated
-    task therefore sends every text the same way, even if its rows come in another order.
-    """
-    first_task = np.cumsum(copies) - copies
-    origin = np.array([TaskContext.get().partitionId()])
-
-    def parcels(batch: pa.RecordBatch) -> Iterator[Parcel]:
-        names = batch["key"].to_numpy()
-        keys, owners = vocabulary.value.trigrams(batch["text"], swap_folds=True)
-        distinct, counts = np.unique(owners * (_PAIR * _IDS) + keys, return_counts=True)
-        for shard, (own, times) in dealt(_shard_of(distinct % _PAIR, len(copies)), distinct, counts):
-            owners, keys = np.divmod(own, _PAIR * _IDS)
-            starts, lengths = runs(owners)
-            task = int(first_task[shard] + origin[0] % copies[shard])
-            yield task, _REQUESTS, [origin, _gaps(names[owners[starts]]), lengths, keys, times]
-
-    for batch in text_batches(batches, _TEXT_BYTES):
-        for start in range(0, len(batch), _TEXTS_PER_BATCH):
-            yield from sealed(parcels(batch.slice(start, _TEXTS_PER_BATCH)))
-
-
-def _answers(vocabulary: Broadcast, lower_orders: Broadcast, tasks: int, batches: Batches) -> Batches:
-    """Load one shard, then stream its requests through it. Answers to one input partition meet in one task."""
-    tables = dict.fromkeys([_TRIGRAMS, _CONTEXTS], (np.zeros(0, np.int64), np.zeros(0, np.float32)))
-
-    def answered(requests: Iterable[Parcel]) -> Iterator[Parcel]:
-        continuations = np.unique(tables[_TRIGRAMS][0] % _PAIR, return_counts=True)
-        for _, _, (origin, names, lengths, keys, times) in requests:
-            pairs, of_key = np.unique(keys % _PAIR, return_inverse=True)
-            shorter = lower_orders.value.probabilities(pairs, looked_up(*continuations, pairs, 0))
-            sharing = np.where(pairs % _FOLD_IDS == _RARE, vocabulary.value.rare_words + 1.0, 1.0)
-            factors = looked_up(*tables[_CONTEXTS], pairs, 1) / sharing
-            predicts = keys % _FOLD_IDS != _START
-            chances = np.where(predicts, looked_up(*tables[_TRIGRAMS], keys, 0) + shorter[of_key], 1)
-            costs = np.rint(-np.log(chances * factors[of_key]) * _UNITS_PER_NAT).astype(np.int64) * times
-            starts = np.cumsum(lengths) - lengths
-            sums = [np.add.reduceat(column, starts) for column in (costs, times * predicts)]
-            yield int(origin[0] % tasks), _ANSWERS, [names, *sums]
-
-    for kind, parcels in groupby(opened(batches), lambda parcel: parcel[1]):
-        if kind == _REQUESTS:
-            yield from sealed(answered(parcels))
-        else:
-            tables[kind] = _in_key_order(
-                [(np.cumsum(gaps), bits.astype(np.uint32).view(np.float32)) for _, _, (gaps, bits) in parcels]
-            )
-
-
-def _answer_rows(batches: Batches) -> Batches:
-    for _, parcels in groupby(opened(batches), lambda parcel: parcel[0]):
-        yield pa.record_batch(list(_summed(parcels)), ["key", "cost", "tokens"])
+def _units(nats: Column) -> Column:
+    return F.rint(nats * _UNITS_PER_NAT).cast("int")

@@ -71,7 +71,7 @@ def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, noise: f
     with workspace(docs.sparkSession) as work:
         trusted = broadcast_if_few(*work.store(trusted_ids.select("doc_id").dropna().distinct()))
         model = train_model(worded.join(trusted, "doc_id", "left_semi"))
-        scores = lookup_join(rows.drop("text"), model.perplexities(worded, docs.count()), ["key"])
+        scores = lookup_join(rows.drop("text"), model.perplexities(worded), ["key"])
         marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
         scores = pin_as_table(marked.drop("key")).rows
     perplexity, threshold = F.col("perplexity"), F.col("typical") * F.exp(noise / F.sqrt("tokens"))

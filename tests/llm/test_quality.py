@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -21,14 +22,14 @@ def zipf_text(draw: random.Random, length: int) -> str:
 
 
 def textbook_perplexities(trusted, texts):
-    """Interpolated modified Kneser-Ney, token by token, over the trusted words that occur more than once."""
+    """Interpolated modified Kneser-Ney, token by token, over all trusted words."""
 
     def tokens(text):
         same = [list(run) for _, run in groupby(words_of(text))]
         return [(word, len(run)) for run in same for word in run]
 
     def trigrams(text):
-        line = ["<s>", "<s>", *(token if token in known else "<rare>" for token in tokens(text)), "</s>"]
+        line = ["<s>", "<s>", *(token if token in known else "<unknown>" for token in tokens(text)), "</s>"]
         return list(zip(line, line[1:], line[2:]))
 
     def probability(fold, gram):
@@ -37,11 +38,15 @@ def textbook_perplexities(trusted, texts):
         after, taken = successors[fold, gram[:-1]], taken_by_order[len(gram)]
         if not after:
             return probability(fold, gram[1:])
-        count, freed = after[gram[-1]], sum(taken[min(other, 3)] for other in after.values())
-        return (count - taken[min(count, 3)] + freed * probability(fold, gram[1:])) / after.total()
+        count, (freed, total) = after[gram[-1]], masses(fold, gram[:-1])
+        return (count - taken[min(count, 3)] + freed * probability(fold, gram[1:])) / total
 
-    seen = Counter(token for text in trusted for token in tokens(text))
-    known = {token for token, count in seen.items() if count > 1}
+    @cache
+    def masses(fold, context):
+        after, taken = successors[fold, context], taken_by_order[len(context) + 1]
+        return sum(taken[min(count, 3)] for count in after.values()), after.total()
+
+    known = {token for text in trusted for token in tokens(text)}
     folds = text_folds(pa.array(trusted))
     counts = Counter((fold, gram) for text, fold in zip(trusted, folds) for gram in trigrams(text))
     successors, taken_by_order = defaultdict(Counter), {}
@@ -51,14 +56,13 @@ def textbook_perplexities(trusted, texts):
         for (fold, gram), count in counts.items():
             successors[fold, gram[:-1]][gram[-1]] = count
         counts = Counter((fold, gram[1:]) for fold, gram in counts)
-    assert sum(probability(0, ("<s>", ("w1", 1), word)) for word in [*known, "<rare>", "</s>"]) == pytest.approx(1)
+    assert sum(probability(0, ("<s>", ("w1", 1), word)) for word in [*known, "<unknown>", "</s>"]) == pytest.approx(1)
 
     def perplexity(text, fold):
-        sharing = {"<rare>": len(seen) - len(known) + 1}
-        chances = [probability(fold, gram) / sharing.get(gram[2], 1) for gram in trigrams(text)]
+        chances = [probability(fold, gram) for gram in trigrams(text)]
         return math.exp(-np.log(chances).mean())
 
-    return len(known), [perplexity(text, 1 - fold) for text, fold in zip(texts, text_folds(pa.array(texts)))]
+    return [perplexity(text, 1 - fold) for text, fold in zip(texts, text_folds(pa.array(texts)))]
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -66,19 +70,28 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(np.array([7, 0, 0, 0])).tolist() == [0, 0.5, 1.0, 1.5]
 
 
-def test_sharded_perplexities_equal_the_textbook_ones(spark):
+def test_sharded_perplexities_equal_the_textbook_ones(spark, settings):
     draw = random.Random(1)
     texts = [zipf_text(draw, draw.randint(0, 80)) for _ in range(300)]
-    vocabulary_size, expected = textbook_perplexities(texts[:200], texts)
+    expected = textbook_perplexities(texts[:200], texts)
     rows = frame(enumerate(texts), "key bigint, text string").repartition(3)
-    model = train_model(rows.where("key < 200"), vocabulary_size, words_per_shard=800)
-    # Announcing a large corpus makes the model copy its shards to several tasks.
-    for announced in (300, 5_000_000):
-        scores = model.perplexities(rows, announced).orderBy("key").collect()
+    model = train_model(rows.where("key < 200"), words_per_pass=800)
+    # Without broadcasts the frequent n-grams are shuffled too.
+    for threshold in ("10m", "-1"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        scores = model.perplexities(rows).orderBy("key").collect()
         assert [row.perplexity for row in scores] == pytest.approx(expected, rel=1e-4)
         assert [row.tokens for row in scores] == [len(words_of(text)) + 1 for text in texts]
 
 
+def test_every_word_of_a_large_vocabulary_has_its_own_counts(spark):
+    texts = [f"{prose(seed, 400)} ending{copy}" for seed in range(200) for copy in range(1 + seed % 3)]
+    assert len({word for text in texts for word in words_of(text)}) > 2**16
+    rows = frame(enumerate(texts), "key bigint, text string")
+    scores = train_model(rows).perplexities(rows).orderBy("key").collect()
+    assert [row.perplexity for row in scores] == pytest.approx(textbook_perplexities(texts, texts), rel=1e-4)
+
+
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, corpus_dir):
     docs, labels = (queries.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("quality = 1 and doc_id % 3 > 0"))
