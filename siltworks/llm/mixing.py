@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.rows import IDENTITY, WORD, identity, only, unwrapped, with_shuffled_offset, wrapped
@@ -49,12 +49,16 @@ class Mix:
     def usage(self) -> DataFrame:
         """Return each input row's `doc_id`, `size`, `source_size`, `target`, words `taken`, `source` and `shards`."""
         drawn = self.draws.rows.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-        rows = with_numbers(lookup_join(self.documents, drawn, _DOCUMENT), F.lit(1), F.col("count"), "repeat")
         shards = F.coalesce("shards", F.array())
-        taken = F.col("size") * F.size(shards)
-        return rows.select(
-            "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", shards.alias("shards")
-        )
+        return _usage(lookup_join(self.documents, drawn, _DOCUMENT), F.col("size") * F.size(shards), shards)
+
+    def delivered(self, docs: DataFrame) -> DataFrame:
+        """Mix `docs` and return the columns of `usage`, with `taken` and `shards` read from the mixed texts."""
+        found = _sized(self.apply(docs)).withColumn("shard", F.spark_partition_id()).groupBy(*_DOCUMENT)
+        found = found.agg(F.sum("size").alias("words"), F.sort_array(F.collect_list("shard")).alias("shards"))
+        # Equal rows travel together, so each has an equal part of what arrived.
+        shards = F.filter(F.coalesce("shards", F.array()), lambda _, place: place % F.col("count") == 0)
+        return _usage(lookup_join(self.documents, found, _DOCUMENT), F.expr("nvl(words, 0) div count"), shards)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return the mixed corpus with the columns of `docs`: partition n is shard n, in shuffled order."""
@@ -113,8 +117,7 @@ def plan_mix(
     and an empty table gives an empty mix.
     """
     spark = docs.sparkSession
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = only(docs, **identity(), source=F.col("source").cast("string"), size=size)
+    sized = _sized(docs)
     documents = pin_as_table(sized.groupBy(*sized.columns).count()).rows
     words = F.col("size") * F.col("count")
     recipe = _recipe(documents.groupBy("source").agg(F.sum(words)), weights, share, max_repeats)
@@ -136,6 +139,17 @@ def plan_mix(
     return Mix(documents, pin_as_table(draws.select(*_DOCUMENT, "epoch", "shard")), shards, seed)
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return only(docs, **identity(), source=F.col("source").cast("string"), size=size)
+
+
+def _usage(documents: DataFrame, taken: Column, shards: Column) -> DataFrame:
+    used = documents.withColumns({"taken": taken, "shards": shards})
+    rows = with_numbers(used, F.lit(1), F.col("count"), "repeat")
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
+
+
 def _recipe(source_sizes: DataFrame, weights: Weights, share: float, max_repeats: int) -> pa.Table:
     found = dict(source_sizes.limit(MAX_SOURCES + 1).collect())
     if len(found) > MAX_SOURCES:

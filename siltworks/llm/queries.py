@@ -80,20 +80,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of eight shards by its id, and show where a ninth shard would put it."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = read_corpus(spark, data_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(content).cast("bigint") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.lit("key").alias("law"),
-    )
-    placed = sharding.assign_shards(manifest, "doc_id", sharding.equal_shards(SHARDS), ties=["size", "text_crc32"])
+    digests = {"size": F.octet_length(content).cast("bigint") + 1, "text_crc32": F.crc32(content)}
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text").withColumns(digests)
+    placed = sharding.assign_shards(docs, "doc_id", sharding.equal_shards(SHARDS), ties=list(digests))
     grown = sharding.rendezvous_shard(F.col("doc_id"), sharding.equal_shards(SHARDS + 1))
-    return placed.withColumn("grown_shard", grown)
+    # The first digests only order equal ids. Those shown are taken from the texts that arrive in the shards.
+    arrived = placed.withColumns({**digests, "law": F.lit("key"), "grown_shard": grown})
+    return arrived.select("doc_id", *digests, "law", "shard", "slot", "grown_shard")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights 5, 2, 1 in turn, repeating no document over three times; show what each gives."""
-    return mixing.plan_mix(_spread_documents(spark, data_dir), repeating_weights).usage()
+    docs = _spread_documents(spark, data_dir).select("doc_id", "text", "source")
+    return mixing.plan_mix(docs, repeating_weights).delivered(docs)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,19 @@ def test_the_mixed_corpus_follows_the_plan_however_the_input_is_partitioned(spar
     assert in_order(again.select("doc_id", F.spark_partition_id(), "source")) == placed
 
 
+def test_delivered_texts_match_the_planned_usage(spark):
+    docs = documents((doc_id % 30, prose(doc_id % 30, doc_id % 5), "en", "abc"[doc_id % 3]) for doc_id in range(40))
+    mix = plan_mix(docs, queries.repeating_weights, block_words=4)
+    assert_rows(mix.delivered(docs), in_order(mix.usage()))
+
+
+def test_words_taken_are_counted_in_the_mixed_texts(spark, stored, monkeypatch):
+    apply = queries.mixing.Mix.apply
+    monkeypatch.setattr(queries.mixing.Mix, "apply", lambda mix, docs: apply(mix, docs).where("doc_id != 2"))
+    usage = queries.source_mix(spark, stored(documents=documents([(1, "a b"), (2, "c d e")])))
+    assert_rows(usage.select("doc_id", "taken"), [(1, 2), (2, 0)])
+
+
 def test_empty_table(spark):
     mix = plan_mix(documents([]), queries.repeating_weights)
     assert mix.usage().isEmpty() and mix.apply(documents([])).isEmpty()

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from siltworks.llm import queries
 from siltworks.llm.sharding import assign_shards, equal_shards, moved_records, write_shards
@@ -54,6 +55,15 @@ def test_manifest_of_odd_documents(spark, stored):
     assert "Python" not in executed_plan(result)
 
 
+def test_digests_are_those_of_the_sharded_texts(spark, stored, monkeypatch):
+    def doubling(*args, **options):
+        return assign_shards(*args, **options).withColumn("text", F.repeat("text", 2))
+
+    monkeypatch.setattr(queries.sharding, "assign_shards", doubling)
+    result = queries.document_shards(spark, stored(documents=documents([(1, "ab")])))
+    assert_rows(result.select("size", "text_crc32"), [(5, zlib.crc32(b"abab"))])
+
+
 def test_written_shards_hold_every_record(spark, tmp_path):
     docs = documents((doc_id, f"text {doc_id}") for doc_id in range(50))
     sharded = assign_shards(with_clashing_columns(docs).withColumnRenamed("lang", "shard"), "doc_id", equal_shards(2))
