@@ -92,6 +92,13 @@ def test_every_word_of_a_large_vocabulary_has_its_own_counts(spark):
     assert [row.perplexity for row in scores] == pytest.approx(textbook_perplexities(texts, texts), rel=1e-4)
 
 
+def test_the_model_has_one_ordinary_row_for_each_n_gram(spark):
+    weights = train_model(frame([("a b",)] * 2, "text string")).weights
+    assert weights.dtypes == [("gram", "bigint"), ("weight", "int")]
+    # With the marks at both ends there are four words, four pairs and three trigrams.
+    assert weights.count() == weights.select("gram").distinct().count() == 11
+
+
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, corpus_dir):
     docs, labels = (queries.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("quality = 1 and doc_id % 3 > 0"))
