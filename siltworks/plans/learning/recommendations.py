@@ -16,6 +16,10 @@ from siltworks.operators.ordered import SUM, fold_earlier
 from siltworks.plans.sales.report import sales_with_day
 from siltworks.scratch import pin, pin_as_table
 
+# Up to so many products of one user are held in one array. Those of a user with more stay rows.
+_LONGEST_LIST = 256
+_PURCHASES_PER_TASK = 500_000
+
 
 def recommend_products(transactions: DataFrame, before: date, k: int = 10, passes: int = 1) -> DataFrame:
     """Return `k` products, at `place` 1 to k, for everyone who bought `before` that day.
@@ -30,15 +34,12 @@ def recommend_products(transactions: DataFrame, before: date, k: int = 10, passe
     weight = F.ceil(F.col("count") * 1e6 / F.sqrt("buyers"))
     weighted = pin(lookup_join(owned, buyers, ["product_id"]).withColumn("weight", weight))
     members = pin(lookup_join(weighted, taste_groups(weighted, passes), ["user_id"]))
+    charts = pin_as_table(_charts(members, buyers)).rows
 
-    candidates = (
-        union_all([_offers(members, _charts(members, buyers), k), owned])
-        .groupBy("user_id", "product_id")
-        .agg(F.min("in_group").alias("in_group"), F.min("overall").alias("overall"), F.count("count").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    best = top_per_key(candidates, ["user_id"], [F.asc_nulls_last("in_group"), "overall"], k, "place")
-    return best.select("user_id", "place", "product_id")
+    heavy = pin_as_table(members.groupBy("user_id", "group").count().where(F.col("count") > _LONGEST_LIST))
+    light = lookup_join(members, heavy.rows.select("user_id"), ["user_id"], "left_anti") if heavy.counted else members
+    best = _best_from_lists(light.repartition(_tasks_for(buyers, "buyers"), "user_id"), charts, k)
+    return best.union(_best_from_rows(heavy.rows, owned, charts, k)) if heavy.counted else best
 
 
 def taste_groups(purchases: DataFrame, passes: int) -> DataFrame:
@@ -69,9 +70,41 @@ def _charts(members: DataFrame, buyers: DataFrame) -> DataFrame:
     return ranked.select("group", "product_id", (F.zeroifnull("ahead") + 1).alias("position"))
 
 
-def _offers(members: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+def _tasks_for(counts: DataFrame, column: str) -> int:
+    """Return enough tasks for the purchases that `column` counts, so that a task's share has a bound."""
+    purchases = counts.agg(F.sum(column)).first()[0] or 0
+    return max(counts.sparkSession.sparkContext.defaultParallelism, purchases // _PURCHASES_PER_TASK)
+
+
+def _best_from_lists(members: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Take a user's n products out of the first n + k of both charts, in one row per user."""
+    ranked = F.sort_array(F.collect_list(F.struct("position", "product_id")))["product_id"]
+    heads = charts.where(F.col("position") <= _LONGEST_LIST + k).groupBy("group").agg(ranked.alias("in_group"))
+    overall = heads.where(F.isnull("group")).select(F.col("in_group").alias("overall"))
+    users = members.groupBy("user_id", "group").agg(F.collect_list("product_id").alias("owned"))
+    offered = F.concat(*(F.slice(chart, 1, F.size("owned") + k) for chart in ("in_group", "overall")))
+    best = F.posexplode(F.slice(F.array_except(offered, "owned"), 1, k)).alias("place", "product_id")
+    listed = lookup_join(users, heads, ["group"]).crossJoin(F.broadcast(overall)).select("user_id", best)
+    return listed.withColumn("place", F.col("place") + 1)
+
+
+def _best_from_rows(users: DataFrame, owned: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Do the same with one row per product, which spreads a user over tasks however much they own."""
+    own = lookup_join(owned, users.select("user_id"), ["user_id"], "left_semi")
+    candidates = (
+        union_all([_offers(users, charts, k), own])
+        .repartition(_tasks_for(users, "count"), "user_id", "product_id")
+        .groupBy("user_id", "product_id")
+        .agg(F.min("in_group").alias("in_group"), F.min("overall").alias("overall"), F.count("count").alias("owned"))
+        .where(F.col("owned") == 0)
+    )
+    best = top_per_key(candidates, ["user_id"], [F.asc_nulls_last("in_group"), "overall"], k, "place")
+    return best.select("user_id", "place", "product_id")
+
+
+def _offers(users: DataFrame, charts: DataFrame, k: int) -> DataFrame:
     """Offer a user who owns n products the first n + k of both charts, which hold the best k new ones."""
-    users = members.groupBy("user_id", "group").count().withColumn("group", F.explode(F.array("group", F.lit(None))))
+    users = users.withColumn("group", F.explode(F.array("group", F.lit(None))))
     wanted = with_numbers(users, F.lit(1), F.col("count") + k, "position")
     return lookup_join(wanted, charts, ["group", "position"], "inner").select(
         "user_id",

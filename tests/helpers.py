@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -98,6 +99,13 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(df: DataFrame) -> float:
+    """Run a frame and return the number of rows in its largest shuffle, to three digits."""
+    df.collect()
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
+
+
 def log_line(event_id, ts, user="u", event="view", **fields) -> str:
     """Return a made-up navigation log line. `sku`, `source` and `value` go under `props`."""
     props = {name: fields.pop(name) for name in ("sku", "source", "value") if name in fields}

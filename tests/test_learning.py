@@ -10,14 +10,14 @@ import pytest
 
 from siltworks.functions.categories import CATEGORIES
 from siltworks.plans.calendar import SALES_HOLDOUT_START
-from siltworks.plans.learning import queries
+from siltworks.plans.learning import queries, recommendations
 from siltworks.plans.learning.behaviour import PROFILE_FEATURES, score_sessions, segment_users, session_features
 from siltworks.plans.learning.categories import HOLDOUT_DIVISOR, suggest_categories
 from siltworks.plans.learning.demand import forecast_demand
 from siltworks.plans.learning.recommendations import recommend_products
 from siltworks.plans.sales.duckdb_sql import DAILY_CATEGORY_UNITS, VALID_SALES
 from siltworks.plans.warehouse.duckdb_sql import SESSION_EVENTS, USER_DIMENSION
-from tests.helpers import assert_rows, connect_duckdb, frame, in_order
+from tests.helpers import assert_rows, connect_duckdb, frame, in_order, largest_shuffle
 
 START = date(2024, 3, 4)
 EVENTS = "event_id string, user_id string, ts timestamp, event string, source string"
@@ -117,6 +117,17 @@ def test_taste_comes_before_popularity_and_lists_are_short_only_for_want_of_prod
     assert_rows(recommended, [(1, 1, 20), (2, 1, 11), (2, 2, 20), *for_crowd])
 
 
+def test_offers_are_not_shuffled_and_buyers_of_any_size_get_the_same_lists(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    bought = [(user, int(product), 1, 1) for user in range(300) for product in draw.zipf(1.3, 1 + user % 6) % 80]
+    recommended = recommend_products(sales(*bought), START)
+    assert largest_shuffle(recommended) <= len(bought)
+    expected = in_order(recommended)
+    assert len(expected) == 3000
+    monkeypatch.setattr(recommendations, "_LONGEST_LIST", 2)
+    assert_rows(recommend_products(sales(*bought), START), expected)
+
+
 def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, settings, tables_root):
     data_dir = str(tables_root / "sf0.01")
     segments = queries.user_segments(spark, data_dir).toPandas().set_index("user_id").sort_index()
