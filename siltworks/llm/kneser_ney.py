@@ -6,109 +6,201 @@ its trigram each gain over the order below, plus the back-off weights of its con
 context's weight one word early leaves a document's total unchanged, so each n-gram has one weight,
 and a document's score is the sum of the weights of its n-grams.
 
+All weights together are several times as large as the trusted text, so they are never on disk at
+once. Of four words `u v w x` in a row, `v` names the pass that weighs `v`, `v w` and `u v w`, looks
+them up for the scored texts and frees them again.
+
 Texts fall into two folds by their hash, and each fold has its own counts. A text is scored with the
 counts of the other fold, so trusted texts and their copies get no advantage from having been seen.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.passes import WORDS_PER_PASS, passes_for
+from siltworks.llm.broadcasts import shared
+from siltworks.llm.buckets import (
+    Batches,
+    Records,
+    as_arrays,
+    bucket_schema,
+    by_bucket,
+    in_buckets,
+    numbered,
+    places_among,
+    records,
+)
+from siltworks.llm.ngrams import END, START, gram, hot_grams, is_mark, middles, spread, token_batches, tokenized
+from siltworks.llm.passes import WORDS_PER_PASS, Pass, passes_for
 from siltworks.llm.rows import only
-from siltworks.llm.words import hash_texts, mixed, runs, split_words, text_batches
-from siltworks.operators.frames import sized_for, union_all
-from siltworks.operators.joins import BROADCAST_ROWS, broadcast_if_few
-from siltworks.scratch import Pinned, pin_as_table, workspace
+from siltworks.llm.words import hash_texts, text_batches
+from siltworks.operators.frames import union_all
+from siltworks.operators.joins import BROADCAST_ROWS
+from siltworks.scratch import pin_as_table, workspace
+
+RECORDS_PER_BUCKET = 300_000
 
-# The lowest bit of a word's hash is replaced by its fold. These two hashes mark the ends of a text.
-_START, _END = 0, 2
+# Every pass of scoring reads the texts again, and has its share of the weights and n-grams on disk.
+MOST_PASSES = 12
 
 # Log probabilities are summed as whole numbers, so that the order of the sums cannot change a result.
 _UNITS_PER_NAT = 1 << 16
 
-Batches = Iterator[pa.RecordBatch]
+# An estimate that sizes passes and buckets, and changes no result.
+_BYTES_PER_WORD = 6
+
+# An n-gram's `count` is that of the different words before it. As a context, it has the `total` of the
+# counts of its next words, and how many of these were seen `once`, `twice` and `more` often.
+_FIGURES = ("count", "total", "once", "twice", "more")
+
+# The kinds of rows that counting gives. In a spectrum, `count` n-grams were seen `w` times.
+_WORD, _HOT_PAIR, _PAIR_SPECTRUM, _TRIGRAM_SPECTRUM = range(4)
+_TALLY = ("kind", "v", "w", *_FIGURES)
+
+# A text's number of tokens, and the weight that its own task has summed up, travel as `times` of these two n-grams.
+_TOKEN, _WEIGHT = 4, 6
+
+_TRIGRAMS = dict.fromkeys(["u", "v", "w"], "bigint") | {"times": "int"}
+_WINDOWS = _TRIGRAMS | {"x": "bigint"}
+_IN_CONTEXT = _WINDOWS | {"uv_freed": "double", "v_freed": "double", "v_total": "bigint"}
 
 
 @dataclass(frozen=True)
-class TrigramModel:
-    """A trained model: the stored `weights` of all n-grams, and per fold the probability of an `unseen` word.
+class _Smoothing:
+    """What every task needs to weigh n-grams: the discounts, and the figures of the `hot` words and pairs.
 
-    The weights of the `frequent` n-grams are stored a second time, so that hot keys need no shuffle.
+    The records of a hot word or pair lie in many buckets, so no task could count these figures itself.
     """
 
-    weights: DataFrame
-    frequent: Pinned
+    of_pairs: np.ndarray
+    of_trigrams: np.ndarray
+    hot: np.ndarray
+    hot_words: Records
+    hot_pairs: Records
+
+    def of_words(self, bucket: pa.Table, wanted: np.ndarray) -> Records:
+        """Return the figures of words that are hot or in this bucket of the vocabulary."""
+        known = {name: np.append(values, self.hot_words[name]) for name, values in records(bucket).items()}
+        places = places_among(known.pop("w"), wanted)
+        return {name: values[places] for name, values in known.items()}
+
+    def completed(self, pairs: np.ndarray, figures: Records) -> Records:
+        """Replace what one bucket counted for hot pairs by their whole figures."""
+        places = places_among(gram(self.hot_pairs["v"], self.hot_pairs["w"]), pairs)
+        hot = np.flatnonzero(places >= 0)
+        for name, values in figures.items():
+            values[hot] = self.hot_pairs[name][places[hot]]
+        return figures
+
+
+@dataclass(frozen=True)
+class TrigramModel:
+    """A trained model: its `size` stored `tokens`, its `words`, and per fold the probability of an `unseen` word."""
+
+    tokens: DataFrame
+    size: int
+    words: DataFrame
     unseen: Sequence[float]
+    smoothing: Broadcast
     words_per_pass: int
+    records_per_bucket: int
+
+    @property
+    def weights(self) -> DataFrame:
+        """Return every `gram` with its `weight`."""
+        return self._weights(Pass(0, 1)).drop("frequent").distinct()
 
-    def perplexities(self, texts: DataFrame) -> DataFrame:
+    def perplexities(self, texts: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
         """Score rows of a non-null `key` and a `text`; return `key`, `tokens` and `perplexity`.
 
-        The end of a text counts as a token, and texts under one key are scored together.
+        The end of a text counts as a token, and texts under one key are scored together. Every pass
+        reads `texts` again, so fewer passes take less time and more disk, for the same result.
         """
-        with workspace(texts.sparkSession) as work:
-            hashed = work.store(_hashed(texts, swap_folds=True)).rows
-            grams = _trigrams(hashed).select("key", F.explode(F.array(*map(_key, ["w", "vw", "uvw"]))).alias("gram"))
-            frequent = broadcast_if_few(*self.frequent)
-
-            def summed(found: DataFrame) -> DataFrame:
-                return work.store(found.groupBy("key").agg(F.sum("weight").alias("weight"))).rows
-
-            sums = [summed(grams.join(frequent, "gram"))]
-            for part in passes_for(_word_count(hashed), self.words_per_pass):
-                rare = grams.where(part.takes("gram")).join(frequent, "gram", "left").where("weight is null")
-                weights = self.weights.where(part.takes("gram")).hint("merge")
-                sums.append(summed(rare.drop("weight").join(weights, "gram")))
-            tokens = F.size("words").cast("bigint") - 3
-            unseen = _units(F.log(_of_fold(self.unseen, F.col("words")[0])))
-            own = only(hashed, key=F.col("key"), weight=tokens * unseen, tokens=tokens)
-            parts = own.unionByName(union_all(sums), allowMissingColumns=True).groupBy("key")
-            perplexity = F.exp(-F.sum("weight") / F.sum("tokens") / _UNITS_PER_NAT)
-            return pin_as_table(parts.agg(F.sum("tokens").alias("tokens"), perplexity.alias("perplexity"))).rows
-
-
-def train_model(trusted: DataFrame, *, words_per_pass: int = WORDS_PER_PASS) -> TrigramModel:
+        spark, texts = texts.sparkSession, only(texts, key=F.col("key").cast("bigint"), text=F.col("text"))
+        size = self.size + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+        with workspace(spark) as work:
+            sums = []
+            for part in passes_for(size, self.words_per_pass, most_passes):
+                with workspace(spark) as own:
+                    weights = own.store(self._weights(part)).rows
+                    buckets = _buckets_for(size, part, self.records_per_bucket)
+                    frequent = shared(spark, as_arrays(weights.where("frequent").drop("frequent").distinct().toArrow()))
+                    schema = bucket_schema(gram="bigint", key="bigint", times="bigint")
+                    wanted = texts.mapInArrow(partial(_wanted, frequent, self.unseen, part, buckets), schema)
+                    rare = by_bucket(weights.where("not frequent").drop("frequent"), buckets)
+                    both = wanted.groupBy("bucket").cogroup(rare)
+                    found = both.applyInArrow(_found, "key bigint, weight bigint, tokens bigint")
+                    sums.append(work.store(_summed(found, "key")).rows)
+                    frequent.destroy()
+            perplexity = F.exp(-F.col("weight") / F.col("tokens") / _UNITS_PER_NAT).alias("perplexity")
+            return pin_as_table(_summed(union_all(sums), "key").select("key", "tokens", perplexity)).rows
+
+    def _weights(self, part: Pass) -> DataFrame:
+        """Return each `gram` of a pass, its `weight` and whether it is `frequent`. Hot pairs may come repeatedly."""
+        smoothing, buckets = self.smoothing, _buckets_for(self.size, part, self.records_per_bucket)
+        # The counts of one order add up to `size` at most, which bounds the number of frequent n-grams.
+        often = max(3 * self.size / part.count / BROADCAST_ROWS, 16)
+        words = self.words.where(part.takes("w"))
+        windows = self.tokens.mapInArrow(partial(_windows, smoothing, part, buckets), bucket_schema(**_WINDOWS))
+        by_start = windows.groupBy("bucket").cogroup(by_bucket(words.select("w", "total", "freed"), buckets))
+        windows = by_start.applyInArrow(
+            lambda own, known: _in_context(smoothing.value, buckets, own, known), bucket_schema(**_IN_CONTEXT)
+        )
+        by_end = windows.groupBy("bucket").cogroup(by_bucket(self.words.select("w", "chance"), buckets))
+        longer = by_end.applyInArrow(
+            lambda own, known: _weighed(smoothing.value, often, own, known), "gram bigint, weight int, frequent boolean"
+        )
+        return longer.union(words.select("w", "weight", F.greatest("count", "total") > often))
+
+
+def train_model(
+    trusted: DataFrame, *, words_per_pass: int = WORDS_PER_PASS, records_per_bucket: int = RECORDS_PER_BUCKET
+) -> TrigramModel:
     """Count all trigrams in the column `text` of all rows. No word and no count is pruned.
 
     Words are split at ASCII white space and keep their case and punctuation. A word that stands n
     times in a row is another token for each n, so that stuttering does not earn the probability of a
-    frequent word.
+    frequent word. The sizes of passes and buckets change no result.
     """
-    with workspace(trusted.sparkSession) as work:
-        with workspace(trusted.sparkSession) as early:
-            hashed = early.store(_hashed(trusted.select(F.lit(0).alias("key"), "text"), swap_folds=False)).rows
-            size = _word_count(hashed)
-            passes, found = passes_for(size, words_per_pass), _trigrams(hashed).where(f"w & -2 != {_START}")
-            counted = [work.store(found.where(part.takes("v")).groupBy(*"uvw").count()).rows for part in passes]
-        trigrams = union_all(counted)
-        pairs = union_all([work.store(_order_below(trigrams, "uvw").where(part.takes("v"))).rows for part in passes])
-        words = work.store(_order_below(pairs.where("count > 0"), "vw")).rows
-        of_words, of_pairs, of_trigrams = (discounts(_spectrum(grams)) for grams in (words, pairs, trigrams))
+    spark = trusted.sparkSession
+    with workspace(spark) as work:
+        tokens = pin_as_table(trusted.select("text").mapInArrow(_token_rows, "tokens array<bigint>, length int")).rows
+        size = tokens.agg(F.sum("length")).first()[0] or 0
+        hot, tallies = hot_grams(tokens, size, records_per_bucket / 8), []
+        for part in passes_for(size, 2 * words_per_pass):
+            buckets = _buckets_for(size, part, records_per_bucket)
+            trigrams = tokens.mapInArrow(partial(_trigrams, hot, part, buckets), bucket_schema(**_TRIGRAMS))
+            schema = ", ".join(f"{name} bigint" for name in _TALLY)
+            tallied = trigrams.groupBy("bucket").applyInArrow(lambda bucket: _tallied(hot, bucket), schema)
+            tallies.append(work.store(tallied).rows)
+
+        def tally(kind: int) -> DataFrame:
+            return union_all(tallies).where(F.col("kind") == kind).drop("kind")
+
+        hot_pairs = work.store(_summed(tally(_HOT_PAIR), "v", "w")).rows
+        words = work.store(_summed(tally(_WORD).drop("v").unionByName(_word_figures(hot_pairs)), "w")).rows
+        of_words = discounts(_spectrum(words))
+        of_pairs = discounts(_spectrum(hot_pairs) + _spectrum(tally(_PAIR_SPECTRUM), "w", "count"))
+        of_trigrams = discounts(_spectrum(tally(_TRIGRAM_SPECTRUM), "w", "count"))
 
         totals, unseen = _word_shares(words, of_words)
         floor = _of_fold(unseen, F.col("w"))
-        chance = _kept(of_words) / _of_fold(totals, F.col("w")) + floor
-        words = words.withColumns({"chance": chance, "gain": chance / floor, "freed": _freed(of_pairs)})
-        parts = (_interpolated(pairs.where(part.takes("v")), "vw", words, words, of_pairs) for part in passes)
-        pairs = union_all([work.store(part).rows for part in parts]).withColumn("freed", _freed(of_trigrams))
-
-        backoff = F.coalesce(F.try_divide("freed", "total"), F.lit(1.0))
-        as_context = {"weight": _units(F.log(F.col("gain") * backoff)), "count": F.greatest("count", "total")}
-        weights = [only(words, gram=_key("w"), **as_context).union(only(pairs, gram=_key("vw"), **as_context))]
-        for part, own in zip(passes, counted):
-            own = _interpolated(own, "uvw", pairs.where(part.takes("w")), pairs.where(part.takes("v")), of_trigrams)
-            weights.append(only(own, gram=_key("uvw"), weight=_units(F.log("gain")), count=F.col("count")))
-        weights = union_all([pin_as_table(part).rows for part in weights])
-    # The counts of one order add up to about `size` at most, which bounds the number of frequent n-grams.
-    frequent = weights.where(F.col("count") > max(3 * size / BROADCAST_ROWS, 16)).drop("count")
-    frequent = pin_as_table(sized_for(frequent, BROADCAST_ROWS))
-    return TrigramModel(weights.drop("count"), frequent, unseen, words_per_pass)
+        kept = F.col("count") - F.lit(of_words.tolist())[F.least("count", F.lit(3))]
+        chance, freed = kept / _of_fold(totals, F.col("w")) + floor, _freed(words, of_pairs)
+        backoff = F.coalesce(F.try_divide(freed, "total"), F.lit(1.0))
+        weight = F.rint(F.log(chance / floor * backoff) * _UNITS_PER_NAT).cast("int")
+        words = words.withColumns({"chance": chance, "freed": freed, "weight": weight})
+        words = pin_as_table(words.drop("once", "twice", "more")).rows
+        hot_words = words.join(F.broadcast(spark.createDataFrame(pa.table({"w": hot}))), "w", "left_semi")
+        smoothing = _Smoothing(of_pairs, of_trigrams, hot, *(as_arrays(df.toArrow()) for df in (hot_words, hot_pairs)))
+    return TrigramModel(tokens, size, words, unseen, shared(spark, smoothing), words_per_pass, records_per_bucket)
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -128,72 +220,61 @@ def text_folds(texts: pa.Array) -> np.ndarray:
     return (hash_texts(texts.fill_null("")) & 1).astype(np.int64)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return hashes, and for each token its place among them and the number of its text."""
-    words = split_words(texts)
-    hashes = hash_texts(words.distinct)
-    starts, lengths = runs(words.codes, words.owners)
-    codes, repeated = words.codes[starts], lengths > 1
-    of_runs = mixed(hashes[codes[repeated]] + lengths[repeated].astype(np.uint64))
-    codes[repeated] = len(hashes) + np.arange(len(of_runs))
-    return np.append(hashes, of_runs).view(np.int64), np.repeat(codes, lengths), words.owners
-
-
-def _hashed(texts: DataFrame, swap_folds: bool) -> DataFrame:
-    """Return each text's `key` and the hashes of its `words`, after three start marks and before an end mark."""
-    keyed = only(texts, key=F.col("key").cast("bigint"), text=F.col("text"))
-    return keyed.mapInArrow(partial(_hashed_batches, swap_folds), "key bigint, words array<bigint>")
-
-
-def _hashed_batches(swap_folds: bool, batches: Batches) -> Batches:
+def _token_rows(batches: Batches) -> Batches:
     for batch in text_batches(batches):
-        hashes, codes, owners = _tokens(batch["text"])
-        lengths = np.bincount(owners, minlength=len(batch)) + 4
-        ends = np.cumsum(lengths)
-        words = np.full(ends[-1], _START, np.int64)
-        words[np.arange(len(codes)) + 4 * owners + 3] = hashes[codes] & -2
-        words[ends - 1] = _END
-        words |= np.repeat(text_folds(batch["text"]) ^ swap_folds, lengths)
-        offsets = pa.array(np.append(0, ends), pa.int32())
-        yield pa.record_batch({"key": batch["key"], "words": pa.ListArray.from_arrays(offsets, words)})
+        tokens = tokenized(batch["text"], text_folds(batch["text"]))
+        yield pa.record_batch({"tokens": tokens, "length": tokens.value_lengths()})
 
 
-def _word_count(hashed: DataFrame) -> int:
-    return hashed.agg(F.sum(F.size("words"))).first()[0] or 0
+def _trigrams(hot: np.ndarray, part: Pass, buckets: int, batches: Batches) -> Batches:
+    """Count each batch's trigrams, and deal them out by their last two words."""
+    for tokens in token_batches(batches):
+        places = middles(tokens, part.places(tokens))
+        places = places[~is_mark(tokens[places + 1], START)]
+        trigrams = gram(*(tokens[places + step] for step in (-1, 0, 1)))
+        numbers, firsts = numbered(trigrams)
+        u, v, w = (tokens[places[firsts] + step] for step in (-1, 0, 1))
+        times = np.bincount(numbers).astype(np.int32)
+        yield in_buckets(spread(hot, w, gram(v, w), trigrams[firsts]), buckets, u=u, v=v, w=w, times=times)
 
 
-def _trigrams(hashed: DataFrame) -> DataFrame:
-    """Return `key`, `u`, `v` and `w`. A text's first row predicts nothing, but is the context of its first word."""
-    places = hashed.select("*", F.posexplode(F.slice("words", 3, F.size("words") - 2)).alias("place", "w"))
-    return places.selectExpr("key", "words[place] as u", "words[place + 1] as v", "w")
+def _tallied(hot: np.ndarray, bucket: pa.Table) -> pa.Table:
+    """Return what a bucket of trigrams adds to the figures of words and hot pairs, and to the spectra."""
+    own = records(bucket)
+    trigram, firsts = numbered(gram(own["u"], own["v"], own["w"]))
+    seen, (u, v, w) = _sums(trigram, own["times"]), (own[name][firsts] for name in "uvw")
+    after_hot = np.flatnonzero(places_among(hot, gram(u, v)) >= 0)
+    context, firsts = numbered(gram(u[after_hot], v[after_hot]))
+    rows = [_rows(_HOT_PAIR, v=u[after_hot[firsts]], w=v[after_hot[firsts]], **_followers(context, seen[after_hot]))]
 
+    pair, firsts = numbered(gram(v, w))
+    count, v, w = np.bincount(pair), v[firsts], w[firsts]
+    whole = places_among(hot, gram(v, w)) < 0
+    rows.append(_rows(_HOT_PAIR, v=v[~whole], w=w[~whole], count=count[~whole]))
+    count, words = count[whole], np.append(v[whole], w[whole])
+    word, firsts = numbered(words)
+    before = np.bincount(word[len(count) :], minlength=len(firsts))
+    rows.append(_rows(_WORD, w=words[firsts], count=before, **_followers(word, np.append(count, 0 * count))))
+    for kind, counts in ((_PAIR_SPECTRUM, count), (_TRIGRAM_SPECTRUM, seen)):
+        rows.append(_rows(kind, w=np.arange(5), count=np.bincount(counts[counts < 5], minlength=5)))
+    return pa.concat_tables(rows)
 
-def _key(columns: str) -> Column:
-    """Hash an n-gram. Each letter names the column of one of its words."""
-    return F.xxhash64(*columns)
 
+def _rows(kind: int, **columns: np.ndarray) -> pa.Table:
+    zeros = np.zeros(len(columns["w"]), np.int64)
+    return pa.table(dict.fromkeys(_TALLY, zeros) | {"kind": zeros + kind} | columns)
 
-def _order_below(grams: DataFrame, columns: str) -> DataFrame:
-    """Return the n-grams that are one word shorter, with the `count` of different words before them.
 
-    As a context, each has the `total` of the counts of its next words, and how many of these were
-    seen `once`, `twice` and `more` often.
-    """
-
-    def role(own: str, count: int, total: Column) -> Column:
-        renamed = (F.col(word).alias(name) for word, name in zip(own, columns[1:]))
-        return F.struct(*renamed, F.lit(count).alias("count"), total.alias("total"))
+def _word_figures(pairs: DataFrame) -> DataFrame:
+    """Return what whole pairs add to the figures of their two words."""
+    roles = "inline(array(struct(w, 1L as count, 0L as total), struct(v as w, 0L as count, count as total)))"
+    kinds = ["bigint(total = 1) as once", "bigint(total = 2) as twice", "bigint(total > 2) as more"]
+    return pairs.where("count > 0").selectExpr(roles).selectExpr("*", *kinds)
 
-    roles = grams.select(F.inline(F.array(role(columns[1:], 1, F.lit(0)), role(columns[:-1], 0, F.col("count")))))
-    kinds = {"once": "total = 1", "twice": "total = 2", "more": "total > 2"}
-    return roles.groupBy(*columns[1:]).agg(
-        *(F.sum(name).alias(name) for name in ("count", "total")),
-        *(F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items()),
-    )
 
-
-def _spectrum(grams: DataFrame) -> np.ndarray:
-    return np.array(grams.agg(*(F.count_if(F.col("count") == times) for times in range(1, 5))).first())
+def _spectrum(grams: DataFrame, seen: str = "count", number: str = "1") -> np.ndarray:
+    sums = (f"nvl(sum({number}) filter (where {seen} = {times}), 0)" for times in range(1, 5))
+    return np.array(grams.selectExpr(*sums).first())
 
 
 def _word_shares(words: DataFrame, taken: np.ndarray) -> tuple[list[float], list[float]]:
@@ -203,37 +284,138 @@ def _word_shares(words: DataFrame, taken: np.ndarray) -> tuple[list[float], list
     for fold, times, total, number in sorted(classes.collect()):
         totals[fold] += total
         freed[fold] += taken[times] * number
-    vocabulary = words.selectExpr("w & -2 as word").where(~F.col("word").isin(_START, _END)).distinct().count()
+    vocabulary = words.selectExpr("w & -2 as word").where(~F.col("word").isin(START, END)).distinct().count()
     # What the discounts free is shared evenly by the vocabulary, the unknown word and the end of a text.
     unseen = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0) / (vocabulary + 2)
     return np.maximum(totals, 1).tolist(), unseen.tolist()
 
 
-def _interpolated(
-    grams: DataFrame, columns: str, contexts: DataFrame, shorter: DataFrame, taken: np.ndarray
-) -> DataFrame:
-    """Add each n-gram's `chance`, and its `gain`: how many times that is the chance of backing off."""
-    contexts = only(contexts, start=_key(columns[1:]), among=F.col("total"), spare=F.col("freed"))
-    shorter = only(shorter, end=_key(columns[1:]), below=F.col("chance"))
-    joined = grams.join(contexts.hint("merge"), _key(columns[:-1]) == F.col("start"))
-    joined = joined.join(shorter.hint("merge"), _key(columns[1:]) == F.col("end"))
-    backed_off = F.col("spare") * F.col("below")
-    mass = _kept(taken) + backed_off
-    return joined.select(*grams.columns, (mass / F.col("among")).alias("chance"), (mass / backed_off).alias("gain"))
+def _windows(smoothing: Broadcast, part: Pass, buckets: int, batches: Batches) -> Batches:
+    """Count each batch's runs `u v w x`, and deal them out by their first two words."""
+    hot = smoothing.value.hot
+    for tokens in token_batches(batches):
+        places = middles(tokens, part.places(tokens))
+        u, v, w, x = (tokens.take(places + step, mode="wrap") for step in (-1, 0, 1, 2))
+        # What follows a hot pair is already counted. Without it, a hot trigram is one record per batch.
+        x[places_among(hot, gram(v, w)) >= 0] = END
+        numbers, firsts = numbered(gram(u, v, w, x))
+        u, v, w, x, times = u[firsts], v[firsts], w[firsts], x[firsts], np.bincount(numbers).astype(np.int32)
+        uv = gram(u, v)
+        yield in_buckets(spread(hot, v, uv, gram(uv, w)), buckets, u=u, v=v, w=w, times=times, x=x)
+
+
+def _in_context(smoothing: _Smoothing, buckets: int, bucket: pa.Table, words: pa.Table) -> pa.Table:
+    """Add the figures of the contexts `u v` and `v` to each run, and deal the runs out by `v w`."""
+    own = records(bucket)
+    uv = gram(own["u"], own["v"])
+    uvw = gram(uv, own["w"])
+    (context, contexts), (trigram, trigrams) = numbered(uv), numbered(uvw)
+    seen = _sums(trigram, own["times"] * ~is_mark(own["w"], START))
+    after = smoothing.completed(uv[contexts], _followers(context[trigrams], seen))
+    of_v = smoothing.of_words(words, own["v"])
+    own.update(uv_freed=_freed(after, smoothing.of_trigrams)[context], v_freed=of_v["freed"], v_total=of_v["total"])
+    keys = spread(smoothing.hot, own["w"], gram(own["v"], own["w"]), uvw)
+    return pa.Table.from_batches([in_buckets(keys, buckets, **own)])
+
+
+def _weighed(smoothing: _Smoothing, often: float, bucket: pa.Table, words: pa.Table) -> pa.Table:
+    """Weigh the pairs `v w` and the trigrams `u v w`. A start mark is never predicted, and nothing follows an end."""
+    own = records(bucket)
+    w, times = own["w"], own["times"]
+    vw, uvw = gram(own["v"], w), gram(own["u"], own["v"], w)
+    (pair, pairs), (trigram, trigrams), (onward, onwards) = numbered(vw), numbered(uvw), numbered(gram(vw, own["x"]))
+    seen = _sums(trigram, times * ~is_mark(w, START))
+    figures = _followers(pair[onwards], _sums(onward, times * ~is_mark(w, END)))
+    figures = smoothing.completed(vw[pairs], figures | {"count": _sums(pair[trigrams], seen > 0)})
+    count, total = figures["count"], figures["total"]
+
+    backed_off = own["v_freed"][pairs] * smoothing.of_words(words, w[pairs])["chance"]
+    mass = _kept(count, smoothing.of_pairs) + backed_off
+    chance = mass / own["v_total"][pairs]
+    backoff = np.divide(_freed(figures, smoothing.of_trigrams), total, out=np.ones(len(pairs)), where=total > 0)
+    of_pairs = mass / backed_off * backoff
+
+    trigrams, seen = trigrams[seen > 0], seen[seen > 0]
+    backed_off = own["uv_freed"][trigrams] * chance[pair[trigrams]]
+    of_trigrams = (_kept(seen, smoothing.of_trigrams) + backed_off) / backed_off
+    return pa.table(
+        {
+            "gram": np.append(vw[pairs], uvw[trigrams]),
+            "weight": _units(np.append(of_pairs, of_trigrams)),
+            "frequent": np.append(np.maximum(count, total), seen) > often,
+        }
+    )
+
+
+def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: int, batches: Batches) -> Batches:
+    """Sum up the `frequent` n-grams of each text, and deal out its others with how many `times` it has them."""
+    known = frequent.value
+    for batch in text_batches(batches):
+        keys, folds = batch["key"].to_numpy(), 1 - text_folds(batch["text"])
+        lists = tokenized(batch["text"], folds)
+        tokens, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        places = part.places(tokens)
+        inner = middles(tokens, places)
+        owners, inner_owners = (np.searchsorted(starts, own, "right") - 1 for own in (places, inner))
+        # Of the start marks only the last is the context of a word.
+        counts = places - starts[owners] >= 2
+        u, v, w = (tokens[inner + step] for step in (-1, 0, 1))
+        grams = np.concatenate([tokens[places[counts]], gram(v, w), gram(u, v, w)])
+        owners = np.concatenate([owners[counts], inner_owners, inner_owners])
+
+        found = places_among(known["gram"], grams)
+        sums = {_WEIGHT: np.bincount(owners, np.append(known["weight"], 0)[found], len(keys)).astype(np.int64)}
+        if part.number == 0:
+            sums[_TOKEN] = np.diff(starts).astype(np.int64) - 3
+            sums[_WEIGHT] += sums[_TOKEN] * _units(np.array(unseen))[folds]
+        for unit, times in sums.items():
+            yield in_buckets(gram(keys, keys), buckets, gram=np.full(len(keys), unit), key=keys, times=times)
+        grams, keys = grams[found < 0], keys[owners[found < 0]]
+        numbers, firsts = numbered(gram(grams, keys))
+        yield in_buckets(grams[firsts], buckets, gram=grams[firsts], key=keys[firsts], times=np.bincount(numbers))
+
+
+def _found(bucket: pa.Table, weights: pa.Table) -> pa.Table:
+    """Return what the records of one bucket add to the `weight` and the `tokens` of each `key`."""
+    own, known = records(bucket), records(weights)
+    places = places_among(np.append([_TOKEN, _WEIGHT], known["gram"]), own["gram"])
+    found = np.flatnonzero(places >= 0)
+    places, keys, times = places[found], own["key"][found], own["times"][found]
+    key, firsts = numbered(keys)
+    weight = times * np.append([0, 1], known["weight"])[places]
+    return pa.table({"key": keys[firsts], "weight": _sums(key, weight), "tokens": _sums(key, times * (places == 0))})
+
+
+def _buckets_for(size: int, part: Pass, records_per_bucket: int) -> int:
+    return max(math.ceil(size / part.count / records_per_bucket), 1)
+
+
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
+def _sums(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.bincount(numbers, values).astype(np.int64)
+
+
+def _followers(contexts: np.ndarray, counts: np.ndarray) -> Records:
+    """Return the figures of numbered contexts, from the counts of the n-grams that continue them."""
+    kinds = {"total": counts, "once": counts == 1, "twice": counts == 2, "more": counts > 2}
+    return {name: _sums(contexts, values) for name, values in kinds.items()}
 
 
-def _kept(taken: np.ndarray) -> Column:
-    return F.col("count") - F.lit(taken.tolist())[F.least("count", F.lit(3))]
+def _kept(counts: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    return counts - taken[np.minimum(counts, 3)]
 
 
-def _freed(taken: np.ndarray) -> Column:
+def _freed(figures: Records | DataFrame, taken: np.ndarray) -> np.ndarray | Column:
     _, once, twice, more = taken.tolist()
-    return F.col("once") * once + F.col("twice") * twice + F.col("more") * more
+    return figures["once"] * once + figures["twice"] * twice + figures["more"] * more
 
 
 def _of_fold(values: Sequence[float], word: Column) -> Column:
     return F.lit(list(values))[word.bitwiseAND(1)]
 
 
-def _units(nats: Column) -> Column:
-    return F.rint(nats * _UNITS_PER_NAT).cast("int")
+def _units(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) * _UNITS_PER_NAT).astype(np.int32)

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +24,12 @@ class Pass:
         """Tell whether the hash in the given column belongs to this pass."""
         return F.shiftrightunsigned(hashed, 32) % self.count == self.number
 
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the positions of the 64-bit hashes that belong to this pass."""
+        return np.flatnonzero((hashes >> 32).astype(np.uint32) % self.count == self.number)
 
-def passes_for(words: int, words_per_pass: int = WORDS_PER_PASS) -> list[Pass]:
+
+def passes_for(words: int, words_per_pass: int = WORDS_PER_PASS, most: int = _MOST_PASSES) -> list[Pass]:
     """Return the passes of a step over so many words; there is at least one."""
-    count = min(max(math.ceil(words / words_per_pass), 1), _MOST_PASSES)
+    count = min(max(math.ceil(words / words_per_pass), 1), most)
     return [Pass(number, count) for number in range(count)]

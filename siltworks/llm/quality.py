@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.llm.kneser_ney import train_model
+from siltworks.llm.kneser_ney import MOST_PASSES, train_model
 from siltworks.llm.rows import IDENTITY, WORD, identity, only, unwrapped, wrapped
 from siltworks.operators.joins import broadcast_if_few, lookup_join
 from siltworks.scratch import pin_as_table, workspace
@@ -27,13 +27,18 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     are scored as one document, and rows without an id one text at a time. Other columns are
     ignored; an empty table gives no rows.
     """
-    return _verdicts(docs, trusted_ids, quantile, noise).drop("text_hash")
+    return _verdicts(docs, trusted_ids, quantile, noise, MOST_PASSES).drop("text_hash")
 
 
-def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, noise: float = 6.0) -> DataFrame:
-    """Return, with all their columns, the rows that `judge_quality` keeps."""
+def drop_low_quality(
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, noise: float = 6.0, most_passes: int = MOST_PASSES
+) -> DataFrame:
+    """Return, with all their columns, the rows that `judge_quality` keeps.
+
+    A lower `most_passes` takes less time and more disk, and keeps the same rows.
+    """
     keys = [*IDENTITY, "lang"]
-    rejected = pin_as_table(_verdicts(docs, trusted_ids, quantile, noise).where("not kept").select(*keys))
+    rejected = pin_as_table(_verdicts(docs, trusted_ids, quantile, noise, most_passes).where("not kept").select(*keys))
     rows = wrapped(docs, **identity(), lang=F.col("lang"))
     return unwrapped(lookup_join(rows, broadcast_if_few(*rejected), keys, "left_anti"))
 
@@ -64,14 +69,14 @@ def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, noise: float) -> DataFrame:
+def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, noise: float, most_passes: int) -> DataFrame:
     rows = only(docs, **identity(), lang=F.col("lang"), text=F.col("text"))
     rows = rows.withColumn("key", F.when(F.col("text").rlike(WORD), F.coalesce(*IDENTITY)))
     worded = rows.dropna(subset=["key"])
     with workspace(docs.sparkSession) as work:
         trusted = broadcast_if_few(*work.store(trusted_ids.select("doc_id").dropna().distinct()))
         model = train_model(worded.join(trusted, "doc_id", "left_semi"))
-        scores = lookup_join(rows.drop("text"), model.perplexities(worded), ["key"])
+        scores = lookup_join(rows.drop("text"), model.perplexities(worded, most_passes), ["key"])
         marked = scores.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
         scores = pin_as_table(marked.drop("key")).rows
     perplexity, threshold = F.col("perplexity"), F.col("typical") * F.exp(noise / F.sqrt("tokens"))

@@ -11,6 +11,8 @@ import xxhash
 # Bytes of text worked on at once. The arrays made from them take about fifteen times as much.
 BATCH_BYTES = 4 << 20
 
+_SHORT_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Words:
@@ -49,6 +51,34 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return a 64-bit hash of every word that `split_words` finds, in order, and the number of words of each text.
+
+    No word is copied out of its text: short ones are hashed side by side, eight bytes at a time.
+    """
+    texts = texts.fill_null("").cast(pa.large_binary())
+    joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b" " * 8])
+    content = np.frombuffer(joined, np.uint8)
+    blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+    def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+        beyond_end = np.maximum(offset + 8 - lengths[words], 0).view(np.uint64)
+        return eight_from[offset:][starts[words]] << (beyond_end << 3)
+
+    hashes = mixed(piece(slice(None), 0)) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for offset in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = mixed(mixed(hashes[longer]) ^ piece(longer, offset))
+        longer = longer[lengths[longer] > offset + 8]
+    bounds = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in bounds), np.uint64)
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,9 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from siltworks import scratch
 from siltworks.llm import queries
 from siltworks.llm.kneser_ney import discounts, text_folds, train_model
 from siltworks.llm.quality import drop_low_quality, judge_quality, language_quantiles
+from siltworks.llm.words import hash_words
+from siltworks.sources.files import Location
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
 
@@ -99,6 +102,32 @@ def test_the_model_has_one_ordinary_row_for_each_n_gram(spark):
     assert weights.count() == weights.select("gram").distinct().count() == 11
 
 
+def test_hot_phrases_are_weighed_exactly_and_the_weights_are_never_stored_all_at_once(spark, monkeypatch):
+    draw, vocabulary = random.Random(3), [f"w{rank}" for rank in range(1, 80) for _ in range(80 // rank)]
+    texts = [" ".join(draw.choices(vocabulary, k=50)) + " all rights reserved" for _ in range(400)]
+    rows, tables, held, write = frame(enumerate(texts), "key bigint, text string"), {}, [], scratch._written
+
+    def watched(df, folder, counting):
+        stored = write(df, folder, counting)
+        tables[folder] = stored.counted
+        held.append(sum(count for path, count in tables.items() if Location(spark, path).exists()))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    model = train_model(rows, words_per_pass=11_000, records_per_bucket=1000)
+    scores = model.perplexities(rows).orderBy("key").collect()
+    assert [row.perplexity for row in scores] == pytest.approx(textbook_perplexities(texts, texts), rel=1e-4)
+    assert len(model.smoothing.value.hot_pairs["w"]) > 4 and max(held) < 0.7 * model.weights.count()
+
+
+def test_words_of_any_length_have_equal_hashes_only_if_they_are_equal():
+    words = [stem * size + end for stem in ("a", "é", "\0") for size in range(1, 40) for end in ("", "b", "\xa0")]
+    texts = [" ".join(words), None, "", " \t", "\r\n\x0b".join(reversed(words)) + "\x0c"]
+    hashes, counts = hash_words(pa.array(texts))
+    assert counts.tolist() == [len(words), 0, 0, 0, len(words)]
+    assert hashes.tolist() == hashes[::-1].tolist() and len(set(hashes)) == len(words)
+
+
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, corpus_dir):
     docs, labels = (queries.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, labels.where("quality = 1 and doc_id % 3 > 0"))
