@@ -11,10 +11,13 @@ from siltworks.llm.queries import packed_pieces, read_corpus, repeating_weights,
 from siltworks.llm.rows import WORD, unwrapped, wrapped
 from siltworks.scratch import pin_as_table
 
+# The later stages need disk for several copies of the corpus. Scoring uses that room to read the texts less often.
+_SCORING_PASSES = 4
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those far more perplexing than the trusted ones of their language."""
-    return drop_low_quality(docs, trusted_ids(spark, sf_dir))
+    return drop_low_quality(docs, trusted_ids(spark, sf_dir), most_passes=_SCORING_PASSES)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

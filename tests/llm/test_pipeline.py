@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from siltworks.llm import kneser_ney
+from siltworks.llm.passes import passes_for
 from siltworks.scratch import pin_as_table
 from tests.helpers import frame
 from tests.llm.corpora import documents, with_clashing_columns
@@ -46,3 +48,16 @@ def test_every_stage_takes_effect(spark, stored, tokenizer_dir):
 
 def test_an_empty_corpus_gives_no_pieces(spark, stored, tokenizer_dir):
     assert corpus_pipeline.run(spark, stored(documents=documents([]), labels=frame([], LABELS))).isEmpty()
+
+
+def test_a_corpus_of_any_size_is_scored_in_at_most_four_passes(spark, stored, monkeypatch):
+    planned = []
+
+    def one_word_each(words, words_per_pass, most=1):
+        planned.append(passes_for(words, 1, most))
+        return planned[-1]
+
+    monkeypatch.setattr(kneser_ney, "passes_for", one_word_each)
+    docs = documents([(1, "a b c"), (2, "")])
+    kept = corpus_pipeline.filter_quality(spark, docs, stored(documents=docs, labels=frame([(1, 1, 0)], LABELS)))
+    assert [row.doc_id for row in kept.collect()] == [1] and len(planned[-1]) == 4
