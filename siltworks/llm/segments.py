@@ -24,6 +24,9 @@ _RARE, _CROWD = 3, 32
 # A line's words each set one bit in so many 64-bit numbers, its marks.
 _MARKS = 8
 
+# A hash table cannot spill, so a task holds one only for the probes among so many words.
+_HASHED_WORDS = 2_000_000
+
 
 def allowed_edits(length: Column, percent: int) -> Column:
     """Return how many word edits leave a pair `percent` alike, from the length of its longer line."""
@@ -69,12 +72,14 @@ class SegmentIndex:
 
     def scattered_pairs(self, words: int) -> DataFrame:
         """Pair each probe outside the crowds with the lines that have it at a place that the edits can reach."""
-        pairs = []
-        for part in passes_for(words):
-            rare = _segments(self.lines, self.percent).where(part.takes("key")).join(self.common, "key", "left_anti")
-            probes = rare.unionByName(self.scattered.where(part.takes("key")))
-            runs = _runs(self.lines, self.percent).where(part.takes("key"))
-            found = probes.alias("a").join(runs.alias("b").hint("merge"), "key")
+        pairs, passes = [], passes_for(words)
+        tasks = len(passes) * int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        method = "shuffle_hash" if words <= tasks * _HASHED_WORDS else "merge"
+        for part in passes:
+            rare = _segments(self.lines, self.percent).where(part.takes("ends")).join(self.common, "key", "left_anti")
+            probes = rare.unionByName(self.scattered.where(part.takes("ends")))
+            runs = _runs(self.lines, self.percent).where(part.takes("ends"))
+            found = probes.alias("a").hint(method).join(runs.alias("b"), "key")
             shifts = F.expr("abs(a.start - b.start) + abs(a.length - a.start - b.length + b.start)")
             near = found.where(_longer_first() & (shifts <= allowed_edits(F.col("a.length"), self.percent)))
             pairs.append(self.work.store(near.select("a.line", "b.line").toDF("a", "b")).rows)
@@ -152,7 +157,9 @@ def _runs(lines: DataFrame, percent: int) -> DataFrame:
 def _cut(lines: DataFrame, step: Column) -> DataFrame:
     places = lines.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("width") + 1, step)))
     key = F.xxhash64(F.slice("words", "start", "width"))
-    return places.select(key.alias("key"), "line", F.size("words").alias("length"), "start")
+    # The first and last word choose the pass, so that a pass need not hash the runs of the others.
+    ends = F.expr("shiftleft(2L * words[start - 1] + words[start + width - 2], 32)")
+    return places.select(key.alias("key"), "line", F.size("words").alias("length"), "start", ends.alias("ends"))
 
 
 def _longer_first() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siltworks.llm import segments
 from siltworks.llm.line_dedup import LineMatch, remove_repeated_lines, simhashed_lines
 from siltworks.llm.passes import passes_for
+from siltworks.scratch import Workspace, workspace
 from tests.helpers import assert_rows, executed_plan, frame
 from tests.llm.corpora import documents, edited, lowest_reachable, prose, with_clashing_columns
 
@@ -90,6 +91,17 @@ def test_replaced_added_and_dropped_words_are_found_at_every_length(spark, monke
     assert_rows(cleaned.where("text != ''").select("doc_id"), zip(first_of_each_group(lines, percent)))
 
 
+@pytest.mark.parametrize(("bound", "join"), [(1000, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_runs_are_sorted_only_if_the_probes_may_not_fit_in_memory(spark, at_scale, monkeypatch, bound, join):
+    lines = frame([(1, [*range(20)]), (2, [*range(19), 99]), (3, [*range(50, 70)])], "line bigint, words array<int>")
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda work, df: stored.append(df) or store(work, df))
+    monkeypatch.setattr(segments, "_HASHED_WORDS", bound)
+    with workspace(spark) as work:
+        assert_rows(segments.index_segments(work, lines, 80).scattered_pairs(60).distinct(), [(1, 2)])
+        assert f"{join} [key" in next(line for line in executed_plan(stored[-1]).splitlines() if "Inner" in line)
+
+
 def test_lines_made_only_of_common_segments_are_all_compared(spark):
     draw = random.Random(4)
     lines = [" ".join(draw.choices("abcd", k=draw.randint(5, 12))) for _ in range(500)]
