@@ -173,12 +173,13 @@ class _Linker:
         """Return `line` and `group` for the lines that are linked to another."""
         index = index_segments(self.work, self.worded, self.match.percent)
         groups = self._connected(*self._confirmed(self._bucket_pairs().union(index.crowd_pairs())))
-        scattered = index.scattered_pairs(self.outlined.agg(F.sum("length")).first()[0] or 0)
+        words = self.outlined.agg(F.sum("length")).first()[0] or 0
+        scattered = index.scattered_pairs(words)
         for end in "ab":
             known = broadcast_if_few(groups.rows.toDF(end, f"{end}_group"), groups.counted)
             scattered = scattered.join(known, end, "left")
         apart = scattered.where("nvl(a_group, a) != nvl(b_group, b)").select("a", "b")
-        more, found = self._confirmed(apart.union(index.open_pairs(self.outlined, groups, self.tile_lines)))
+        more, found = self._confirmed(apart.union(index.open_pairs(words, self.outlined, groups, self.tile_lines)))
         return self._connected(groups.rows.union(more), groups.counted + found) if found else groups
 
     def _bucket_pairs(self) -> DataFrame:
@@ -214,7 +215,9 @@ class _Linker:
         both, spelled = pairs.rows, self._spelled(pairs)
         for end in "ab":
             both = both.join(spelled.toDF(end, f"{end}_words"), end)
-        alike = both.where("levenshtein(a_words, b_words, edits) >= 0").select("a", "b")
+        # The time grows with the bound, and most alike lines are far within it.
+        within = (f"levenshtein(a_words, b_words, {bound}) >= 0" for bound in ("edits >> 5", "edits >> 2", "edits"))
+        alike = both.where(" or ".join(within)).select("a", "b")
         return self.work.store(sized_for(alike, pairs.counted))
 
     def _spelled(self, pairs: Pinned) -> DataFrame:

@@ -4,15 +4,19 @@ If k edits turn a line into one that is no longer, then of any k + 1 disjoint se
 left untouched, and so is a run of words of the other line (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 A line is cut into a few more segments than that, and its k + 1 rarest are its probes. They are
 looked up among the runs of all lines. Which segments are probes changes the cost, never the result.
+
+Lines that share a long passage cannot avoid it as a probe, and form a crowd. If many of them
+differ, its words are ordered from rare to frequent: two alike lines have one of their first k + 1 in
+common (Chaudhuri, Ganti and Kaushik, 2006). So they meet by their own words, not by the passage.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.llm.passes import passes_for
-from siltworks.operators.frames import sized_for, union_all, with_numbers
+from siltworks.llm.passes import Pass, passes_for
+from siltworks.operators.frames import sized_for, union_all, with_columns_once, with_numbers
 from siltworks.operators.joins import broadcast_if_few, lookup_join
 from siltworks.scratch import Pinned, Workspace
 
@@ -27,6 +31,14 @@ _MARKS = 8
 # A hash table cannot spill, so a task holds one only for the probes among so many words.
 _HASHED_WORDS = 2_000_000
 
+# A word is frequent in a crowd if more than one in so many of its lines have it.
+_FREQUENT = 128
+
+# So many occurrences of a word in one line are told apart.
+_REPEATS = 8
+
+_MEMBER = ("line", "probes", "group", "length", "marks")
+
 
 def allowed_edits(length: Column, percent: int) -> Column:
     """Return how many word edits leave a pair `percent` alike, from the length of its longer line."""
@@ -57,53 +69,44 @@ def may_be_alike(percent: int) -> Column:
 
 @dataclass(frozen=True)
 class SegmentIndex:
-    """The probes of `lines`: segments that are not `common`, and the chosen common ones, `scattered` or `crowded`."""
+    """The probes of `lines`: segments that are not `common`, and the chosen common ones, `scattered` or `crowded`.
+
+    Each crowded segment is looked up only once, by its row in `crowds`. A crowd is named after its shortest line.
+    """
 
     work: Workspace
     lines: DataFrame
     percent: int
     common: DataFrame
     scattered: DataFrame
+    crowds: DataFrame
     crowded: Pinned
+    _found: list[DataFrame] = field(default_factory=list)
 
     def crowd_pairs(self) -> DataFrame:
-        """Pair each line of a crowd with the crowd's lowest line."""
-        return self.crowded.rows.where("line != lowest").select("lowest", "line")
+        """Pair each line of a crowd with its lowest line, and with its shortest, which adds least to what all share."""
+        anchors = F.explode(F.array("lowest", "crowd")).alias("anchor")
+        return self.crowded.rows.select(anchors, "line").where("line != anchor")
 
     def scattered_pairs(self, words: int) -> DataFrame:
         """Pair each probe outside the crowds with the lines that have it at a place that the edits can reach."""
-        pairs, passes = [], passes_for(words)
-        tasks = len(passes) * int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        method = "shuffle_hash" if words <= tasks * _HASHED_WORDS else "merge"
-        for part in passes:
-            rare = _segments(self.lines, self.percent).where(part.takes("ends")).join(self.common, "key", "left_anti")
-            probes = rare.unionByName(self.scattered.where(part.takes("ends")))
-            runs = _runs(self.lines, self.percent).where(part.takes("ends"))
-            found = probes.alias("a").hint(method).join(runs.alias("b"), "key")
-            shifts = F.expr("abs(a.start - b.start) + abs(a.length - a.start - b.length + b.start)")
-            near = found.where(_longer_first() & (shifts <= allowed_edits(F.col("a.length"), self.percent)))
-            pairs.append(self.work.store(near.select("a.line", "b.line").toDF("a", "b")).rows)
-        return union_all(pairs)
-
-    def open_pairs(self, outlined: DataFrame, groups: Pinned, tile_lines: int) -> DataFrame:
-        """Pair, in tiles, each probe of a crowd with the lines of other `groups` that have it.
+        return self._matches(words).where("not crowded").select("a", "b")
+
+    def open_pairs(self, words: int, outlined: DataFrame, groups: Pinned, tile_lines: int) -> DataFrame:
+        """Pair, in tiles, each probing line of a crowd with those of its lines in other `groups` that may be alike.
 
         The lines of a crowd's largest group never meet each other, so a settled family costs linear time.
+        If the others are more than one tile holds, only lines that share a rare word meet.
         """
         if not self.crowded.counted:
             return self.crowd_pairs()
-        keys = broadcast_if_few(self.crowded.rows.select("key").distinct(), self.crowded.counted)
-        holders = _runs(self.lines, self.percent).join(keys, "key", "left_semi")
-        roles = [(holders, False), (self.crowded.rows, True)]
-        members = union_all([rows.select("key", "line", F.lit(probes).alias("probes")) for rows, probes in roles])
-        members = members.groupBy("key", "line").agg(F.max("probes").alias("probes")).join(outlined, "line")
-        members = members.join(broadcast_if_few(*groups), "line", "left")
-        members, count = self.work.store(members.withColumn("group", F.coalesce("group", "line")))
+        members, count = self._members(words, outlined, groups, tile_lines)
         sizes = members.groupBy("key", "group").agg(F.count("*").alias("held"), F.count_if("probes").alias("probing"))
         shapes = sizes.groupBy("key").agg(
             F.max(F.struct("probing", "held", "group")).alias("core"),
             *(F.sum(name).alias(name) for name in ("probing", "held")),
         )
+        shapes = shapes.where("probing > 0 and held > core.held")
         members = self.work.store(sized_for(lookup_join(members, shapes, ["key"], "inner"), count)).rows
 
         def tiled(probing: str, held: str, rows: str, columns: str) -> DataFrame:
@@ -113,11 +116,70 @@ class SegmentIndex:
             others = _dealt(shaped.where(held), "columns", "rows", "b")
             pairs = probes.join(others.hint("merge"), ["key", "rows", "columns"])
             wanted = F.expr("a.group != b.group") & _longer_first() & may_be_alike(self.percent)
-            return pairs.where(wanted).select("a.line", "b.line")
+            return pairs.where(wanted & _may_be_first_shared(self.percent)).select("a.line", "b.line")
 
         loose = tiled("group != core.group", "true", "probing - core.probing", "held")
         return loose.union(tiled("group = core.group", "group != core.group", "core.probing", "held - core.held"))
 
+    def _matches(self, words: int) -> DataFrame:
+        """Look all probes up, once: line `b` has a probe of line `a` or, if that is `crowded`, of crowd `a`."""
+        if not self._found:
+            passes = passes_for(words)
+            tasks = len(passes) * int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            method = "shuffle_hash" if words <= tasks * _HASHED_WORDS else "merge"
+            self._found.extend([self.work.store(self._matches_of(part, method)).rows for part in passes])
+        return union_all(self._found)
+
+    def _matches_of(self, part: Pass, method: str) -> DataFrame:
+        rare = _segments(self.lines, self.percent).where(part.takes("ends")).join(self.common, "key", "left_anti")
+        probes = rare.unionByName(union_all([self.scattered, self.crowds]).where(part.takes("ends")))
+        runs = _runs(self.lines, self.percent).where(part.takes("ends"))
+        found = probes.alias("a").hint(method).join(runs.alias("b"), "key")
+        shifts = F.expr("abs(a.start - b.start) + abs(a.length - a.start - b.length + b.start)")
+        near = _longer_first() & (shifts <= allowed_edits(F.col("a.length"), self.percent))
+        # The probe of a crowd has no place, and the length of its longest line.
+        crowded = F.col("a.start").isNull()
+        found = found.where(F.when(crowded, F.expr("a.length >= b.length")).otherwise(near))
+        return found.select("a.line", "b.line", crowded).toDF("a", "b", "crowded")
+
+    def _members(self, words: int, outlined: DataFrame, groups: Pinned, tile_lines: int) -> Pinned:
+        """Return the lines of the crowds that span several groups, each under every `key` at which it meets others."""
+        holders = self._matches(words).where("crowded").selectExpr("a as crowd", "b as line", "false as probes")
+        members = holders.union(self.crowded.rows.select("crowd", "line", F.lit(True)))
+        members = members.groupBy("crowd", "line").agg(F.max("probes").alias("probes"))
+        members = members.join(broadcast_if_few(*groups), "line", "left")
+        members, count = self.work.store(members.withColumn("group", F.coalesce("group", "line")))
+        sizes = members.groupBy("crowd", "group").count().groupBy("crowd")
+        sizes = sizes.agg(F.sum("count").alias("size"), (F.sum("count") - F.max("count")).alias("loose"))
+        members = lookup_join(members, sizes.where("loose > 0"), ["crowd"], "inner").join(outlined, "line")
+        varied = F.col("loose") > tile_lines
+        members, any_varied = self.work.store(sized_for(members, count), varied)
+        whole = members.where(~varied).selectExpr("crowd as key", *_MEMBER, "0 as rank", "array() as earlier")
+        if not any_varied:
+            return Pinned(whole, count)
+        split = self._by_rarest_words(broadcast_if_few(members.where(varied), 3 * any_varied))
+        return Pinned(split.rows.union(whole), count + split.counted)
+
+    def _by_rarest_words(self, members: DataFrame) -> Pinned:
+        """Store each line under a `key` for each of its k + 1 rarest tokens, with its `rank` and a few `earlier`."""
+        worded = self.lines.join(members, "line").repartition("line")
+        worded = with_columns_once(worded, F.sort_array("words").alias("ordered"))
+        members = self.work.store(worded.select("crowd", "size", *_MEMBER, _tokens("ordered").alias("tokens"))).rows
+        # Lines that share a passage compress so well that Spark would leave all their tokens to a few tasks.
+        tokens = members.repartition("line").select("crowd", "size", F.explode("tokens").alias("token"))
+        counts = tokens.groupBy("crowd", "size", "token")
+        frequent = counts.count().where(f"count > 1 and count * {_FREQUENT} > size")
+        ascending = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+        members = lookup_join(members, frequent.groupBy("crowd").agg(ascending.alias("frequent")), ["crowd"])
+        last = F.coalesce("frequent", F.array())
+        ordered = F.concat(F.array_except("tokens", last), F.array_intersect(last, "tokens"))
+        rarest = F.slice(ordered, 1, allowed_edits(F.col("length"), self.percent) + 1)
+        ranked = members.select("crowd", *_MEMBER, rarest.alias("rarest")).repartition("line")
+        ranked = ranked.select("*", F.posexplode("rarest").alias("rank", "token"))
+        earlier = F.expr("slice(rarest, greatest(rank - 7, 1), least(rank, 8))").alias("earlier")
+        key = F.xxhash64("crowd", "token").alias("key")
+        return self.work.store(ranked.select(key, *_MEMBER, "rank", earlier))
+
 
 def index_segments(work: Workspace, lines: DataFrame, percent: int) -> SegmentIndex:
     """Choose the probes of stored, distinct lines: each a hash `line` and its `words` as numbers."""
@@ -128,11 +190,18 @@ def index_segments(work: Workspace, lines: DataFrame, percent: int) -> SegmentIn
     length = F.col("length")
     spare = F.floor(length / _width(length, percent)) - allowed_edits(length, percent) - 1
     chosen, probes = work.store(ranked.where(F.col("rank") > spare).select(segments.columns))
-    crowds = chosen.groupBy("key").agg(F.count("*").alias("size"), F.min("line").alias("lowest"))
-    crowds = broadcast_if_few(*work.store(sized_for(crowds.where(F.col("size") > _CROWD), probes)))
-    crowded = work.store(sized_for(chosen.join(crowds, "key").select("key", "line", "lowest").distinct(), probes))
-    scattered = chosen.join(crowds, "key", "left_anti")
-    return SegmentIndex(work, lines, percent, broadcast_if_few(common.select("key"), count), scattered, crowded)
+    crowds = chosen.groupBy("key", "ends").agg(
+        F.count("*").alias("size"),
+        F.min(F.struct("length", "line"))["line"].alias("crowd"),
+        F.min("line").alias("lowest"),
+        F.max("length").alias("longest"),
+    )
+    crowds = work.store(sized_for(crowds.where(F.col("size") > _CROWD), probes))
+    names = broadcast_if_few(crowds.rows.select("key", "crowd", "lowest"), crowds.counted)
+    crowded = work.store(sized_for(chosen.join(names, "key").select("crowd", "line", "lowest").distinct(), probes))
+    scattered = chosen.join(names, "key", "left_anti")
+    once = crowds.rows.selectExpr("key", "crowd as line", "longest as length", "ends")
+    return SegmentIndex(work, lines, percent, broadcast_if_few(common.select("key"), count), scattered, once, crowded)
 
 
 def _width(length: Column, percent: int) -> Column:
@@ -166,7 +235,19 @@ def _longer_first() -> Column:
     return F.expr("a.length > b.length or a.length = b.length and a.line < b.line")
 
 
+def _tokens(ordered: str) -> Column:
+    """Number the repeats among sorted words. An edit takes at most one of these ascending tokens, and adds one."""
+    repeats = " + ".join(f"int(get({ordered}, place - {back}) <=> word)" for back in range(1, _REPEATS))
+    return F.array_distinct(F.expr(f"transform({ordered}, (word, place) -> word * {_REPEATS} + {repeats})"))
+
+
+def _may_be_first_shared(percent: int) -> Column:
+    """A pair is needed only under the first token that it shares, and each token before that takes an edit."""
+    within_reach = F.expr("b.rank + a.length - b.length") <= allowed_edits(F.col("a.length"), percent)
+    return within_reach & ~F.arrays_overlap("a.earlier", "b.earlier")
+
+
 def _dealt(lines: DataFrame, own: str, every: str, side: str) -> DataFrame:
     tiles = with_numbers(lines, F.lit(0), F.col(every) - 1, "other")
     tiles = tiles.withColumns({own: F.pmod("line", F.col(own)), every: F.col("other")})
-    return tiles.select("key", "rows", "columns", "line", "group", "length", "marks").alias(side)
+    return tiles.select("key", "rows", "columns", "line", "group", "length", "marks", "rank", "earlier").alias(side)

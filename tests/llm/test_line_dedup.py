@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from siltworks.llm import segments
+from siltworks.llm import line_dedup, segments
 from siltworks.llm.line_dedup import LineMatch, remove_repeated_lines, simhashed_lines
 from siltworks.llm.passes import passes_for
 from siltworks.scratch import Workspace, workspace
@@ -109,6 +109,20 @@ def test_lines_made_only_of_common_segments_are_all_compared(spark):
     assert_rows(cleaned.where("text != ''").select("doc_id"), zip(first_of_each_group(lines)))
 
 
+def test_lines_that_share_a_passage_meet_only_by_their_own_words(spark, monkeypatch):
+    # Reversed, the own words are too many edits apart, which no outline can tell. Each line has one such twin.
+    own = [prose(seed, 6).split() for seed in range(1, 101)]
+    lines = [" ".join([*words[::step], prose(0, 23)]) for words in own for step in (1, -1)]
+    lines += [" ".join([words[0], prose(1000 + seed, 5), prose(0, 23)]) for seed, words in enumerate(own[:10])]
+    proposed, confirmed = [], line_dedup._Linker._confirmed
+    monkeypatch.setattr(
+        line_dedup._Linker, "_confirmed", lambda linker, df: proposed.append(df.count()) or confirmed(linker, df)
+    )
+    cleaned = remove_repeated_lines(documents(enumerate(lines)), tile_lines=20)
+    assert_rows(cleaned.where("text = ''").select("doc_id"), zip(range(200, 210)))
+    assert proposed[-1] < len(lines)
+
+
 def test_the_shortest_lines_that_allow_an_edit_are_linked_and_shorter_ones_are_not(spark):
     # The long word outvotes the others, so all these lines have one SimHash.
     lines = ["unmistakably a b c", "unmistakably a b c d", "unmistakably a b e", "unmistakably a b", "unmistakably a f"]
