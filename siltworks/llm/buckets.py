@@ -5,7 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltworks.llm.words import runs
 
@@ -28,14 +29,11 @@ def in_buckets(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Re
     return pa.record_batch({"bucket": numbers[order[starts]].astype(np.int32), **lists})
 
 
-def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group ordinary rows of non-null numbers by the bucket of their first column, a hash."""
-
-    def dealt(batches: Batches) -> Batches:
-        for batch in batches:
-            yield in_buckets(batch[0].to_numpy(), buckets, **as_arrays(batch))
-
-    return rows.mapInArrow(dealt, bucket_schema(**dict(rows.dtypes))).groupBy("bucket")
+def by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Gather ordinary rows of non-null numbers into one row for each bucket of their first column, a hash."""
+    bucket = F.shiftright(rows.columns[0], 1).bitwiseAND(2**32 - 1) % buckets
+    dealt = rows.withColumn("bucket", bucket.cast("int")).repartition("bucket")
+    return dealt.groupBy("bucket").agg(*(F.collect_list(name).alias(name) for name in rows.columns))
 
 
 def as_arrays(rows: pa.Table | pa.RecordBatch) -> Records:

@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.batches import small_batches
 from siltworks.llm.broadcasts import shared
 from siltworks.llm.buckets import (
     Batches,
@@ -71,6 +72,9 @@ _TRIGRAMS = dict.fromkeys(["u", "v", "w"], "bigint") | {"times": "int"}
 _WINDOWS = _TRIGRAMS | {"x": "bigint"}
 _IN_CONTEXT = _WINDOWS | {"uv_freed": "double", "v_freed": "double", "v_total": "bigint"}
 
+# The weights of rare n-grams lie in the buckets where they are looked up. A frequent one has a row and no bucket.
+_WEIGHTS = bucket_schema(gram="bigint", weight="int") + ", frequent struct<gram bigint, weight int>"
+
 
 @dataclass(frozen=True)
 class _Smoothing:
@@ -115,7 +119,9 @@ class TrigramModel:
     @property
     def weights(self) -> DataFrame:
         """Return every `gram` with its `weight`."""
-        return self._weights(Pass(0, 1)).drop("frequent").distinct()
+        whole = Pass(0, 1)
+        weights = self._weights(whole, self._chances(whole), 1)
+        return weights.selectExpr("inline(if(bucket is null, array(frequent), arrays_zip(gram, weight)))").distinct()
 
     def perplexities(self, texts: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
         """Score rows of a non-null `key` and a `text`; return `key`, `tokens` and `perplexity`.
@@ -125,16 +131,18 @@ class TrigramModel:
         """
         spark, texts = texts.sparkSession, only(texts, key=F.col("key").cast("bigint"), text=F.col("text"))
         size = self.size + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-        with workspace(spark) as work:
-            sums = []
-            for part in passes_for(size, self.words_per_pass, most_passes):
+        with workspace(spark) as work, small_batches(spark):
+            sums, passes = [], passes_for(size, self.words_per_pass, most_passes)
+            chances = work.store(self._chances(passes[0])).rows
+            for part in passes:
                 with workspace(spark) as own:
-                    weights = own.store(self._weights(part)).rows
                     buckets = _buckets_for(size, part, self.records_per_bucket)
-                    frequent = shared(spark, as_arrays(weights.where("frequent").drop("frequent").distinct().toArrow()))
+                    weights = own.store(self._weights(part, chances, buckets)).rows
+                    frequent = weights.where("bucket is null").select("frequent.*").distinct()
+                    frequent = shared(spark, as_arrays(frequent.toArrow()))
                     schema = bucket_schema(gram="bigint", key="bigint", times="bigint")
                     wanted = texts.mapInArrow(partial(_wanted, frequent, self.unseen, part, buckets), schema)
-                    rare = by_bucket(weights.where("not frequent").drop("frequent"), buckets)
+                    rare = weights.where("bucket is not null").drop("frequent").groupBy("bucket")
                     both = wanted.groupBy("bucket").cogroup(rare)
                     found = both.applyInArrow(_found, "key bigint, weight bigint, tokens bigint")
                     sums.append(work.store(_summed(found, "key")).rows)
@@ -142,22 +150,29 @@ class TrigramModel:
             perplexity = F.exp(-F.col("weight") / F.col("tokens") / _UNITS_PER_NAT).alias("perplexity")
             return pin_as_table(_summed(union_all(sums), "key").select("key", "tokens", perplexity)).rows
 
-    def _weights(self, part: Pass) -> DataFrame:
-        """Return each `gram` of a pass, its `weight` and whether it is `frequent`. Hot pairs may come repeatedly."""
+    def _chances(self, part: Pass) -> DataFrame:
+        """Return the `chance` of each word `w`, in the buckets that all passes of this number share."""
+        return by_bucket(self.words.select("w", "chance"), _buckets_for(self.size, part, self.records_per_bucket))
+
+    def _weights(self, part: Pass, chances: DataFrame, lookup_buckets: int) -> DataFrame:
+        """Return the `_WEIGHTS` of a pass. Hot pairs may come repeatedly."""
         smoothing, buckets = self.smoothing, _buckets_for(self.size, part, self.records_per_bucket)
         # The counts of one order add up to `size` at most, which bounds the number of frequent n-grams.
         often = max(3 * self.size / part.count / BROADCAST_ROWS, 16)
         words = self.words.where(part.takes("w"))
         windows = self.tokens.mapInArrow(partial(_windows, smoothing, part, buckets), bucket_schema(**_WINDOWS))
-        by_start = windows.groupBy("bucket").cogroup(by_bucket(words.select("w", "total", "freed"), buckets))
+        contexts = by_bucket(words.select("w", "total", "freed"), buckets)
+        by_start = windows.groupBy("bucket").cogroup(contexts.groupBy("bucket"))
         windows = by_start.applyInArrow(
             lambda own, known: _in_context(smoothing.value, buckets, own, known), bucket_schema(**_IN_CONTEXT)
         )
-        by_end = windows.groupBy("bucket").cogroup(by_bucket(self.words.select("w", "chance"), buckets))
+        by_end = windows.groupBy("bucket").cogroup(chances.groupBy("bucket"))
         longer = by_end.applyInArrow(
-            lambda own, known: _weighed(smoothing.value, often, own, known), "gram bigint, weight int, frequent boolean"
+            lambda own, known: _weighed(smoothing.value, often, lookup_buckets, own, known), _WEIGHTS
         )
-        return longer.union(words.select("w", "weight", F.greatest("count", "total") > often))
+        is_frequent, weighed = F.greatest("count", "total") > often, (F.col("w").alias("gram"), "weight")
+        rare = by_bucket(words.where(~is_frequent).select(*weighed), lookup_buckets)
+        return union_all([longer, rare, words.where(is_frequent).select(F.struct(*weighed).alias("frequent"))])
 
 
 def train_model(
@@ -170,7 +185,7 @@ def train_model(
     frequent word. The sizes of passes and buckets change no result.
     """
     spark = trusted.sparkSession
-    with workspace(spark) as work:
+    with workspace(spark) as work, small_batches(spark):
         tokens = pin_as_table(trusted.select("text").mapInArrow(_token_rows, "tokens array<bigint>, length int")).rows
         size = tokens.agg(F.sum("length")).first()[0] or 0
         hot, tallies = hot_grams(tokens, size, records_per_bucket / 8), []
@@ -318,7 +333,7 @@ def _in_context(smoothing: _Smoothing, buckets: int, bucket: pa.Table, words: pa
     return pa.Table.from_batches([in_buckets(keys, buckets, **own)])
 
 
-def _weighed(smoothing: _Smoothing, often: float, bucket: pa.Table, words: pa.Table) -> pa.Table:
+def _weighed(smoothing: _Smoothing, often: float, buckets: int, bucket: pa.Table, words: pa.Table) -> pa.Table:
     """Weigh the pairs `v w` and the trigrams `u v w`. A start mark is never predicted, and nothing follows an end."""
     own = records(bucket)
     w, times = own["w"], own["times"]
@@ -338,13 +353,11 @@ def _weighed(smoothing: _Smoothing, often: float, bucket: pa.Table, words: pa.Ta
     trigrams, seen = trigrams[seen > 0], seen[seen > 0]
     backed_off = own["uv_freed"][trigrams] * chance[pair[trigrams]]
     of_trigrams = (_kept(seen, smoothing.of_trigrams) + backed_off) / backed_off
-    return pa.table(
-        {
-            "gram": np.append(vw[pairs], uvw[trigrams]),
-            "weight": _units(np.append(of_pairs, of_trigrams)),
-            "frequent": np.append(np.maximum(count, total), seen) > often,
-        }
-    )
+    grams, weights = np.append(vw[pairs], uvw[trigrams]), _units(np.append(of_pairs, of_trigrams))
+    rare = np.append(np.maximum(count, total), seen) <= often
+    dealt = pa.table(in_buckets(grams[rare], buckets, gram=grams[rare], weight=weights[rare]))
+    frequent = pa.StructArray.from_arrays([grams[~rare], weights[~rare]], ["gram", "weight"])
+    return pa.concat_tables([dealt, pa.table({"frequent": frequent})], promote_options="default")
 
 
 def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: int, batches: Batches) -> Batches:

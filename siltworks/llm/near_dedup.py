@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.batches import small_batches
 from siltworks.llm.rows import IDENTITY, identity, only, unwrapped, wrapped
 from siltworks.llm.words import mixed, runs, spans, split_words, text_batches
 from siltworks.operators.frames import sized_for, union_all, with_numbers
@@ -144,7 +145,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, tile_nodes: int) -> DataF
         "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch binary",
     )
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
-    with workspace(docs.sparkSession) as work:
+    with workspace(docs.sparkSession) as work, small_batches(docs.sparkSession):
         signed, rows = work.store(signed)
         distinct = first_per_key(signed.where("n_shingles > 0"), ["digest"], IDENTITY)
         nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id())).rows

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.llm.batches import small_batches
 from siltworks.llm.broadcasts import shared
 from siltworks.llm.rows import IDENTITY, identity, only
 from siltworks.llm.tokenizing import ID_TYPE, Encoder
@@ -83,7 +84,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
         partial(_encoded, encoder, end_id, seed),
         "doc_id bigint, text_hash bigint, curve_key bigint, doc_tokens bigint, ids binary",
     )
-    stored, rows = pin_as_table(encoded.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        stored, rows = pin_as_table(encoded.withColumn("row", F.monotonically_increasing_id()))
     order = ["curve_key", *IDENTITY, "row"]
     placed = fold_earlier(stored.drop("ids"), [], order, SUM, F.col("doc_tokens"), "doc_position")
     positions = pin_as_table(placed.select("row", "doc_position").fillna(0)).rows

@@ -12,6 +12,7 @@ import pytest
 
 from siltworks import scratch
 from siltworks.llm import queries
+from siltworks.llm.buckets import by_bucket, in_buckets
 from siltworks.llm.kneser_ney import discounts, text_folds, train_model
 from siltworks.llm.quality import drop_low_quality, judge_quality, language_quantiles
 from siltworks.llm.words import hash_words
@@ -120,6 +121,14 @@ def test_hot_phrases_are_weighed_exactly_and_the_weights_are_never_stored_all_at
     assert len(model.smoothing.value.hot_pairs["w"]) > 4 and max(held) < 0.7 * model.weights.count()
 
 
+def test_a_bucket_is_one_row_however_many_batches_feed_it(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    rows = spark.range(0, 500, numPartitions=5).selectExpr("xxhash64(id) as gram", "id").toArrow()
+    dealt = in_buckets(rows["gram"].to_numpy(), 7, id=rows["id"].to_numpy()).to_pydict()
+    gathered = by_bucket(spark.createDataFrame(rows), 7).collect()
+    assert sorted((row.bucket, sorted(row.id)) for row in gathered) == list(zip(dealt["bucket"], dealt["id"]))
+
+
 def test_words_of_any_length_have_equal_hashes_only_if_they_are_equal():
     words = [stem * size + end for stem in ("a", "é", "\0") for size in range(1, 40) for end in ("", "b", "\xa0")]
     texts = [" ".join(words), None, "", " \t", "\r\n\x0b".join(reversed(words)) + "\x0c"]
