@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -48,10 +49,14 @@ def records(bucket: pa.Table) -> Records:
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys as they first occur. Return every key's number, and where each number first stands."""
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.intp)
+    numbers, _ = pd.factorize(keys)
     return numbers, runs(np.maximum.accumulate(numbers))[0]
 
 
 def places_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Return where each wanted key stands among `keys`, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+    """Return where each wanted key first stands among `keys`, or -1."""
+    index = pd.Index(keys)
+    if index.is_unique:
+        return index.get_indexer(wanted)
+    firsts = np.flatnonzero(~index.duplicated())
+    return np.append(firsts, -1)[index[firsts].get_indexer(wanted)]

@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,18 @@ from siltworks.llm.buckets import (
     places_among,
     records,
 )
-from siltworks.llm.ngrams import END, START, gram, hot_grams, is_mark, middles, spread, token_batches, tokenized
+from siltworks.llm.ngrams import (
+    END,
+    START,
+    TOKEN_TYPE,
+    gram,
+    hot_grams,
+    is_mark,
+    middles,
+    spread,
+    token_batches,
+    tokenized,
+)
 from siltworks.llm.passes import WORDS_PER_PASS, Pass, passes_for
 from siltworks.llm.rows import only
 from siltworks.llm.words import hash_texts, text_batches
@@ -81,10 +93,12 @@ class _Smoothing:
     """What every task needs to weigh n-grams: the discounts, and the figures of the `hot` words and pairs.
 
     The records of a hot word or pair lie in many buckets, so no task could count these figures itself.
+    Most words have a count of 1. They share one chance per fold, `lone`, and need not be looked up.
     """
 
     of_pairs: np.ndarray
     of_trigrams: np.ndarray
+    lone: np.ndarray
     hot: np.ndarray
     hot_words: Records
     hot_pairs: Records
@@ -95,6 +109,12 @@ class _Smoothing:
         places = places_among(known.pop("w"), wanted)
         return {name: values[places] for name, values in known.items()}
 
+    def chances(self, bucket: pa.Table, wanted: np.ndarray) -> np.ndarray:
+        """Return the chances of trusted words that are hot, in this bucket of the vocabulary, or else lone."""
+        known = {name: np.append(values, self.hot_words[name]) for name, values in records(bucket).items()}
+        places = places_among(known["w"], wanted)
+        return np.append(self.lone, known["chance"])[np.where(places < 0, wanted & 1, places + 2)]
+
     def completed(self, pairs: np.ndarray, figures: Records) -> Records:
         """Replace what one bucket counted for hot pairs by their whole figures."""
         places = places_among(gram(self.hot_pairs["v"], self.hot_pairs["w"]), pairs)
@@ -142,17 +162,16 @@ class TrigramModel:
                     frequent = shared(spark, as_arrays(frequent.toArrow()))
                     schema = bucket_schema(gram="bigint", key="bigint", times="bigint")
                     wanted = texts.mapInArrow(partial(_wanted, frequent, self.unseen, part, buckets), schema)
-                    rare = weights.where("bucket is not null").drop("frequent").groupBy("bucket")
-                    both = wanted.groupBy("bucket").cogroup(rare)
-                    found = both.applyInArrow(_found, "key bigint, weight bigint, tokens bigint")
-                    sums.append(work.store(_summed(found, "key")).rows)
+                    rare = weights.where("bucket is not null").drop("frequent")
+                    sums.append(work.store(_sums_by_key(wanted, rare, buckets)).rows)
                     frequent.destroy()
             perplexity = F.exp(-F.col("weight") / F.col("tokens") / _UNITS_PER_NAT).alias("perplexity")
             return pin_as_table(_summed(union_all(sums), "key").select("key", "tokens", perplexity)).rows
 
     def _chances(self, part: Pass) -> DataFrame:
-        """Return the `chance` of each word `w`, in the buckets that all passes of this number share."""
-        return by_bucket(self.words.select("w", "chance"), _buckets_for(self.size, part, self.records_per_bucket))
+        """Return the `chance` of each word `w` but the lone, in the buckets that all passes of this number share."""
+        words = self.words.where("count != 1").select("w", "chance")
+        return by_bucket(words, _buckets_for(self.size, part, self.records_per_bucket))
 
     def _weights(self, part: Pass, chances: DataFrame, lookup_buckets: int) -> DataFrame:
         """Return the `_WEIGHTS` of a pass. Hot pairs may come repeatedly."""
@@ -186,7 +205,7 @@ def train_model(
     """
     spark = trusted.sparkSession
     with workspace(spark) as work, small_batches(spark):
-        tokens = pin_as_table(trusted.select("text").mapInArrow(_token_rows, "tokens array<bigint>, length int")).rows
+        tokens = pin_as_table(trusted.select("text").mapInArrow(_token_rows, "tokens binary, length int")).rows
         size = tokens.agg(F.sum("length")).first()[0] or 0
         hot, tallies = hot_grams(tokens, size, records_per_bucket / 8), []
         for part in passes_for(size, 2 * words_per_pass):
@@ -214,7 +233,8 @@ def train_model(
         words = words.withColumns({"chance": chance, "freed": freed, "weight": weight})
         words = pin_as_table(words.drop("once", "twice", "more")).rows
         hot_words = words.join(F.broadcast(spark.createDataFrame(pa.table({"w": hot}))), "w", "left_semi")
-        smoothing = _Smoothing(of_pairs, of_trigrams, hot, *(as_arrays(df.toArrow()) for df in (hot_words, hot_pairs)))
+        figures = (as_arrays(df.toArrow()) for df in (hot_words, hot_pairs))
+        smoothing = _Smoothing(of_pairs, of_trigrams, (1 - of_words[1]) / np.array(totals) + unseen, hot, *figures)
     return TrigramModel(tokens, size, words, unseen, shared(spark, smoothing), words_per_pass, records_per_bucket)
 
 
@@ -237,8 +257,9 @@ def text_folds(texts: pa.Array) -> np.ndarray:
 
 def _token_rows(batches: Batches) -> Batches:
     for batch in text_batches(batches):
-        tokens = tokenized(batch["text"], text_folds(batch["text"]))
-        yield pa.record_batch({"tokens": tokens, "length": tokens.value_lengths()})
+        lists, _ = tokenized(batch["text"], text_folds(batch["text"]))
+        texts = np.split(lists.flatten().to_numpy().astype(TOKEN_TYPE), lists.offsets.to_numpy()[1:-1])
+        yield pa.record_batch({"tokens": [tokens.tobytes() for tokens in texts], "length": lists.value_lengths()})
 
 
 def _trigrams(hot: np.ndarray, part: Pass, buckets: int, batches: Batches) -> Batches:
@@ -344,7 +365,7 @@ def _weighed(smoothing: _Smoothing, often: float, buckets: int, bucket: pa.Table
     figures = smoothing.completed(vw[pairs], figures | {"count": _sums(pair[trigrams], seen > 0)})
     count, total = figures["count"], figures["total"]
 
-    backed_off = own["v_freed"][pairs] * smoothing.of_words(words, w[pairs])["chance"]
+    backed_off = own["v_freed"][pairs] * smoothing.chances(words, w[pairs])
     mass = _kept(count, smoothing.of_pairs) + backed_off
     chance = mass / own["v_total"][pairs]
     backoff = np.divide(_freed(figures, smoothing.of_trigrams), total, out=np.ones(len(pairs)), where=total > 0)
@@ -365,7 +386,7 @@ def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: i
     known = frequent.value
     for batch in text_batches(batches):
         keys, folds = batch["key"].to_numpy(), 1 - text_folds(batch["text"])
-        lists = tokenized(batch["text"], folds)
+        lists, words = tokenized(batch["text"], folds, part)
         tokens, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()
         places = part.places(tokens)
         inner = middles(tokens, places)
@@ -379,7 +400,7 @@ def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: i
         found = places_among(known["gram"], grams)
         sums = {_WEIGHT: np.bincount(owners, np.append(known["weight"], 0)[found], len(keys)).astype(np.int64)}
         if part.number == 0:
-            sums[_TOKEN] = np.diff(starts).astype(np.int64) - 3
+            sums[_TOKEN] = words + 1
             sums[_WEIGHT] += sums[_TOKEN] * _units(np.array(unseen))[folds]
         for unit, times in sums.items():
             yield in_buckets(gram(keys, keys), buckets, gram=np.full(len(keys), unit), key=keys, times=times)
@@ -388,15 +409,32 @@ def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: i
         yield in_buckets(grams[firsts], buckets, gram=grams[firsts], key=keys[firsts], times=np.bincount(numbers))
 
 
-def _found(bucket: pa.Table, weights: pa.Table) -> pa.Table:
-    """Return what the records of one bucket add to the `weight` and the `tokens` of each `key`."""
+def _sums_by_key(wanted: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
+    """Return the `weight` and the `tokens` that the wanted records of a pass add to each `key`."""
+    both = wanted.groupBy("bucket").cogroup(weights.groupBy("bucket"))
+    schema = bucket_schema(key="bigint", amount="bigint") + ", are_tokens boolean"
+    found = both.applyInArrow(lambda own, known: _found(buckets, own, known), schema)
+    return found.groupBy("bucket").applyInArrow(_added_up, "key bigint, weight bigint, tokens bigint")
+
+
+def _found(buckets: int, bucket: pa.Table, weights: pa.Table) -> pa.Table:
+    """Deal out by `key` the `amount` of weight, or of tokens, that each record of one bucket adds."""
     own, known = records(bucket), records(weights)
     places = places_among(np.append([_TOKEN, _WEIGHT], known["gram"]), own["gram"])
-    found = np.flatnonzero(places >= 0)
-    places, keys, times = places[found], own["key"][found], own["times"][found]
-    key, firsts = numbered(keys)
-    weight = times * np.append([0, 1], known["weight"])[places]
-    return pa.table({"key": keys[firsts], "weight": _sums(key, weight), "tokens": _sums(key, times * (places == 0))})
+    amounts, parts = np.append([1, 1], known["weight"]), []
+    for are_tokens, found in ((True, np.flatnonzero(places == 0)), (False, np.flatnonzero(places > 0))):
+        keys = own["key"][found]
+        dealt = in_buckets(gram(keys, keys), buckets, key=keys, amount=own["times"][found] * amounts[places[found]])
+        parts.append(dealt.append_column("are_tokens", pa.repeat(are_tokens, len(dealt))))
+    return pa.Table.from_batches(parts)
+
+
+def _added_up(bucket: pa.Table) -> pa.Table:
+    own = records(bucket.drop_columns("are_tokens"))
+    are_tokens = np.repeat(bucket["are_tokens"].to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())
+    key, firsts = numbered(own["key"])
+    weight, tokens = (_sums(key, own["amount"] * kind) for kind in (~are_tokens, are_tokens))
+    return pa.table({"key": own["key"][firsts], "weight": weight, "tokens": tokens})
 
 
 def _buckets_for(size: int, part: Pass, records_per_bucket: int) -> int:

@@ -4,49 +4,78 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.buckets import Batches, numbered, places_among
-from siltworks.llm.words import hash_words, mixed, runs, spans, text_batches
+from siltworks.llm.passes import Pass, tagged
+from siltworks.llm.words import find_words, mixed, runs, spans, text_batches
 
 # The lowest bit of a word's hash is replaced by its fold. These two hashes mark the ends of a text.
 START, END = 0, 2
 
+# How tokens are stored: 64 bits, little-endian.
+TOKEN_TYPE = np.dtype("<i8")
+
 _TOKENS_PER_BATCH = 500_000
 
 # A word or a pair is hot only if it makes up more than one in so many tokens, which bounds their number.
 _MOST_HOT = 1 << 16
 
 # Text is hashed in pieces small enough for the processor's cache.
-_HASHED_BYTES = 256 << 10
+_HASHED_BYTES = 512 << 10
+
 
+def tokenized(texts: pa.Array, folds: np.ndarray, part: Pass = Pass(0, 1)) -> tuple[pa.ListArray, np.ndarray]:
+    """Return the hashes of each text's words in its fold, after three start marks and before an end mark.
 
-def tokenized(texts: pa.Array, folds: np.ndarray) -> pa.ListArray:
-    """Return the hashes of each text's words in its fold, after three start marks and before an end mark."""
+    Words that stand in no n-gram of the pass may be left out, so each text's number of words is returned too.
+    """
     pieces = text_batches([pa.record_batch({"text": texts, "fold": folds})], _HASHED_BYTES)
-    return pa.concat_arrays([_tokens(piece["text"], piece["fold"].to_numpy()) for piece in pieces])
+    tokens, counts = zip(*(_tokens(piece["text"], piece["fold"].to_numpy(), part) for piece in pieces))
+    return pa.concat_arrays(tokens), np.concatenate(counts)
 
 
-def _tokens(texts: pa.Array, folds: np.ndarray) -> pa.ListArray:
-    hashes, counts = hash_words(texts)
-    ends = np.cumsum(counts + 4)
-    tokens = np.full(ends[-1], START, np.uint64)
-    tokens[spans(ends - counts - 1, counts)] = hashes
-    tokens[ends - 1] = END
-    again = np.flatnonzero((tokens[1:] == tokens[:-1]) & (tokens[1:] != START))
+def _tokens(texts: pa.Array, folds: np.ndarray, part: Pass) -> tuple[pa.ListArray, np.ndarray]:
+    words, counts = find_words(texts)
+    tags, text_ends = words.tags(), np.cumsum(counts)
+    opens = np.zeros(len(tags), bool)
+    opens[(text_ends - counts)[counts > 0]] = True
+    chosen = _needed(tags, opens, part)
+    hashes = words.take(chosen).hashes()
+
+    again = np.flatnonzero(hashes[1:] == hashes[:-1])
+    again = again[(chosen[again + 1] == chosen[again] + 1) & ~opens[chosen[again + 1]]]
     firsts, repeats = runs(again - np.arange(len(again)))
     stuttered = spans(again[firsts], repeats + 1)
-    tokens[stuttered] = mixed(tokens[stuttered] + np.repeat(repeats, repeats + 1).astype(np.uint64))
-    tokens = tokens.view(np.int64) & -2 | np.repeat(folds, counts + 4)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), tokens)
+    hashes[stuttered] = mixed(hashes[stuttered] + np.repeat(repeats, repeats + 1).astype(np.uint64))
+
+    hashed = np.diff(np.searchsorted(chosen, text_ends), prepend=0)
+    ends = np.cumsum(hashed + 4)
+    tokens = np.full(ends[-1], START, np.uint64)
+    tokens[spans(ends - hashed - 1, hashed)] = tagged(hashes, tags[chosen])
+    tokens[ends - 1] = END
+    tokens = tokens.view(np.int64) & -2 | np.repeat(folds, hashed + 4)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), tokens), counts
+
+
+def _needed(tags: np.ndarray, opens: np.ndarray, part: Pass) -> np.ndarray:
+    """Return the places of the words of a pass, of their neighbours, and of those that open a text or may stutter."""
+    own = part.owns(tags)
+    needed, with_next = own | opens, own[1:] | own[:-1] | (tags[1:] == tags[:-1])
+    needed[1:] |= with_next
+    needed[:-1] |= with_next
+    return np.flatnonzero(needed)
 
 
 def token_batches(batches: Batches) -> Iterator[np.ndarray]:
-    """Return the `tokens` of a bounded number of whole texts at a time, one text after another."""
+    """Return the `tokens`, stored as bytes, of a bounded number of whole texts at a time, one text after another."""
     for batch in batches:
-        for start, length in zip(*runs(batch["tokens"].offsets.to_numpy()[1:] // _TOKENS_PER_BATCH)):
-            yield batch["tokens"].slice(start, length).flatten().to_numpy()
+        ends = np.cumsum(pc.binary_length(batch["tokens"]).to_numpy()) // TOKEN_TYPE.itemsize
+        for start, length in zip(*runs(ends // _TOKENS_PER_BATCH)):
+            stored = batch["tokens"].slice(start, length).to_numpy(zero_copy_only=False)
+            yield np.frombuffer(b"".join(stored), TOKEN_TYPE)
 
 
 def is_mark(tokens: np.ndarray, mark: int) -> np.ndarray:

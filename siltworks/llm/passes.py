@@ -12,6 +12,9 @@ WORDS_PER_PASS = 6_000_000
 # Every pass reads the step's input again, so beyond this number the passes grow instead.
 _MOST_PASSES = 8
 
+# The twelve bits of a hash that name its pass, and where they begin.
+_TAG, _TAG_PLACE = 0xFFF, 32
+
 
 @dataclass(frozen=True)
 class Pass:
@@ -22,11 +25,22 @@ class Pass:
 
     def takes(self, hashed: str) -> Column:
         """Tell whether the hash in the given column belongs to this pass."""
-        return F.shiftrightunsigned(hashed, 32) % self.count == self.number
+        return F.shiftright(hashed, _TAG_PLACE).bitwiseAND(_TAG) % self.count == self.number
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Return the positions of the 64-bit hashes that belong to this pass."""
-        return np.flatnonzero((hashes >> 32).astype(np.uint32) % self.count == self.number)
+        return np.flatnonzero(self.owns((hashes >> _TAG_PLACE).astype(np.uint16)))
+
+    def owns(self, tags: np.ndarray) -> np.ndarray:
+        """Tell for each tag whether a hash that is `tagged` with it belongs to this pass."""
+        tags = tags & _TAG
+        # NumPy divides many times faster than it takes a remainder.
+        return tags - tags // self.count * self.count == self.number
+
+
+def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Let the `tags` decide the passes of unsigned 64-bit hashes."""
+    return hashes & ~np.uint64(_TAG << _TAG_PLACE) | (tags & _TAG).astype(np.uint64) << _TAG_PLACE
 
 
 def passes_for(words: int, words_per_pass: int = WORDS_PER_PASS, most: int = _MOST_PASSES) -> list[Pass]:

@@ -71,7 +71,9 @@ def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
 
 def _verdicts(docs: DataFrame, trusted_ids: DataFrame, quantile: float, noise: float, most_passes: int) -> DataFrame:
     rows = only(docs, **identity(), lang=F.col("lang"), text=F.col("text"))
-    rows = rows.withColumn("key", F.when(F.col("text").rlike(WORD), F.coalesce(*IDENTITY)))
+    # A pattern has the whole text decoded in every pass, and the first character nearly always settles the matter.
+    has_word = (F.ascii("text") > 0x20) | F.col("text").rlike(WORD)
+    rows = rows.withColumn("key", F.when(has_word, F.coalesce(*IDENTITY)))
     worded = rows.dropna(subset=["key"])
     with workspace(docs.sparkSession) as work:
         trusted = broadcast_if_few(*work.store(trusted_ids.select("doc_id").dropna().distinct()))

@@ -27,6 +27,44 @@ class Words:
         return hash_texts(self.distinct)[self.codes]
 
 
+@dataclass(frozen=True)
+class WordSpans:
+    """Words by their `starts` and `lengths` in `joined` texts, which end in eight spare bytes."""
+
+    joined: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def take(self, places: np.ndarray) -> "WordSpans":
+        """Return the words at these places."""
+        return WordSpans(self.joined, self.starts[places], self.lengths[places])
+
+    def tags(self) -> np.ndarray:
+        """Return a weak but cheap 16-bit hash of every word, from its length and three of its bytes."""
+        content, tags = np.frombuffer(self.joined, np.uint8), self.lengths.astype(np.uint16)
+        for places in (self.starts, self.starts + (self.lengths >> 1), self.starts + self.lengths - 1):
+            tags = (tags + content.take(places)) * np.uint16(0x9E37)
+        return tags ^ tags >> 7
+
+    def hashes(self) -> np.ndarray:
+        """Return a 64-bit hash of every word. Short ones are hashed side by side, eight bytes at a time."""
+        joined, starts, lengths = self.joined, self.starts, self.lengths
+        eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+        def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+            beyond_end = np.maximum(offset + 8 - lengths[words], 0).view(np.uint64)
+            return eight_from[offset:][starts[words]] << (beyond_end << 3)
+
+        hashes = mixed(piece(slice(None), 0)) + lengths.view(np.uint64)
+        longer = np.flatnonzero(lengths > 8)
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            hashes[longer] = mixed(mixed(hashes[longer]) ^ piece(longer, offset))
+            longer = longer[lengths[longer] > offset + 8]
+        longest = (joined[at : at + size] for at, size in zip(starts[longer].tolist(), lengths[longer].tolist()))
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, longest), np.uint64)
+        return hashes
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about `limit` bytes of their column `text`. A longer text is never cut."""
     for batch in batches:
@@ -51,32 +89,22 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return a 64-bit hash of every word that `split_words` finds, in order, and the number of words of each text.
-
-    No word is copied out of its text: short ones are hashed side by side, eight bytes at a time.
-    """
+def find_words(texts: pa.Array) -> tuple[WordSpans, np.ndarray]:
+    """Return the words that `split_words` finds, without copying any, and the number of words of each text."""
     texts = texts.fill_null("").cast(pa.large_binary())
     joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b" " * 8])
     content = np.frombuffer(joined, np.uint8)
     blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     edges = np.flatnonzero(blank[1:] != blank[:-1])
-    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
-    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
-
-    def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
-        beyond_end = np.maximum(offset + 8 - lengths[words], 0).view(np.uint64)
-        return eight_from[offset:][starts[words]] << (beyond_end << 3)
-
-    hashes = mixed(piece(slice(None), 0)) + lengths.view(np.uint64)
-    longer = np.flatnonzero(lengths > 8)
-    for offset in range(8, _SHORT_WORD_BYTES, 8):
-        hashes[longer] = mixed(mixed(hashes[longer]) ^ piece(longer, offset))
-        longer = longer[lengths[longer] > offset + 8]
-    bounds = zip(starts[longer].tolist(), lengths[longer].tolist())
-    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(joined[at : at + size]) for at, size in bounds), np.uint64)
+    words = WordSpans(joined, edges[::2] + 1, edges[1::2] - edges[::2])
     text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
-    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return words, np.diff(np.searchsorted(words.starts, text_ends), prepend=0)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return a 64-bit hash of every word that `split_words` finds, in order, and the number of words of each text."""
+    words, counts = find_words(texts)
+    return words.hashes(), counts
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -14,6 +14,8 @@ from siltworks import scratch
 from siltworks.llm import queries
 from siltworks.llm.buckets import by_bucket, in_buckets
 from siltworks.llm.kneser_ney import discounts, text_folds, train_model
+from siltworks.llm.ngrams import middles, tokenized
+from siltworks.llm.passes import Pass
 from siltworks.llm.quality import drop_low_quality, judge_quality, language_quantiles
 from siltworks.llm.words import hash_words
 from siltworks.sources.files import Location
@@ -129,6 +131,24 @@ def test_a_bucket_is_one_row_however_many_batches_feed_it(spark, settings):
     assert sorted((row.bucket, sorted(row.id)) for row in gathered) == list(zip(dealt["bucket"], dealt["id"]))
 
 
+def test_a_pass_hashes_only_the_words_of_its_own_n_grams():
+    draw = random.Random(5)
+    texts = [zipf_text(draw, 30) + " " + prose(seed, 300) for seed in range(20)] + ["", None, "a a", "a", "a b a a a"]
+    texts = pa.array(texts)
+    whole, counts = tokenized(texts, text_folds(texts))
+    assert counts.tolist() == [len(words_of(text)) for text in texts.to_pylist()]
+
+    def n_grams(lists, part):
+        tokens = lists.flatten().to_numpy()
+        places = part.places(tokens)
+        return tokens[places].tolist(), [tokens[place - 1 : place + 2].tolist() for place in middles(tokens, places)]
+
+    for part in (Pass(number, 12) for number in range(12)):
+        lists, own_counts = tokenized(texts, text_folds(texts), part)
+        assert n_grams(lists, part) == n_grams(whole, part) and own_counts.tolist() == counts.tolist()
+        assert len(lists.flatten()) < 0.4 * len(whole.flatten())
+
+
 def test_words_of_any_length_have_equal_hashes_only_if_they_are_equal():
     words = [stem * size + end for stem in ("a", "é", "\0") for size in range(1, 40) for end in ("", "b", "\xa0")]
     texts = [" ".join(words), None, "", " \t", "\r\n\x0b".join(reversed(words)) + "\x0c"]
