@@ -40,11 +40,11 @@ class WordSpans:
         return WordSpans(self.joined, self.starts[places], self.lengths[places])
 
     def tags(self) -> np.ndarray:
-        """Return a weak but cheap 16-bit hash of every word, from its length and three of its bytes."""
-        content, tags = np.frombuffer(self.joined, np.uint8), self.lengths.astype(np.uint16)
-        for places in (self.starts, self.starts + (self.lengths >> 1), self.starts + self.lengths - 1):
-            tags = (tags + content.take(places)) * np.uint16(0x9E37)
-        return tags ^ tags >> 7
+        """Return a weak but cheap 16-bit hash of every word, from its length and its first eight bytes."""
+        eight_from = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=1)
+        heads = eight_from[self.starts] << (np.maximum(8 - self.lengths, 0).view(np.uint64) << 3)
+        heads ^= (heads >> 32) + self.lengths.view(np.uint64)
+        return (heads * np.uint64(0x9E3779B97F4A7C15) >> 48).astype(np.uint16)
 
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of every word. Short ones are hashed side by side, eight bytes at a time."""
