@@ -1,4 +1,4 @@
-"""Bounding how much text Spark hands to a Python worker at once."""
+"""Settings for the steps inside a block: how much text a Python worker gets at once, and how hashes are stored."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from siltworks.llm.words import BATCH_BYTES
 
 _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DICTIONARIES = "parquet.enable.dictionary"
 
 
 @contextmanager
@@ -23,3 +24,20 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_BYTES_PER_BATCH, before)
+
+
+@contextmanager
+def without_dictionaries(spark: SparkSession, *columns: str) -> Iterator[None]:
+    """Let the tables written inside the block store these Parquet columns, whose values hardly repeat, as they are.
+
+    By default every file first gathers a column's values in a dictionary, only to give that up again.
+    """
+    names = [f"{_DICTIONARIES}#{column}" for column in columns]
+    names = [name for name in names if spark.conf.get(name, None) is None]
+    for name in names:
+        spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        for name in names:
+            spark.conf.unset(name)

@@ -22,7 +22,8 @@ def bucket_schema(**types: str) -> str:
 
 def in_buckets(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
     """Deal records to so many buckets by their `hashes`, and return one row for each bucket that gets any."""
-    numbers = ((hashes >> 1).astype(np.uint32) % buckets).astype(np.min_scalar_type(buckets))
+    numbers = (hashes >> 1).astype(np.uint32)
+    numbers = (numbers - numbers // buckets * buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(numbers, kind="stable")
     starts, _ = runs(numbers[order])
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -53,9 +54,9 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, runs(np.maximum.accumulate(numbers))[0]
 
 
-def places_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Return where each wanted key first stands among `keys`, or -1."""
-    index = pd.Index(keys)
+def places_among(keys: np.ndarray | pd.Index, wanted: np.ndarray) -> np.ndarray:
+    """Return where each wanted key first stands among `keys`, or -1. An index keeps its hash table between calls."""
+    index = keys if isinstance(keys, pd.Index) else pd.Index(keys)
     if index.is_unique:
         return index.get_indexer(wanted)
     firsts = np.flatnonzero(~index.duplicated())

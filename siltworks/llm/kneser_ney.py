@@ -20,13 +20,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.batches import small_batches
+from siltworks.llm.batches import small_batches, without_dictionaries
 from siltworks.llm.broadcasts import shared
 from siltworks.llm.buckets import (
     Batches,
@@ -51,7 +52,7 @@ from siltworks.llm.ngrams import (
     token_batches,
     tokenized,
 )
-from siltworks.llm.passes import WORDS_PER_PASS, Pass, passes_for
+from siltworks.llm.passes import WORDS_PER_PASS, Pass, passes_for, shuffles_for_pass, sized_for_pass
 from siltworks.llm.rows import only
 from siltworks.llm.words import hash_texts, text_batches
 from siltworks.operators.frames import union_all
@@ -87,6 +88,11 @@ _IN_CONTEXT = _WINDOWS | {"uv_freed": "double", "v_freed": "double", "v_total":
 # The weights of rare n-grams lie in the buckets where they are looked up. A frequent one has a row and no bucket.
 _WEIGHTS = bucket_schema(gram="bigint", weight="int") + ", frequent struct<gram bigint, weight int>"
 
+# Nearly every wanted n-gram stands once in its text. The rows of those have no `times`.
+_WANTED = bucket_schema(gram="bigint", key="bigint", times="bigint")
+
+_STORED_HASHES = ("tokens", "w", "w.list.element", "gram.list.element")
+
 
 @dataclass(frozen=True)
 class _Smoothing:
@@ -151,17 +157,18 @@ class TrigramModel:
         """
         spark, texts = texts.sparkSession, only(texts, key=F.col("key").cast("bigint"), text=F.col("text"))
         size = self.size + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-        with workspace(spark) as work, small_batches(spark):
+        with workspace(spark) as work, small_batches(spark), without_dictionaries(spark, *_STORED_HASHES):
             sums, passes = [], passes_for(size, self.words_per_pass, most_passes)
-            chances = work.store(self._chances(passes[0])).rows
+            chances = work.store(sized_for_pass(self._chances(passes[0]), self.size, passes[0])).rows
             for part in passes:
-                with workspace(spark) as own:
+                with workspace(spark) as own, shuffles_for_pass(spark, size, part):
                     buckets = _buckets_for(size, part, self.records_per_bucket)
                     weights = own.store(self._weights(part, chances, buckets)).rows
                     frequent = weights.where("bucket is null").select("frequent.*").distinct()
-                    frequent = shared(spark, as_arrays(frequent.toArrow()))
-                    schema = bucket_schema(gram="bigint", key="bigint", times="bigint")
-                    wanted = texts.mapInArrow(partial(_wanted, frequent, self.unseen, part, buckets), schema)
+                    frequent = as_arrays(frequent.toArrow())
+                    frequent = shared(spark, pd.Series(frequent["weight"], frequent["gram"]))
+                    wanted = sized_for_pass(texts, size - self.size, part)
+                    wanted = wanted.mapInArrow(partial(_wanted, frequent, self.unseen, part, buckets), _WANTED)
                     rare = weights.where("bucket is not null").drop("frequent")
                     sums.append(work.store(_sums_by_key(wanted, rare, buckets)).rows)
                     frequent.destroy()
@@ -178,8 +185,9 @@ class TrigramModel:
         smoothing, buckets = self.smoothing, _buckets_for(self.size, part, self.records_per_bucket)
         # The counts of one order add up to `size` at most, which bounds the number of frequent n-grams.
         often = max(3 * self.size / part.count / BROADCAST_ROWS, 16)
-        words = self.words.where(part.takes("w"))
-        windows = self.tokens.mapInArrow(partial(_windows, smoothing, part, buckets), bucket_schema(**_WINDOWS))
+        words = sized_for_pass(self.words.where(part.takes("w")), self.size, part)
+        tokens = sized_for_pass(self.tokens, self.size, part)
+        windows = tokens.mapInArrow(partial(_windows, smoothing, part, buckets), bucket_schema(**_WINDOWS))
         contexts = by_bucket(words.select("w", "total", "freed"), buckets)
         by_start = windows.groupBy("bucket").cogroup(contexts.groupBy("bucket"))
         windows = by_start.applyInArrow(
@@ -204,16 +212,18 @@ def train_model(
     frequent word. The sizes of passes and buckets change no result.
     """
     spark = trusted.sparkSession
-    with workspace(spark) as work, small_batches(spark):
+    with workspace(spark) as work, small_batches(spark), without_dictionaries(spark, *_STORED_HASHES):
         tokens = pin_as_table(trusted.select("text").mapInArrow(_token_rows, "tokens binary, length int")).rows
         size = tokens.agg(F.sum("length")).first()[0] or 0
         hot, tallies = hot_grams(tokens, size, records_per_bucket / 8), []
         for part in passes_for(size, 2 * words_per_pass):
             buckets = _buckets_for(size, part, records_per_bucket)
-            trigrams = tokens.mapInArrow(partial(_trigrams, hot, part, buckets), bucket_schema(**_TRIGRAMS))
+            trigrams = sized_for_pass(tokens, size, part)
+            trigrams = trigrams.mapInArrow(partial(_trigrams, hot, part, buckets), bucket_schema(**_TRIGRAMS))
             schema = ", ".join(f"{name} bigint" for name in _TALLY)
             tallied = trigrams.groupBy("bucket").applyInArrow(lambda bucket: _tallied(hot, bucket), schema)
-            tallies.append(work.store(tallied).rows)
+            with shuffles_for_pass(spark, size, part):
+                tallies.append(work.store(tallied).rows)
 
         def tally(kind: int) -> DataFrame:
             return union_all(tallies).where(F.col("kind") == kind).drop("kind")
@@ -383,30 +393,37 @@ def _weighed(smoothing: _Smoothing, often: float, buckets: int, bucket: pa.Table
 
 def _wanted(frequent: Broadcast, unseen: Sequence[float], part: Pass, buckets: int, batches: Batches) -> Batches:
     """Sum up the `frequent` n-grams of each text, and deal out its others with how many `times` it has them."""
-    known = frequent.value
+    known, weights = frequent.value.index, np.append(frequent.value, 0.0)
     for batch in text_batches(batches):
         keys, folds = batch["key"].to_numpy(), 1 - text_folds(batch["text"])
         lists, words = tokenized(batch["text"], folds, part)
         tokens, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()
         places = part.places(tokens)
         inner = middles(tokens, places)
-        owners, inner_owners = (np.searchsorted(starts, own, "right") - 1 for own in (places, inner))
+        texts = np.arange(len(keys))
+        owners, inner_owners = (np.repeat(texts, np.diff(np.searchsorted(own, starts))) for own in (places, inner))
         # Of the start marks only the last is the context of a word.
         counts = places - starts[owners] >= 2
         u, v, w = (tokens[inner + step] for step in (-1, 0, 1))
         grams = np.concatenate([tokens[places[counts]], gram(v, w), gram(u, v, w)])
         owners = np.concatenate([owners[counts], inner_owners, inner_owners])
 
-        found = places_among(known["gram"], grams)
-        sums = {_WEIGHT: np.bincount(owners, np.append(known["weight"], 0)[found], len(keys)).astype(np.int64)}
+        found = places_among(known, grams)
+        sums = {_WEIGHT: np.bincount(owners, weights[found], len(keys)).astype(np.int64)}
         if part.number == 0:
             sums[_TOKEN] = words + 1
             sums[_WEIGHT] += sums[_TOKEN] * _units(np.array(unseen))[folds]
-        for unit, times in sums.items():
-            yield in_buckets(gram(keys, keys), buckets, gram=np.full(len(keys), unit), key=keys, times=times)
-        grams, keys = grams[found < 0], keys[owners[found < 0]]
+        counted = [(gram(keys, keys), np.full(len(keys), unit), keys, times) for unit, times in sums.items()]
+        rare = np.flatnonzero(found < 0)
+        grams, keys = grams[rare], keys[owners[rare]]
         numbers, firsts = numbered(gram(grams, keys))
-        yield in_buckets(grams[firsts], buckets, gram=grams[firsts], key=keys[firsts], times=np.bincount(numbers))
+        times = np.bincount(numbers)
+        single, repeated = firsts[times == 1], firsts[times > 1]
+        once = in_buckets(grams[single], buckets, gram=grams[single], key=keys[single])
+        yield once.append_column("times", pa.nulls(len(once), once["key"].type))
+        counted.append((grams[repeated], grams[repeated], keys[repeated], times[times > 1]))
+        hashes, grams, keys, times = map(np.concatenate, zip(*counted))
+        yield in_buckets(hashes, buckets, gram=grams, key=keys, times=times)
 
 
 def _sums_by_key(wanted: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
@@ -421,22 +438,27 @@ def _found(buckets: int, bucket: pa.Table, weights: pa.Table) -> pa.Table:
     """Deal out by `key` the `amount` of weight, or of tokens, that each record of one bucket adds."""
     own, known = records(bucket), records(weights)
     places = places_among(np.append([_TOKEN, _WEIGHT], known["gram"]), own["gram"])
-    amounts, parts = np.append([1, 1], known["weight"]), []
+    amounts, times, parts = np.append([1, 1], known["weight"]), np.ones(len(places), np.int64), []
+    times[_of_records(bucket["times"].is_valid(), bucket)] = own["times"]
     for are_tokens, found in ((True, np.flatnonzero(places == 0)), (False, np.flatnonzero(places > 0))):
         keys = own["key"][found]
-        dealt = in_buckets(gram(keys, keys), buckets, key=keys, amount=own["times"][found] * amounts[places[found]])
+        dealt = in_buckets(gram(keys, keys), buckets, key=keys, amount=times[found] * amounts[places[found]])
         parts.append(dealt.append_column("are_tokens", pa.repeat(are_tokens, len(dealt))))
     return pa.Table.from_batches(parts)
 
 
 def _added_up(bucket: pa.Table) -> pa.Table:
     own = records(bucket.drop_columns("are_tokens"))
-    are_tokens = np.repeat(bucket["are_tokens"].to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())
+    are_tokens = _of_records(bucket["are_tokens"], bucket)
     key, firsts = numbered(own["key"])
     weight, tokens = (_sums(key, own["amount"] * kind) for kind in (~are_tokens, are_tokens))
     return pa.table({"key": own["key"][firsts], "weight": weight, "tokens": tokens})
 
 
+def _of_records(of_rows: pa.ChunkedArray, bucket: pa.Table) -> np.ndarray:
+    return np.repeat(of_rows.to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())
+
+
 def _buckets_for(size: int, part: Pass, records_per_bucket: int) -> int:
     return max(math.ceil(size / part.count / records_per_bucket), 1)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltworks.llm.buckets import Batches, numbered, places_among
 from siltworks.llm.passes import Pass, tagged
-from siltworks.llm.words import find_words, mixed, runs, spans, text_batches
+from siltworks.llm.words import GOLDEN, find_words, mixed, runs, spans, text_batches
 
 # The lowest bit of a word's hash is replaced by its fold. These two hashes mark the ends of a text.
 START, END = 0, 2
@@ -92,7 +92,7 @@ def gram(first: np.ndarray, *following: np.ndarray) -> np.ndarray:
     """Hash the n-grams that begin with the words, or shorter n-grams, `first`."""
     key = first.view(np.uint64)
     for words in following:
-        key = mixed(mixed(~key) + words.view(np.uint64))
+        key = mixed(~key * GOLDEN + words.view(np.uint64))
     return key.view(np.int64)
 
 
@@ -117,4 +117,8 @@ def hot_grams(rows: DataFrame, size: int, least: float) -> np.ndarray:
 
 def spread(hot: np.ndarray, word: np.ndarray, pair: np.ndarray, trigram: np.ndarray) -> np.ndarray:
     """Return the key to group by: the word, or the pair if the word is hot, or the trigram if both are."""
-    return np.where(places_among(hot, word) < 0, word, np.where(places_among(hot, pair) < 0, pair, trigram))
+    keys, places = word.copy(), np.flatnonzero(places_among(hot, word) >= 0)
+    keys[places] = pair = pair[places]
+    places = places[places_among(hot, pair) >= 0]
+    keys[places] = trigram[places]
+    return keys

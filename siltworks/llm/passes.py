@@ -1,10 +1,12 @@
 """Running a step that shuffles a row for every word in several passes, so that less of it is on disk at once."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS_PER_PASS = 6_000_000
@@ -12,6 +14,11 @@ WORDS_PER_PASS = 6_000_000
 # Every pass reads the step's input again, so beyond this number the passes grow instead.
 _MOST_PASSES = 8
 
+# A task that runs Python has a fixed cost, which the work on so many words outweighs.
+_WORDS_PER_TASK = 2_000_000
+
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 # The twelve bits of a hash that name its pass, and where they begin.
 _TAG, _TAG_PLACE = 0xFFF, 32
 
@@ -43,6 +50,27 @@ def tagged(hashes: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return hashes & ~np.uint64(_TAG << _TAG_PLACE) | (tags & _TAG).astype(np.uint64) << _TAG_PLACE
 
 
+def sized_for_pass(rows: DataFrame, words: int, part: Pass) -> DataFrame:
+    """Read rows of so many `words` in no more tasks than the pass's share of them, or the cores, call for."""
+    return rows.coalesce(_tasks_for(rows.sparkSession, words, part))
+
+
+@contextmanager
+def shuffles_for_pass(spark: SparkSession, words: int, part: Pass) -> Iterator[None]:
+    """Size the shuffles inside the block likewise. The session's number of tasks is meant for all `words` at once."""
+    before = spark.conf.get(_SHUFFLE_TASKS)
+    spark.conf.set(_SHUFFLE_TASKS, min(int(before), _tasks_for(spark, words, part)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_TASKS, before)
+
+
+def _tasks_for(spark: SparkSession, words: int, part: Pass) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(words / part.count / _WORDS_PER_TASK / cores), 1)
+
+
 def passes_for(words: int, words_per_pass: int = WORDS_PER_PASS, most: int = _MOST_PASSES) -> list[Pass]:
     """Return the passes of a step over so many words; there is at least one."""
     count = min(max(math.ceil(words / words_per_pass), 1), most)

@@ -11,8 +11,14 @@ import xxhash
 # Bytes of text worked on at once. The arrays made from them take about fifteen times as much.
 BATCH_BYTES = 4 << 20
 
+# The odd number nearest to 2 ** 64 over the golden ratio. Multiplying by it moves close numbers far apart.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
 _SHORT_WORD_BYTES = 32
 
+# Of 64 bits read where a word has 0 to 8 bytes left, so many are not its own.
+_BITS_BEYOND_END = np.arange(64, -1, -8).astype(np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -42,9 +48,14 @@ class WordSpans:
     def tags(self) -> np.ndarray:
         """Return a weak but cheap 16-bit hash of every word, from its length and its first eight bytes."""
         eight_from = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=1)
-        heads = eight_from[self.starts] << (np.maximum(8 - self.lengths, 0).view(np.uint64) << 3)
-        heads ^= (heads >> 32) + self.lengths.view(np.uint64)
-        return (heads * np.uint64(0x9E3779B97F4A7C15) >> 48).astype(np.uint16)
+        heads, spare = eight_from[self.starts], _BITS_BEYOND_END.take(self.lengths, mode="clip")
+        heads <<= spare
+        np.right_shift(heads, 32, out=spare)
+        spare += self.lengths.view(np.uint64)
+        heads ^= spare
+        heads *= GOLDEN
+        heads >>= 48
+        return heads.astype(np.uint16)
 
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of every word. Short ones are hashed side by side, eight bytes at a time."""
@@ -52,8 +63,7 @@ class WordSpans:
         eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
         def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
-            beyond_end = np.maximum(offset + 8 - lengths[words], 0).view(np.uint64)
-            return eight_from[offset:][starts[words]] << (beyond_end << 3)
+            return eight_from[offset:][starts[words]] << _BITS_BEYOND_END.take(lengths[words] - offset, mode="clip")
 
         hashes = mixed(piece(slice(None), 0)) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
@@ -91,13 +101,14 @@ def hash_texts(texts: pa.Array) -> np.ndarray:
 
 def find_words(texts: pa.Array) -> tuple[WordSpans, np.ndarray]:
     """Return the words that `split_words` finds, without copying any, and the number of words of each text."""
-    texts = texts.fill_null("").cast(pa.large_binary())
-    joined = b" ".join([b"", *texts.to_numpy(zero_copy_only=False), b" " * 8])
+    encoded = [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+    joined = b" ".join([b"", *encoded, b" " * 8])
     content = np.frombuffer(joined, np.uint8)
-    blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
+    blank = content - 0x09 <= 0x0D - 0x09
+    blank |= content == 0x20
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     words = WordSpans(joined, edges[::2] + 1, edges[1::2] - edges[::2])
-    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1)
+    text_ends = np.cumsum([len(text) + 1 for text in encoded], dtype=np.int64)
     return words, np.diff(np.searchsorted(words.starts, text_ends), prepend=0)
 
 
@@ -109,9 +120,12 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

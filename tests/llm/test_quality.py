@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from siltworks import scratch
-from siltworks.llm import queries
+from siltworks.llm import kneser_ney, queries
 from siltworks.llm.buckets import by_bucket, in_buckets
 from siltworks.llm.kneser_ney import discounts, text_folds, train_model
 from siltworks.llm.ngrams import middles, tokenized
@@ -123,6 +123,27 @@ def test_hot_phrases_are_weighed_exactly_and_the_weights_are_never_stored_all_at
     assert len(model.smoothing.value.hot_pairs["w"]) > 4 and max(held) < 0.7 * model.weights.count()
 
 
+def test_a_pass_starts_tasks_only_for_its_share_of_the_words(spark, at_scale, settings, monkeypatch):
+    draw, cores = random.Random(6), spark.sparkContext.defaultParallelism
+    texts = [f"{zipf_text(draw, 30)} {prose(seed % 40, 5)} {prose(seed % 40, 5)}" for seed in range(100)]
+    rows = scratch.pin(frame(enumerate(texts), "key bigint, text string").repartition(3 * cores))
+    settings({"spark.sql.shuffle.partitions": str(3 * cores)})
+    before, model = spark.conf.getAll, train_model(rows, words_per_pass=4000)
+    tasks, sums_by_key = [], kneser_ney._sums_by_key
+
+    def watched(wanted, weights, buckets):
+        sums = sums_by_key(wanted, weights, buckets)
+        tasks.append((wanted.rdd.getNumPartitions(), sums.rdd.getNumPartitions()))
+        return sums
+
+    monkeypatch.setattr(kneser_ney, "_sums_by_key", watched)
+    scores = model.perplexities(rows).orderBy("key").collect()
+    assert [row.perplexity for row in scores] == pytest.approx(textbook_perplexities(texts, texts), rel=1e-4)
+    assert tasks == [(cores, cores)] * 2
+    after = spark.conf.getAll
+    assert before.items() <= after.items() and not any(name.startswith("parquet.") for name in after)
+
+
 def test_a_bucket_is_one_row_however_many_batches_feed_it(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     rows = spark.range(0, 500, numPartitions=5).selectExpr("xxhash64(id) as gram", "id").toArrow()
