@@ -34,6 +34,9 @@ _HASHED_WORDS = 2_000_000
 # A word is frequent in a crowd if more than one in so many of its lines have it.
 _FREQUENT = 128
 
+# Words are counted in pools of about so many lines, enough to hold a frequent word several times.
+_POOLED_LINES = 4 * _FREQUENT
+
 # So many occurrences of a word in one line are told apart.
 _REPEATS = 8
 
@@ -162,13 +165,12 @@ class SegmentIndex:
 
     def _by_rarest_words(self, members: DataFrame) -> Pinned:
         """Store each line under a `key` for each of its k + 1 rarest tokens, with its `rank` and a few `earlier`."""
-        worded = self.lines.join(members, "line").repartition("line")
+        worded = self.lines.join(members, "line", "left_semi").repartition("line")
         worded = with_columns_once(worded, F.sort_array("words").alias("ordered"))
-        members = self.work.store(worded.select("crowd", "size", *_MEMBER, _tokens("ordered").alias("tokens"))).rows
-        # Lines that share a passage compress so well that Spark would leave all their tokens to a few tasks.
-        tokens = members.repartition("line").select("crowd", "size", F.explode("tokens").alias("token"))
-        counts = tokens.groupBy("crowd", "size", "token")
-        frequent = counts.count().where(f"count > 1 and count * {_FREQUENT} > size")
+        members = worded.select("line", _tokens("ordered").alias("tokens")).join(members, "line")
+        members = self.work.store(members.select("crowd", "size", *_MEMBER, "tokens")).rows
+        counts = _shared_tokens(members).groupBy("crowd", "size", "token").agg(F.sum("count").alias("count"))
+        frequent = counts.where(f"count * {_FREQUENT} > size")
         ascending = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
         members = lookup_join(members, frequent.groupBy("crowd").agg(ascending.alias("frequent")), ["crowd"])
         last = F.coalesce("frequent", F.array())
@@ -241,6 +243,21 @@ def _tokens(ordered: str) -> Column:
     return F.array_distinct(F.expr(f"transform({ordered}, (word, place) -> word * {_REPEATS} + {repeats})"))
 
 
+def _shared_tokens(members: DataFrame) -> DataFrame:
+    """Deal the lines of each `crowd` into pools, and return the `count` of each `token` that recurs in a pool.
+
+    A passage thus gives rows per pool instead of per line, and a line's own words give none. A token's
+    total falls short by at most one per pool, which may reorder the tokens but loses no pair.
+    """
+    dealt = members.withColumn("pool", F.pmod("line", F.ceil(F.col("size") / _POOLED_LINES)))
+    pools = dealt.repartition("crowd", "pool").groupBy("crowd", "pool", "size")
+    pools = pools.agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("pooled"))
+    ends = F.expr("filter(sequence(1, size(pooled)), place -> not (get(pooled, place) <=> pooled[place - 1]))")
+    counts = "transform(ends, (upto, n) -> struct(pooled[upto - 1] as token, upto - nvl(get(ends, n - 1), 0) as count))"
+    pools = with_columns_once(pools, ends.alias("ends"))
+    return pools.selectExpr("crowd", "size", f"inline(filter({counts}, counted -> counted.count > 1))")
+
+
 def _may_be_first_shared(percent: int) -> Column:
     """A pair is needed only under the first token that it shares, and each token before that takes an edit."""
     within_reach = F.expr("b.rank + a.length - b.length") <= allowed_edits(F.col("a.length"), percent)

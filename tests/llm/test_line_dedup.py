@@ -123,6 +123,18 @@ def test_lines_that_share_a_passage_meet_only_by_their_own_words(spark, monkeypa
     assert proposed[-1] < len(lines)
 
 
+def test_the_words_of_a_crowd_are_counted_without_a_row_for_each(spark, at_scale):
+    # Each line has the same 20 tokens and 10 of its own. The first crowd fills two pools, the second one.
+    rows = [
+        (crowd, size, line, [*range(20), *range(100 + 10 * line, 110 + 10 * line)])
+        for crowd, size in enumerate([1000, 3])
+        for line in range(size)
+    ]
+    counts = segments._shared_tokens(frame(rows, "crowd bigint, size bigint, line bigint, tokens array<int>"))
+    pools = [(0, 1000, 500), (0, 1000, 500), (1, 3, 3)]
+    assert_rows(counts, [(crowd, size, token, count) for crowd, size, count in pools for token in range(20)])
+
+
 def test_the_shortest_lines_that_allow_an_edit_are_linked_and_shorter_ones_are_not(spark):
     # The long word outvotes the others, so all these lines have one SimHash.
     lines = ["unmistakably a b c", "unmistakably a b c d", "unmistakably a b e", "unmistakably a b", "unmistakably a f"]
