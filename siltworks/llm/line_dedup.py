@@ -33,6 +33,9 @@ _OCCURRENCE = [*IDENTITY, "line_number"]
 _EXACT_BITS = 52
 _NARROW_LANE, _WIDE_LANE = 13, 26
 
+# Two lines are first compared in pieces of so many words.
+_PIECE_WORDS = 32
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -62,10 +65,12 @@ def simhashed_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFram
     lines look alike. The votes of a long line need wider lanes; its hash is the same either way.
     """
     texts = only(docs, **identity(), text=F.col("text"))
-    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_number", "content"))
+    numbered = [*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_number", "content")]
     # Lower-casing never doubles the bytes of a line.
-    short = F.octet_length("content") < 2**_NARROW_LANE // 2
-    return _simhashed(lines.where(short), match, _NARROW_LANE).union(_simhashed(lines.where(~short), match, _WIDE_LANE))
+    limit = 2**_NARROW_LANE // 2
+    short = texts.select(numbered).where(F.octet_length("content") < limit)
+    long = texts.where(F.octet_length("text") >= limit).select(numbered).where(F.octet_length("content") >= limit)
+    return _simhashed(short, match, _NARROW_LANE).union(_simhashed(long, match, _WIDE_LANE))
 
 
 def _simhashed(lines: DataFrame, match: LineMatch, lane: int) -> DataFrame:
@@ -158,6 +163,20 @@ def _worded_lines(docs: DataFrame, match: LineMatch) -> DataFrame:
     return only(editable, line=F.xxhash64("words"), words=numbers).dropDuplicates(["line"])
 
 
+def _edits_by_pieces(one: str, other: str) -> Column:
+    """Return a number of edits that suffices for two spelled lines: those that turn each piece into its counterpart.
+
+    This takes linear time. The fewest edits take time by the square of the length, even under a low bound.
+    """
+
+    def edits(ours: Column, theirs: Column) -> Column:
+        present = (F.coalesce(piece, F.lit("")) for piece in (ours, theirs))
+        return F.when(ours == theirs, 0).otherwise(F.levenshtein(*present))
+
+    pieces = (F.regexp_extract_all(words, F.lit(f".{{1,{_PIECE_WORDS}}}"), 0) for words in (one, other))
+    return F.aggregate(F.zip_with(*pieces, edits), F.lit(0), lambda total, more: total + more)
+
+
 @dataclass(frozen=True)
 class _Linker:
     """Finds the connected groups among distinct `lines`; the editable ones are also `worded` and `outlined`."""
@@ -217,7 +236,8 @@ class _Linker:
             both = both.join(spelled.toDF(end, f"{end}_words"), end)
         # The time grows with the bound, and most alike lines are far within it.
         within = (f"levenshtein(a_words, b_words, {bound}) >= 0" for bound in ("edits >> 5", "edits >> 2", "edits"))
-        alike = both.where(" or ".join(within)).select("a", "b")
+        surely = _edits_by_pieces("a_words", "b_words") <= F.col("edits")
+        alike = both.where(surely | F.expr(" or ".join(within))).select("a", "b")
         return self.work.store(sized_for(alike, pairs.counted))
 
     def _spelled(self, pairs: Pinned) -> DataFrame:

@@ -135,6 +135,23 @@ def test_the_words_of_a_crowd_are_counted_without_a_row_for_each(spark, at_scale
     assert_rows(counts, [(crowd, size, token, count) for crowd, size, count in pools for token in range(20)])
 
 
+def test_pieces_never_count_too_few_edits_and_count_replaced_words_exactly(spark):
+    line = "".join(chr(2**16 + word) for word in range(100))
+    new = chr(2**16 + 2**20 - 1)
+    replaced = "".join(new if place % 10 == 0 else word for place, word in enumerate(line))
+    # A word added in front shifts every piece, which costs the three full ones two edits each.
+    expected = [(line, 0), (replaced, 10), (line[:60], 40), (line + 40 * new, 40), (new + line, 7)]
+    assert all(edits >= word_edits(line, other) for other, edits in expected)
+    pairs = frame([(line, other) for other, _ in expected], "one string, other string")
+    assert_rows(pairs.select("other", line_dedup._edits_by_pieces("one", "other")), expected)
+
+
+def test_long_lines_are_linked_even_if_no_piece_stays_in_its_place(spark):
+    lines = [prose(1, 400), prose(2, 400), f"{prose(3, 100)} {prose(1, 400)}", f"{prose(4, 101)} {prose(2, 400)}"]
+    cleaned = remove_repeated_lines(documents(enumerate(lines)))
+    assert_rows(cleaned.where("text = ''").select("doc_id"), [(2,)])
+
+
 def test_the_shortest_lines_that_allow_an_edit_are_linked_and_shorter_ones_are_not(spark):
     # The long word outvotes the others, so all these lines have one SimHash.
     lines = ["unmistakably a b c", "unmistakably a b c d", "unmistakably a b e", "unmistakably a b", "unmistakably a f"]
